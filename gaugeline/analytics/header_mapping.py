@@ -15,7 +15,6 @@ from gaugeline.functions.values import is_well_formed, to_number
 from gaugeline.operators.lookup import attach
 from gaugeline.operators.validate import by_family, check_headers, header_of
 from gaugeline.sources.csv_files import CsvFiles
-from gaugeline.storage.scratch import Scratch
 
 # A trait that a column never showed is taken to have this probability there.
 _UNSEEN = 1e-4
@@ -36,9 +35,8 @@ def suggest_mappings(files: CsvFiles, registry: Registry) -> DataFrame:
     place for. `confidence`, from 0 to 1, says how clearly the name beats the family's other names.
     `header_is_data` marks files whose first record holds a code and so is no header at all.
     """
-    scratch = Scratch(files.whole.sparkSession)
-    counts = scratch.store(_count_traits(files, registry)).rows
-    model = scratch.store(_learn(counts.where("source_file IS NULL")))
+    counts = files.scratch.store(_count_traits(files, registry)).rows
+    model = files.scratch.store(_learn(counts.where("source_file IS NULL")))
     unmapped = _with_family(counts.where("source_file IS NOT NULL").drop("family"), registry)
     return _assign(_score(attach(unmapped, model, ["family", "trait"], "left"), registry))
 

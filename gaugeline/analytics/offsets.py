@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeline.families import CODE
@@ -29,49 +32,53 @@ def estimate_offsets(
     unit's level to the mean of its readings less their offsets, and then each offset to the mean of
     the operator's readings less their levels. It needs only a count and a sum per unit and operator.
     """
+    if iterations < 1:
+        raise ValueError("At least one iteration is needed")
     scratch = Scratch(staged.sparkSession)
     used = staged.where(is_complete([*_UNIT, "operator", measure]))
     cells = summarize(used, [*_UNIT, "operator"], n="count(1)", total=f"sum({quoted(measure)})")
-    cells = scratch.store(cells).rows
-    operators = scratch.store(summarize(cells, ["operator"], readings="sum(n)", units="count(1)", offset="0D"))
+    operators = scratch.store(derive(used.select("operator").distinct(), offset="0D"))
     fit = _fit_by_crews if operators.count <= few_operators else _fit_by_joins
-    fitted = fit(cells, operators, iterations, scratch) if operators.count else operators.rows
-    return derive(fitted, offset=f"IF(abs(offset) < {_NEGLIGIBLE}, 0, offset)")
+    return derive(fit(cells, operators, iterations, scratch), offset=f"IF(abs(offset) < {_NEGLIGIBLE}, 0, offset)")
 
 
 def _fit_by_crews(cells: DataFrame, operators: Stored, iterations: int, scratch: Scratch) -> DataFrame:
     """Iterate with the offsets as a short vector, which makes each iteration a single scan.
 
-    A unit's crew says how many readings each operator took of it. Units with the same crew enter
+    A unit's crew says what share of its readings each operator took. Units with the same crew enter
     the means alike, so they are combined, and what doesn't depend on the offsets is summed once.
     """
-    spark = cells.sparkSession
-    people = operators.rows.collect()
-    slots = spark.createDataFrame(list(enumerate(row.operator for row in people)), "slot int, operator string")
+    names = [name for (name,) in operators.rows.select("operator").collect()]
+    slots = pa.table({"operator": pa.array(names, pa.string()), "slot": pa.array(range(len(names)), pa.int32())})
+    slots = cells.sparkSession.createDataFrame(slots).hint("broadcast")
     units = summarize(
-        cells.join(slots.hint("broadcast"), "operator"),
+        cells.join(slots, "operator"),
         _UNIT,
         members="sort_array(collect_list(struct(slot, n, total)))",
         size="sum(n)",
         mean="sum(total) / sum(n)",
     )
-    deviations = derive(units, crew="transform(members, m -> struct(m.slot, m.n / size AS share))").selectExpr(
-        "crew", "mean", "inline(members)"
-    )
-    crews = scratch.store(summarize(deviations, ["crew", "slot"], n="sum(n)", excess="sum(total - n * mean)")).rows
+    crewed = derive(units, crew="transform(members, m -> struct(m.slot, m.n / size AS share))")
+    members = crewed.selectExpr("crew", "mean", "inline(members)")
+    crews = summarize(members, ["crew", "slot"], units="count(1)", n="sum(n)", excess="sum(total - n * mean)")
+    crews = scratch.store(crews).rows
 
-    offsets = [0.0] * len(people)
-    for _ in range(iterations):
-        known = f"array({', '.join(f'{offset!r}D' for offset in offsets)})"
+    def improved(offsets: Sequence[float]) -> DataFrame:
+        known = f"CAST(array({', '.join(f'{offset!r}D' for offset in offsets)}) AS ARRAY<DOUBLE>)"
         crew_offset = f"aggregate(crew, 0D, (so_far, m) -> so_far + m.share * {known}[m.slot])"
-        sums = dict(summarize(crews, ["slot"], total=f"sum(excess + n * {crew_offset})").collect())
-        offsets = [sums[slot] / person.readings for slot, person in enumerate(people)]
-    fitted = [(*person[:-1], offset) for person, offset in zip(people, offsets)]
-    return spark.createDataFrame(fitted, operators.rows.schema)
+        return summarize(
+            crews, ["slot"], readings="sum(n)", units="sum(units)", offset=f"sum(excess + n * {crew_offset}) / sum(n)"
+        )
+
+    fitted = improved([0.0] * len(names))
+    for _ in range(iterations - 1):
+        fitted = improved([offset for _, offset in sorted(fitted.select("slot", "offset").collect())])
+    return fitted.join(slots, "slot").select("operator", "readings", "units", "offset")
 
 
 def _fit_by_joins(cells: DataFrame, operators: Stored, iterations: int, scratch: Scratch) -> DataFrame:
     """Iterate with levels and offsets as tables, which works for any number of operators."""
+    cells = scratch.store(cells).rows
     for _ in range(iterations):
         corrected = attach(cells, operators, ["operator"])
         levels = scratch.store(summarize(corrected, _UNIT, level="sum(total - n * offset) / sum(n)"))

@@ -36,4 +36,4 @@ def attach(rows: DataFrame, lookup: Stored, on: Sequence[str], how: str = "inner
     copies = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = derive(rows, _salt=f"IF({is_hot}, spark_partition_id() % {copies}, 0)")
     copied = derive(lookup.rows, _salt=f"explode(sequence(0, IF({is_hot}, {copies - 1}, 0)))")
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from gaugeline.functions.sql import derive, literal, quoted, quoted_list, summarize
+from gaugeline.functions.sql import derive, literal, quoted, summarize
 from gaugeline.operators.lookup import attach
-from gaugeline.storage.scratch import Scratch
+from gaugeline.storage.scratch import Scratch, Stored
 
 SORTABLE_VALUES = 100_000
 
-_BUCKETS = 4096
+_BUCKETS = 16_384
 
 
 def order_statistics(
@@ -28,42 +29,57 @@ def order_statistics(
     `ranks` maps result columns to expressions over the group size `n`, counting from 1. `column`
     holds finite doubles, and neither it nor the `by` columns hold nulls.
 
-    Spark's `percentile` gathers a whole group in one buffer. Here each pass instead builds a
-    histogram of the interval that holds a rank and narrows it to one bucket, until few enough
-    values are left to be sorted. Only bucket counts are shuffled. `rows` is read once per pass:
-    twice for small groups, and about four times for a trillion values.
+    Spark's `percentile` gathers a whole group in one buffer. Here a rank is instead sought in an
+    interval of values, at first the group's whole range. While an interval holds more than
+    `sortable_values`, a histogram narrows it to one bucket, and only then are its values gathered.
+    `rows` is read twice for small groups, and about five times for a trillion values.
     """
     aggregates = aggregates or {}
+    scratch = Scratch(rows.sparkSession)
     value = quoted(column)
-    search = [*by, "statistic"]
-    wanted = ", ".join(f"{literal(name)}, bigint({rank})" for name, rank in ranks.items())
-    groups = summarize(rows, by, n="count(1)", low=f"min({value})", high=f"max({value})", **aggregates)
-    intervals = groups.selectExpr("*", f"stack({len(ranks)}, {wanted}) AS (statistic, rank)")
+    values = rows.selectExpr(*map(quoted, by), f"{value} AS value")
+    is_crowded = f"(low < high AND n > {sortable_values})"
 
-    scratch = Scratch(rows.sparkSession)
-    is_last_pass = False
-    while not is_last_pass:
-        known = scratch.store(intervals, largest="coalesce(max(IF(low < high, n, 0)), 0)")
-        is_last_pass = known.measured["largest"] <= sortable_values
-        # Halving first keeps the widest intervals from overflowing.
-        share = f"try_divide({value} / 2 - low / 2, high / 2 - low / 2)"
-        placed = derive(
-            attach(rows, known, by).where(f"{value} BETWEEN low AND high"),
-            bucket=f"coalesce(IF(n > {sortable_values}, floor({share} * {_BUCKETS}), NULL), {value})",
-        )
-        histogram = summarize(
-            placed, [*search, "bucket"], n="count(1)", low=f"min({value})", high=f"max({value})"
-        )
-        counted = derive(
-            histogram, before=f"sum(n) OVER (PARTITION BY {quoted_list(search)} ORDER BY bucket) - n"
-        )
-        ranked = counted.join(known.rows.drop("n", "low", "high"), search)
-        holding = derive(ranked, rank="rank - before").where("rank BETWEEN 1 AND n")
-        intervals = holding.drop("bucket", "before")
+    def store(intervals: DataFrame) -> Stored:
+        numbered = derive(intervals, interval_no="monotonically_increasing_id()")
+        return scratch.store(numbered, crowded=f"count_if({is_crowded})")
+
+    def values_in(intervals: Stored, condition: str) -> DataFrame:
+        chosen = replace(intervals, rows=intervals.rows.where(condition))
+        return attach(values, chosen, by).where("value BETWEEN low AND high")
+
+    groups = summarize(rows, by, n="count(1)", low=f"min({value})", high=f"max({value})", **aggregates)
+    wanted = ", ".join(f"struct({literal(name)} AS name, bigint({rank}) AS rank)" for name, rank in ranks.items())
+    intervals = store(derive(groups, wanted=f"array({wanted})"))
+    while intervals.measured["crowded"]:
+        narrowed = _narrow(intervals.rows, values_in(intervals, is_crowded))
+        intervals = store(intervals.rows.where(f"NOT {is_crowded}").unionByName(narrowed))
 
+    gathered = summarize(values_in(intervals, "low < high"), ["interval_no"], sorted="sort_array(collect_list(value))")
+    found = derive(
+        intervals.rows.join(gathered, "interval_no", "full"),
+        found="map_from_entries(transform(wanted, w -> struct(w.name, IF(low < high, sorted[w.rank - 1], low))))",
+    )
     return summarize(
-        intervals,
+        found,
         by,
         **{name: f"max({quoted(name)})" for name in aggregates},
-        **{name: f"max(IF(statistic = {literal(name)}, low, NULL))" for name in ranks},
+        **{name: f"max(found[{literal(name)}])" for name in ranks},
+    )
+
+
+def _narrow(intervals: DataFrame, values: DataFrame) -> DataFrame:
+    """Replace the intervals that `values` lie in by those of their buckets that hold a wanted rank."""
+    # Halving first keeps the widest intervals from overflowing. It can make the narrowest ones
+    # vanish, and their few values are then their own buckets.
+    bucket = f"coalesce(floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {_BUCKETS}), value)"
+    histogram = summarize(
+        derive(values, bucket=bucket), ["interval_no", "bucket"], n="count(1)", low="min(value)", high="max(value)"
+    )
+    buckets = derive(histogram, before="sum(n) OVER (PARTITION BY interval_no ORDER BY bucket) - n")
+    within = "transform(wanted, w -> struct(w.name, w.rank - before AS rank))"
+    narrowed = derive(
+        buckets.join(intervals.drop("n", "low", "high"), "interval_no"),
+        wanted=f"filter({within}, w -> w.rank >= 1 AND w.rank <= n)",
     )
+    return narrowed.where("size(wanted) > 0").drop("bucket", "before")

@@ -8,12 +8,15 @@ from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_SMALL_BYTES = 16 << 20
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,7 +32,23 @@ def get_session(
 ) -> SparkSession:
     """Return a session with the recommended settings. The jobs also run on any other session."""
     builder = SparkSession.builder.appName("gaugeline").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return _with_coarse_listing((builder.master(master) if master else builder).getOrCreate())
+
+
+def listing_session(spark: SparkSession) -> SparkSession:
+    """Return a copy of a session that is fit to list very many files."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if copy.conf.get(name, None) != value:
+            copy.conf.set(name, value)
+    return _with_coarse_listing(copy)
+
+
+def _with_coarse_listing(spark: SparkSession) -> SparkSession:
+    """List paths with one task per core. Spark's default of a task per path is many times slower."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def run_clock(clock: datetime | None = None) -> datetime:
@@ -38,6 +57,16 @@ def run_clock(clock: datetime | None = None) -> datetime:
     return clock.astimezone(UTC).replace(tzinfo=None) if clock.tzinfo else clock
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Tell, without running a job, whether Spark estimates so few bytes that it would use one or two tasks."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_BYTES
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """Return an empty DataFrame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from gaugeline.functions.csv_text import fields_of, missing_as_null, padded, records_of
 from gaugeline.functions.sql import derive, summarize
+from gaugeline.operators.lookup import attach
+from gaugeline.storage.scratch import Scratch
 
 PIECE_COLUMNS = ("source_file", "last_modified", "rows_before")
 
@@ -39,6 +41,7 @@ def first_where(value: str) -> str:
 class CsvFiles:
     """Decoded pieces: `whole` for files of one piece, and `split` for the others if there are any."""
 
+    scratch: Scratch
     whole: DataFrame
     split: DataFrame | None = None
 
@@ -58,8 +61,8 @@ class CsvFiles:
             name: f"min_by({name}, rows_before) FILTER (WHERE {name} IS NOT NULL)"
             for name in ("fault", *findings)
         }
-        per_file = summarize(split, ["source_file"], **shared)
-        return whole.unionByName(split.drop(*shared).join(per_file, "source_file"))
+        per_file = self.scratch.store(summarize(split, ["source_file"], **shared))
+        return whole.unionByName(attach(_parse(self.split, {}).drop("fault"), per_file, ["source_file"]))
 
 
 def explode_records(pieces: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from gaugeline.functions.csv_text import RECORD_PATTERN, first_record_of, record_runs_of
 from gaugeline.functions.sql import derive, literal
+from gaugeline.session import is_small
 from gaugeline.sources import object_tasks
 from gaugeline.sources.csv_files import PIECE_COLUMNS, CsvFiles, decode
 from gaugeline.storage.paths import Location, StoragePath
@@ -95,13 +96,13 @@ class LandingFolder:
         work = files.measured["small_bytes"] + files.count * _REQUEST_COST_BYTES
         whole = self._fetch(small.repartition(self._tasks(work), "source_file"))
         if not files.measured["large_bytes"]:
-            return CsvFiles(whole)
+            return CsvFiles(scratch, whole)
 
         tasks = self._tasks(files.measured["large_bytes"])
         ranges = scratch.store(_cut_at_records(self._probe(files.rows.where(is_large), tasks))).rows
         sound = self._fetch(ranges.where("fault IS NULL").repartition(tasks))
         faulty = ranges.where("fault IS NOT NULL").select(*PIECE_COLUMNS, "fault")
-        return CsvFiles(whole, sound.unionByName(faulty, allowMissingColumns=True))
+        return CsvFiles(scratch, whole, sound.unionByName(faulty, allowMissingColumns=True))
 
     def put(self, objects: DataFrame) -> None:
         """Write each row's `body` as the file that `source_file` names."""
@@ -197,9 +198,9 @@ class LandingArchive:
         whole = decode(self._spread(files.where(f"NOT {is_large}")))
         split = scratch.store(self._cut(decode(files.where(is_large))))
         if not split.count:
-            return CsvFiles(whole)
+            return CsvFiles(scratch, whole)
         tasks = max(self._cores(), split.count * self.piece_bytes // _TASK_BYTES)
-        return CsvFiles(whole, split.rows.repartition(tasks))
+        return CsvFiles(scratch, whole, split.rows.repartition(tasks))
 
     def modified(self, since: datetime | None = None, before: datetime | None = None) -> LandingArchive:
         """Return the objects that landed in a period, which is open where a bound is None."""
@@ -243,7 +244,5 @@ class LandingArchive:
         return self.objects.sparkSession.sparkContext.defaultParallelism
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle only an archive that has too few files to keep all cores busy."""
-        if len(self.objects.inputFiles()) >= self._cores():
-            return rows
-        return rows.repartition(self._cores(), "source_file")
+        """Shuffle an archive only if it is too small to be scanned by all cores."""
+        return rows.repartition(self._cores(), "source_file") if is_small(self.objects) else rows

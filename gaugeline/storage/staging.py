@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from gaugeline.families import Family, Registry
 from gaugeline.functions.sql import derive, literal, literal_list, union_all
-from gaugeline.session import concurrently
+from gaugeline.session import concurrently, is_small, no_rows
 from gaugeline.storage.commits import Commit, CommitLog, new_write_id
 from gaugeline.storage.paths import Location, StoragePath
 
@@ -111,11 +111,7 @@ class StagingArea:
 
     def _write(self, name: str, rows: DataFrame, earlier: list[str], by_table: bool) -> dict:
         write_id = new_write_id()
-        if by_table:
-            # Rebalancing gathers small tables into few files and splits a dominant one over tasks.
-            writer = rows.hint("rebalance", "staging_table").write.partitionBy("staging_table")
-        else:
-            writer = rows.write
+        writer = _by_table(rows).write.partitionBy("staging_table") if by_table else rows.write
         writer.parquet(f"{self._root}/{name}/write={write_id}")
         return {"schema": rows.schema.jsonValue(), "writes": [*earlier, write_id]}
 
@@ -127,7 +123,7 @@ class StagingArea:
     def _rows(self, family: Family, commit: Commit, numbered: bool = False) -> DataFrame:
         if family.name in commit.state:
             return self._scan(family.name, commit, numbered)
-        return self.spark.createDataFrame([], family.staging_schema + (", append_no bigint" if numbered else ""))
+        return no_rows(self.spark, family.staging_schema + (", append_no bigint" if numbered else ""))
 
     def _scan(self, name: str, commit: Commit, numbered: bool = False) -> DataFrame:
         folder, writes = f"{self._root}/{name}", commit.state[name]["writes"]
@@ -138,5 +134,13 @@ class StagingArea:
         return rows.drop("write")
 
 
+def _by_table(rows: DataFrame) -> DataFrame:
+    """Gather each table's rows into few files, but split a dominant table over several tasks."""
+    if is_small(rows):
+        # Rebalancing would leave a single task to create the files of all tables, one after another.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "staging_table")
+    return rows.hint("rebalance", "staging_table")
+
+
 def _types(entry: Mapping[str, Any]) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}

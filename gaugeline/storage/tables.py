@@ -11,10 +11,13 @@ from pyspark.sql.types import StructType
 from gaugeline.families import CODE
 from gaugeline.functions.sql import derive, quoted_list
 from gaugeline.operators.upsert import Updates, upsert
+from gaugeline.session import no_rows
 from gaugeline.storage.commits import Commit, CommitLog, new_write_id
 from gaugeline.storage.paths import Location, StoragePath
 from gaugeline.storage.scratch import Scratch, Stored
 
+_WHOLE = "-1"
+
 
 class Target(Protocol):
     """What promotion needs of a production table."""
@@ -29,9 +32,10 @@ class Target(Protocol):
 class KeyedTable:
     """A table with one row per key, under `<location>/_write=<id>/_shard=<n>/`.
 
-    A new row goes to one of `shards` shards by a hash of `shard_by`, an expression that defaults to
-    the production code, or to the key where there is none. A merge rewrites only the shards that it
-    touches. A table below `small_bytes` is simply rewritten, which is cheaper than finding them.
+    A table starts in one part, which each merge rewrites. The first merge after it has outgrown
+    `small_bytes` splits it into `shards` shards, and later merges rewrite only those they touch.
+    Rows are placed by a hash of `shard_by`, an expression that defaults to the production code, or
+    to the key where there is none.
 
     Columns whose names start with `_` are bookkeeping: they are stored and merged, but not read.
     """
@@ -42,8 +46,8 @@ class KeyedTable:
         location: Location,
         key: Sequence[str] = ("id",),
         shard_by: str | None = None,
-        shards: int = 16,
-        small_bytes: int = 128 << 20,
+        shards: int = 64,
+        small_bytes: int = 512 << 20,
     ) -> None:
         self.spark = spark
         self.key = tuple(key)
@@ -69,21 +73,26 @@ class KeyedTable:
         base = self._commits.latest()
         if base.state:
             raise FileExistsError(f"There is a table at {self._root} already")
-        self._write(self._sharded(rows), base)
+        self._write_whole(rows, base)
         return self
 
     def upsert(self, rows: DataFrame, updates: Updates) -> None:
         base = self._commits.latest()
-        incoming = self._sharded(rows)
         if not base.state:
-            self._write(incoming, base)
-        elif sum(shard["bytes"] for shard in base.state["shards"].values()) <= self._small_bytes:
-            self._write(upsert(self._scan(base, base.state["shards"]), incoming, updates, self.key), base)
-        else:
-            with Scratch(self.spark) as scratch:
-                source = scratch.store(incoming, shards="collect_set(_shard)")
-                touched = self._scan(base, self._touched_shards(base, source))
-                self._write(upsert(touched, source.rows, updates, self.key), base)
+            self._write_whole(rows, base)
+            return
+        shards = base.state["shards"]
+        if _WHOLE in shards:
+            merged = upsert(self._scan(base, shards).drop("_shard"), rows, updates, self.key)
+            if shards[_WHOLE]["bytes"] <= self._small_bytes:
+                self._write_whole(merged, base)
+            else:
+                self._write_shards(self._sharded(merged), base, others={})
+            return
+        with Scratch(self.spark) as scratch:
+            source = scratch.store(self._sharded(rows), shards="collect_set(_shard)")
+            touched = self._scan(base, self._touched_shards(base, source))
+            self._write_shards(upsert(touched, source.rows, updates, self.key), base, others=shards)
 
     def unused_folders(self) -> list[str]:
         """List what stopped or superseded writes left behind. Purge these while no job runs."""
@@ -117,21 +126,27 @@ class KeyedTable:
         schema = StructType.fromJson(commit.state["schema"])
         paths = [f"{self._root}/{commit.state['shards'][shard]['folder']}" for shard in shards]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", str(self._root))
         return reader.parquet(*paths).drop("_write")
 
-    def _write(self, rows: DataFrame, base: Commit) -> None:
-        name = f"_write={new_write_id()}"
-        folder = self._root / name
-        rows.hint("rebalance", "_shard").write.partitionBy("_shard").parquet(str(folder))
+    def _write_whole(self, rows: DataFrame, base: Commit) -> None:
+        write = f"_write={new_write_id()}"
+        rows.write.parquet(f"{self._root}/{write}/_shard={_WHOLE}")
+        self._commit(write, derive(rows, _shard=_WHOLE).schema, base, others={})
+
+    def _write_shards(self, rows: DataFrame, base: Commit, others: dict) -> None:
+        write = f"_write={new_write_id()}"
+        # Rebalancing gives each shard few files, and splits a dominant shard over several tasks.
+        rows.hint("rebalance", "_shard").write.partitionBy("_shard").parquet(f"{self._root}/{write}")
+        self._commit(write, rows.schema, base, others)
+
+    def _commit(self, write: str, schema: StructType, base: Commit, others: dict) -> None:
+        """Make the shards under `write` current, along with those of `others` that they don't replace."""
+        folder = self._root / write
         written = {
-            shard.removeprefix("_shard="): {
-                "folder": f"{name}/{shard}",
-                "bytes": (folder / shard).size_bytes(),
-            }
-            for shard in folder.names()
-            if shard.startswith("_shard=")
+            name.removeprefix("_shard="): {"folder": f"{write}/{name}", "bytes": (folder / name).size_bytes()}
+            for name in folder.names()
+            if name.startswith("_shard=")
         }
-        shards = base.state.get("shards", {}) | written
-        self._commits.commit({"schema": rows.schema.jsonValue(), "shards": shards}, after=base)
+        self._commits.commit({"schema": schema.jsonValue(), "shards": others | written}, after=base)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.families import STANDARD_FAMILIES, Family, Registry
 from gaugeline.operators.clean import drop_incomplete_rows, keep_valid_codes
 from gaugeline.plans.ingest import ingest_new_files
+from gaugeline.session import listing_session
 from gaugeline.sources.landing import SUFFIX, LandingFolder, is_listed
 from gaugeline.storage.paths import Location, StoragePath
 from gaugeline.storage.staging import Staging
@@ -25,7 +26,7 @@ def watch_folder(landing: LandingFolder, files_per_batch: int = 100_000) -> Data
     it with `ingest_new_files` now and then, as `catch_up` does.
     """
     root = str(StoragePath(landing.spark, landing.root))
-    files = landing.spark.readStream.load(
+    files = listing_session(landing.spark).readStream.load(
         root,
         format="binaryFile",
         schema="path string, modificationTime timestamp, length bigint, content binary",
@@ -60,7 +61,7 @@ def ingest_stream(
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_new_files(landing, staging, registry, manifest=batch.dropDuplicates(["source_file"]))
 
-    return start(staging.spark, arrivals.writeStream.foreachBatch(ingest_batch), progress, every)
+    return start(arrivals.sparkSession, arrivals.writeStream.foreachBatch(ingest_batch), progress, every)
 
 
 def catch_up(
