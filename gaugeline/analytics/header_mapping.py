@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from gaugeline.families import Registry
 from gaugeline.functions.sql import derive, literal_list, summarize
-from gaugeline.functions.values import is_well_formed, to_number
+from gaugeline.functions.values import is_number, is_well_formed, to_number
 from gaugeline.operators.lookup import attach
 from gaugeline.operators.validate import by_family, check_headers, header_of
 from gaugeline.sources.csv_files import CsvFiles
@@ -33,7 +33,7 @@ def suggest_mappings(files: CsvFiles, registry: Registry) -> DataFrame:
     `family` is the registered family that most codes in the file belong to, in whichever column;
     a file without one is left out. `suggested_name` is null for a column that the family has no
     place for. `confidence`, from 0 to 1, says how clearly the name beats the family's other names.
-    `header_is_data` marks files whose first record holds a code and so is no header at all.
+    `header_is_data` marks files whose first record holds a code or a number and so is no header at all.
     """
     counts = files.scratch.store(_count_traits(files, registry)).rows
     model = files.scratch.store(_learn(counts.where("source_file IS NULL")))
@@ -46,7 +46,8 @@ def _count_traits(files: CsvFiles, registry: Registry) -> DataFrame:
     pieces = derive(
         check_headers(files, registry).where("fault IS NULL"),
         source_file="IF(verdict = 'accepted', NULL, source_file)",
-        header_is_data=f"exists(header, name -> {is_well_formed('name')})",
+        header_is_data=f"""verdict = 'missing_code_column'
+                           AND exists(header, name -> {is_well_formed("name")} OR {is_number("name")})""",
     )
     file = ("source_file", "family", "header_is_data")
     records = pieces.selectExpr(

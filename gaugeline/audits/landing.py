@@ -19,24 +19,34 @@ _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _BOOLEAN = r"(?i)\A(?:true|false)\z"
 
 
+def _name_prefix(prefixes: Sequence[str]) -> str:
+    """Which of the prefixes, followed by three digits and `.csv`, is a file's base name, or null."""
+    name = "substring_index(source_file, '/', -1)"
+    prefix = f"regexp_extract({name}, {literal(_NUMBERED_NAME)}, 1)"
+    is_known = f"{prefix} IN ({literal_list(prefixes)})" if prefixes else "false"
+    return f"IF({name} RLIKE {literal(_NUMBERED_NAME)} AND {is_known}, {prefix}, NULL)"
+
+
 def check_file_names(manifest: DataFrame, directory: str, prefixes: Sequence[str]) -> DataFrame:
     """Check each key against `<directory>/<prefix><three digits>.csv`, taking both literally.
 
     `base_name_ok` leaves the directory out of the test, and `name_family` is the prefix it found.
     """
-    named = derive(manifest, base_name="substring_index(source_file, '/', -1)")
-    prefix = f"regexp_extract(base_name, {literal(_NUMBERED_NAME)}, 1)"
-    known = f"{prefix} IN ({literal_list(prefixes)})" if prefixes else "false"
-    checked = derive(named, base_name_ok=f"base_name RLIKE {literal(_NUMBERED_NAME)} AND {known}")
-    return checked.selectExpr(
+    in_directory = f"source_file = concat({literal(directory + '/')}, substring_index(source_file, '/', -1))"
+    return derive(manifest, name_family=_name_prefix(prefixes)).selectExpr(
         "source_file",
         "size_bytes",
-        f"base_name_ok AND source_file = concat({literal(directory + '/')}, base_name) AS name_ok",
-        "base_name_ok",
-        f"IF(base_name_ok, {prefix}, NULL) AS name_family",
+        f"name_family IS NOT NULL AND {in_directory} AS name_ok",
+        "name_family IS NOT NULL AS base_name_ok",
+        "name_family",
     )
 
 
+def well_named_files(manifest: DataFrame, registry: Registry) -> DataFrame:
+    """Narrow a manifest to the files, in any folder, that are named after a family and three digits."""
+    return manifest.where(f"{_name_prefix([family.name for family in registry])} IS NOT NULL")
+
+
 def header_verdicts(files: CsvFiles, registry: Registry) -> DataFrame:
     """Show for each file what the header check found, expected and decided."""
     checked = check_headers(files, registry).where("rows_before = 0")

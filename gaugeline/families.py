@@ -13,6 +13,8 @@ CODE = "production_code"
 
 # Of two staged rows, the one that is greater in these columns was staged later.
 STAGED_ORDER = ("processing_ts", "source_file", "row_no")
+# The columns that the pipeline adds to those of a file.
+BOOKKEEPING = (*STAGED_ORDER, "arrived_at", "staging_table")
 
 _MEASURE_HEADER = re.compile(r"Column \w+ Stage \w+")
 _POSSIBLE_FAMILIES = 26 * 26
@@ -20,7 +22,7 @@ _POSSIBLE_FAMILIES = 26 * 26
 
 def column_name(header: str) -> str:
     """Return the column that a CSV header is stored as: `Unit ID` becomes `unit_id`."""
-    return re.sub(r"\W+", "_", header.lower())
+    return re.sub(r"\W+", "_", header.lower()).strip("_")
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,8 @@ class Family:
             raise ValueError(f"A family is named by two capital letters, not {self.name!r}")
         if CODE_HEADER not in self.header:
             raise ValueError(f"Family {self.name} has no {CODE_HEADER!r} column")
-        if len(set(self.columns)) < len(self.columns):
-            raise ValueError(f"Family {self.name} has a column twice: {self.columns}")
+        if len(set(self.columns) - {"", *BOOKKEEPING}) < len(self.columns):
+            raise ValueError(f"Family {self.name} has a repeated, empty or reserved name in {self.columns}")
         if not set(self.measure_headers) <= set(self.header) - {CODE_HEADER}:
             raise ValueError(f"Family {self.name} cannot have the measures {self.measure_headers}")
 

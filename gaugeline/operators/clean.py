@@ -7,18 +7,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gaugeline.families import CODE
+from gaugeline.families import BOOKKEEPING, CODE
 from gaugeline.functions.sql import derive, literal, quoted, summarize
 from gaugeline.functions.values import CODE_PATTERN, is_complete, is_well_formed
 from gaugeline.session import run_clock
 
 _LINEAGE = ("source_file", "row_no")
-_BOOKKEEPING = (*_LINEAGE, "arrived_at", "processing_ts", "staging_table")
 
 
 def data_columns(rows: DataFrame) -> list[str]:
     """Return the columns that came from the file, as opposed to those that the pipeline adds."""
-    return [column for column in rows.columns if column not in _BOOKKEEPING]
+    return [column for column in rows.columns if column not in BOOKKEEPING]
 
 
 def keep_valid_codes(rows: DataFrame, column: str = CODE, pattern: str = CODE_PATTERN) -> DataFrame:

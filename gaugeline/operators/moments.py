@@ -10,6 +10,8 @@ from gaugeline.functions.sql import derive, quoted, summarize
 
 # A column depends on the earlier ones if they explain all but this share of its variance.
 _DEPENDENT_SHARE = 1e-11
+# The share grows by this for each standard deviation that a mean lies from zero, as floating-point error does.
+_ERROR_PER_DEVIATION = 1e-14
 
 
 def fit_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -29,7 +31,9 @@ def fit_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> D
         return f"(cov_{i}_{j}" + "".join(f" - factor_{i}_{k} * factor_{j}_{k}" for k in range(j)) + ")"
 
     for j in range(len(names)):
-        is_free = f"varies_{j} AND {unexplained(j, j)} > {_DEPENDENT_SHARE} * cov_{j}_{j}"
+        deviations = " + ".join(f"try_divide(abs(mean_{k}), sqrt(cov_{k}_{k}))" for k in range(j + 1))
+        least_share = f"({_DEPENDENT_SHARE} + {_ERROR_PER_DEVIATION} * ({deviations}))"
+        is_free = f"varies_{j} AND {unexplained(j, j)} > {least_share} * cov_{j}_{j}"
         model = derive(model, **{f"factor_{j}_{j}": f"IF({is_free}, sqrt({unexplained(j, j)}), NULL)"})
         below = range(j + 1, len(names))
         model = derive(model, **{f"factor_{i}_{j}": f"{unexplained(i, j)} / factor_{j}_{j}" for i in below})

@@ -14,29 +14,31 @@ from gaugeline.plans.ingest import ingest
 from gaugeline.plans.promote import promote_all
 from gaugeline.session import run_clock
 from gaugeline.sources.landing import Landing
+from gaugeline.storage.database import Database
 from gaugeline.storage.paths import Location
 from gaugeline.storage.staging import Staging
-from gaugeline.storage.tables import KeyedTable
+from gaugeline.storage.tables import Target
 
 
 @dataclass(frozen=True)
 class Run:
     report: DataFrame
-    tables: Mapping[Family, KeyedTable]
+    tables: Mapping[Family, Target]
 
 
 def ingest_and_promote(
     landing: Landing,
     staging: Staging,
-    production: Location,
+    production: Location | Database,
     registry: Registry = STANDARD_FAMILIES,
     transforms: Mapping[Family, Transform] = STANDARD_SHAPES,
     clock: datetime | None = None,
 ) -> Run:
-    """Ingest the landed files and promote the stored staging, under one clock.
+    """Ingest the landed files and promote them from stored staging, under one clock.
 
-    Running it again stages the files again but leaves production as it is.
+    What earlier runs staged isn't read. Running the job again stages the files again, but leaves
+    production as it is.
     """
     clock = run_clock(clock)
     report = ingest(landing, staging, registry, clock)
-    return Run(report, promote_all(staging, production, transforms, clock))
+    return Run(report, promote_all(staging, production, transforms, clock, since=clock))

@@ -15,7 +15,8 @@ from gaugeline.operators.shape import STANDARD_SHAPES, Candidates, Shape, Transf
 from gaugeline.operators.upsert import latest
 from gaugeline.session import concurrently, run_clock
 from gaugeline.storage.commits import CommitLog
-from gaugeline.storage.paths import Location
+from gaugeline.storage.database import Database, DatabaseTable
+from gaugeline.storage.paths import Location, verbatim
 from gaugeline.storage.scratch import Scratch
 from gaugeline.storage.staging import Staging
 from gaugeline.storage.tables import KeyedTable, Target
@@ -25,9 +26,12 @@ class DuplicateIdError(ValueError):
     """Several staged rows compete for one id, and the caller asked not to choose among them."""
 
 
-def production_table(spark: SparkSession, production: Location, family: Family) -> KeyedTable:
-    """Return a family's table under the production location."""
-    return KeyedTable(spark, f"{production}/{family.name}")
+def production_table(spark: SparkSession, production: Location | Database, family: Family) -> Target:
+    """Return a family's table, such as `ab_production`, in a production folder or database."""
+    name = f"{family.name.lower()}_production"
+    if isinstance(production, Database):
+        return DatabaseTable(production, name)
+    return KeyedTable(spark, f"{production}/{name}")
 
 
 def winning_rows(candidates: Candidates, clock: datetime | None = None) -> DataFrame:
@@ -61,21 +65,24 @@ def promote(
 
 def promote_all(
     staging: Staging,
-    production: Location,
+    production: Location | Database,
     transforms: Mapping[Family, Transform] = STANDARD_SHAPES,
     clock: datetime | None = None,
     *,
     tables: Collection[str] | None = None,
-) -> dict[Family, KeyedTable]:
-    """Promote each family into its table under `production`, from all staging tables or `tables`.
+    since: datetime | None = None,
+) -> dict[Family, Target]:
+    """Promote each family into its table in `production`, and return those tables.
 
+    `tables` names single staging tables, and `since` skips what was staged, and promoted, before.
     Each family's merge is all or nothing by itself. After a failure, run the job again.
     """
     clock = run_clock(clock)
     targets = {family: production_table(staging.spark, production, family) for family in transforms}
 
     def promote_family(family: Family) -> None:
-        promote(staging.read(family, tables), targets[family], transforms[family], clock)
+        staged = staging.read(family, tables, since and run_clock(since))
+        promote(staged, targets[family], transforms[family], clock)
 
     concurrently(staging.spark, promote_family, targets)
     return targets
@@ -141,7 +148,7 @@ def promote_strictly(
     found = derive(repeated.join(stored_ids, "id", "left"), is_stored="is_stored IS NOT NULL")
     found = found.select(*repeated.columns, "is_stored")
     found.write.parquet(str(conflicts))
-    listed = spark.read.schema(found.schema).parquet(str(conflicts))
+    listed = spark.read.schema(found.schema).parquet(verbatim(conflicts))
 
     with Scratch(spark) as scratch:
         refused = scratch.store(listed.select("staging_table").distinct())

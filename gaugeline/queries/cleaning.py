@@ -110,7 +110,7 @@ def route_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = rehearsal.staging_area(CD)
     routes = ingest_parsed(rehearsal.snapshot.feed(CD), CD, staging, CLOCK)
 
-    stored = staging.read_all([CD], numbered=True)
+    stored = staging.read_all([CD])
     appended = summarize(stored.where("append_no > 1"), ["source_file"], rows_appended="count(1)")
     tables = summarize(stored, ["staging_table"], table_is_new="min(append_no) > 1", table_rows="count(1)")
     files = routes.join(appended, "source_file", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
@@ -58,22 +58,24 @@ class Rehearsal:
         table = production_table(self.spark, self.production, family)
         return table.create(self.snapshot.production(family))
 
-    @contextmanager
-    def database(self, url: str | None) -> Iterator[Database]:
-        """Connect to `url`, or else to a new in-memory database that lasts as long as the block.
-
-        Only this process sees that database, so a cluster needs a `url`.
-        """
-        if url:
-            yield Database(self.spark, url)
-            return
-        java = self.spark._jvm.java
-        java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-        own = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-        java.sql.DriverManager.getConnection(f"{own};create=true").close()
-        try:
-            yield Database(self.spark, own)
-        finally:
-            # Derby signals a successful drop by an exception.
-            with suppress(Py4JJavaError):
-                java.sql.DriverManager.getConnection(f"{own};drop=true")
+    def database(self, url: str | None) -> AbstractContextManager[Database]:
+        """Connect to `url`, or else to an `embedded_database`."""
+        return nullcontext(Database(self.spark, url)) if url else embedded_database(self.spark)
+
+
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[Database]:
+    """Yield a new in-memory database that lasts as long as the block.
+
+    Only this process sees it, so it serves local sessions and not clusters.
+    """
+    java = spark._jvm.java
+    java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    try:
+        yield Database(spark, url)
+    finally:
+        # Derby signals a successful drop by an exception.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{url};drop=true")

@@ -4,8 +4,8 @@ Spark's JDBC writer commits task by task, so a failed or repeated task would lea
 written or doubled. Spark therefore loads work tables in parallel, and one transaction in the
 database then moves their rows to where they belong.
 
-The statements are standard SQL. They are tested on Apache Derby and written to suit PostgreSQL 15
-or later as well. All names are quoted, so their case matters.
+The statements are standard SQL. They are tested on Apache Derby and written to suit PostgreSQL
+as well. All names are quoted, so their case matters.
 """
 
 from __future__ import annotations
@@ -15,14 +15,17 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
-from itertools import batched, pairwise
+from datetime import datetime
+from functools import partial
+from itertools import batched, chain, pairwise
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.families import CODE, Family
 from gaugeline.functions.sql import derive, quoted, union_all
 from gaugeline.functions.values import STAGING_PREFIX
-from gaugeline.session import concurrently
+from gaugeline.session import concurrently, no_rows
 
 _LINEAGE = {"source_file": "CAST(NULL AS STRING)", "row_no": "CAST(NULL AS BIGINT)"}
 _TABLE_NAME = re.compile(rf"(?P<table>{STAGING_PREFIX}(?P<letters>..).*?)(?:_(?P<family>[A-Z]{{2}}))?")
@@ -42,6 +45,10 @@ def _text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
+def _index(table: str, column: str) -> str:
+    return f'CREATE INDEX "index_{uuid.uuid4().hex}" ON {table} ({_name(column)})'
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC address. `connections` limits how many tasks use one table at a time."""
@@ -81,7 +88,7 @@ class Database:
                 raise
 
     @contextmanager
-    def work_table(self, rows: DataFrame, keys: Collection[str] = ()) -> Iterator[str]:
+    def work_table(self, rows: DataFrame, keys: Sequence[str] = ()) -> Iterator[str]:
         """Load rows into a new table, yield its quoted name, and drop it afterwards.
 
         `keys` names short, never null text columns that the database must be able to compare.
@@ -104,11 +111,14 @@ class Database:
                         execute(f"DROP TABLE {_name(table)}")
         raise RuntimeError(f"{_LOAD_ATTEMPTS} loads in a row did not give the {expected} rows sent")
 
-    def _load(self, rows: DataFrame, table: str, keys: Collection[str]) -> None:
-        writer = rows.repartition(self.connections).write.option("batchsize", 10_000)
+    def _load(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        properties = {"batchsize": "10000", **self.properties}
+        rows = rows.repartition(self.connections)
         if keys:
-            writer = writer.option("createTableColumnTypes", ", ".join(f"{k} VARCHAR(255)" for k in keys))
-        writer.jdbc(self.url, table, properties=dict(self.properties))
+            # Indexes are built and searched faster in key order.
+            rows = rows.sortWithinPartitions(*keys)
+            properties["createTableColumnTypes"] = ", ".join(f"{key} VARCHAR(255)" for key in keys)
+        rows.write.jdbc(self.url, table, properties=properties)
 
     def _count(self, table: str) -> int:
         with closing(self._connect()) as connection:
@@ -119,6 +129,9 @@ class Database:
 
     def _read(self, source: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+        if self.url.startswith("jdbc:derby:"):
+            # Derby can't compare unbounded text.
+            properties["pushDownPredicate"] = "false"
         return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
 
     def _connect(self):
@@ -129,12 +142,21 @@ class Database:
         return java.sql.DriverManager.getConnection(self.url, properties)
 
 
+class _Move(NamedTuple):
+    """Rows that `select` yields from a work table, on their way into `columns` of `table`."""
+
+    table: str
+    columns: str
+    select: str
+
+
 @dataclass(frozen=True)
 class DatabaseStaging:
     """Staging with one database table per family and routing code, created on first write.
 
     A table is called `stg_AB104`, or `stg_AB104_CD` if it holds files of another family than its
-    code suggests. It has the family's data columns and `processing_ts`.
+    code suggests. It has the family's data columns and `processing_ts`. With `header_names` the
+    data columns are named as in the files, such as `Unit ID`.
 
     Set `lineage` to store `source_file` and `row_no` too. Promotion needs them to tell which of a
     run's rows came last and to keep files apart in averages; without them a run counts as one file.
@@ -142,58 +164,37 @@ class DatabaseStaging:
 
     database: Database
     lineage: bool = False
+    header_names: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.database.spark
 
-    def append(
-        self, rows: Mapping[Family, DataFrame], logs: Mapping[str, DataFrame] | None = None
-    ) -> None:
+    def append(self, rows: Mapping[Family, DataFrame], logs: Mapping[str, DataFrame] | None = None) -> None:
         with ExitStack() as work_tables:
-
-            def load_rows(family: Family) -> list[tuple[str, str, str]]:
-                frame = rows[family]
-                work = work_tables.enter_context(self.database.work_table(frame, (CODE, "staging_table")))
-                with self.database.transaction() as execute:
-                    execute(f'CREATE INDEX "route_{uuid.uuid4().hex}" ON {work} ("staging_table")')
-                omitted = {"staging_table", *(() if self.lineage else _LINEAGE)}
-                columns = _names(column for column in frame.columns if column not in omitted)
-                return [
-                    (_table_name(family, table), columns, f'{work} WHERE "staging_table" = {_text(table)}')
-                    for (table,) in frame.select("staging_table").distinct().collect()
-                ]
-
-            def load_log(name: str) -> list[tuple[str, str, str]]:
-                nested = [column for column, kind in logs[name].dtypes if kind.startswith("array")]
-                frame = derive(logs[name], **{column: f"to_json({quoted(column)})" for column in nested})
-                work = work_tables.enter_context(self.database.work_table(frame))
-                return [(_log_name(name), _names(frame.columns), work)]
-
-            loads = concurrently(
-                self.spark,
-                lambda part: load_rows(part) if part in rows else load_log(part),
-                [*rows, *(logs or {})],
-            )
+            loads = [partial(self._load_rows, family, frame) for family, frame in rows.items()]
+            loads += [partial(self._load_log, name, frame) for name, frame in (logs or {}).items()]
+            moves = concurrently(self.spark, lambda load: load(work_tables), loads)
             existing = set(self.database.tables())
             with self.database.transaction() as execute:
-                for table, columns, source in (move for moves in loads for move in moves):
-                    select = f"SELECT {columns} FROM {source}"
+                for table, columns, select in chain.from_iterable(moves):
                     if table not in existing:
-                        execute(f"CREATE TABLE {_name(table)} AS {select} WITH NO DATA")
+                        execute(f"CREATE TABLE {_name(table)} ({columns}) AS {select} WITH NO DATA")
                     execute(f"INSERT INTO {_name(table)} ({columns}) {select}")
 
-    def read(self, family: Family, tables: Collection[str] | None = None) -> DataFrame:
-        columns = _names([*family.columns, "processing_ts", *(_LINEAGE if self.lineage else ())])
+    def read(self, family: Family, tables: Collection[str] | None = None, since: datetime | None = None) -> DataFrame:
+        columns = ", ".join(f"{_name(stored)} AS {_name(own)}" for own, stored in self._columns(family).items())
         selects = [
             f'SELECT {columns}, CAST({_text(found["table"])} AS VARCHAR(255)) AS "staging_table" '
             f"FROM {_name(found.string)}"
             for found in filter(None, map(_TABLE_NAME.fullmatch, self.database.tables()))
-            if (found["family"] or found["letters"]) == family.name
-            and (tables is None or found["table"] in tables)
+            if (found["family"] or found["letters"]) == family.name and (tables is None or found["table"] in tables)
         ]
         if not selects:
-            return self.spark.createDataFrame([], family.staging_schema)
+            return no_rows(self.spark, family.staging_schema)
+        if since:
+            recent = f"""WHERE "processing_ts" >= CAST('{since.isoformat(sep=" ")}' AS TIMESTAMP)"""
+            selects = [f"{select} {recent}" for select in selects]
         unions = map(" UNION ALL ".join, batched(selects, _TABLES_PER_READ))
         rows = union_all(concurrently(self.spark, self.database.query, unions))
         return rows if self.lineage else derive(rows, **_LINEAGE)
@@ -202,6 +203,32 @@ class DatabaseStaging:
         table = _log_name(name)
         return self.database.read(table) if table in self.database.tables() else None
 
+    def _columns(self, family: Family) -> dict[str, str]:
+        """Map the columns that are stored to their names in the database."""
+        data = dict(zip(family.columns, family.header if self.header_names else family.columns))
+        return data | {column: column for column in ("processing_ts", *(_LINEAGE if self.lineage else ()))}
+
+    def _load_rows(self, family: Family, rows: DataFrame, work_tables: ExitStack) -> list[_Move]:
+        columns = self._columns(family)
+        rows = rows.selectExpr(*map(quoted, columns), "staging_table")
+        work = work_tables.enter_context(self.database.work_table(rows, keys=("staging_table", CODE)))
+        with self.database.transaction() as execute:
+            execute(_index(work, "staging_table"))
+        return [
+            _Move(
+                _table_name(family, table),
+                _names(columns.values()),
+                f'SELECT {_names(columns)} FROM {work} WHERE "staging_table" = {_text(table)}',
+            )
+            for (table,) in rows.select("staging_table").distinct().collect()
+        ]
+
+    def _load_log(self, name: str, rows: DataFrame, work_tables: ExitStack) -> list[_Move]:
+        arrays = [column for column, kind in rows.dtypes if kind.startswith("array")]
+        flat = derive(rows, **{column: f"to_json({quoted(column)})" for column in arrays})
+        work = work_tables.enter_context(self.database.work_table(flat))
+        return [_Move(_log_name(name), _names(flat.columns), f"SELECT {_names(flat.columns)} FROM {work}")]
+
 
 def _table_name(family: Family, staging_table: str) -> str:
     is_own = staging_table.startswith(STAGING_PREFIX + family.name)
@@ -228,8 +255,7 @@ class DatabaseTable:
         between = (f'"id" >= {low} AND "id" < {high}' for low, high in pairwise(cuts))
         return self.database.read(self.name, [f'"id" < {cuts[0]}', *between, f'"id" >= {cuts[-1]}'])
 
-    def create(self, rows: DataFrame) -> DatabaseTable:
-        """Start the table with `rows`. Fails if it exists."""
+    def create(self, rows: DataFrame) -> Self:
         table = _name(self.name)
         with self._work_table(rows) as work, self.database.transaction() as execute:
             execute(f"CREATE TABLE {table} AS SELECT * FROM {work} WITH NO DATA")
@@ -241,15 +267,20 @@ class DatabaseTable:
         if self.name not in self.database.tables():
             self.create(rows)
             return
-        assignments = ", ".join(f"{_name(column)} = incoming.{_name(column)}" for column in updates)
-        update = f"WHEN MATCHED THEN UPDATE SET {assignments}" if updates else ""
+        table, columns = _name(self.name), _names(rows.columns)
+        same_id = 'incoming."id" = existing."id"'
+        # Not MERGE, which older PostgreSQL lacks and with which Derby skips check constraints.
         with self._work_table(rows) as work, self.database.transaction() as execute:
+            execute(_index(work, "id"))
+            if updates:
+                assignments = ", ".join(
+                    f"{column} = (SELECT incoming.{column} FROM {work} incoming WHERE {same_id})"
+                    for column in map(_name, updates)
+                )
+                execute(f'UPDATE {table} existing SET {assignments} WHERE "id" IN (SELECT "id" FROM {work})')
             execute(
-                f"""MERGE INTO {_name(self.name)} existing USING {work} incoming
-                    ON existing."id" = incoming."id"
-                    {update}
-                    WHEN NOT MATCHED THEN INSERT ({_names(rows.columns)})
-                    VALUES ({_names(rows.columns, "incoming.")})"""
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {work} incoming "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table} existing WHERE {same_id})"
             )
 
     def _work_table(self, rows: DataFrame) -> AbstractContextManager[str]:

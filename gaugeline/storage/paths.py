@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from os import PathLike
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,11 @@ from pyspark.sql import SparkSession
 Location = str | PathLike
 
 
+def verbatim(location: Location) -> str:
+    """Escape a location for Spark's readers, which would take brackets and the like as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(location))
+
+
 class StoragePath:
     """A path on any file system that the session is set up for, such as HDFS, S3 or local disk."""
 

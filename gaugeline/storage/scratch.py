@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.storage.paths import StoragePath
+from gaugeline.storage.paths import StoragePath, verbatim
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class Scratch(StoragePath):
         rows.observe(observation, *observed).write.parquet(location)
         measured = observation.get
         return Stored(
-            rows=self._spark.read.schema(rows.schema).parquet(location),
+            rows=self._spark.read.schema(rows.schema).parquet(verbatim(location)),
             count=measured.pop("row_count"),
             size_bytes=StoragePath(self._spark, location).size_bytes(),
             measured=measured,

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
+from datetime import datetime
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,24 +14,26 @@ from gaugeline.families import Family, Registry
 from gaugeline.functions.sql import derive, literal, literal_list, union_all
 from gaugeline.session import concurrently, is_small, no_rows
 from gaugeline.storage.commits import Commit, CommitLog, new_write_id
-from gaugeline.storage.paths import Location, StoragePath
+from gaugeline.storage.paths import Location, StoragePath, verbatim
 
 OUTCOMES = "outcomes"
 QUARANTINE = "quarantine"
 
+# What a commit records of a family or log: its `schema`, and its `writes` in order, each with the
+# greatest `processing_ts` that it holds.
+_Dataset = dict[str, Any]
+
 
 class Staging(Protocol):
     """What the jobs need of a place for staged rows."""
 
     spark: SparkSession
 
-    def append(
-        self, rows: Mapping[Family, DataFrame], logs: Mapping[str, DataFrame] | None = None
-    ) -> None:
+    def append(self, rows: Mapping[Family, DataFrame], logs: Mapping[str, DataFrame] | None = None) -> None:
         """Add rows to the tables their `staging_table` names, and to the logs, all or nothing."""
 
-    def read(self, family: Family, tables: Collection[str] | None = None) -> DataFrame:
-        """Return a family's rows, from all its staging tables or only the named ones."""
+    def read(self, family: Family, tables: Collection[str] | None = None, since: datetime | None = None) -> DataFrame:
+        """Return a family's rows, or only those of the named tables or from a `processing_ts` on."""
 
     def log(self, name: str) -> DataFrame | None:
         """Return a log such as `OUTCOMES`, or None if nothing was ever written to it."""
@@ -46,101 +49,107 @@ class StagingArea:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: Location,
-        before_commit: Callable[[], None] | None = None,
+        self, spark: SparkSession, location: Location, before_commit: Callable[[], None] | None = None
     ) -> None:
         self.spark = spark
         self._root = StoragePath(spark, location)
         self._commits = CommitLog(spark, location)
         self._before_commit = before_commit
 
-    def append(
-        self, rows: Mapping[Family, DataFrame], logs: Mapping[str, DataFrame] | None = None
-    ) -> None:
+    def append(self, rows: Mapping[Family, DataFrame], logs: Mapping[str, DataFrame] | None = None) -> None:
         base = self._commits.latest()
-        added = {family.name: frame for family, frame in rows.items()} | dict(logs or {})
-        for name, frame in added.items():
-            if name in base.state and dict(frame.dtypes) != _types(base.state[name]):
-                raise ValueError(f"{name} is stored as {_types(base.state[name])}, not {frame.dtypes}")
+        logs = logs or {}
+        added = {**{family.name: frame for family, frame in rows.items()}, **logs}
 
-        def extend(name: str) -> tuple[str, dict[str, Any]]:
-            earlier = base.state.get(name, {}).get("writes", [])
-            return name, self._write(name, added[name], earlier, by_table=name not in (logs or {}))
+        def extended(name: str) -> _Dataset:
+            dataset = base.state.get(name) or _new_dataset(added[name])
+            stored = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(dataset["schema"])}
+            if unknown := set(added[name].dtypes) - stored:
+                raise ValueError(f"{self._root}/{name} has no columns {sorted(unknown)}")
+            return self._write(name, dataset, added[name], by_table=name not in logs)
 
-        self._publish(dict(concurrently(self.spark, extend, added)), base)
+        self._publish(dict(zip(added, concurrently(self.spark, extended, added))), base)
 
     def rewrite(self, family: Family, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a family's rows by `change` of them. The old files stay until they are purged."""
         base = self._commits.latest()
-        if family.name in base.state:
-            rows = change(self._scan(family.name, base))
-            self._publish({family.name: self._write(family.name, rows, [], by_table=True)}, base)
+        rows = change(self._scan(family.name, _dataset_of(family, base)).drop("append_no"))
+        self._publish({family.name: self._write(family.name, _new_dataset(rows), rows, by_table=True)}, base)
 
-    def read(self, family: Family, tables: Collection[str] | None = None) -> DataFrame:
-        rows = self._rows(family, self._commits.latest())
+    def read(self, family: Family, tables: Collection[str] | None = None, since: datetime | None = None) -> DataFrame:
+        rows = self._scan(family.name, _dataset_of(family, self._commits.latest()), since).drop("append_no")
         return rows if tables is None else rows.where(F.col("staging_table").isin(*tables))
 
-    def read_all(self, registry: Registry, numbered: bool = False) -> DataFrame:
-        """Return the rows of all families side by side, with a `family` column.
+    def read_all(self, registry: Registry) -> DataFrame:
+        """Return the rows of all families side by side.
 
-        If `numbered`, `append_no` tells with which of its family's appends a row came, from 1.
+        Besides its `family`, each has an `append_no` that counts its family's appends from 1.
         """
         commit = self._commits.latest()
 
         def labelled(family: Family) -> DataFrame:
-            return self._rows(family, commit, numbered).selectExpr(f"{literal(family.name)} AS family", "*")
+            rows = self._scan(family.name, _dataset_of(family, commit))
+            return rows.selectExpr(f"{literal(family.name)} AS family", "*")
 
         return union_all(concurrently(self.spark, labelled, registry))
 
     def log(self, name: str) -> DataFrame | None:
-        commit = self._commits.latest()
-        return self._scan(name, commit) if name in commit.state else None
+        dataset = self._commits.latest().state.get(name)
+        return self._scan(name, dataset).drop("append_no") if dataset else None
 
     def unused_folders(self) -> list[str]:
         """List what stopped or superseded writes left behind. Purge these while no job runs."""
         state = self._commits.latest().state
+        used = {f"{name}/write={write}" for name, dataset in state.items() for write in dataset["writes"]}
         return [
             f"{self._root}/{name}/{folder}"
             for name in self._root.names()
             for folder in (self._root / name).names()
-            if folder.startswith("write=")
-            and folder.removeprefix("write=") not in state.get(name, {}).get("writes", [])
+            if folder.startswith("write=") and f"{name}/{folder}" not in used
         ]
 
-    def _write(self, name: str, rows: DataFrame, earlier: list[str], by_table: bool) -> dict:
-        write_id = new_write_id()
-        writer = _by_table(rows).write.partitionBy("staging_table") if by_table else rows.write
-        writer.parquet(f"{self._root}/{name}/write={write_id}")
-        return {"schema": rows.schema.jsonValue(), "writes": [*earlier, write_id]}
+    def _write(self, name: str, dataset: _Dataset, rows: DataFrame, by_table: bool) -> _Dataset:
+        write, observation = new_write_id(), Observation()
+        newest = F.expr("string(max(processing_ts)) AS newest")
+        writer = (_gather_tables(rows) if by_table else rows).observe(observation, newest).write
+        writer.parquet(f"{self._root}/{name}/write={write}", partitionBy="staging_table" if by_table else None)
+        return dataset | {"writes": dataset["writes"] | {write: observation.get["newest"]}}
 
-    def _publish(self, changes: dict[str, Any], base: Commit) -> None:
+    def _publish(self, changes: Mapping[str, _Dataset], base: Commit) -> None:
         if self._before_commit:
             self._before_commit()
-        self._commits.commit(base.state | changes, after=base)
+        self._commits.commit({**base.state, **changes}, after=base)
+
+    def _scan(self, name: str, dataset: _Dataset, since: datetime | None = None) -> DataFrame:
+        """Read a dataset with `append_no`. Writes that are empty or too old aren't even listed."""
+        folder = f"{self._root}/{name}"
+        schema = StructType.fromJson(dataset["schema"])
+        paths = [
+            verbatim(f"{folder}/write={write}")
+            for write, newest in dataset["writes"].items()
+            if newest and (since is None or datetime.fromisoformat(newest) >= since)
+        ]
+        if not paths:
+            return no_rows(self.spark, schema.add("append_no", "long"))
+        rows = self.spark.read.schema(schema.add("write", "string")).option("basePath", folder).parquet(*paths)
+        rows = derive(rows, append_no=f"array_position(array({literal_list(dataset['writes'])}), write)").drop("write")
+        return rows.where(f"processing_ts >= {literal(since)}") if since else rows
 
-    def _rows(self, family: Family, commit: Commit, numbered: bool = False) -> DataFrame:
-        if family.name in commit.state:
-            return self._scan(family.name, commit, numbered)
-        return no_rows(self.spark, family.staging_schema + (", append_no bigint" if numbered else ""))
 
-    def _scan(self, name: str, commit: Commit, numbered: bool = False) -> DataFrame:
-        folder, writes = f"{self._root}/{name}", commit.state[name]["writes"]
-        reader = self.spark.read.schema(StructType.fromJson(commit.state[name]["schema"]).add("write", "string"))
-        rows = reader.option("basePath", folder).parquet(*(f"{folder}/write={write}" for write in writes))
-        if numbered:
-            rows = derive(rows, append_no=f"array_position(array({literal_list(writes)}), write)")
-        return rows.drop("write")
+def _new_dataset(rows: DataFrame) -> _Dataset:
+    return {"schema": rows.schema.jsonValue(), "writes": {}}
 
 
-def _by_table(rows: DataFrame) -> DataFrame:
+def _dataset_of(family: Family, commit: Commit) -> _Dataset:
+    return commit.state.get(family.name) or {
+        "schema": StructType.fromDDL(family.staging_schema).jsonValue(),
+        "writes": {},
+    }
+
+
+def _gather_tables(rows: DataFrame) -> DataFrame:
     """Gather each table's rows into few files, but split a dominant table over several tasks."""
     if is_small(rows):
         # Rebalancing would leave a single task to create the files of all tables, one after another.
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "staging_table")
     return rows.hint("rebalance", "staging_table")
-
-
-def _types(entry: Mapping[str, Any]) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,7 +13,7 @@ from gaugeline.functions.sql import derive, quoted_list
 from gaugeline.operators.upsert import Updates, upsert
 from gaugeline.session import no_rows
 from gaugeline.storage.commits import Commit, CommitLog, new_write_id
-from gaugeline.storage.paths import Location, StoragePath
+from gaugeline.storage.paths import Location, StoragePath, verbatim
 from gaugeline.storage.scratch import Scratch, Stored
 
 _WHOLE = "-1"
@@ -25,6 +25,9 @@ class Target(Protocol):
     def read(self) -> DataFrame:
         """Return the current rows."""
 
+    def create(self, rows: DataFrame) -> Self:
+        """Start the table with `rows`, which must hold each id at most once. Fails if it exists."""
+
     def upsert(self, rows: DataFrame, updates: Sequence[str]) -> None:
         """Merge one row per id, all or nothing. A missing table is created."""
 
@@ -68,8 +71,7 @@ class KeyedTable:
         rows = self._scan(commit, commit.state["shards"])
         return rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
-    def create(self, rows: DataFrame) -> KeyedTable:
-        """Start the table with `rows`, which must hold each key at most once."""
+    def create(self, rows: DataFrame) -> Self:
         base = self._commits.latest()
         if base.state:
             raise FileExistsError(f"There is a table at {self._root} already")
@@ -128,7 +130,7 @@ class KeyedTable:
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", str(self._root))
-        return reader.parquet(*paths).drop("_write")
+        return reader.parquet(*map(verbatim, paths)).drop("_write")
 
     def _write_whole(self, rows: DataFrame, base: Commit) -> None:
         write = f"_write={new_write_id()}"

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.families import STANDARD_FAMILIES, Family, Registry
+from gaugeline.functions.sql import derive, quoted
 from gaugeline.operators.clean import drop_incomplete_rows, keep_valid_codes
 from gaugeline.plans.ingest import ingest_new_files
 from gaugeline.session import listing_session
 from gaugeline.sources.landing import SUFFIX, LandingFolder, is_listed
-from gaugeline.storage.paths import Location, StoragePath
+from gaugeline.storage.paths import Location, StoragePath, verbatim
 from gaugeline.storage.staging import Staging
 from gaugeline.streaming.run import start
 
@@ -27,7 +28,7 @@ def watch_folder(landing: LandingFolder, files_per_batch: int = 100_000) -> Data
     """
     root = str(StoragePath(landing.spark, landing.root))
     files = listing_session(landing.spark).readStream.load(
-        root,
+        verbatim(root),
         format="binaryFile",
         schema="path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
@@ -83,5 +84,7 @@ def clean_stream(
     There is no watermark, so a repeat is dropped however late it comes.
     """
     sound = drop_incomplete_rows(keep_valid_codes(feed.select("source_file", *family.columns)))
-    writer = sound.dropDuplicates().writeStream.format("parquet").option("path", str(output))
+    # Stream state compares bytes, to which 0.0 and -0.0 differ. Adding zero removes that sign.
+    unsigned = derive(sound, **{measure: f"{quoted(measure)} + 0D" for measure in family.measures})
+    writer = unsigned.dropDuplicates().writeStream.format("parquet").option("path", str(output))
     return start(feed.sparkSession, writer, progress, every)

@@ -10,6 +10,7 @@ from gaugeline.functions.sql import derive, literal, quoted_list, summarize
 from gaugeline.functions.values import is_complete, is_well_formed, row_mean
 from gaugeline.operators.shape import CHILD_UNIT
 from gaugeline.operators.stack import ByFamily, stack_families
+from gaugeline.session import no_rows
 from gaugeline.storage.paths import Location
 from gaugeline.storage.tables import KeyedTable
 from gaugeline.streaming.run import start
@@ -64,6 +65,8 @@ def keep_current(
 
     A batch carries whole totals rather than increments, so replaying it changes nothing.
     """
+    if not table.exists():
+        table.create(no_rows(table.spark, summary.schema))
     totals = [column for column in summary.columns if column not in table.key]
     writer = summary.writeStream.outputMode("update")
     return start(table.spark, writer.foreachBatch(lambda batch, _: table.upsert(batch, totals)), progress, every)

@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from gaugeline.queries.rehearsal import embedded_database
 from gaugeline.session import get_session
+from gaugeline.storage.scratch import Scratch
+from tests.odd_snapshot import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +27,30 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_snapshot(tmp_path_factory):
+    return str(write_snapshot(tmp_path_factory.mktemp("odd")))
+
+
+@pytest.fixture(scope="session")
+def empty_snapshot(tmp_path_factory):
+    return str(write_snapshot(tmp_path_factory.mktemp("empty"), size=0))
+
+
+@pytest.fixture(scope="session")
+def sample_snapshot(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as folder:
+        yield folder
+
+
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as opened:
+        yield opened
