@@ -3,27 +3,41 @@
 Header repair goes by position and can put values under the wrong name. This module goes by
 content: a naive Bayes model learns from the accepted files which traits the cells of each column
 have, and every other file's columns are matched one to one with those of its family.
+Columns that neither content nor name tells apart, such as repeated readings of one quantity, stay
+in their order and get a low confidence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from gaugeline.families import Registry
+from gaugeline.families import Family, Registry
 from gaugeline.functions.sql import derive, literal_list, summarize
-from gaugeline.functions.values import is_number, is_well_formed, to_number
+from gaugeline.functions.values import corrected_code, is_number, is_well_formed, to_number
 from gaugeline.operators.lookup import attach
 from gaugeline.operators.validate import by_family, check_headers, header_of
 from gaugeline.sources.csv_files import CsvFiles
 
 # A trait that a column never showed is taken to have this probability there.
 _UNSEEN = 1e-4
-# What an equal name and an equal position add to the log likelihood of an average cell.
+# What an equal name, and an equal place among the measures or among the texts, add to the log
+# likelihood of an average cell.
 _NAME_BONUS = 4.0
-_POSITION_BONUS = 0.3
+_ORDER_BONUS = 0.7
 # Below this score, a column looks too little like the family's to be given its name.
 _LEAST_SCORE = 8.0
 
+# What is noted of a cell. The first trait, which every cell has, serves to count them.
+_TRAITS = (
+    "'cell'",
+    "coalesce('code ' || left(code, 2), 'wording ' || regexp_replace(field, '[0-9]+', '9'))",
+    r"IF(number IS NULL, 'outline ' || regexp_replace(field, '[\\p{L}0-9]+', 'a'), 'size ' || floor(3 * asinh(number)))",
+    """IF(number IS NULL, 'length ' || floor(3 * ln(length(field))),
+          'decimals ' || length(substring_index(field, '.', -1)))""",
+    "'size for ' || record_code || ' ' || floor(25 * asinh(number))",
+)
 _COLUMN = ("source_file", "header_is_data", "column_no", "found_name")
 
 
@@ -55,35 +69,24 @@ def _count_traits(files: CsvFiles, registry: Registry) -> DataFrame:
         "header",
         "explode(IF(header_is_data AND rows_before = 0, array_append(records, header), records)) AS record",
     )
+    families = literal_list(family.name for family in registry)
     described = derive(
         records,
-        code=f"get(filter(record, field -> {is_well_formed('field')}), 0)",
+        codes=f"""transform(transform(record, field -> {corrected_code("field")}),
+                            code -> IF(left(code, 2) IN ({families}), code, NULL))""",
         numbers=f"transform(record, field -> {to_number('field')})",
     )
-    cells = described.selectExpr(
+    cells = derive(described, record_code="get(array_compact(codes), 0)").selectExpr(
         *file,
-        "code",
+        "record_code",
         """inline(transform(header, (name, at) -> struct(
                at + 1 AS column_no,
                name AS found_name,
-               get(record, at) AS field,
-               get(numbers, at) AS number,
-               size(filter(numbers, other -> other < get(numbers, at))) AS smaller_numbers)))""",
-    )
-    outline = r"regexp_replace(regexp_replace(field, '\\p{L}+', 'a'), '[0-9]+', '9')"
-    traits = cells.selectExpr(
-        *_COLUMN,
-        "family",
-        f"""stack(6,
-            'cell',
-            IF({is_well_formed("field")}, concat('code ', substring(field, 1, 2)), concat('outline ', {outline})),
-            IF(number IS NULL,
-               concat('length ', floor(3 * ln(length(field)))),
-               concat('decimals ', length(substring_index(field, '.', -1)))),
-            concat('size ', floor(3 * asinh(number))),
-            concat('size for ', code, ' ', floor(25 * asinh(number))),
-            IF(number IS NULL, NULL, concat('place ', smaller_numbers))) AS trait""",
+               coalesce(get(codes, at), get(record, at)) AS field,
+               get(codes, at) AS code,
+               get(numbers, at) AS number)))""",
     )
+    traits = cells.selectExpr(*_COLUMN, "family", f"stack({len(_TRAITS)}, {', '.join(_TRAITS)}) AS trait")
     return summarize(traits.where("trait IS NOT NULL"), traits.columns, cells="count(1)")
 
 
@@ -108,22 +111,34 @@ def _with_family(counts: DataFrame, registry: Registry) -> DataFrame:
 
 def _score(counts: DataFrame, registry: Registry) -> DataFrame:
     """Give each column an array of `scores`, one for each name of its `expected_header`."""
-    positions = range(1, max(len(family.header) for family in registry) + 1)
+    width = max(len(family.header) for family in registry)
     cells = "sum(IF(trait = 'cell', cells, 0))"
-    fits = ", ".join(f"sum(cells * coalesce(evidence[{at}], 0)) / {cells}" for at in positions)
+    fits = ", ".join(f"sum(cells * coalesce(evidence[{at}], 0)) / {cells}" for at in range(1, width + 1))
     columns = derive(
         summarize(counts, [*_COLUMN, "family"], fits=f"array({fits})"),
         expected_header=by_family(registry, header_of),
     )
+    is_measure = by_family(registry, lambda family: _array(column in family.measures for column in family.columns))
+    kinded = derive(columns, is_measure=f"({is_measure})[array_position(fits, array_max(fits)) - 1]")
+    placed = derive(kinded, place="row_number() OVER (PARTITION BY source_file, is_measure ORDER BY column_no) - 1")
+
+    def positions(family: Family) -> str:
+        texts = map(family.columns.index, family.text_columns)
+        return f"IF(is_measure, {_array(sorted(family.measure_positions))}, {_array(texts)})"
+
     found, expected = (f"regexp_replace(lower({name}), '[^a-z0-9]', '')" for name in ("found_name", "name"))
     return derive(
-        columns,
+        placed,
         scores=f"""transform(expected_header, (name, at) -> fits[at]
                        + {_NAME_BONUS} / (1 + levenshtein({found}, {expected}))
-                       + IF(column_no = at + 1, {_POSITION_BONUS}, 0))""",
+                       + IF(at = get({by_family(registry, positions)}, place), {_ORDER_BONUS}, 0))""",
     )
 
 
+def _array(values: Iterable[int]) -> str:
+    return f"array({', '.join(map(str, values))})"
+
+
 def _assign(columns: DataFrame) -> DataFrame:
     """Pair columns with names, best score first. A file's group is as large as its header."""
     files = summarize(

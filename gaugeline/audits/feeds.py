@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gaugeline.families import CODE, Family
 from gaugeline.functions.sql import derive, literal, literal_list, quoted, summarize
-from gaugeline.functions.values import is_complete, is_well_formed
+from gaugeline.functions.values import corrected_code, is_complete, is_well_formed
 from gaugeline.operators.clean import keep_valid_codes
 from gaugeline.operators.stack import ByFamily, stack_families
 
@@ -94,8 +94,7 @@ def malformed_codes(feeds: ByFamily) -> DataFrame:
         first_seen="min(arrived_at)",
         last_seen="max(arrived_at)",
     )
-    corrected = f"upper(regexp_replace({CODE}, '[^A-Za-z0-9]', ''))"
-    return derive(codes, corrected_code=f"IF({is_well_formed(corrected)}, {corrected}, NULL)")
+    return derive(codes, corrected_code=corrected_code(CODE))
 
 
 def codes_per_file(feeds: ByFamily) -> DataFrame:

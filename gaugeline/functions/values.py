@@ -11,6 +11,7 @@ CODE_PATTERN = r"\A[A-Z]{2}[0-9]{3}\z"
 LENIENT_CODE_PATTERN = r"(?Ud)^[A-Z]{2}\d{3}$"
 STAGING_PREFIX = "stg_"
 
+_CORRECTABLE_PATTERN = r"\A[\W_]*+(?:[A-Za-z][\W_]*+){2}(?:[0-9][\W_]*+){3}\z"
 _NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
@@ -19,6 +20,12 @@ def is_well_formed(code: str, pattern: str = CODE_PATTERN) -> str:
     return f"coalesce(CAST({code} AS STRING) RLIKE {literal(pattern)}, false)"
 
 
+def corrected_code(text: str) -> str:
+    """The code that text spells in capitals, less all but ASCII letters and digits, or null if none."""
+    bare = f"upper(regexp_replace({text}, '[^A-Za-z0-9]', ''))"
+    return f"IF({text} RLIKE {literal(_CORRECTABLE_PATTERN)}, {bare}, NULL)"
+
+
 def staging_table_of(code: str) -> str:
     return f"concat({literal(STAGING_PREFIX)}, {code})"
 

@@ -163,7 +163,11 @@ def test_histories_stitched_from_stretches_equal_unbroken_ones(spark):
 
 
 def test_columns_of_held_out_files_are_recognised_without_their_header(spark, data_root, scratch):
-    """Every fourth sound file loses its header, has its columns shuffled and gains a made-up one."""
+    """Every fourth sound file loses its header, has its columns shuffled and gains a made-up one.
+
+    EF's measures are three readings of one quantity and have the same distribution. They must be
+    named in the order in which they come, and with little confidence.
+    """
     rng, files, truth = random.Random(9), {}, {}
     headers = {",".join(family.header).encode(): family for family in STANDARD_FAMILIES}
     for at, body in enumerate(table(data_root / "sf0.01", "landing_objects").body.dropna()):
@@ -176,15 +180,19 @@ def test_columns_of_held_out_files_are_recognised_without_their_header(spark, da
             text = io.StringIO()
             csv.writer(text).writerows([record[position] for position in order] for record in records)
             files[key] = text.getvalue().encode()
-            truth |= {(key, no): (family, [*family.header, None][position]) for no, position in enumerate(order, 1)}
+            readings = iter(EF.measure_headers)
+            for column_no, position in enumerate(order, start=1):
+                name = [*family.header, None][position]
+                truth[key, column_no] = family, next(readings) if family == EF and name in EF.measure_headers else name
 
     found = suggest_mappings(archive_of(spark, files).read(scratch), STANDARD_FAMILIES).collect()
 
     named = [(row.source_file, row.suggested_name) for row in found if row.suggested_name]
     assert len(named) == len(set(named))
-    assert all(0 <= row.confidence <= 1 for row in found if row.suggested_name)
-    suggested = {(row.source_file, row.column_no): row.suggested_name for row in found if row.header_is_data}
+    held_out = {(row.source_file, row.column_no): row for row in found if row.header_is_data}
     for family in STANDARD_FAMILIES:
-        is_right = [suggested[column] == name for column, (owner, name) in truth.items() if owner == family]
-        assert len(is_right) >= 50
-        assert np.mean(is_right) >= 0.9, family.name
+        rows = [(held_out[column], name) for column, (owner, name) in truth.items() if owner == family]
+        assert len(rows) >= 50
+        assert np.mean([row.suggested_name == name for row, name in rows]) >= 0.9, family.name
+        confidence = np.mean([row.confidence for row, name in rows if name in family.measure_headers])
+        assert 0 < confidence < 0.6 if family == EF else 0.9 < confidence <= 1
