@@ -38,22 +38,23 @@ class CodeModel:
 
     def prediction(self, spark: SparkSession) -> Column:
         """The predicted code of a row that has all measures; null if there was no training row."""
+        if not self.codes.size:
+            return F.lit(None).cast("string")
         shared = spark.sparkContext.broadcast((self.codes, self.centres, self.scales, self.penalties))
         freedom = _DEGREES_OF_FREEDOM if self.heavy_tails else None
 
         @F.pandas_udf("string")
         def nearest_code(*measures: pd.Series) -> pd.Series:
-            points = np.column_stack(measures)
-            least_cost = np.full(len(points), np.nan)
-            nearest = np.full(len(points), None)
-            for code, centre, scale, penalty in zip(*shared.value):
-                costs = np.square((points - centre) / scale)
-                if freedom:
-                    costs = (freedom + 1) / 2 * np.log1p(costs / freedom)
-                cost = costs.sum(axis=1) + penalty
-                is_nearer = ~(cost >= least_cost)
-                least_cost[is_nearer], nearest[is_nearer] = cost[is_nearer], code
-            return pd.Series(nearest)
+            codes, *parameters = shared.value
+            points = np.vstack(measures)
+            least_cost = np.full(points.shape[1], np.inf)
+            nearest = np.zeros(points.shape[1], dtype=int)
+            for position, (centre, scale, penalty) in enumerate(zip(*parameters)):
+                gaps = np.square((points - centre[:, np.newaxis]) / scale[:, np.newaxis])
+                cost = (freedom + 1) / 2 * np.log((1 + gaps / freedom).prod(axis=0)) if freedom else gaps.sum(axis=0)
+                nearest[cost + penalty < least_cost] = position
+                least_cost = np.minimum(least_cost, cost + penalty)
+            return pd.Series(codes[nearest])
 
         return nearest_code(*map(quoted, self.measures))
 

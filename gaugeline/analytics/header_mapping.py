@@ -33,7 +33,8 @@ _LEAST_SCORE = 8.0
 _TRAITS = (
     "'cell'",
     "coalesce('code ' || left(code, 2), 'wording ' || regexp_replace(field, '[0-9]+', '9'))",
-    r"IF(number IS NULL, 'outline ' || regexp_replace(field, '[\\p{L}0-9]+', 'a'), 'size ' || floor(3 * asinh(number)))",
+    r"""IF(number IS NULL, 'outline ' || regexp_replace(field, '[\\p{L}0-9]+', 'a'),
+           'size ' || floor(3 * asinh(number)))""",
     """IF(number IS NULL, 'length ' || floor(3 * ln(length(field))),
           'decimals ' || length(substring_index(field, '.', -1)))""",
     "'size for ' || record_code || ' ' || floor(25 * asinh(number))",

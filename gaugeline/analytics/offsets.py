@@ -60,8 +60,9 @@ def _fit_by_crews(cells: DataFrame, operators: Stored, iterations: int, scratch:
     )
     crewed = derive(units, crew="transform(members, m -> struct(m.slot, m.n / size AS share))")
     members = crewed.selectExpr("crew", "mean", "inline(members)")
-    crews = summarize(members, ["crew", "slot"], units="count(1)", n="sum(n)", excess="sum(total - n * mean)")
-    crews = scratch.store(crews).rows
+    # A lone operator's excess is zero by definition, and must not pick up floating-point error.
+    excess = "sum(IF(size(crew) > 1, total - n * mean, 0))"
+    crews = scratch.store(summarize(members, ["crew", "slot"], units="count(1)", n="sum(n)", excess=excess)).rows
 
     def improved(offsets: Sequence[float]) -> DataFrame:
         known = f"CAST(array({', '.join(f'{offset!r}D' for offset in offsets)}) AS ARRAY<DOUBLE>)"
@@ -81,13 +82,13 @@ def _fit_by_joins(cells: DataFrame, operators: Stored, iterations: int, scratch:
     cells = scratch.store(cells).rows
     for _ in range(iterations):
         corrected = attach(cells, operators, ["operator"])
-        levels = scratch.store(summarize(corrected, _UNIT, level="sum(total - n * offset) / sum(n)"))
+        levels = summarize(corrected, _UNIT, level="sum(total - n * offset) / sum(n)", is_shared="count(1) > 1")
         offsets = summarize(
-            attach(cells, levels, _UNIT),
+            attach(cells, scratch.store(levels), _UNIT),
             ["operator"],
             readings="sum(n)",
             units="count(1)",
-            offset="sum(total - n * level) / sum(n)",
+            offset="IF(any(is_shared), sum(total - n * level) / sum(n), 0)",
         )
         operators = scratch.store(offsets)
     return operators.rows

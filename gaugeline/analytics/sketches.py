@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from gaugeline.families import CODE
 from gaugeline.functions.sql import derive, literal, literal_list, quoted, summarize
 from gaugeline.functions.values import joined
+from gaugeline.operators.lookup import may_be_frequent
 from gaugeline.operators.shape import CHILD_UNIT, EF_SHAPE, Pivot
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
@@ -49,12 +50,11 @@ def measure_quantiles(staged: DataFrame, measures: Sequence[str]) -> DataFrame:
 def frequent_labels(staged: DataFrame, pivot: Pivot = EF_SHAPE.pivot, one_in: int = 500) -> DataFrame:
     """Find the labels that at least one in `one_in` labelled rows has.
 
-    A Misra-Gries pass names at most twice `one_in` candidates and misses no frequent label. A
+    A first pass names at most twice `one_in` candidates and misses no frequent label. A
     second pass counts only those, so the long tail of free text is never shuffled.
     """
     labels = staged.selectExpr(f"{quoted(pivot.label)} AS label").where("label IS NOT NULL")
-    hashes = labels.selectExpr("xxhash64(label) AS hashed").freqItems(["hashed"], 0.5 / one_in).first()[0]
-    is_candidate = f"xxhash64(label) IN ({', '.join(f'{hashed}L' for hashed in hashes)})" if hashes else "false"
+    is_candidate = may_be_frequent(labels, ["label"], 0.5 / one_in)
     counts = summarize(derive(labels, label=f"IF({is_candidate}, label, NULL)"), ["label"], approx_rows="count(1)")
     tally = summarize(counts, [], total="sum(approx_rows)", counts="collect_list(struct(label, approx_rows))")
     frequent = f"filter(counts, c -> c.label IS NOT NULL AND c.approx_rows * {one_in} >= total)"

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from gaugeline.families import Registry
-from gaugeline.functions.sql import derive, literal, literal_list, summarize, union_all
+from gaugeline.functions.sql import derive, is_one_of, literal, summarize, union_all
 from gaugeline.functions.values import is_number
 from gaugeline.operators.lookup import attach
 from gaugeline.operators.validate import check_headers, header_of
@@ -23,8 +23,7 @@ def _name_prefix(prefixes: Sequence[str]) -> str:
     """Which of the prefixes, followed by three digits and `.csv`, is a file's base name, or null."""
     name = "substring_index(source_file, '/', -1)"
     prefix = f"regexp_extract({name}, {literal(_NUMBERED_NAME)}, 1)"
-    is_known = f"{prefix} IN ({literal_list(prefixes)})" if prefixes else "false"
-    return f"IF({name} RLIKE {literal(_NUMBERED_NAME)} AND {is_known}, {prefix}, NULL)"
+    return f"IF({name} RLIKE {literal(_NUMBERED_NAME)} AND {is_one_of(prefix, prefixes)}, {prefix}, NULL)"
 
 
 def check_file_names(manifest: DataFrame, directory: str, prefixes: Sequence[str]) -> DataFrame:

@@ -7,26 +7,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from gaugeline.families import CODE, STAGED_ORDER, Family
-from gaugeline.functions.sql import literal, quoted, quoted_list, summarize
+from gaugeline.functions.sql import derive, literal, quoted, quoted_list, summarize, union_all
 from gaugeline.operators.shape import EF_SHAPE, STANDARD_SHAPES, Shape, Transform
 from gaugeline.operators.stack import ByFamily, stack_families
 from gaugeline.operators.upsert import latest
 
 
-def merge_counts(staged: DataFrame, production: DataFrame, transform: Transform) -> DataFrame:
-    """Count per production code the ids that a merge inserts, matches and leaves alone."""
-    winners = latest(transform(staged).rows.select("id", CODE, *STAGED_ORDER), ["id"])
-    incoming = winners.selectExpr("id", f"{CODE} AS staged_code", "true AS is_staged")
-    stored = production.selectExpr("id", f"{CODE} AS stored_code", "true AS is_stored")
-    ids = stored.join(incoming, "id", "full").selectExpr(
-        f"IF(is_stored, stored_code, staged_code) AS {CODE}", "is_stored", "is_staged"
-    )
+def merge_counts(candidates: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Count per production code the ids that a merge inserted, matched and kept, and its `rows_after`."""
+    staged = derive(candidates.select("id").distinct(), is_staged="true")
+    earlier = before.join(staged, "id", "left").selectExpr(CODE, "is_staged IS NOT NULL AS was_matched")
     return summarize(
-        ids,
+        union_all([earlier, after.selectExpr(CODE, "true AS is_stored")]),
         [CODE],
-        inserted="count_if(is_stored IS NULL)",
-        matched="count_if(is_stored AND is_staged)",
-        kept="count_if(is_staged IS NULL)",
+        inserted="count(is_stored) - count(was_matched)",
+        matched="count_if(was_matched)",
+        kept="count_if(NOT was_matched)",
+        rows_after="count(is_stored)",
     )
 
 

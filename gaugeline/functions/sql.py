@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,17 +19,25 @@ def quoted_list(columns: Iterable[str]) -> str:
     return ", ".join(map(quoted, columns))
 
 
-def literal(value: str | datetime) -> str:
-    """Write a string, or a naive time as `timestamp_ntz`."""
+def literal(value: str | int | datetime) -> str:
+    """Write a string, an integer as `bigint`, or a naive time as `timestamp_ntz`."""
+    if isinstance(value, int):
+        return f"{value}L"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    # The brace is escaped to keep Spark from substituting `${name}`.
     return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
 
 
-def literal_list(values: Iterable[str]) -> str:
+def literal_list(values: Iterable[str | int]) -> str:
     return ", ".join(map(literal, values))
 
 
+def is_one_of(value: str, choices: Collection[str | int]) -> str:
+    """Whether an expression equals one of the choices, of which there may be none."""
+    return f"({value} IN ({literal_list(choices)}))" if choices else "false"
+
+
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as an expression over the existing ones."""
     return rows.withColumns({name: F.expr(value) for name, value in columns.items()})

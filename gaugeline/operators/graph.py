@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns, by their component's least node.
 
     Returns `node` and `component` for every node but the least of each component. Each pass hooks
-    every node to its least neighbour and contracts the resulting trees, which at least halves the
+    every node to its least neighbour and collapses the resulting trees, which at least halves the
     graph in two passes. A node's neighbours are only ever aggregated, never gathered.
     """
 
@@ -52,17 +52,17 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         return scratch.store(ordered.where("high != low").distinct())
 
     remaining = simple(edges)
-    contractions = []
+    merges = []
     while remaining.count:
         hooks = summarize(remaining.rows, ["high"], parent="min(low)").withColumnRenamed("high", "node")
         trees = find_roots(hooks, scratch)
-        contractions.append(trees.rows.selectExpr("node", "root AS parent"))
+        merges.append(trees.rows.selectExpr("node", "root AS parent"))
         pairs = remaining.rows
         for end in ("high", "low"):
             roots = replace(trees, rows=trees.rows.selectExpr(f"node AS {end}", f"root AS {end}_root"))
             pairs = attach(pairs, roots, [end], "left")
         remaining = simple(pairs.selectExpr("coalesce(high_root, high)", "coalesce(low_root, low)"))
 
-    if len(contractions) > 1:
-        return find_roots(union_all(contractions), scratch).rows.selectExpr("node", "root AS component")
-    return (contractions[0] if contractions else remaining.rows).toDF("node", "component")
+    if len(merges) > 1:
+        return find_roots(union_all(merges), scratch).rows.selectExpr("node", "root AS component")
+    return (merges[0] if merges else remaining.rows).toDF("node", "component")

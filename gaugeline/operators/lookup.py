@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.sql import derive, quoted_list
+from gaugeline.functions.sql import derive, is_one_of, quoted_list
 from gaugeline.storage.scratch import Stored
 
 BROADCAST_ROWS = 1_000_000
@@ -20,6 +20,15 @@ def fits_broadcast(lookup: Stored) -> bool:
     return lookup.count <= BROADCAST_ROWS and lookup.size_bytes <= BROADCAST_BYTES
 
 
+def may_be_frequent(rows: DataFrame, columns: Sequence[str], share: float) -> str:
+    """Return a test that every key with more than `share` of the rows passes, and few others.
+
+    It takes one Misra-Gries pass, which keeps at most `1 / share` hashes in each task.
+    """
+    key = f"xxhash64({quoted_list(columns)})"
+    return is_one_of(key, rows.selectExpr(f"{key} AS key").freqItems(["key"], share).first()[0])
+
+
 def attach(rows: DataFrame, lookup: Stored, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a lookup that has few rows per key. `how` is inner or one of the left joins.
 
@@ -30,9 +39,7 @@ def attach(rows: DataFrame, lookup: Stored, on: Sequence[str], how: str = "inner
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(on), how)
 
-    key = f"xxhash64({quoted_list(on)})"
-    hot_keys = rows.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
-    is_hot = f"{key} IN ({', '.join(f'{hashed}L' for hashed in hot_keys)})" if hot_keys else "false"
+    is_hot = may_be_frequent(rows, on, _HOT_SHARE)
     copies = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = derive(rows, _salt=f"IF({is_hot}, spark_partition_id() % {copies}, 0)")
     copied = derive(lookup.rows, _salt=f"explode(sequence(0, IF({is_hot}, {copies - 1}, 0)))")

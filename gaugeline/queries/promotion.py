@@ -8,8 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.audits.production import merge_counts
-from gaugeline.families import AB, CD, CODE, EF, STANDARD_FAMILIES, Family
-from gaugeline.functions.sql import summarize
+from gaugeline.families import AB, CD, EF, STANDARD_FAMILIES, Family
 from gaugeline.operators.clean import clean_rows
 from gaugeline.operators.shape import AB_SHAPE, CD_SHAPE, EF_SHAPE, STANDARD_SHAPES, Candidates, Transform
 from gaugeline.operators.stack import stack_families
@@ -161,12 +160,10 @@ def promote_all_families(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrently(spark, rehearsal.production_copy, STANDARD_FAMILIES)
     tables = promote_all(rehearsal.staging_area(*STANDARD_FAMILIES), rehearsal.production, clock=CLOCK)
 
-    expected = stack_families(
-        snapshot.all_staged(),
-        lambda family, rows: merge_counts(rows, snapshot.production(family), STANDARD_SHAPES[family]),
-    )
-    stored = stack_families({family: table.read() for family, table in tables.items()})
-    return expected.join(summarize(stored, ["family", CODE], rows_after="count(1)"), ["family", CODE], "full")
+    def counted(family: Family, staged: DataFrame) -> DataFrame:
+        return merge_counts(STANDARD_SHAPES[family].project(staged), snapshot.production(family), tables[family].read())
+
+    return stack_families(snapshot.all_staged(), counted)
 
 
 PROMOTE_ALL_FAMILIES_SQL = " UNION ALL ".join(

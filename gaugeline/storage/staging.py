@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.families import Family, Registry
-from gaugeline.functions.sql import derive, literal, literal_list, union_all
+from gaugeline.functions.sql import derive, is_one_of, literal, literal_list, union_all
 from gaugeline.session import concurrently, is_small, no_rows
 from gaugeline.storage.commits import Commit, CommitLog, new_write_id
 from gaugeline.storage.paths import Location, StoragePath, verbatim
@@ -78,7 +78,7 @@ class StagingArea:
 
     def read(self, family: Family, tables: Collection[str] | None = None, since: datetime | None = None) -> DataFrame:
         rows = self._scan(family.name, _dataset_of(family, self._commits.latest()), since).drop("append_no")
-        return rows if tables is None else rows.where(F.col("staging_table").isin(*tables))
+        return rows if tables is None else rows.where(is_one_of("staging_table", tables))
 
     def read_all(self, registry: Registry) -> DataFrame:
         """Return the rows of all families side by side.
@@ -97,7 +97,7 @@ class StagingArea:
         dataset = self._commits.latest().state.get(name)
         return self._scan(name, dataset).drop("append_no") if dataset else None
 
-    def unused_folders(self) -> list[str]:
+    def unused_paths(self) -> list[str]:
         """List what stopped or superseded writes left behind. Purge these while no job runs."""
         state = self._commits.latest().state
         used = {f"{name}/write={write}" for name, dataset in state.items() for write in dataset["writes"]}

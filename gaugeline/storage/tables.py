@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugeline.families import CODE
-from gaugeline.functions.sql import derive, quoted_list
+from gaugeline.functions.sql import is_one_of, quoted
+from gaugeline.operators.lookup import fits_broadcast
 from gaugeline.operators.upsert import Updates, upsert
 from gaugeline.session import no_rows
 from gaugeline.storage.commits import Commit, CommitLog, new_write_id
 from gaugeline.storage.paths import Location, StoragePath, verbatim
 from gaugeline.storage.scratch import Scratch, Stored
 
-_WHOLE = "-1"
+_FILE_NAME = "_metadata.file_name"
 
 
 class Target(Protocol):
@@ -32,13 +34,23 @@ class Target(Protocol):
         """Merge one row per id, all or nothing. A missing table is created."""
 
 
+@dataclass(frozen=True)
+class _Part:
+    """The folder that one merge wrote, and those of its files that later merges have replaced."""
+
+    folder: str
+    size_bytes: int
+    files: int
+    replaced: list[str]
+
+
 class KeyedTable:
-    """A table with one row per key, under `<location>/_write=<id>/_shard=<n>/`.
+    """A table with one row per key, kept as Parquet folders under `location`.
 
-    A table starts in one part, which each merge rewrites. The first merge after it has outgrown
-    `small_bytes` splits it into `shards` shards, and later merges rewrite only those they touch.
-    Rows are placed by a hash of `shard_by`, an expression that defaults to the production code, or
-    to the key where there is none.
+    A merge looks up which files hold its keys, reading no other column, and rewrites only those,
+    together with the new rows. It orders them by `cluster_by`, by default the code and the unit, so
+    that a later batch of related units meets few files. A folder of at most `small_bytes` is
+    rewritten without looking, which is cheaper and keeps small files from piling up.
 
     Columns whose names start with `_` are bookkeeping: they are stored and merged, but not read.
     """
@@ -48,17 +60,17 @@ class KeyedTable:
         spark: SparkSession,
         location: Location,
         key: Sequence[str] = ("id",),
-        shard_by: str | None = None,
-        shards: int = 64,
-        small_bytes: int = 512 << 20,
+        cluster_by: Sequence[str] = (CODE, "unit_id"),
+        small_bytes: int = 256 << 20,
+        rows_per_file: int = 2_000_000,
     ) -> None:
         self.spark = spark
         self.key = tuple(key)
         self._root = StoragePath(spark, location)
         self._commits = CommitLog(spark, location)
-        self._shard_by = shard_by
-        self._shards = shards
+        self._cluster_by = cluster_by
         self._small_bytes = small_bytes
+        self._rows_per_file = rows_per_file
 
     def exists(self) -> bool:
         return bool(self._commits.latest().state)
@@ -68,87 +80,74 @@ class KeyedTable:
         commit = self._commits.latest()
         if not commit.state:
             raise FileNotFoundError(f"There is no table at {self._root}")
-        rows = self._scan(commit, commit.state["shards"])
+        rows = self._scan(commit, _parts(commit))
         return rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
     def create(self, rows: DataFrame) -> Self:
         base = self._commits.latest()
         if base.state:
             raise FileExistsError(f"There is a table at {self._root} already")
-        self._write_whole(rows, base)
+        self._write(rows, base, beside=[])
         return self
 
     def upsert(self, rows: DataFrame, updates: Updates) -> None:
         base = self._commits.latest()
         if not base.state:
-            self._write_whole(rows, base)
+            self._write(rows, base, beside=[])
             return
-        shards = base.state["shards"]
-        if _WHOLE in shards:
-            merged = upsert(self._scan(base, shards).drop("_shard"), rows, updates, self.key)
-            if shards[_WHOLE]["bytes"] <= self._small_bytes:
-                self._write_whole(merged, base)
-            else:
-                self._write_shards(self._sharded(merged), base, others={})
+        large = [part for part in _parts(base) if part.size_bytes > self._small_bytes]
+        small = self._scan(base, [part for part in _parts(base) if part.size_bytes <= self._small_bytes])
+        if not large:
+            self._write(upsert(small, rows, updates, self.key), base, beside=[])
             return
-        with Scratch(self.spark) as scratch:
-            source = scratch.store(self._sharded(rows), shards="collect_set(_shard)")
-            touched = self._scan(base, self._touched_shards(base, source))
-            self._write_shards(upsert(touched, source.rows, updates, self.key), base, others=shards)
 
-    def unused_folders(self) -> list[str]:
+        with Scratch(self.spark) as scratch:
+            source, settled = scratch.store(rows), self._scan(base, large)
+            met = self._files_holding(source, settled)
+            names = [name for files in met.values() for name in files]
+            touched = settled.where(is_one_of(_FILE_NAME, names))
+            merged = upsert(touched.unionByName(small), source.rows, updates, self.key)
+            rest = [replace(part, replaced=part.replaced + met.get(part.folder, [])) for part in large]
+            self._write(self._clustered(merged), base, beside=rest)
+
+    def unused_paths(self) -> list[str]:
         """List what stopped or superseded writes left behind. Purge these while no job runs."""
-        state = self._commits.latest().state
-        used = {shard["folder"] for shard in state.get("shards", {}).values()}
-        return [
-            f"{self._root}/{write}/{name}"
-            for write in self._root.names()
-            if write.startswith("_write=")
-            for name in (self._root / write).names()
-            if name != "_SUCCESS" and f"{write}/{name}" not in used
-        ]
-
-    def _sharded(self, rows: DataFrame) -> DataFrame:
-        value = self._shard_by or (CODE if CODE in rows.columns else quoted_list(self.key))
-        return derive(rows, _shard=f"int(pmod(xxhash64({value}), {self._shards}))")
-
-    def _touched_shards(self, base: Commit, source: Stored) -> set[str]:
-        """Find the shards that get new rows or hold matching ones, at most `shards` in all.
-
-        A stored row may sit elsewhere than its key would now go, for instance because its code was
-        edited. So the keys of the other shards are checked too, which reads no other column.
-        """
-        touched = set(map(str, source.measured["shards"]))
-        if others := set(base.state["shards"]) - touched:
-            matching = self._scan(base, others).join(source.rows, list(self.key), "left_semi")
-            touched |= {str(shard) for (shard,) in matching.select("_shard").distinct().collect()}
-        return touched & set(base.state["shards"])
-
-    def _scan(self, commit: Commit, shards: Iterable[str]) -> DataFrame:
+        parts = {part.folder: part for part in _parts(self._commits.latest())}
+        folders = [name for name in self._root.names() if name.startswith("part-") and name not in parts]
+        files = [f"{part.folder}/{name}" for part in parts.values() for name in part.replaced]
+        return [f"{self._root}/{name}" for name in folders + files]
+
+    def _files_holding(self, source: Stored, stored: DataFrame) -> dict[str, list[str]]:
+        """Return, by folder, the files that hold a key of `source`. Spark has listed them all anyway."""
+        key = list(map(quoted, self.key))
+        located = stored.selectExpr(*key, "substring_index(_metadata.file_path, '/', -2) AS _file")
+        wanted = source.rows.select(*key).hint("broadcast" if fits_broadcast(source) else "merge")
+        matching = located.join(wanted, list(self.key), "left_semi")
+        met: dict[str, list[str]] = {}
+        for (file,) in matching.select("_file").distinct().collect():
+            folder, name = file.split("/")
+            met.setdefault(folder, []).append(name)
+        return met
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        order = [quoted(column) for column in dict.fromkeys([*self._cluster_by, *self.key]) if column in rows.columns]
+        return rows.orderBy(*order)
+
+    def _scan(self, commit: Commit, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType.fromJson(commit.state["schema"])
-        paths = [f"{self._root}/{commit.state['shards'][shard]['folder']}" for shard in shards]
-        if not paths:
+        if not parts:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", str(self._root))
-        return reader.parquet(*map(verbatim, paths)).drop("_write")
-
-    def _write_whole(self, rows: DataFrame, base: Commit) -> None:
-        write = f"_write={new_write_id()}"
-        rows.write.parquet(f"{self._root}/{write}/_shard={_WHOLE}")
-        self._commit(write, derive(rows, _shard=_WHOLE).schema, base, others={})
-
-    def _write_shards(self, rows: DataFrame, base: Commit, others: dict) -> None:
-        write = f"_write={new_write_id()}"
-        # Rebalancing gives each shard few files, and splits a dominant shard over several tasks.
-        rows.hint("rebalance", "_shard").write.partitionBy("_shard").parquet(f"{self._root}/{write}")
-        self._commit(write, rows.schema, base, others)
-
-    def _commit(self, write: str, schema: StructType, base: Commit, others: dict) -> None:
-        """Make the shards under `write` current, along with those of `others` that they don't replace."""
-        folder = self._root / write
-        written = {
-            name.removeprefix("_shard="): {"folder": f"{write}/{name}", "bytes": (folder / name).size_bytes()}
-            for name in folder.names()
-            if name.startswith("_shard=")
-        }
-        self._commits.commit({"schema": schema.jsonValue(), "shards": others | written}, after=base)
+        rows = self.spark.read.schema(schema).parquet(*(verbatim(f"{self._root}/{part.folder}") for part in parts))
+        return rows.where(f"NOT {is_one_of(_FILE_NAME, [name for part in parts for name in part.replaced])}")
+
+    def _write(self, rows: DataFrame, base: Commit, beside: Sequence[_Part]) -> None:
+        name = f"part-{new_write_id()}"
+        folder = self._root / name
+        rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(str(folder))
+        written = _Part(name, folder.size_bytes(), sum(file.endswith(".parquet") for file in folder.names()), [])
+        parts = [asdict(part) for part in (*beside, written) if len(part.replaced) < part.files]
+        self._commits.commit({"schema": rows.schema.jsonValue(), "parts": parts}, after=base)
+
+
+def _parts(commit: Commit) -> list[_Part]:
+    return [_Part(**part) for part in commit.state.get("parts", [])]

@@ -35,8 +35,8 @@ def hourly_measures(feed: DataFrame, family: Family) -> DataFrame:
 
 
 def hourly_table(spark: SparkSession, location: Location) -> KeyedTable:
-    """Return a table for `hourly_measures`, in which a batch touches only the shards of its days."""
-    return KeyedTable(spark, location, ["code_group", "hour_start"], shard_by="to_date(hour_start)")
+    """Return a table for `hourly_measures`, in which a batch touches only the files of its hours."""
+    return KeyedTable(spark, location, ["code_group", "hour_start"], cluster_by=["hour_start"])
 
 
 def unit_completion(staged: ByFamily) -> DataFrame:

@@ -29,7 +29,9 @@ def start(
     has arrived and then ends.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_set(spark, _STATE_SETTINGS):
+    # Stream state isn't coalesced at run time, so Spark's 200 partitions would suit few clusters.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _unless_set(spark, _STATE_SETTINGS | partitions):
         return writer.option("checkpointLocation", str(progress)).start()
 
 

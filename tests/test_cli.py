@@ -23,7 +23,8 @@ def test_a_declared_family_goes_from_landing_to_production(spark, tmp_path, run)
     (tmp_path / "families.toml").write_text(FAMILIES)
     folder_of(spark, tmp_path / "landing", {"raw/a.csv": b"Production Code,Unit ID,Width\nGH001,007,2.5\n"})
     run("run --landing @landing --staging @staging --production @production --families @families.toml")
-    assert rows_of(KeyedTable(spark, tmp_path / "production/gh_production").read(), "unit_id", "width") == [("007", 2.5)]
+    table = KeyedTable(spark, tmp_path / "production/gh_production")
+    assert rows_of(table.read(), "unit_id", "width") == [("007", 2.5)]
 
 
 def test_the_steps_can_be_run_one_by_one(spark, tmp_path, database, run, capsys):

@@ -51,7 +51,7 @@ def test_columns_can_keep_their_header_names(spark, database):
 
 
 def test_files_go_through_database_staging_into_database_production(spark, database):
-    files = {f"raw/{value}.csv": csv_file(f"EF001,P,1,test,{value},{value},{value}", header=EF.header) for value in "15"}
+    files = {f"raw/{x}.csv": csv_file(f"EF001,P,1,test,{x},{x},{x}", header=EF.header) for x in (1, 5)}
     staging = DatabaseStaging(database, lineage=True)
     for clock in (T1, T2):
         run = ingest_and_promote(archive_of(spark, files), staging, database, [EF], {EF: EF_SHAPE}, clock)

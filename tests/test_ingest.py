@@ -167,7 +167,7 @@ def test_new_files_are_staged_once_across_stops_and_later_runs(spark, tmp_path):
     with pytest.raises(PlannedStop):
         ingest_new_files(archive_of(spark, files), StagingArea(spark, location, before_commit=stop), [CD], T1)
     assert area.read(CD).isEmpty()
-    assert len(area.unused_folders()) == 2
+    assert len(area.unused_paths()) == 2
 
     files["raw/b.csv"] = csv_file(SOUND)
     assert ingest_new_files(archive_of(spark, files), area, [CD], T1).count() == 3

@@ -3,7 +3,6 @@ from pyspark.errors import PythonException
 
 from gaugeline import LandingFolder
 from gaugeline.audits.landing import check_file_names
-from gaugeline.plans.scan import scan_files
 from tests.builders import archive_of, folder_of, frame
 from tests.compare import rows_of
 

@@ -90,8 +90,9 @@ def test_a_repeated_id_goes_to_the_later_row_or_is_an_error(spark, target):
 
 
 def test_upsert_overwrites_only_the_named_columns_even_with_null(spark):
-    stored = frame(spark, [("kept", "x", 1.0, "own"), ("met", "x", 1.0, "own")], "id string, t string, v double, o string")
-    incoming = frame(spark, [("met", "y", None, 7), ("new", "y", 2.0, 8)], "id string, t string, v double, n int")
+    shared = "id string, t string, v double"
+    stored = frame(spark, [("kept", "x", 1.0, "own"), ("met", "x", 1.0, "own")], f"{shared}, o string")
+    incoming = frame(spark, [("met", "y", None, 7), ("new", "y", 2.0, 8)], f"{shared}, n int")
     assert rows_of(upsert(stored, incoming, ["v", "n"])) == [
         ("kept", "x", 1.0, "own", None),
         ("met", "x", None, "own", 7),

@@ -2,6 +2,7 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -14,34 +15,34 @@ from tests.compare import rows_of
 ROW = "id string, production_code string, value int"
 
 
-@pytest.mark.parametrize("small_bytes", [0, 1 << 30])
+@pytest.mark.parametrize("small_bytes", [0, 4000, 1 << 30])
 def test_a_series_of_merges_acts_like_a_dictionary(spark, tmp_path, small_bytes):
     rng, expected = random.Random(5), {}
-    for step in range(5):
-        # An id comes back under other codes, and the number of shards changes between writers.
-        batch = [(f"id{key}", f"C{rng.randrange(2) + step}", step) for key in rng.sample(range(30), 8)]
-        table = KeyedTable(spark, tmp_path, shards=4 + step, small_bytes=small_bytes)
+    table = KeyedTable(spark, tmp_path, small_bytes=small_bytes, rows_per_file=3)
+    for step, size in enumerate([15, 2, 0, 8, 30]):
+        batch = [(f"id{key}", f"C{rng.randrange(3)}", step) for key in rng.sample(range(30), size)]
         table.upsert(frame(spark, batch, ROW), ["value"])
         for key, code, value in batch:
             expected[key] = (key, expected.get(key, (key, code))[1], value)
         assert rows_of(table.read()) == sorted(expected.values())
 
 
-def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, tmp_path):
-    rows = frame(spark, [(f"id{key}", f"C{key}", 0) for key in range(12)], ROW)
-    table = KeyedTable(spark, tmp_path, small_bytes=0).create(rows)
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    rows = frame(spark, [(f"id{key}", f"C{key % 4}", 0) for key in range(20)], ROW)
+    table = KeyedTable(spark, tmp_path, small_bytes=0, rows_per_file=5).create(rows)
     table.upsert(rows, ["value"])
-    before = table.read()
+    before, files_before = table.read(), set(tmp_path.glob("*/*.parquet"))
 
-    table.upsert(frame(spark, [("id3", "C3", 1, "x")], f"{ROW}, note string"), ["value", "note"])
-    table.upsert(frame(spark, [], ROW), ["value"])
+    one_code = rows.where("production_code = 'C1'").selectExpr("id", "1 AS value", "'x' AS note")
+    table.upsert(one_code, ["value", "note"])
 
-    assert len(set(table.read().inputFiles()) - set(before.inputFiles())) == 1
-    assert rows_of(table.read(), "value", "note") == [(0, None)] * 11 + [(1, "x")]
+    (written,) = set(tmp_path.glob("*/*.parquet")) - files_before
+    assert pq.read_metadata(written).num_rows == 5
     assert rows_of(before) == rows_of(rows)
-    unused = table.unused_folders()
-    assert len(unused) == 2
-    assert not any(Path(file).parent.parts[-2:] == Path(folder).parts[-2:] for file in table.read().inputFiles() for folder in unused)
+    first_folder, replaced_file = (Path(path.removeprefix("file:")) for path in table.unused_paths())
+    for unused in (replaced_file, *first_folder.glob("*.parquet")):
+        unused.write_text("deliberately corrupted, to show that it is no longer read")
+    assert rows_of(table.read(), "value", "note") == [(0, None)] * 15 + [(1, "x")] * 5
 
 
 def test_a_failed_merge_loses_no_row(spark, tmp_path):
@@ -98,7 +99,8 @@ def test_scratch_removes_its_own_folder_and_no_other(spark, scratch):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
