@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeline.families import CODE
-from gaugeline.functions.sql import derive, quoted, summarize
+from gaugeline.functions.sql import derive, quoted, summarize, union_all
 from gaugeline.functions.values import is_complete
 from gaugeline.operators.lookup import attach
 from gaugeline.operators.shape import CHILD_UNIT
@@ -46,7 +46,9 @@ def _fit_by_crews(cells: DataFrame, operators: Stored, iterations: int, scratch:
     """Iterate with the offsets as a short vector, which makes each iteration a single scan.
 
     A unit's crew says what share of its readings each operator took. Units with the same crew enter
-    the means alike, so they are combined, and what doesn't depend on the offsets is summed once.
+    the means alike, so they are combined, in the row of the crew's first member. An operator's new
+    offset is their excess over the unit means, plus their share of the offsets that their crews
+    carry, per reading.
     """
     names = [name for (name,) in operators.rows.select("operator").collect()]
     slots = pa.table({"operator": pa.array(names, pa.string()), "slot": pa.array(range(len(names)), pa.int32())})
@@ -59,16 +61,26 @@ def _fit_by_crews(cells: DataFrame, operators: Stored, iterations: int, scratch:
         mean="sum(total) / sum(n)",
     )
     crewed = derive(units, crew="transform(members, m -> struct(m.slot, m.n / size AS share))")
-    members = crewed.selectExpr("crew", "mean", "inline(members)")
+    members = crewed.selectExpr(
+        "size",
+        "mean",
+        "inline(transform(members, (m, at) -> struct(m.slot, m.n, m.total, IF(at = 0, crew, NULL) AS crew)))",
+    )
     # A lone operator's excess is zero by definition, and must not pick up floating-point error.
-    excess = "sum(IF(size(crew) > 1, total - n * mean, 0))"
-    crews = scratch.store(summarize(members, ["crew", "slot"], units="count(1)", n="sum(n)", excess=excess)).rows
+    excess = "sum(IF(n < size, total - n * mean, 0))"
+    sums = summarize(members, ["crew", "slot"], size="sum(size)", units="count(1)", n="sum(n)", excess=excess)
+    sums = scratch.store(sums).rows
 
     def improved(offsets: Sequence[float]) -> DataFrame:
         known = f"CAST(array({', '.join(f'{offset!r}D' for offset in offsets)}) AS ARRAY<DOUBLE>)"
-        crew_offset = f"aggregate(crew, 0D, (so_far, m) -> so_far + m.share * {known}[m.slot])"
+        crews = derive(sums, carried=f"size * aggregate(crew, 0D, (so_far, m) -> so_far + m.share * {known}[m.slot])")
+        shares = crews.selectExpr("carried", "inline(crew)").selectExpr("slot", "share * carried AS excess")
         return summarize(
-            crews, ["slot"], readings="sum(n)", units="sum(units)", offset=f"sum(excess + n * {crew_offset}) / sum(n)"
+            union_all([sums.select("slot", "n", "units", "excess"), shares]),
+            ["slot"],
+            readings="sum(n)",
+            units="sum(units)",
+            offset="sum(excess) / sum(n)",
         )
 
     fitted = improved([0.0] * len(names))

@@ -114,6 +114,7 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     for family in settings.registry:
         shape = settings.shapes.get(family)
         compact_staging(staging, family, keep_weights=shape is None or shape.pivot is not None)
+    staging.consolidate_logs()
     print("These folders are no longer used:", *staging.unused_paths(), sep="\n")
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from datetime import datetime, timedelta
+from datetime import datetime
+from itertools import takewhile
+from operator import eq
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,9 @@ from gaugeline.storage.scratch import Scratch
 from gaugeline.storage.staging import Staging
 from gaugeline.storage.tables import KeyedTable, Target
 
+# Up to this many months, reading the source for each is cheaper than sorting it into months first.
+_RESCANNED_MONTHS = 6
+
 
 class DuplicateIdError(ValueError):
     """Several staged rows compete for one id, and the caller asked not to choose among them."""
@@ -105,22 +110,25 @@ def promote_by_month(
     """
     log = CommitLog(source.sparkSession, progress)
     recorded = log.latest()
-    dated = source.selectExpr("year(processing_ts) AS year", "month(processing_ts) AS month")
-    months = sorted(map(list, summarize(dated, ["year", "month"], rows="count(1)").collect()))
-
-    merged = []
-    for position, (year, month, _) in enumerate(months, start=1):
-        if recorded.state.get("finished", [])[:position] == months[:position]:
-            continue
-        start = datetime(year, month, 1)
-        end = (start + timedelta(days=31)).replace(day=1)
-        batch = source.where(f"processing_ts >= {literal(start)} AND processing_ts < {literal(end)}")
-        promote(batch, target, transform, end)
-        if after_merge:
-            after_merge(start)
-        recorded = log.commit({"finished": months[:position]}, after=recorded)
-        merged.append(start)
-    return merged
+    dated = derive(source, _month="year(processing_ts) * 12 + month(processing_ts) - 1")
+    months = sorted(map(list, summarize(dated, ["_month"], rows="count(1)").collect()))
+    finished = len(list(takewhile(bool, map(eq, months, recorded.state.get("finished", [])))))
+    pending = [month for month, _ in months[finished:]]
+
+    with Scratch(source.sparkSession) as scratch:
+        if len(pending) > _RESCANNED_MONTHS:
+            # Spark pushes no filter on a timestamp_ntz into Parquet, so each month would read all rows.
+            dated = scratch.store(dated.where(f"_month >= {pending[0]}"), partition_by="_month").rows
+        for position, month in enumerate(pending, start=finished + 1):
+            promote(dated.where(f"_month = {month}").drop("_month"), target, transform, _start_of(month + 1))
+            if after_merge:
+                after_merge(_start_of(month))
+            recorded = log.commit({"finished": months[:position]}, after=recorded)
+    return list(map(_start_of, pending))
+
+
+def _start_of(month: int) -> datetime:
+    return datetime(month // 12, month % 12 + 1, 1)
 
 
 def promote_strictly(

@@ -16,6 +16,7 @@ import re
 import sys
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_ROWS = 10_000
 _BATCH_BYTES = 16 << 20
 _LOOK_AHEAD_BYTES = 64 << 10
 _REMOTE_REQUESTS = 16
@@ -34,24 +36,22 @@ _REMOTE_REQUESTS = 16
 def list_folders(batches: Batches, schema: pa.Schema, root: str, recursive: bool) -> Batches:
     """Replace each folder row by rows for its entries. File rows pass through."""
     store, base = _open(root)
-    for batch in batches:
-        entries = []
-        for row in batch.to_pylist():
-            if not row["is_folder"]:
-                entries.append(row)
-                continue
-            folder = f"{base}/{row['source_file']}".rstrip("/")
-            selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-            entries += (
-                {
-                    "source_file": entry.path[len(base) + 1 :],
-                    "size_bytes": entry.size,
-                    "last_modified": entry.mtime,
-                    "is_folder": entry.type == fs.FileType.Directory,
-                }
-                for entry in store.get_file_info(selector)
-            )
-        yield pa.RecordBatch.from_pylist(entries, schema)
+
+    def entries(row: dict) -> Iterator[dict]:
+        if not row["is_folder"]:
+            yield row
+            return
+        folder = f"{base}/{row['source_file']}".rstrip("/")
+        for entry in store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive)):
+            yield {
+                "source_file": entry.path[len(base) + 1 :],
+                "size_bytes": entry.size,
+                "last_modified": entry.mtime,
+                "is_folder": entry.type == fs.FileType.Directory,
+            }
+
+    found = (entry for batch in batches for row in batch.to_pylist() for entry in entries(row))
+    return (pa.RecordBatch.from_pylist(rows, schema) for rows in batched(found, _BATCH_ROWS))
 
 
 def fetch_pieces(batches: Batches, schema: pa.Schema, root: str) -> Batches:

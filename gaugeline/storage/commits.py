@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -33,18 +34,22 @@ def new_write_id() -> str:
 
 
 class CommitLog:
-    """The numbered state files of one location, which is meant to have one writer at a time."""
+    """The numbered state files of one location, which is meant to have one writer at a time.
+
+    None of these files may be deleted while the location is in use.
+    """
 
     def __init__(self, spark: SparkSession, location: Location) -> None:
         self._folder = StoragePath(spark, f"{location}/_commits")
 
     def latest(self) -> Commit:
         """Return the newest commit, or number 0 with an empty state if there is none."""
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        if not names:
-            return Commit(0, {})
-        state = json.loads((self._folder / names[-1]).read_text())
-        return Commit(int(names[-1].removesuffix(".json")), state)
+        # Commits are numbered without gaps, so a few probes find the last without listing them all.
+        absent = 1
+        while self._file(absent).exists():
+            absent *= 2
+        number = bisect_left(range(absent), True, lo=absent // 2 + 1, key=lambda at: not self._file(at).exists()) - 1
+        return Commit(number, json.loads(self._file(number).read_text()) if number else {})
 
     def commit(self, state: dict[str, Any], after: Commit) -> Commit:
         """Publish `state` as the successor of `after`."""
@@ -52,7 +57,10 @@ class CommitLog:
         draft = self._folder / f"{new_write_id()}.draft"
         draft.create_text(json.dumps(state))
         try:
-            draft.move_to(self._folder / f"{number:012d}.json")
+            draft.move_to(self._file(number))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{error} was written by another job") from error
         return Commit(number, state)
+
+    def _file(self, number: int) -> StoragePath:
+        return self._folder / f"{number:012d}.json"

@@ -76,6 +76,15 @@ class StagingArea:
         rows = change(self._scan(family.name, _dataset_of(family, base)).drop("append_no"))
         self._publish({family.name: self._write(family.name, _new_dataset(rows), rows, by_table=True)}, base)
 
+    def consolidate_logs(self) -> None:
+        """Rewrite each log, which gains a folder with every run, as one folder with the same rows."""
+        base = self._commits.latest()
+        changes = {}
+        for name in {OUTCOMES, QUARANTINE} & set(base.state):
+            rows = self._scan(name, base.state[name]).drop("append_no").hint("rebalance")
+            changes[name] = self._write(name, _new_dataset(rows), rows, by_table=False)
+        self._publish(changes, base)
+
     def read(self, family: Family, tables: Collection[str] | None = None, since: datetime | None = None) -> DataFrame:
         rows = self._scan(family.name, _dataset_of(family, self._commits.latest()), since).drop("append_no")
         return rows if tables is None else rows.where(is_one_of("staging_table", tables))

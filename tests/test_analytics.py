@@ -19,7 +19,7 @@ from gaugeline.analytics.sketches import frequent_labels
 from gaugeline.analytics.units import version_history
 from gaugeline.queries import analytics
 from gaugeline.sources.snapshot import Snapshot
-from tests.builders import T1, archive_of, frame
+from tests.builders import T1, archive_of, frame, load
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 MEASURES = list(CD.measures)
@@ -150,6 +150,14 @@ def test_offsets_by_joins_match_their_definition(spark, odd_snapshot):
     assert_matches_sql(offsets.withColumnRenamed("offset", "offset_a"), analytics.OPERATOR_OFFSETS_SQL, odd_snapshot)
 
 
+@pytest.mark.parametrize("few_operators", [0, 100])
+def test_an_operator_who_shares_no_unit_has_no_offset(spark, few_operators):
+    readings = [("P1", "high", 11.0), ("P1", "low", 9.0), *(("P2", "alone", 1e12 / at) for at in range(1, 50))]
+    staged = load(spark, AB, [("AB001", parent, "1", operator, value, None) for parent, operator, value in readings])
+    offsets = estimate_offsets(staged, iterations=2, few_operators=few_operators)
+    assert rows_of(offsets) == [("alone", 49, 1, 0.0), ("high", 1, 1, 1.0), ("low", 1, 1, -1.0)]
+
+
 def test_histories_stitched_from_stretches_equal_unbroken_ones(spark):
     rng = random.Random(8)
     pools = {"steady": [1.0], "seldom": [1.0] * 12 + [None], "restless": [1.0, 2.0, None]}

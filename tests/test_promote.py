@@ -18,6 +18,7 @@ from gaugeline import (
     promote_by_month,
     promote_strictly,
 )
+from gaugeline.functions.sql import union_all
 from gaugeline.operators.upsert import upsert
 from gaugeline.plans.compact import collapse_copies, compact_staging
 from gaugeline.plans.promote import DuplicateIdError, winning_rows
@@ -142,6 +143,15 @@ def test_a_month_that_gains_rows_is_redone_with_the_later_ones(spark, tmp_path,
     assert rows_of(target.read(), "unit_id", A) == [("U1", 2.0), ("U2", 5.0)]
 
 
+def test_many_months_are_promoted_in_order_across_a_year_end(spark, tmp_path, target):
+    months = [datetime(2024, month, 1) for month in range(7, 13)] + [datetime(2025, 1, 1)]
+    staged = union_all(units(spark, [("all", float(at)), (f"U{at}", 0.0)], month) for at, month in enumerate(months))
+    assert promote_by_month(staged, target, CD_SHAPE, tmp_path / "progress") == months
+    clocks = [*months[1:], datetime(2025, 2, 1)]
+    expected = [*((f"U{at}", 0.0, clock) for at, clock in enumerate(clocks)), ("all", 6.0, clocks[0])]
+    assert rows_of(target.read(), "unit_id", A, "updated_at") == expected
+
+
 def test_strict_promotion_merges_nothing_from_a_table_with_a_conflict(spark, tmp_path, target):
     promote(units(spark, [("U1", 0.0)]), target, CD_SHAPE)
     conflicting = units(spark, [("U1", 1.0), ("U1", 1.0), ("U2", 1.0)])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gaugeline import CD, KeyedTable, StagingArea
-from gaugeline.storage.commits import CommitLog, ConcurrentWriteError
+from gaugeline.storage.commits import Commit, CommitLog, ConcurrentWriteError
 from gaugeline.storage.scratch import Scratch, shared_folder
 from tests.builders import frame, units
 from tests.compare import rows_of
@@ -63,6 +63,13 @@ def test_a_table_is_neither_created_twice_nor_read_before_it_exists(spark, tmp_p
         table.create(frame(spark, [], ROW))
 
 
+def test_the_latest_commit_is_found_whatever_its_number(spark, tmp_path):
+    log = CommitLog(spark, tmp_path)
+    for number in range(1, 20):
+        log.commit({"number": number}, after=log.latest())
+        assert log.latest() == Commit(number, {"number": number})
+
+
 def test_the_second_of_two_concurrent_writers_is_refused(spark, tmp_path):
     log = CommitLog(spark, tmp_path)
     base = log.latest()

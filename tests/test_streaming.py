@@ -78,8 +78,9 @@ def test_a_late_row_does_not_overwrite_a_newer_one(spark, tmp_path, inbox):
     assert rows_of(target.read(), "unit_id", "column_a_stage_a") == [("U1", None), ("U2", 1.0)]
 
 
-def test_a_load_may_span_batches_and_a_replay_does_not_count_twice(spark, tmp_path, inbox):
-    target = KeyedTable(spark, tmp_path / "target")
+@pytest.mark.parametrize("small_bytes", [0, 1 << 30])
+def test_a_load_may_span_batches_and_a_replay_does_not_count_twice(spark, tmp_path, inbox, small_bytes):
+    target = KeyedTable(spark, tmp_path / "target", small_bytes=small_bytes)
     promote(load(spark, EF, [("EF001", "S", "11", "test", 0.0, 0.0, 0.0)]), target, EF_SHAPE, T3)
     older = load(spark, EF, [("EF001", "P", "11", "test", 9.0, 9.0, 9.0)], T1)
     readings = [("P1", 1.0), ("P1", 4.0), ("S1", 7.0)]
