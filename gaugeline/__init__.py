@@ -7,7 +7,8 @@ from gaugeline.plans.end_to_end import ingest_and_promote
 from gaugeline.plans.ingest import ingest, ingest_new_files, ingest_parsed
 from gaugeline.plans.promote import promote, promote_all, promote_by_month, promote_strictly
 from gaugeline.session import get_session
-from gaugeline.sources.landing import LandingArchive, LandingFolder
+from gaugeline.sources.archive import LandingArchive
+from gaugeline.sources.landing import LandingFolder
 from gaugeline.storage.database import Database, DatabaseStaging, DatabaseTable
 from gaugeline.storage.staging import OUTCOMES, QUARANTINE, StagingArea
 from gaugeline.storage.tables import KeyedTable

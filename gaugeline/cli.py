@@ -6,6 +6,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,7 @@ _OPTIONS = {
     "--families": {"type": Path, "help": "TOML file that declares further families"},
     "--clock": {"type": datetime.fromisoformat, "help": "time to stamp on the rows, in UTC (default: now)"},
     "--only-new": {"action": "store_true", "help": "skip the files that earlier runs have handled"},
+    "--retry": {"action": "append", "default": [], "help": "with --only-new, try files of this status again"},
     "--check-names": {"action": "store_true", "help": "skip files that aren't named like AB123.csv"},
     "--quarantine": {"action": "store_true", "help": "keep the dropped rows, with their reasons"},
     "--table": {"action": "append", "help": "promote only this staging table; may be repeated"},
@@ -67,7 +69,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Validate and clean the landed files, and append them to staging."""
     landing, registry = _landing(spark, options), _settings(options).registry
     manifest = well_named_files(landing.manifest(), registry) if options.check_names else None
-    job = ingest_new_files if options.only_new else ingest
+    job = partial(ingest_new_files, retry=options.retry) if options.only_new else ingest
     staging = _staging(spark, options)
     report = job(landing, staging, registry, options.clock, manifest=manifest, quarantine=options.quarantine)
     if report is None:
@@ -139,7 +141,7 @@ def _parser() -> ArgumentParser:
         return command
 
     loading = ("--landing", "--prefix", "--staging", "--families")
-    add("ingest", _ingest, *loading, "--clock", "--only-new", "--check-names", "--quarantine")
+    add("ingest", _ingest, *loading, "--clock", "--only-new", "--retry", "--check-names", "--quarantine")
     add("promote", _promote, "--staging", "--production", "--families", "--clock", "--table", "--since")
     add("run", _run, *loading, "--production", "--clock")
     add("watch", _watch, *loading, "--progress", "--every")

@@ -233,11 +233,13 @@ FROM (SELECT staging_table, {sql.IDS["CD"]} AS id, count(*) AS staged_rows,
 """
 
 
-def merge_in_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def merge_in_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "cd_production"
+) -> DataFrame:
     """Upsert the staged unit measurements into a copy of their table in a relational database."""
     rehearsal = Rehearsal(spark, data_dir)
     with rehearsal.database(url) as database:
-        target = DatabaseTable(database, "cd_production").create(rehearsal.snapshot.production(CD))
+        target = DatabaseTable(database, table).create(rehearsal.snapshot.production(CD))
         promote(rehearsal.snapshot.staged(CD), target, CD_SHAPE, CLOCK)
         return rehearsal.scratch.store(target.read()).rows
 

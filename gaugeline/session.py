@@ -1,4 +1,4 @@
-"""Spark session settings, the run clock and concurrent job submission."""
+"""Spark sessions, the run clock, and sizing and submitting jobs."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
 _SMALL_BYTES = 16 << 20
+_TASK_BYTES = 128 << 20
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,6 +58,11 @@ def run_clock(clock: datetime | None = None) -> datetime:
     return clock.astimezone(UTC).replace(tzinfo=None) if clock.tzinfo else clock
 
 
+def tasks_for(spark: SparkSession, work_bytes: int = 0) -> int:
+    """Return a number of tasks that keeps all cores busy and gives none of them too much."""
+    return max(spark.sparkContext.defaultParallelism, work_bytes // _TASK_BYTES)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Tell, without running a job, whether Spark estimates so few bytes that it would use one or two tasks."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_BYTES

@@ -56,13 +56,16 @@ class CsvFiles:
         whole = _parse(self.whole, findings)
         if self.split is None:
             return whole
-        split = _parse(self.split, findings)
         shared = {
-            name: f"min_by({name}, rows_before) FILTER (WHERE {name} IS NOT NULL)"
-            for name in ("fault", *findings)
+            name: f"min_by({name}, rows_before) FILTER (WHERE {name} IS NOT NULL)" for name in ("fault", *findings)
         }
-        per_file = self.scratch.store(summarize(split, ["source_file"], **shared))
-        return whole.unionByName(attach(_parse(self.split, {}).drop("fault"), per_file, ["source_file"]))
+        per_file = self.scratch.store(summarize(_parse(self.split, findings), ["source_file"], **shared))
+        # Reading the pieces again is cheaper than storing them. One that fails only now must fail
+        # its task, or its file would pass with rows missing.
+        again = attach(_parse(self.split, {}).withColumnRenamed("fault", "new_fault"), per_file, ["source_file"])
+        failure = "raise_error(concat(source_file, ' ', new_fault))"
+        split = derive(again, records=f"IF(fault IS NULL AND new_fault IS NOT NULL, {failure}, records)")
+        return whole.unionByName(split.drop("new_fault"))
 
 
 def explode_records(pieces: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from datetime import datetime
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
@@ -12,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeline.functions.csv_text import RECORD_PATTERN, first_record_of, record_runs_of
+from gaugeline.functions.csv_text import RECORD_PATTERN
 from gaugeline.functions.sql import derive, literal
-from gaugeline.session import is_small
+from gaugeline.session import tasks_for
 from gaugeline.sources import object_tasks
 from gaugeline.sources.csv_files import PIECE_COLUMNS, CsvFiles, decode
 from gaugeline.storage.paths import Location, StoragePath
@@ -24,9 +23,8 @@ PREFIX = "raw/"
 SUFFIX = ".csv"
 PIECE_BYTES = 2 << 20
 
-_TASK_BYTES = 128 << 20
+# Fetching one more file takes a task about as long as parsing this much more text.
 _REQUEST_COST_BYTES = 32 << 10
-_TYPICAL_RECORD_BYTES = 64
 _LISTING_LEVELS = 3
 
 _FILE = "source_file string, size_bytes bigint, last_modified timestamp_ntz"
@@ -53,7 +51,8 @@ class LandingFolder:
     """The files under a folder or bucket whose keys start with `prefix`, at any depth.
 
     `announced` may hold, as `source_file`, keys that are known from elsewhere, such as a bucket
-    inventory. Those that the folder doesn't deliver are reported as unreadable.
+    inventory. Those that the folder doesn't deliver are reported as unreadable. So is a file with
+    a single record beyond about `record_bytes`, since a record must fit into one Spark row.
     """
 
     spark: SparkSession
@@ -61,6 +60,7 @@ class LandingFolder:
     prefix: str = PREFIX
     announced: DataFrame | None = None
     piece_bytes: int = PIECE_BYTES
+    record_bytes: int = 1 << 30
 
     def manifest(self) -> DataFrame:
         """List the files on the executors, spreading subfolders anew at each of the top levels."""
@@ -71,7 +71,7 @@ class LandingFolder:
         )
         for level in range(1, _LISTING_LEVELS + 1):
             if level > 1:
-                entries = entries.repartition(self._tasks(), "source_file")
+                entries = entries.repartition(tasks_for(self.spark), "source_file")
             listing = partial(object_tasks.list_folders, recursive=level == _LISTING_LEVELS)
             entries = self._run(listing, entries, f"{_FILE}, is_folder boolean")
         files = entries.where("NOT is_folder").drop("is_folder")
@@ -94,12 +94,15 @@ class LandingFolder:
             stop="coalesce(size_bytes, 0)",
         )
         work = files.measured["small_bytes"] + files.count * _REQUEST_COST_BYTES
-        whole = self._fetch(small.repartition(self._tasks(work), "source_file"))
+        whole = self._fetch(small.repartition(tasks_for(self.spark, work), "source_file"))
         if not files.measured["large_bytes"]:
             return CsvFiles(scratch, whole)
 
-        tasks = self._tasks(files.measured["large_bytes"])
-        ranges = scratch.store(_cut_at_records(self._probe(files.rows.where(is_large), tasks))).rows
+        tasks = tasks_for(self.spark, files.measured["large_bytes"])
+        cuts = _cut_at_records(self._probe(files.rows.where(is_large), tasks))
+        too_long = f"header_end + stop - start > {self.record_bytes + self.piece_bytes}"
+        checked = derive(cuts, fault=f"coalesce(fault, IF({too_long}, {literal(object_tasks.TOO_LONG)}, NULL))")
+        ranges = scratch.store(checked).rows
         sound = self._fetch(ranges.where("fault IS NULL").repartition(tasks))
         faulty = ranges.where("fault IS NOT NULL").select(*PIECE_COLUMNS, "fault")
         return CsvFiles(scratch, whole, sound.unionByName(faulty, allowMissingColumns=True))
@@ -118,14 +121,11 @@ class LandingFolder:
         starts = derive(files, start=f"explode(sequence(0L, size_bytes - 1, {self.piece_bytes}L))")
         blocks = derive(starts, stop=f"least(start + {self.piece_bytes}, size_bytes)")
         return self._run(
-            partial(object_tasks.probe_blocks, record_pattern=RECORD_PATTERN),
+            partial(object_tasks.probe_blocks, record_pattern=RECORD_PATTERN, line_bytes=self.record_bytes),
             blocks.repartition(tasks),
             f"{_FILE}, start bigint, if_plain {_RECORD_ENDS}, if_quoted {_RECORD_ENDS}, fault string",
         )
 
-    def _tasks(self, work_bytes: int = 0) -> int:
-        return max(self.spark.sparkContext.defaultParallelism, work_bytes // _TASK_BYTES)
-
     def _run(self, task: Callable, rows: DataFrame, schema: str) -> DataFrame:
         columns = StructType.fromDDL(schema)
         root = str(StoragePath(self.spark, self.root))
@@ -162,87 +162,3 @@ def _cut_at_records(blocks: DataFrame) -> DataFrame:
         "ends.first_end AS start",
         f"coalesce(lead(ends.first_end) OVER ({file} ORDER BY start), size_bytes) AS stop",
     )
-
-
-@dataclass(frozen=True)
-class LandingArchive:
-    """Landed objects kept as rows of `object_key`, `last_modified` and `body`.
-
-    A null body stands for an object that could not be fetched.
-    """
-
-    objects: DataFrame
-    prefix: str = PREFIX
-    piece_bytes: int = PIECE_BYTES
-
-    def listed(self) -> DataFrame:
-        """Return the manifest with each file's `body`."""
-        return self.objects.where(is_listed("object_key", self.prefix)).selectExpr(
-            "object_key AS source_file",
-            "CAST(length(body) AS BIGINT) AS size_bytes",
-            "last_modified",
-            "body",
-        )
-
-    def manifest(self) -> DataFrame:
-        return self.listed().drop("body")
-
-    def read(self, scratch: Scratch, manifest: DataFrame | None = None) -> CsvFiles:
-        files = self.listed()
-        if manifest is not None:
-            files = files.join(manifest, "source_file", "left_semi")
-        files = derive(
-            files, rows_before="0L", content="body", fault="IF(body IS NULL, 'cannot be fetched', NULL)"
-        )
-        is_large = f"coalesce(size_bytes, 0) > {self.piece_bytes}"
-        whole = decode(self._spread(files.where(f"NOT {is_large}")))
-        split = scratch.store(self._cut(decode(files.where(is_large))))
-        if not split.count:
-            return CsvFiles(scratch, whole)
-        tasks = max(self._cores(), split.count * self.piece_bytes // _TASK_BYTES)
-        return CsvFiles(scratch, whole, split.rows.repartition(tasks))
-
-    def modified(self, since: datetime | None = None, before: datetime | None = None) -> LandingArchive:
-        """Return the objects that landed in a period, which is open where a bound is None."""
-        objects = self.objects
-        if since:
-            objects = objects.where(f"last_modified >= {literal(since)}")
-        if before:
-            objects = objects.where(f"last_modified < {literal(before)}")
-        return replace(self, objects=objects)
-
-    def restore(self, root: Location) -> LandingFolder:
-        """Write all objects as files under `root`, for instance to replay a delivery."""
-        folder = self.restored_at(root)
-        objects = self.objects.where("body IS NOT NULL").selectExpr("object_key AS source_file", "body")
-        folder.put(self._spread(objects))
-        return folder
-
-    def restored_at(self, root: Location) -> LandingFolder:
-        """Open a restored folder. Objects without a body have no file there, but are announced."""
-        lost = self.objects.where("body IS NULL").selectExpr("object_key AS source_file")
-        return LandingFolder(self.objects.sparkSession, root, self.prefix, lost, self.piece_bytes)
-
-    def _cut(self, texts: DataFrame) -> DataFrame:
-        length = max(2, self.piece_bytes // _TYPICAL_RECORD_BYTES)
-        runs = derive(texts, header=first_record_of("text")).selectExpr(
-            "source_file",
-            "last_modified",
-            "fault",
-            "header",
-            f"posexplode_outer({record_runs_of('text', length)}) AS (position, run)",
-        )
-        return runs.selectExpr(
-            "source_file",
-            "last_modified",
-            f"IF(position > 0, position * {length}L - 1, 0) AS rows_before",
-            "fault",
-            "IF(position > 0, concat(header, run), coalesce(run, '')) AS text",
-        )
-
-    def _cores(self) -> int:
-        return self.objects.sparkSession.sparkContext.defaultParallelism
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle an archive only if it is too small to be scanned by all cores."""
-        return rows.repartition(self._cores(), "source_file") if is_small(self.objects) else rows

@@ -1,8 +1,8 @@
 """Listing, fetching and writing objects inside Spark tasks, as bodies for `mapInArrow`.
 
 Spark's file sources keep every path in one process, hide empty files and names that start with `_`
-or `.`, and either fail or stay silent when a file can't be fetched. These tasks move bytes and
-nothing else, so that the list of files can stay a DataFrame and a failure can be a column value.
+or `.`, and either fail or stay silent when a file can't be fetched. With these tasks the list
+of files stays a DataFrame, and a failure is a column value. Parsing is left to Spark.
 
 The module imports nothing from the package and travels with the task, so executors need only
 PyArrow.
@@ -27,6 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+CHANGED = "changed since it was listed"
+TOO_LONG = "has a record too long for a row"
+
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 16 << 20
 _LOOK_AHEAD_BYTES = 64 << 10
@@ -64,7 +67,7 @@ def fetch_pieces(batches: Batches, schema: pa.Schema, root: str) -> Batches:
     return _for_each_file(batches, schema, root, fetch)
 
 
-def probe_blocks(batches: Batches, schema: pa.Schema, root: str, record_pattern: str) -> Batches:
+def probe_blocks(batches: Batches, schema: pa.Schema, root: str, record_pattern: str, line_bytes: int) -> Batches:
     """Tell where records end in the lines that begin between each row's `start` and `stop`.
 
     Whether those lines begin inside a quoted field depends on all earlier blocks, so there is one
@@ -83,7 +86,10 @@ def probe_blocks(batches: Batches, schema: pa.Schema, root: str, record_pattern:
 
     def probe(file: pa.NativeFile, row: dict) -> dict:
         start = _next_line_start(file, row["start"], row["stop"])
-        stop = _next_line_start(file, row["stop"], file.size()) if start < row["stop"] else start
+        limit = min(row["stop"] + line_bytes, file.size())
+        stop = _next_line_start(file, row["stop"], limit) if start < row["stop"] else start
+        if stop == limit < file.size():
+            return {"fault": TOO_LONG}
         text = file.read_at(stop - start, start)
         if start == 0 and text.startswith(codecs.BOM_UTF8):
             start, text = len(codecs.BOM_UTF8), text.removeprefix(codecs.BOM_UTF8)
@@ -121,7 +127,7 @@ def _for_each_file(batches: Batches, schema: pa.Schema, root: str, read) -> Batc
         try:
             with store.open_input_file(f"{base}/{row['source_file']}") as file:
                 if file.size() != row["size_bytes"]:
-                    return row | {"fault": "changed since it was listed"}
+                    return row | {"fault": CHANGED}
                 return row | read(file, row)
         except OSError as error:
             return row | {"fault": f"cannot be fetched: {error}"}

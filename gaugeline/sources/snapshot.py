@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.families import STANDARD_FAMILIES, Family, Registry, registry_from_table
 from gaugeline.operators.shape import STANDARD_SHAPES
-from gaugeline.sources.landing import LandingArchive
+from gaugeline.sources.archive import LandingArchive
 from gaugeline.storage.paths import Location
 
 

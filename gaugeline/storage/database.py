@@ -20,6 +20,7 @@ from functools import partial
 from itertools import batched, chain, pairwise
 from typing import NamedTuple, Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.families import CODE, Family
@@ -37,8 +38,8 @@ def _name(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
-def _names(identifiers: Iterable[str], qualifier: str = "") -> str:
-    return ", ".join(qualifier + _name(identifier) for identifier in identifiers)
+def _names(identifiers: Iterable[str]) -> str:
+    return ", ".join(map(_name, identifiers))
 
 
 def _text(value: str) -> str:
@@ -134,7 +135,7 @@ class Database:
             properties["pushDownPredicate"] = "false"
         return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
 
-    def _connect(self):
+    def _connect(self) -> JavaObject:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
@@ -209,6 +210,7 @@ class DatabaseStaging:
         return data | {column: column for column in ("processing_ts", *(_LINEAGE if self.lineage else ()))}
 
     def _load_rows(self, family: Family, rows: DataFrame, work_tables: ExitStack) -> list[_Move]:
+        """Load a family's rows and return a move per table, of which there are at most 676,000."""
         columns = self._columns(family)
         rows = rows.selectExpr(*map(quoted, columns), "staging_table")
         work = work_tables.enter_context(self.database.work_table(rows, keys=("staging_table", CODE)))
@@ -224,8 +226,10 @@ class DatabaseStaging:
         ]
 
     def _load_log(self, name: str, rows: DataFrame, work_tables: ExitStack) -> list[_Move]:
-        arrays = [column for column, kind in rows.dtypes if kind.startswith("array")]
-        flat = derive(rows, **{column: f"to_json({quoted(column)})" for column in arrays})
+        # A log quotes broken files, and PostgreSQL refuses text with a zero character.
+        as_text = {"array<string>": "to_json({})", "string": r"replace({}, chr(0), '\\0')"}
+        texts = {column: as_text[kind].format(quoted(column)) for column, kind in rows.dtypes if kind in as_text}
+        flat = derive(rows, **texts)
         work = work_tables.enter_context(self.database.work_table(flat))
         return [_Move(_log_name(name), _names(flat.columns), f"SELECT {_names(flat.columns)} FROM {work}")]
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from gaugeline.families import Family, Registry
 from gaugeline.functions.sql import derive, is_one_of, literal, literal_list, union_all
-from gaugeline.session import concurrently, is_small, no_rows
+from gaugeline.session import concurrently, is_small, no_rows, tasks_for
 from gaugeline.storage.commits import Commit, CommitLog, new_write_id
 from gaugeline.storage.paths import Location, StoragePath, verbatim
 
@@ -160,5 +160,5 @@ def _gather_tables(rows: DataFrame) -> DataFrame:
     """Gather each table's rows into few files, but split a dominant table over several tasks."""
     if is_small(rows):
         # Rebalancing would leave a single task to create the files of all tables, one after another.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "staging_table")
+        return rows.repartition(tasks_for(rows.sparkSession), "staging_table")
     return rows.hint("rebalance", "staging_table")

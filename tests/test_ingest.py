@@ -180,6 +180,14 @@ def test_new_files_are_staged_once_across_stops_and_later_runs(spark, tmp_path):
     assert rows_of(area.read(CD), "source_file", "processing_ts") == expected
 
 
+def test_a_file_caught_while_it_was_written_is_taken_up_by_the_next_run(spark, tmp_path, scratch):
+    area = StagingArea(spark, tmp_path / "staging")
+    early = scratch.store(folder_of(spark, tmp_path / "landing", {"raw/a.csv": csv_file()}).manifest()).rows
+    landing = folder_of(spark, tmp_path / "landing", {"raw/a.csv": csv_file(SOUND)})
+    assert rows_of(ingest_new_files(landing, area, [CD], manifest=early), "status") == [("read_error",)]
+    assert rows_of(ingest_new_files(landing, area, [CD]), "status") == [("loaded",)]
+
+
 def test_a_rerun_doubles_staging_but_leaves_production_alone(spark, tmp_path):
     landing = archive_of(spark, {"raw/a.csv": csv_file(SOUND), "raw/b.csv": csv_file(SOUND)})
     area = StagingArea(spark, tmp_path / "staging")
