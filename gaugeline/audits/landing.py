@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 
 from gaugeline.families import Registry
 from gaugeline.functions.sql import derive, is_one_of, literal, summarize, union_all
-from gaugeline.functions.values import is_number
+from gaugeline.operators.infer import column_types
 from gaugeline.operators.lookup import attach
 from gaugeline.operators.validate import check_headers, header_of
 from gaugeline.sources.csv_files import CsvFiles
 from gaugeline.storage.scratch import Scratch
 
 _NUMBERED_NAME = r"(?s)\A(.*)[0-9]{3}\.csv\z"
-_INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
-_BOOLEAN = r"(?i)\A(?:true|false)\z"
 
 
 def _name_prefix(prefixes: Sequence[str]) -> str:
@@ -96,31 +94,7 @@ def inferred_types(files: CsvFiles) -> DataFrame:
 
     This finds identifiers that would lose their leading zeros and measures that would become text.
     """
-    columns = files.pieces().where("fault IS NULL").selectExpr(
-        "source_file",
-        """inline(transform(header, (name, position) -> struct(
-               position + 1 AS column_no,
-               name AS column_name,
-               size(records) AS record_count,
-               array_compact(transform(records, record -> get(record, position))) AS fields)))""",
-    )
-
-    def all_fields(test: str) -> str:
-        return f"bool_and(forall(fields, field -> {test}))"
-
-    missing = "sum(record_count - size(fields))"
-    integers = all_fields(f"field RLIKE {literal(_INTEGER)} AND try_cast(field AS BIGINT) IS NOT NULL")
-    return summarize(
-        columns,
-        ["source_file", "column_no", "column_name"],
-        missing_values=missing,
-        inferred_type=f"""CASE
-            WHEN sum(record_count) = 0 THEN 'string'
-            WHEN {missing} = 0 AND {integers} THEN 'bigint'
-            WHEN {all_fields(is_number("field"))} THEN 'double'
-            WHEN {all_fields(f"field RLIKE {literal(_BOOLEAN)}")} THEN 'boolean'
-            ELSE 'string' END""",
-    )
+    return column_types(files.pieces(), ["source_file"])
 
 
 def repeated_deliveries(files: DataFrame) -> DataFrame:

@@ -7,10 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from gaugeline.functions.sql import quoted
+from gaugeline.operators.infer import column_types
 from gaugeline.sources.csv_files import explode_records
 from gaugeline.sources.landing import Landing
 from gaugeline.storage.scratch import Scratch
 
+_UNREADABLE = "rows_before = 0 AND fault IS NOT NULL"
+
 _log = logging.getLogger(__name__)
 
 
@@ -27,11 +31,32 @@ class Scan:
 
 
 def scan_files(landing: Landing, scratch: Scratch, strict: bool = False) -> Scan:
-    """Fetch and parse every file once. Unreadable ones are logged, or raise if `strict`."""
-    is_unreadable = "rows_before = 0 AND fault IS NOT NULL"
+    """Read files of any layouts as text. Unreadable ones are logged, or raise if `strict`."""
+    pieces = _stored_pieces(landing, scratch, strict)
+    return Scan(explode_records(pieces), pieces.where(_UNREADABLE).select("source_file", "fault"))
+
+
+def read_table(landing: Landing, scratch: Scratch) -> DataFrame:
+    """Read files that share one header as one table, with the header's names and inferred types.
+
+    The rows also have their `source_file` and `row_no`. An unreadable file raises. To read a single
+    file, give its key as the landing area's prefix.
+    """
+    pieces = _stored_pieces(landing, scratch, strict=True)
+    headers = [header for (header,) in pieces.select("header").distinct().take(2)]
+    if len(headers) != 1:
+        raise ValueError(f"Expected files with one common header, but found {headers}")
+    typed = (
+        f"CAST(fields[{column.column_no - 1}] AS {column.inferred_type}) AS {quoted(column.column_name)}"
+        for column in sorted(column_types(pieces).collect())
+    )
+    return explode_records(pieces).selectExpr(*typed, "source_file", "row_no")
+
+
+def _stored_pieces(landing: Landing, scratch: Scratch, strict: bool) -> DataFrame:
     pieces = scratch.store(
         landing.read(scratch).pieces(),
-        unreadable=f"count_if({is_unreadable})",
+        unreadable=f"count_if({_UNREADABLE})",
         example="min(concat(source_file, ' ', fault))",
     )
     if pieces.measured["unreadable"]:
@@ -39,4 +64,4 @@ def scan_files(landing: Landing, scratch: Scratch, strict: bool = False) -> Scan
         if strict:
             raise UnreadableFileError(message)
         _log.warning(message)
-    return Scan(explode_records(pieces.rows), pieces.rows.where(is_unreadable).select("source_file", "fault"))
+    return pieces.rows

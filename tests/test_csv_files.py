@@ -9,7 +9,7 @@ import pytest
 
 from gaugeline.functions.csv_text import MISSING_TOKENS
 from gaugeline.functions.values import to_number
-from gaugeline.plans.scan import UnreadableFileError, scan_files
+from gaugeline.plans.scan import UnreadableFileError, read_table, scan_files
 from tests.builders import archive_of, csv_file, folder_of, frame
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_snapshot import made_up_file
@@ -96,6 +96,20 @@ def test_sound_files_read_as_pandas_reads_them(spark, scratch):
     assert_same_rows(scan_files(archive_of(spark, files), scratch).records.collect(), expected)
 
 
+def test_files_of_one_layout_read_as_a_typed_table(spark, tmp_path, scratch):
+    header = ["Production Code", "Unit ID", "Width", "Checked", "Day"]
+    files = {
+        "raw/a1.csv": csv_file("AB001,123,1,true,2025-01-01", header=header),
+        "raw/a2.csv": csv_file("AB001,007,NA,FALSE,2025-01-02", header=header),
+        "raw/b.csv": csv_file(),
+    }
+    table = read_table(folder_of(spark, tmp_path, files, prefix="raw/a"), scratch).drop("source_file", "row_no")
+    assert table.dtypes == list(zip(header, ["string", "bigint", "double", "boolean", "string"]))
+    assert rows_of(table) == [("AB001", 123, 1.0, True, "2025-01-01"), ("AB001", 7, None, False, "2025-01-02")]
+    with pytest.raises(ValueError, match="one common header"):
+        read_table(archive_of(spark, files), scratch)
+
+
 def test_a_field_longer_than_many_pieces_arrives_whole(spark, tmp_path, scratch):
     field = 'line, with "quotes"\r\n' * 50_000
     body = 'a,b\n1,"' + field.replace('"', '""') + '"\n2,end\n'
@@ -104,6 +118,7 @@ def test_a_field_longer_than_many_pieces_arrives_whole(spark, tmp_path, scratch)
 
 
 def test_each_fault_is_named(spark, scratch):
+    # Deliberately corrupted files, made up for the test.
     files = {"raw/1.csv": None, "raw/2.csv": b"\xff", "raw/3.csv": b"", "raw/4.csv": b'a\n"b', "raw/5.csv": b"a\nb,"}
     assert [fault for _, fault in rows_of(scan_files(archive_of(spark, files), scratch).unreadable)] == [
         "cannot be fetched",

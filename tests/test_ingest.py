@@ -163,6 +163,7 @@ def test_the_code_pattern_is_a_parameter(spark, tmp_path):
 def test_new_files_are_staged_once_across_stops_and_later_runs(spark, tmp_path):
     location = tmp_path / "staging"
     area = StagingArea(spark, location)
+    # The corrupted file is made up for the test.
     files = {"raw/a.csv": csv_file(SOUND), "raw/broken.csv": b"\xff"}
     with pytest.raises(PlannedStop):
         ingest_new_files(archive_of(spark, files), StagingArea(spark, location, before_commit=stop), [CD], T1)
