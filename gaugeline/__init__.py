@@ -5,10 +5,11 @@ from gaugeline.operators.clean import clean_rows
 from gaugeline.operators.shape import AB_SHAPE, CD_SHAPE, EF_SHAPE, STANDARD_SHAPES, Candidates, Pivot, Shape
 from gaugeline.plans.end_to_end import ingest_and_promote
 from gaugeline.plans.ingest import ingest, ingest_new_files, ingest_parsed
-from gaugeline.plans.promote import promote, promote_all, promote_by_month, promote_strictly
+from gaugeline.plans.promote import promote, promote_all, promote_by_month, promote_new_rows, promote_strictly
 from gaugeline.session import get_session
 from gaugeline.sources.archive import LandingArchive
 from gaugeline.sources.landing import LandingFolder
+from gaugeline.storage.catalog import CatalogTable
 from gaugeline.storage.database import Database, DatabaseStaging, DatabaseTable
 from gaugeline.storage.staging import OUTCOMES, QUARANTINE, StagingArea
 from gaugeline.storage.tables import KeyedTable
@@ -25,6 +26,7 @@ __all__ = [
     "STANDARD_FAMILIES",
     "STANDARD_SHAPES",
     "Candidates",
+    "CatalogTable",
     "Database",
     "DatabaseStaging",
     "DatabaseTable",
@@ -44,5 +46,6 @@ __all__ = [
     "promote",
     "promote_all",
     "promote_by_month",
+    "promote_new_rows",
     "promote_strictly",
 ]

@@ -15,7 +15,7 @@ from gaugeline.audits.landing import well_named_files
 from gaugeline.plans.compact import compact_staging
 from gaugeline.plans.end_to_end import ingest_and_promote
 from gaugeline.plans.ingest import ingest, ingest_new_files, run_totals
-from gaugeline.plans.promote import promote_all
+from gaugeline.plans.promote import promote_all, promote_new_rows
 from gaugeline.queries import catalog
 from gaugeline.session import get_session
 from gaugeline.settings import Settings, parse_settings
@@ -100,12 +100,21 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
-    """Ingest files as they land, each exactly once."""
-    landing, staging, registry = _landing(spark, options), _staging(spark, options), _settings(options).registry
-    catch_up(landing, staging, options.progress, registry)
+    """Ingest files as they land, each exactly once, and promote them if a production is given."""
+    landing, staging, settings = _landing(spark, options), _staging(spark, options), _settings(options)
+    progress = f"{options.progress}/ingest"
+
+    def promote_arrivals() -> None:
+        if options.production:
+            production = _place(spark, options.production)
+            promote_new_rows(staging, production, f"{options.progress}/promote", settings.shapes)
+
+    catch_up(landing, staging, progress, settings.registry)
+    promote_arrivals()
     if options.every:
-        stream = ingest_stream(watch_folder(landing), landing, staging, options.progress, registry, options.every)
-        stream.awaitTermination()
+        ingest_stream(
+            watch_folder(landing), landing, staging, progress, settings.registry, options.every, promote_arrivals
+        ).awaitTermination()
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -144,7 +153,8 @@ def _parser() -> ArgumentParser:
     add("ingest", _ingest, *loading, "--clock", "--only-new", "--retry", "--check-names", "--quarantine")
     add("promote", _promote, "--staging", "--production", "--families", "--clock", "--table", "--since")
     add("run", _run, *loading, "--production", "--clock")
-    add("watch", _watch, *loading, "--progress", "--every")
+    watch = add("watch", _watch, *loading, "--progress", "--every")
+    watch.add_argument("--production", help=_OPTIONS["--production"]["help"])
     add("compact", _compact, "--staging", "--families")
     query = add("query", _query, "--data", "--output")
     query.add_argument("name", choices=sorted(catalog()), metavar="NAME", help="one of: %(choices)s")

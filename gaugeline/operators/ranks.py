@@ -57,7 +57,7 @@ def order_statistics(
 
     gathered = summarize(values_in(intervals, "low < high"), ["interval_no"], sorted="sort_array(collect_list(value))")
     found = derive(
-        intervals.rows.join(gathered, "interval_no", "full"),
+        intervals.rows.join(gathered.hint("merge"), "interval_no", "left"),
         found="map_from_entries(transform(wanted, w -> struct(w.name, IF(low < high, sorted[w.rank - 1], low))))",
     )
     return summarize(

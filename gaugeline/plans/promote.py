@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.families import STAGED_ORDER, Family
-from gaugeline.functions.sql import derive, literal, quoted_list, summarize
+from gaugeline.functions.sql import derive, literal, quoted_list, summarize, union_all
 from gaugeline.operators.lookup import attach
 from gaugeline.operators.shape import STANDARD_SHAPES, Candidates, Shape, Transform
 from gaugeline.operators.upsert import latest
@@ -93,6 +93,30 @@ def promote_all(
     return targets
 
 
+def promote_new_rows(
+    staging: Staging,
+    production: Location | Database,
+    progress: Location,
+    transforms: Mapping[Family, Transform] = STANDARD_SHAPES,
+    clock: datetime | None = None,
+) -> bool:
+    """Promote what was staged since the last call with this `progress`, and tell if there was any.
+
+    Rows are known by their `processing_ts`, so each ingest must have a later clock than the one
+    before, as it has by default. A call that stops records nothing and is redone by the next.
+    """
+    log = CommitLog(staging.spark, progress)
+    recorded = log.latest()
+    since = datetime.fromisoformat(recorded.state["newest"]) + datetime.resolution if recorded.state else None
+    times = union_all(staging.read(family, since=since).select("processing_ts") for family in transforms)
+    (newest,) = times.selectExpr("max(processing_ts)").first()
+    if newest is None:
+        return False
+    promote_all(staging, production, transforms, clock, since=since)
+    log.commit({"newest": newest.isoformat()}, after=recorded)
+    return True
+
+
 def promote_by_month(
     source: DataFrame,
     target: Target,

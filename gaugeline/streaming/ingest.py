@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote, unquote, urlsplit
+import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,13 +19,15 @@ from gaugeline.storage.staging import Staging
 from gaugeline.streaming.run import start
 
 _NEVER_TOO_OLD = "36500d"
+_SCHEME_AND_HOST = "^[^/]+(//[^/]*)?"
 
 
 def watch_folder(landing: LandingFolder, files_per_batch: int = 100_000) -> DataFrame:
     """Return a stream with a manifest row for each new file, however old its modification time.
 
     Spark's file source shows neither empty files nor names that start with `_` or `.`, so follow
-    it with `ingest_new_files` now and then, as `catch_up` does.
+    it with `ingest_new_files` now and then, as `catch_up` does. It also remembers every name in one
+    process, so beyond some millions of files, stream the store's notifications instead.
     """
     root = str(StoragePath(landing.spark, landing.root))
     files = listing_session(landing.spark).readStream.load(
@@ -36,9 +39,9 @@ def watch_folder(landing: LandingFolder, files_per_batch: int = 100_000) -> Data
         maxFilesPerTrigger=files_per_batch,
         maxFileAge=_NEVER_TOO_OLD,
     )
-    folder = unquote(urlsplit(quote(root, safe="/:@")).path).rstrip("/")
+    folder = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")
     arrivals = files.selectExpr(
-        f"substring(regexp_replace(path, '^[^/]+(//[^/]*)?', ''), {len(folder) + 2}) AS source_file",
+        f"substring(regexp_replace(path, '{_SCHEME_AND_HOST}', ''), {len(folder) + 2}) AS source_file",
         "length AS size_bytes",
         "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS last_modified",
     )
@@ -52,15 +55,19 @@ def ingest_stream(
     progress: Location,
     registry: Registry = STANDARD_FAMILIES,
     every: str | None = None,
+    after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Ingest the files that a stream of manifest rows names, each exactly once.
 
     `arrivals` can be `watch_folder` or, where listing is too slow, a store's notifications. Files
     with a stored outcome are skipped, so a replayed batch or a repeated notice appends nothing.
+    `after_batch` is called at least once after each batch, for instance to `promote_new_rows`.
     """
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_new_files(landing, staging, registry, manifest=batch.dropDuplicates(["source_file"]))
+        if after_batch:
+            after_batch()
 
     return start(arrivals.sparkSession, arrivals.writeStream.foreachBatch(ingest_batch), progress, every)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.sql import derive
-from gaugeline.session import concurrently
+from gaugeline.session import concurrently, is_small, tasks_for
 from gaugeline.storage.paths import StoragePath
 from gaugeline.storage.scratch import Scratch
 
@@ -29,6 +29,8 @@ def replay(
         def deal(table: DataFrame) -> StoragePath:
             folder = StoragePath(spark, scratch.location("replay"))
             dealt = derive(table, delivery=f"pmod(xxhash64(*), {deliveries})")
+            if is_small(table):
+                dealt = dealt.repartition(tasks_for(spark))
             dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
             (folder / "inbox").make_folder()
             return folder

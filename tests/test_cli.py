@@ -2,6 +2,7 @@ import pytest
 
 from gaugeline import KeyedTable
 from gaugeline.cli import main
+from gaugeline.streaming.ingest import ingest_stream
 from tests.builders import csv_file, folder_of
 from tests.compare import rows_of
 
@@ -16,7 +17,11 @@ production = { key = { production_code = 5, unit_id = 25 }, measures = ["width"]
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line in which `@name` stands for a path in the test's folder."""
-    return lambda line: main([str(tmp_path / word[1:]) if word[0] == "@" else word for word in line.split()])
+
+    def run_line(line, *further):
+        main([*(str(tmp_path / word[1:]) if word[0] == "@" else word for word in line.split()), *further])
+
+    return run_line
 
 
 def test_a_declared_family_goes_from_landing_to_production(spark, tmp_path, run):
@@ -38,6 +43,20 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, database, run, capsys)
     assert rows_of(database.read("cd_production"), "unit_id") == [("U1",)]
 
 
+def test_watching_takes_files_to_production_as_they_land(spark, tmp_path, run, monkeypatch):
+    def one_more_delivery(arrivals, landing, staging, progress, registry, every, after_batch):
+        """Stand in for the endless stream by one that ends after a further file."""
+        assert every == "1 second"
+        folder_of(spark, tmp_path / "landing", {"raw/b.csv": csv_file("CD001,U2,1,2,3,4")})
+        return ingest_stream(arrivals, landing, staging, progress, registry, after_batch=after_batch)
+
+    monkeypatch.setattr("gaugeline.cli.ingest_stream", one_more_delivery)
+    folder_of(spark, tmp_path / "landing", {"raw/a.csv": csv_file("CD001,U1,1,2,3,4")})
+    line = "watch --landing @landing --staging @staging --production @production --progress @progress"
+    run(line, "--every", "1 second")
+    assert rows_of(KeyedTable(spark, tmp_path / "production/cd_production").read(), "unit_id") == [("U1",), ("U2",)]
+
+
 def test_a_query_can_be_written_out(spark, tmp_path, sample_snapshot):
     main(["query", "feed_column_profile", "--data", sample_snapshot, "--output", str(tmp_path / "profile")])
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 19

@@ -16,12 +16,13 @@ from gaugeline import (
     promote,
     promote_all,
     promote_by_month,
+    promote_new_rows,
     promote_strictly,
 )
 from gaugeline.functions.sql import union_all
 from gaugeline.operators.upsert import upsert
 from gaugeline.plans.compact import collapse_copies, compact_staging
-from gaugeline.plans.promote import DuplicateIdError, winning_rows
+from gaugeline.plans.promote import DuplicateIdError, production_table, winning_rows
 from gaugeline.queries.rehearsal import PlannedStop, stop
 from tests.builders import T1, T2, T3, frame, load, units
 from tests.compare import rows_of
@@ -116,6 +117,20 @@ def test_single_staging_tables_and_recent_rows_can_be_promoted_alone(spark, tmp_
     assert len(staging.read(CD, since=T2).inputFiles()) < len(staging.read(CD).inputFiles())
 
 
+def test_new_rows_are_promoted_once_and_again_after_a_stop(spark, tmp_path):
+    staging, places = StagingArea(spark, tmp_path / "staging"), (tmp_path / "production", tmp_path / "progress")
+    assert not promote_new_rows(staging, *places, {CD: CD_SHAPE})
+    staging.append({CD: units(spark, [("U1", 1.0), ("U2", 1.0)], T1)})
+    assert promote_new_rows(staging, *places, {CD: CD_SHAPE})
+    staging.append({CD: units(spark, [("U2", 2.0)], T2)})
+    with pytest.raises(PlannedStop):
+        promote_new_rows(staging, *places, {CD: stop})
+
+    assert promote_new_rows(staging, *places, {CD: CD_SHAPE})
+    assert not promote_new_rows(staging, *places, {CD: CD_SHAPE})
+    assert rows_of(production_table(spark, places[0], CD).read(), "unit_id", A) == [("U1", 1.0), ("U2", 2.0)]
+
+
 @pytest.mark.parametrize("stop_month", [1, 2, 3])
 def test_monthly_promotion_resumes_wherever_it_stopped(spark, tmp_path, target, stop_month):
     staged = units(spark, [("U1", 1.0)], T1).union(units(spark, [("U1", 2.0), ("U2", 2.0)], T2))

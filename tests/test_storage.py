@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from gaugeline import CD, KeyedTable, StagingArea
+from gaugeline import CD, CatalogTable, KeyedTable, StagingArea
 from gaugeline.storage.commits import Commit, CommitLog, ConcurrentWriteError
 from gaugeline.storage.scratch import Scratch, shared_folder
 from tests.builders import frame, units
@@ -63,6 +63,17 @@ def test_a_table_is_neither_created_twice_nor_read_before_it_exists(spark, tmp_p
         table.create(frame(spark, [], ROW))
 
 
+def test_a_catalog_table_is_created_and_hands_a_resolved_merge_to_its_format(spark):
+    """Plain Parquet can't merge, but Spark says so only after it has resolved the whole statement."""
+    table, rows = CatalogTable(spark, "default.catalog_units", "parquet"), frame(spark, [("a", "C1", 1)], ROW)
+    table.upsert(rows, ["value"])
+    assert rows_of(table.read()) == rows_of(rows)
+    with pytest.raises(PySparkException, match="UNSUPPORTED_FEATURE.*MERGE INTO"):
+        table.upsert(rows, ["value"])
+    with pytest.raises(PySparkException, match="UNRESOLVED_COLUMN"):
+        table.upsert(rows, ["absent"])
+
+
 def test_the_latest_commit_is_found_whatever_its_number(spark, tmp_path):
     log = CommitLog(spark, tmp_path)
     for number in range(1, 20):
