@@ -60,7 +60,7 @@ def repaired_records(files: CsvFiles, registry: Registry) -> DataFrame:
     return explode_records(derive(repaired, header="expected_header"))
 
 
-def judge_files(files: CsvFiles, registry: Registry, code_pattern: str = CODE_PATTERN) -> DataFrame:
+def assess_files(files: CsvFiles, registry: Registry, code_pattern: str = CODE_PATTERN) -> DataFrame:
     """Add to `check_headers` each file's final `status`, its `detail` and its `staging_table`.
 
     A record is sound if it has a well-formed code and misses no field. A file goes whole to the
@@ -96,7 +96,7 @@ def judge_files(files: CsvFiles, registry: Registry, code_pattern: str = CODE_PA
         route_code=by_family(registry, lambda family: f"sound_{family.code_position}"),
         stray_text=by_family(registry, lambda family: f"coalesce({', '.join([*strays(family), 'NULL'])})"),
     )
-    judged = derive(
+    assessed = derive(
         found,
         status=f"""CASE
             WHEN NOT {HEADER_PASSES} THEN verdict
@@ -106,7 +106,7 @@ def judge_files(files: CsvFiles, registry: Registry, code_pattern: str = CODE_PA
             ELSE 'loaded' END""",
     )
     explained = derive(
-        judged,
+        assessed,
         staging_table=f"IF(status = 'loaded', {staging_table_of('route_code')}, NULL)",
         detail="""CASE status
             WHEN 'read_error' THEN fault

@@ -52,7 +52,7 @@ def test_files_that_change_after_the_listing_are_reported(spark, tmp_path, scrat
     assert faults == {"raw/grown.csv": "changed since it was listed", "raw/same.csv": None}
 
 
-def test_a_large_file_that_vanishes_after_it_was_judged_fails_the_job(spark, tmp_path, scratch):
+def test_a_large_file_that_vanishes_after_it_was_assessed_fails_the_job(spark, tmp_path, scratch):
     pieces = folder_of(spark, tmp_path, {"raw/a.csv": b"a\n1\n2\n3\n"}, piece_bytes=4).read(scratch).pieces()
     (tmp_path / "raw/a.csv").unlink()
     with pytest.raises(PySparkException, match="raw/a.csv cannot be fetched"):

@@ -6,7 +6,7 @@ import pytest
 
 from gaugeline import CD, STANDARD_FAMILIES, StagingArea, ingest
 from gaugeline.operators.records import RecordCleaner
-from gaugeline.operators.validate import judge_files
+from gaugeline.operators.validate import assess_files
 from gaugeline.queries import catalog
 from tests.builders import csv_file, folder_of, units
 
@@ -27,7 +27,7 @@ def sound_files(count, records=1):
 def test_small_files_are_fetched_once_parsed_once_and_shuffled_once(spark, tmp_path, scratch):
     files = folder_of(spark, tmp_path, sound_files(3)).read(scratch)
     cleaner = RecordCleaner(STANDARD_FAMILIES)
-    rows = cleaner.survivors(cleaner.distinct(cleaner.records(judge_files(files, STANDARD_FAMILIES))), CD)
+    rows = cleaner.survivors(cleaner.distinct(cleaner.records(assess_files(files, STANDARD_FAMILIES))), CD)
     plan = plan_of(rows)
     assert plan.count("MapInArrow") == plan.count("regexp_extract_all(concat(CASE") == 1
     assert shuffles_in(rows) == shuffles_in(files.whole) + 1
