@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.functions.sql import literal_list
 from gaugeline.llm.decontamination import find_contamination
+from gaugeline.llm.html_extraction import extract_text, train_extractor_on_markup
 from gaugeline.llm.licenses import scan_licenses
+from gaugeline.llm.lm_scoring import train_language_model
+from gaugeline.llm.near_duplicates import find_near_duplicates
 from gaugeline.llm.pieces import Vocabulary
 from gaugeline.llm.quality import MINIMAL, STANDARD, STRICT, ablate, apply_policy, build_ledger
 from gaugeline.llm.secret_scan import KINDS, scan_secrets
@@ -57,6 +60,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model that is trained on a sample of the pages."""
+    model = train_extractor_on_markup(read_table(spark, data_dir, "pages"))
+    return extract_text(read_corpus(spark, data_dir, "pages"), model)
+
+
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether decoding them gives the text back."""
     return encode_texts(read_corpus(spark, data_dir), Vocabulary.load(), verify=True)
@@ -88,6 +97,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, data_dir, "pages"), spark.sql(f"SELECT * FROM {_URL_RULE_TABLE}"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under an attention model and a word unigram model of nine tenths of them."""
+    docs = read_corpus(spark, data_dir)
+    return train_language_model(docs, Vocabulary.load()).score(docs)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, among those linked by sharing 75% of their five-word shingles."""
+    return find_near_duplicates(read_corpus(spark, data_dir))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document states, with the sentences that show it."""
     return scan_licenses(read_corpus(spark, data_dir)).selectExpr(

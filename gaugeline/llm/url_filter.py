@@ -7,12 +7,12 @@ full digest confirms a match. So the work per URL doesn't depend on the number o
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from gaugeline.functions.sql import derive, literal, summarize
+from gaugeline.functions.values import ascii_lower
 from gaugeline.llm.batches import carried, packed
 from gaugeline.operators.lookup import attach
 from gaugeline.storage.scratch import Scratch
@@ -71,13 +71,9 @@ def filter_urls(
     )
 
 
-def _ascii_lower(text: str) -> str:
-    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-
-
 def _distinct_rules(rules: DataFrame) -> DataFrame:
     usable = rules.where("host != '' AND verdict IS NOT NULL").selectExpr(
-        f"{_ascii_lower('host')} AS host",
+        f"{ascii_lower('host')} AS host",
         "coalesce(path, '') AS path",
         "IF(verdict IN ('allow', 'block'), verdict, raise_error('Unknown verdict: ' || verdict)) AS verdict",
     )
@@ -92,7 +88,7 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
 
 def _parse(pages: DataFrame, carry: Sequence[str]) -> DataFrame:
     host, path = (f"regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', {group})" for group in (1, 2))
-    return pages.selectExpr(packed(carry), f"{_ascii_lower(host)} AS host", f"{path} AS path")
+    return pages.selectExpr(packed(carry), f"{ascii_lower(host)} AS host", f"{path} AS path")
 
 
 def _expand(urls: DataFrame, labels: Sequence[int], lengths: Sequence[int]) -> DataFrame:
