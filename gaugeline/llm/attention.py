@@ -156,7 +156,8 @@ class AttentionModel:
         gathered = (attention @ inputs).reshape(-1, width)
         mixed = current + gathered @ weights["value"]
         inner = np.maximum(mixed @ weights["up"], 0)
-        return _Activations(inputs, current, queries, attention, gathered, mixed, inner, mixed + inner @ weights["down"])
+        states = mixed + inner @ weights["down"]
+        return _Activations(inputs, current, queries, attention, gathered, mixed, inner, states)
 
     def _descend(self, states: np.ndarray, targets: np.ndarray) -> Iterator[_Level]:
         branch, bias = self.weights["branch"], self.weights["bias"]

@@ -26,8 +26,8 @@ _SKETCH_SIGMAS = 6
 def plant(signatures: DataFrame, scratch: Scratch) -> DataFrame:
     """Return one leaf per `node` and tree, with the number of `members` under its root. Lone leaves are left out."""
     leaves = signatures.selectExpr("node", "n_shingles", "sketch", "inline(arrays_zip(roots, paths)) AS (root, path)")
-    shared = summarize(signatures.selectExpr("explode(roots) AS root"), ["root"], members="count(1)").where("members > 1")
-    return scratch.store(attach(leaves, scratch.store(shared), ["root"])).rows
+    roots = summarize(signatures.selectExpr("explode(roots) AS root"), ["root"], members="count(1)")
+    return scratch.store(attach(leaves, scratch.store(roots.where("members > 1")), ["root"])).rows
 
 
 def crowded(leaves: DataFrame) -> DataFrame:
@@ -91,9 +91,9 @@ def possible_links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame
     shares = summarize(prefixes.rows, ["shingle", "component"], share="count(1)")
     largest = summarize(shares, ["shingle"], largest="max(struct(share, component)).component", rivals="count(1)")
     contested = attach(prefixes.rows, scratch.store(largest.where("rivals > 1")), ["shingle"])
-    probes = contested.where("component != largest").selectExpr("shingle", "struct(node, component, size, rest) AS probe")
+    probes = derive(contested.where("component != largest"), probe="struct(node, component, size, rest)")
     pairs = (
-        attach(contested, scratch.store(probes), ["shingle"])
+        attach(contested, scratch.store(probes.select("shingle", "probe")), ["shingle"])
         .where("component = largest OR component < probe.component")
         .where(reaches("least(rest, probe.rest)", "size + probe.size"))
         .selectExpr("least(node, probe.node) AS a", "greatest(node, probe.node) AS b")

@@ -34,10 +34,19 @@ _PARAGRAPHS = frozenset(
     "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p pre summary "
     "table tbody td tfoot th thead tr ul".split()
 )
-_CONTAINERS = frozenset("article aside body center dialog div fieldset footer form header html main menu nav section".split())
+_CONTAINERS = frozenset(
+    "article aside body center dialog div fieldset footer form header html main menu nav section".split()
+)
 _INVISIBLE = frozenset("audio button canvas datalist iframe noscript object select svg template video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 _TOKEN = re.compile(
     r"""([^<]++)
@@ -53,7 +62,9 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAMES = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _UNDISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+|&#0++")
-_CUES = re.compile(r"©|copyright|rights reserved|cookie|privacy|subscribe|newsletter|advert|sponsor|sign in|log in|share|repl[yi]|comment")
+_CUES = re.compile(
+    "©|copyright|rights reserved|cookie|privacy|subscribe|newsletter|advert|sponsor|(?:sign|log) in|share|reply|comment"
+)
 _NOTICE_CHARS = 250
 
 
@@ -110,8 +121,9 @@ def describe(blocks: list[Block]) -> list[list[str]]:
     page_wide = frozenset.intersection(*contexts) if len(contexts) > 1 else frozenset()
     free = [block for block in blocks if block.element.roles <= page_wide]
     best_mark = max((block.element.mark for block in free), default=UNMARKED)
-    prose = Counter()
+    prose, links = Counter(), Counter()
     for block in free:
+        links[block.element.box] += block.link_chars
         prose[block.element.box] += max(len(block.text) - block.link_chars, 0) + 200 * (block.element.tag == "h1")
     densest = max(prose, key=prose.get, default=Element(""))
     around = densest.parent if densest.parent and densest.parent.tag not in ("", "html", "body") else densest
@@ -133,6 +145,7 @@ def describe(blocks: list[Block]) -> list[list[str]]:
                 f"{zone}: tag {element.tag}",
                 f"{zone}: length {min(len(text).bit_length(), 9)}",
                 f"{zone}: links {min(-(-3 * block.link_chars // len(text)), 3)}",
+                f"box of links {links[element.box] > prose[element.box]}, in article {element.mark == ARTICLE}",
                 f"{zone}: sentence {text[-1] in '.!?'}",
                 f"{zone}: cue {len(text) < _NOTICE_CHARS and bool(_CUES.search(text.lower()))}",
             ]

@@ -159,12 +159,14 @@ def scan_licenses(
         s -> IF(s RLIKE {literal(cues)}, {_normalise("s")}, NULL))"""
     rows = docs.selectExpr(packed(carried(carry, _RESULTS)), "lower(text) AS lowered")
     rows = derive(rows, sentences=f"IF(lowered RLIKE {literal(cues)}, {normalised}, array())")
-    rows = derive(rows, ids=f"flatten(transform(sentences, s -> IF(s IS NULL, array('other'), {_identify('s', sentences)})))")
+    identified = f"IF(s IS NULL, array('other'), {_identify('s', sentences)})"
+    rows = derive(rows, ids=f"flatten(transform(sentences, s -> {identified}))")
     rows = derive(rows, licenses=f"IF(size(ids) = 0, array(), {_apply_rules('ids', rules)})")
 
-    categories = f"map({literal_list(part for pair in {r.license: r.category for r in rules}.items() for part in pair)})"
-    precedence = f"array({literal_list([*reversed(CATEGORIES[:-1]), CATEGORIES[-1]])})"
-    ranked = f"transform(licenses, (name, place) -> struct(array_position({precedence}, {categories}[name]), place, name))"
+    known = {rule.license: rule.category for rule in rules}
+    categories = f"map_from_arrays(array({literal_list(known)}), array({literal_list(known.values())}))"
+    rank = f"array_position(array({literal_list([*reversed(CATEGORIES[:-1]), CATEGORIES[-1]])}), {categories}[name])"
+    ranked = f"transform(licenses, (name, place) -> struct({rank}, place, name))"
     return derive(rows, license=f"array_min({ranked}).name").selectExpr(
         "carried.*",
         "license",
@@ -185,9 +187,10 @@ def _normalise(sentence: str) -> str:
 
 def _identify(sentence: str, sentences: Mapping[str, str]) -> str:
     """List the known sentences within one by position. Notices without full stops hold several."""
+    whole_words = {name: f"(?<![^ ])(?:{pattern})(?= )" for name, pattern in sentences.items()}
     places = ", ".join(
-        f"named_struct('place', regexp_instr({sentence}, {literal(f'(?<![^ ])(?:{pattern})(?= )')}), 'id', {literal(name)})"
-        for name, pattern in sentences.items()
+        f"named_struct('place', regexp_instr({sentence}, {literal(pattern)}), 'id', {literal(name)})"
+        for name, pattern in whole_words.items()
     )
     known = f"sort_array(filter(array({places}), found -> found.place > 0)).id"
     return f"coalesce(nullif({known}, array()), array(IF(contains({sentence}, ' licens'), 'unknown', 'other')))"

@@ -126,7 +126,8 @@ class _Groups:
         roots = summarize(members, ["root"], mixed="min(component) < max(component)").where("mixed")
         if not (mixed := self._scratch.store(roots)).count:
             return
-        nodes = self._scratch.store(attach(members, mixed, ["root"], "left_semi").select("node", "component").distinct())
+        unsettled = attach(members, mixed, ["root"], "left_semi")
+        nodes = self._scratch.store(unsettled.select("node", "component").distinct())
         pairs = forest.possible_links(attach(self._sets.rows, nodes, ["node"]), self._percent, self._scratch)
         if pairs is not None:
             self.confirm(self._between_components(pairs))
@@ -138,10 +139,9 @@ class _Groups:
 
     def _link(self, pairs: DataFrame) -> DataFrame:
         """Merge the components of the pairs that are similar, and return all pairs that were compared."""
-        similar = f"{100 + self._percent}L * size(array_intersect(a_set, b_set)) >= {self._percent}L * (size(a_set) + size(b_set))"
-        compared = self._scratch.store(
-            self._with_sets(pairs).selectExpr("a", "b", "low", "high", f"{similar} AS similar"), links="count_if(similar)"
-        )
+        rows = derive(self._with_sets(pairs), common="size(array_intersect(a_set, b_set))")
+        similar = f"100L * common >= {self._percent}L * (size(a_set) + size(b_set) - common) AS similar"
+        compared = self._scratch.store(rows.selectExpr("a", "b", "low", "high", similar), links="count_if(similar)")
         if compared.measured["links"]:
             merged = self._scratch.store(
                 connected_components(compared.rows.where("similar").select("low", "high"), self._scratch)
@@ -156,7 +156,8 @@ class _Groups:
         """Add `a_set` and `b_set`. Only the sets in use are shuffled, and one in many pairs in several copies."""
         ends = pairs.selectExpr("explode(array(a, b)) AS node")
         used = self._scratch.store(summarize(ends, ["node"], copies=f"ceil(count(1) / {_PAIRS_PER_COPY})"))
-        sets = attach(self._sets.rows, used, ["node"]).selectExpr("node", "explode(sequence(0L, copies - 1))", "shingles")
+        sets = attach(self._sets.rows, used, ["node"])
+        sets = sets.selectExpr("node", "explode(sequence(0L, copies - 1))", "shingles")
         for end in "ab":
             pairs = attach(pairs, replace(used, rows=used.rows.toDF(end, "copies")), [end])
             pairs = derive(pairs, **{f"{end}_copy": "pmod(xxhash64(a, b), copies)"}).drop("copies")

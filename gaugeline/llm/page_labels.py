@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from html import escape
 from typing import NamedTuple
 
-from gaugeline.llm.html_blocks import ARTICLE, CONTENT_WORDS, FURNITURE, leaf_blocks
+from gaugeline.llm.html_blocks import ARTICLE, CONTENT_WORDS, FURNITURE, Element, leaf_blocks
 
 LAYOUTS = 500
 
@@ -41,12 +41,7 @@ def label_pages(pages: Sequence[str], layouts: int = LAYOUTS, seed: int = 0) ->
     for html in pages:
         blocks = leaf_blocks(html)
         passages += [block.text for block in blocks if not block.element.roles]
-        article = [
-            block.text
-            for block in blocks
-            if block.element.mark == ARTICLE and block.element.roles <= ({"header"} if block.element.tag == "h1" else set())
-        ]
-        if article:
+        if article := [block.text for block in blocks if _is_article(block.element)]:
             yield LabelledPage(html, "\n".join(article))
     chance = random.Random(seed)
     passages += [" ".join([_FILLER] * count) for count in (1, 2, 4, 8)]
@@ -54,6 +49,11 @@ def label_pages(pages: Sequence[str], layouts: int = LAYOUTS, seed: int = 0) ->
         yield _Layout(chance, passages).page()
 
 
+def _is_article(element: Element) -> bool:
+    """All of an `<article>` but its furniture. The headline counts even in the article's header."""
+    return element.mark == ARTICLE and element.roles <= ({"header"} if element.tag == "h1" else set())
+
+
 class _Layout:
     """One random page. Its parts are marked by tags, by class names or not at all."""
 
@@ -125,18 +125,20 @@ class _Layout:
         listed = chance.choice([" | ".join(links), f"<ul><li>{'</li><li>'.join(links)}</li></ul>"])
         phrase = chance.choice([*_PHRASES.get(role, ()), self._other(3)])
         prose = self._other(chance.choice([12, 30, 30 if style == "bare" else None]))
+        comment = f"<div><b>{self._other(2)}</b><p>{prose}</p></div>"
         choices = {
             "menu": [listed],
             "header": [f"<h1><a>{phrase}</a></h1>{listed}", f"<h1>{phrase}</h1><p>{self._other(8)}</p>", phrase],
             "sidebar": [f"<h3>{phrase}</h3>{listed}", f"<h2>{phrase}</h2><p>{prose}</p>"],
-            "comments": [f"<h3>{phrase}</h3>" + f"<div><b>{self._other(2)}</b><p>{prose}</p></div>" * chance.randint(1, 4)],
+            "comments": [f"<h3>{phrase}</h3>" + comment * chance.randint(1, 4)],
         }.get(role, [f"{phrase} {prose}", f"<p>{phrase} {prose}</p>", f"<p>{phrase}</p>{listed}"])
         if style == "tags" and role in ("sidebar", "comments"):
             choices.append(f'<article><div class="content"><p>{prose}</p></div></article>' * chance.randint(1, 4))
         inner, (tags, names) = chance.choice(choices), FURNITURE[role]
         if style == "tags" and tags:
             return f"<{tags.split()[0]}>{inner}</{tags.split()[0]}>"
-        return f"<div>{inner}</div>" if style == "bare" else f'<div class="{chance.choice(names.split())}">{inner}</div>'
+        name = "" if style == "bare" else chance.choice(names.split())
+        return f'<div class="{name}">{inner}</div>'
 
     def _main(self, words: int | None) -> str:
         text = self._text(words)

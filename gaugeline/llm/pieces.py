@@ -57,7 +57,8 @@ class Vocabulary:
         """
         from sentencepiece import SentencePieceProcessor
 
-        model = SentencePieceProcessor(os.fspath(model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
+        model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+        model = SentencePieceProcessor(os.fspath(model_file))
         ids = list(range(len(model)))
         reserved = np.any([model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)], axis=0)
         scores = np.array(model.get_score(ids))
@@ -65,7 +66,8 @@ class Vocabulary:
         if np.all(scores == np.round(scores)):
             shares = 1 / np.arange(1, len(ordinary) + 1)
             scores[ordinary[np.argsort(-scores[ordinary], kind="stable")]] = np.log(shares / shares.sum())
-        return cls.of([("" if skip else piece, score) for piece, score, skip in zip(model.id_to_piece(ids), scores, reserved)])
+        pieces = ("" if is_reserved else piece for piece, is_reserved in zip(model.id_to_piece(ids), reserved))
+        return cls.of(list(zip(pieces, scores)))
 
     def __len__(self) -> int:
         return len(self.scores)

@@ -22,7 +22,7 @@ from gaugeline.llm.batches import DOC_ID, map_column
 REPEAT_WINDOW = 5
 
 # Common English insults; callers pass their own list for other languages or standards.
-INSULTS = ("clown", "disgusting", "idiot", "imbecile", "jerk", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+INSULTS = frozenset("clown disgusting idiot imbecile jerk loser moron pathetic scum stupid trash worthless".split())
 
 MEASUREMENTS = {
     "n_words": "runs of characters other than ASCII white space",

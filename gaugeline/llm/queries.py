@@ -3,6 +3,9 @@
 `data_dir` holds the Parquet tables `documents` (doc_id, text, lang, source, n_chars), `pages`
 (page_id, url, html) and `benchmark` (item_id, text). The results are reports: lists are joined
 into text or digested, so that two runs are easy to compare.
+
+A constant ending in `_SQL` states in DuckDB SQL the columns of the query above it that don't depend
+on a model or on offsets. It takes the plain way, and the tests hold the query against it.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.functions.sql import literal_list
+from gaugeline.functions.values import ascii_lower
 from gaugeline.llm.decontamination import find_contamination
 from gaugeline.llm.html_extraction import extract_text, train_extractor_on_markup
 from gaugeline.llm.licenses import scan_licenses
@@ -34,6 +38,9 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 _URL_RULE_TABLE = f"(VALUES {', '.join(f'({literal_list(rule)})' for rule in URL_RULES)}) AS rules(verdict, host, path)"
+_LOWERED = ascii_lower("coalesce(text, '')")
+_WORD = r"'[^\x20\x09-\x0D]+'"
+_PLAIN_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,6 +67,24 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CONTAMINATION_COUNTS_SQL = f"""
+WITH docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_PLAIN_WORD}) AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item_id, regexp_extract_all({_LOWERED}, {_PLAIN_WORD}) AS words FROM benchmark),
+windows AS (
+    SELECT item_id, unnest([words[i:i + 9] FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS run
+    FROM items WHERE len(words) > 0),
+runs AS (
+    SELECT doc_id, unnest([words[i:i + n - 1] FOR i IN generate_series(1, len(words) - n + 1)]) AS run,
+           unnest(generate_series(1, len(words) - n + 1)) AS place
+    FROM docs, (SELECT DISTINCT len(run) AS n FROM windows)),
+hits AS (SELECT doc_id, item_id, unnest(range(place, place + len(run))) AS word FROM runs JOIN windows USING (run))
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       count(word) > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id) GROUP BY ALL
+"""
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, by a model that is trained on a sample of the pages."""
     model = train_extractor_on_markup(read_table(spark, data_dir, "pages"))
@@ -97,17 +122,65 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, data_dir, "pages"), spark.sql(f"SELECT * FROM {_URL_RULE_TABLE}"))
 
 
+URL_VERDICTS_SQL = f"""
+WITH parsed AS (
+    SELECT page_id, {ascii_lower("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path FROM pages),
+forms AS (
+    SELECT *, true AS as_written FROM parsed UNION ALL
+    SELECT page_id, regexp_replace(regexp_replace(host, '.*@', ''), '[.]?(:[0-9]*)?$', ''),
+           regexp_replace('/' || path, '/([.]?/)+', '/', 'g'), false FROM parsed),
+best AS (
+    SELECT page_id, as_written, rules.host || rules.path AS rule, verdict
+    FROM forms JOIN {_URL_RULE_TABLE}
+      ON ends_with('.' || forms.host, '.' || rules.host) AND starts_with(forms.path, rules.path)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY as_written DESC, length(rule) DESC) = 1)
+SELECT page_id, host, path, if(as_written, rule, NULL) AS rule, coalesce(verdict, 'allow') AS verdict,
+       if(as_written, NULL, rule) AS canonical_rule
+FROM parsed LEFT JOIN best USING (page_id)
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under an attention model and a word unigram model of nine tenths of them."""
     docs = read_corpus(spark, data_dir)
     return train_language_model(docs, Vocabulary.load()).score(docs)
 
 
+# DuckDB has no crc32 of its own, so the connection must define one.
+UNIGRAM_SCORES_SQL = f"""
+WITH tokens AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
+           unnest(list_append(regexp_extract_all({_LOWERED}, {_WORD}), ' end')) AS token FROM documents),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, among those linked by sharing 75% of their five-word shingles."""
     return find_near_duplicates(read_corpus(spark, data_dir))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ')
+                                    FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS run
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents) WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(run) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (run)
+    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))),
+reached AS (SELECT doc_id, doc_id AS one FROM sizes UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+SELECT doc_id, n AS n_shingles, min(one) AS component_id, min(one) = doc_id AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document states, with the sentences that show it."""
     return scan_licenses(read_corpus(spark, data_dir)).selectExpr(
@@ -123,9 +196,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards of at most 64 MiB of text, and tell from the files where each one went."""
     written = write_shards(read_table(spark, data_dir, "documents"), Scratch(spark).location("shards"))
-    return written.selectExpr(
-        "doc_id", "shard", "substr(bin(shard), 2) AS prefix", "depth", "n_bytes", "shard_bytes", "shard_docs", "oversized"
-    )
+    prefix = "substr(bin(shard), 2) AS prefix"
+    return written.selectExpr("doc_id", "shard", prefix, "depth", "n_bytes", "shard_bytes", "shard_docs", "oversized")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +219,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_MEASUREMENTS_SQL = f"""
+WITH docs AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, {_WORD}) AS words,
+           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, {_WORD})] AS lines FROM documents),
+runs AS (
+    SELECT doc_id, unnest([words[i:i + 4] FOR i IN generate_series(1, len(words) - 4)]) AS run,
+           unnest(generate_series(1, len(words) - 4)) AS place FROM docs),
+repeated AS (
+    SELECT doc_id, count(DISTINCT word) AS n
+    FROM (SELECT doc_id, unnest(range(place, place + 5)) AS word
+          FROM (FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1)) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(body) - length(regexp_replace(body, {_WORD}, '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM docs LEFT JOIN repeated USING (doc_id)
+"""
+
+
 def quality_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule of each quality policy rejects, and how many documents would stay without it."""
     return ablate(build_ledger(read_corpus(spark, data_dir)))

@@ -138,7 +138,8 @@ def _matches(rank: int, kind: Kind) -> str:
     pattern = literal(kind.pattern)
     advances = f"""zip_with(split(text, {pattern}), regexp_extract_all(text, {pattern}, 0),
         (gap, whole) -> length(gap) + length(whole))"""
-    pairs = f"zip_with({advances}, regexp_extract_all(text, {pattern}, 1), (advance, secret) -> struct(advance, secret))"
+    secrets = f"regexp_extract_all(text, {pattern}, 1)"
+    pairs = f"zip_with({advances}, {secrets}, (advance, secret) -> struct(advance, secret))"
     described = f"""named_struct('rank', {rank}, 'place', place, 'advance', m.advance, 'size', length(m.secret),
         'secret_sha256', sha2(m.secret, 256), 'looks_live', {_looks_live("m.secret")})"""
     return f"""IF(text RLIKE {pattern},

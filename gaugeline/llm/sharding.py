@@ -117,7 +117,9 @@ def _split_buckets(rows: DataFrame, shallowest: int, bits: int, shard_bytes: int
     slots = summarize(rows, ["slot"], size="sum(size)", docs="count(1)", low="min(address)", high="max(address)")
     prefixes = derive(slots, depth=f"explode(sequence({shallowest}, {bits}))")
     prefixes = derive(prefixes, shard=f"shiftleft(1L, depth) | shiftright(slot, {bits} - depth)")
-    buckets = summarize(prefixes, ["shard"], shard_bytes="sum(size)", shard_docs="sum(docs)", whole="min(low) = max(high)")
+    buckets = summarize(
+        prefixes, ["shard"], shard_bytes="sum(size)", shard_docs="sum(docs)", whole="min(low) = max(high)"
+    )
     final = derive(buckets, oversized=f"shard_bytes > {shard_bytes}").where("whole OR NOT oversized")
     return summarize(
         prefixes.join(final, "shard", "left"),

@@ -52,7 +52,8 @@ def filter_urls(
     )
     expressions = _expand(_parse(pages, carried(carry, _RESULTS)), **stated.measured)
     hashed = derive(expressions, digest="unhex(sha2(expression, 256))")
-    joined = attach(derive(hashed, prefix=f"substr(digest, 1, {prefix_bytes})"), scratch.store(index), ["prefix"], "left")
+    hashed = derive(hashed, prefix=f"substr(digest, 1, {prefix_bytes})")
+    joined = attach(hashed, scratch.store(index), ["prefix"], "left")
     confirmed = derive(joined, hit="get(filter(entries, entry -> entry.digest = digest), 0)")
     decided = summarize(
         confirmed.where("hit IS NOT NULL OR is_first"),
@@ -98,9 +99,10 @@ def _expand(urls: DataFrame, labels: Sequence[int], lengths: Sequence[int]) -> D
         return f"filter(CAST(array({', '.join(map(str, sorted(sizes)))}) AS array<int>), n -> n <= {most})"
 
     def expressions(host: str, path: str, as_written: bool) -> str:
-        one = f"substring_index({host}, '.', -depth) || '?' || left({path}, chars)"
-        return f"""flatten(transform({up_to(labels, f"size(split({host}, '[.]'))")}, depth ->
-            transform({up_to(lengths, f"length({path})")}, chars -> struct({one} AS text, {as_written} AS as_written))))"""
+        text = f"substring_index({host}, '.', -depth) || '?' || left({path}, chars)"
+        depths, ends = up_to(labels, f"size(split({host}, '[.]'))"), up_to(lengths, f"length({path})")
+        one = f"struct({text} AS text, {as_written} AS as_written)"
+        return f"flatten(transform({depths}, depth -> transform({ends}, chars -> {one})))"
 
     canonical = derive(
         urls,
