@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.families import CODE
-from gaugeline.functions.sql import quoted, summarize
+from gaugeline.functions.sql import derive, quoted, quoted_list, summarize
 from gaugeline.functions.values import is_complete
 from gaugeline.operators.clean import keep_valid_codes
+from gaugeline.operators import lookup
+from gaugeline.storage.scratch import Scratch
+
+CHOICE_ROWS = 20_000
 
 _NORMAL_QUARTILE_RANGE = 1.349
 _DEGREES_OF_FREEDOM = 4
@@ -36,15 +40,29 @@ class CodeModel:
     penalties: np.ndarray
     heavy_tails: bool
 
-    def prediction(self, spark: SparkSession) -> Column:
-        """The predicted code of a row that has all measures; null if there was no training row."""
-        if not self.codes.size:
-            return F.lit(None).cast("string")
-        shared = spark.sparkContext.broadcast((self.codes, self.centres, self.scales, self.penalties))
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `predicted_code` to rows that have all measures; null if there was no training row.
+
+        The model is measured before it is broadcast. One that is too large is applied in blocks of
+        codes, one after the other, with each row's best so far stored in between.
+        """
+        spark = rows.sparkSession
+        size = sum(array.nbytes for array in (self.codes, self.centres, self.scales, self.penalties))
+        blocks = np.array_split(np.arange(self.codes.size), size // lookup.BROADCAST_BYTES + 1)
+        rows = derive(rows, _best="CAST(NULL AS struct<cost: double, code: string>)")
+        for number, block in enumerate(filter(len, blocks)):
+            rows = Scratch(spark).store(rows).rows if number else rows
+            rows = rows.withColumn("_best", F.least("_best", self._nearest(spark, block)))
+        return derive(rows, predicted_code="_best.code").drop("_best")
+
+    def _nearest(self, spark: SparkSession, block: np.ndarray) -> Column:
+        shared = spark.sparkContext.broadcast(
+            [array[block] for array in (self.codes, self.centres, self.scales, self.penalties)]
+        )
         freedom = _DEGREES_OF_FREEDOM if self.heavy_tails else None
 
-        @F.pandas_udf("string")
-        def nearest_code(*measures: pd.Series) -> pd.Series:
+        @F.pandas_udf("cost double, code string")
+        def nearest_code(*measures: pd.Series) -> pd.DataFrame:
             codes, *parameters = shared.value
             points = np.vstack(measures)
             least_cost = np.full(points.shape[1], np.inf)
@@ -54,17 +72,18 @@ class CodeModel:
                 cost = (freedom + 1) / 2 * np.log((1 + gaps / freedom).prod(axis=0)) if freedom else gaps.sum(axis=0)
                 nearest[cost + penalty < least_cost] = position
                 least_cost = np.minimum(least_cost, cost + penalty)
-            return pd.Series(codes[nearest])
+            return pd.DataFrame({"cost": least_cost, "code": codes[nearest]})
 
         return nearest_code(*map(quoted, self.measures))
 
 
-def fit_code_model(rows: DataFrame, measures: Sequence[str]) -> CodeModel:
+def fit_code_model(rows: DataFrame, measures: Sequence[str], choice_rows: int = CHOICE_ROWS) -> CodeModel:
     """Learn from the rows with a well-formed code and all measures.
 
-    Two models are fitted from one aggregation, and the one that gets more training rows right is
-    returned: plain nearest means, and naive Bayes on medians and quartile ranges, which outliers
-    don't disturb. There are at most 676,000 well-formed codes, which bounds a model's size.
+    Two models are fitted from one aggregation over all of them: plain nearest means, and naive Bayes
+    on medians and quartile ranges, which outliers don't disturb. The one that gets more of up to
+    `choice_rows` rows right, chosen by their hashes, is returned. There are at most 676,000
+    well-formed codes, which bounds a model's size.
     """
     training = keep_valid_codes(rows).where(is_complete(measures))
 
@@ -98,6 +117,7 @@ def fit_code_model(rows: DataFrame, measures: Sequence[str]) -> CodeModel:
     penalties = np.log(scales).sum(axis=1) - np.log(counts)
     robust = CodeModel(measures, codes, quartiles[..., 1], scales, penalties, heavy_tails=True)
 
-    models = (robust, plain)
-    is_right = (model.prediction(rows.sparkSession) == F.col(CODE) for model in models)
-    return models[np.argmax(training.agg(*map(F.count_if, is_right)).first())]
+    drawn = training.select(CODE, *map(quoted, measures)).orderBy(F.expr(f"xxhash64({quoted_list(measures)})"))
+    with Scratch(rows.sparkSession) as scratch:
+        sample = scratch.store(drawn.limit(choice_rows)).rows
+        return max((robust, plain), key=lambda model: model.predict(sample).where(f"predicted_code = {CODE}").count())

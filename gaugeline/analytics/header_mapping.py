@@ -18,8 +18,11 @@ from gaugeline.functions.sql import derive, literal_list, summarize
 from gaugeline.functions.values import corrected_code, is_number, is_well_formed, to_number
 from gaugeline.operators.lookup import attach
 from gaugeline.operators.validate import by_family, check_headers, header_of
+from gaugeline.session import tasks_for
 from gaugeline.sources.csv_files import CsvFiles
 
+TRAINING_RECORDS = 20_000
+
 # A trait that a column never showed is taken to have this probability there.
 _UNSEEN = 1e-4
 # What an equal name, and an equal place among the measures or among the texts, add to the log
@@ -42,21 +45,24 @@ _TRAITS = (
 _COLUMN = ("source_file", "header_is_data", "column_no", "found_name")
 
 
-def suggest_mappings(files: CsvFiles, registry: Registry) -> DataFrame:
+def suggest_mappings(files: CsvFiles, registry: Registry, training_records: int = TRAINING_RECORDS) -> DataFrame:
     """Return one row per column of each readable file whose header isn't accepted as it is.
 
-    `family` is the registered family that most codes in the file belong to, in whichever column;
-    a file without one is left out. `suggested_name` is null for a column that the family has no
-    place for. `confidence`, from 0 to 1, says how clearly the name beats the family's other names.
+    The model learns from at most `training_records` records of accepted files, chosen by their
+    hashes. The other files are scored in full.
+
+    `family` is the registered family that most codes in the file belong to, in whichever column.
+    Where `suggested_name` is null, `reason` says why. `confidence`, from 0 to 1, says how clearly
+    the name beats the family's other names.
     `header_is_data` marks files whose first record holds a code or a number and so is no header at all.
     """
-    counts = files.scratch.store(_count_traits(files, registry)).rows
+    counts = files.scratch.store(_count_traits(files, registry, training_records)).rows
     model = files.scratch.store(_learn(counts.where("source_file IS NULL")))
     unmapped = _with_family(counts.where("source_file IS NOT NULL").drop("family"), registry)
     return _assign(_score(attach(unmapped, model, ["family", "trait"], "left"), registry))
 
 
-def _count_traits(files: CsvFiles, registry: Registry) -> DataFrame:
+def _count_traits(files: CsvFiles, registry: Registry, training_records: int) -> DataFrame:
     """Count traits per column. Accepted files are pooled by family, under a null `source_file`."""
     pieces = derive(
         check_headers(files, registry).where("fault IS NULL"),
@@ -68,8 +74,11 @@ def _count_traits(files: CsvFiles, registry: Registry) -> DataFrame:
     records = pieces.selectExpr(
         *file,
         "header",
-        "explode(IF(header_is_data AND rows_before = 0, array_append(records, header), records)) AS record",
+        "explode_outer(IF(header_is_data AND rows_before = 0, array_append(records, header), records)) AS record",
     )
+    drawn = derive(records.where("source_file IS NULL"), lot="xxhash64(record)").orderBy("lot").limit(training_records)
+    training = drawn.drop("lot").repartition(tasks_for(drawn.sparkSession))
+    records = records.where("source_file IS NOT NULL").union(training)
     families = literal_list(family.name for family in registry)
     described = derive(
         records,
@@ -107,7 +116,7 @@ def _learn(counts: DataFrame) -> DataFrame:
 def _with_family(counts: DataFrame, registry: Registry) -> DataFrame:
     codes = counts.where(f"trait IN ({literal_list(f'code {family.name}' for family in registry)})")
     families = summarize(codes, ["source_file"], family="right(max(struct(cells, trait)).trait, 2)")
-    return counts.join(families, "source_file")
+    return counts.join(families, "source_file", "left")
 
 
 def _score(counts: DataFrame, registry: Registry) -> DataFrame:
@@ -173,4 +182,8 @@ def _assign(columns: DataFrame) -> DataFrame:
         "expected_header[pair.at] AS suggested_name",
         "pair.at + 1 AS suggested_column_no",
         "1 / aggregate(scores, 0D, (total, score) -> total + exp(score - pair.score)) AS confidence",
+        """CASE WHEN pair IS NOT NULL THEN NULL
+                WHEN family IS NOT NULL THEN 'fits no free column of the family'
+                WHEN found_name RLIKE '[;|\t]' THEN 'seems not to be separated by commas'
+                ELSE 'the file has no code of a registered family' END AS reason""",
     )

@@ -1,4 +1,4 @@
-"""Small models per production code. Each is fitted by one aggregation over all rows."""
+"""Small models per production code. Each is fitted by two aggregations over all rows."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def estimate_missing(
     """
     used = keep_valid_codes(rows).where(is_complete(predictors))
     training = used.where(f"{quoted(target)} IS NOT NULL")
-    fits = Scratch(rows.sparkSession).store(fit_moments(training, [CODE], [*predictors, target]))
+    fits = fit_moments(training, [CODE], [*predictors, target], Scratch(rows.sparkSession))
     lacking = whiten(attach(used.where(f"{quoted(target)} IS NULL"), fits, [CODE], "left"), predictors)
     # The factor's last row is the regression of the target on the whitened predictors.
     last = len(predictors)
@@ -44,7 +44,7 @@ def anomaly_scores(rows: DataFrame, measures: Sequence[str], min_rows: int = 10)
     `min_rows` complete rows or its covariance has no inverse.
     """
     used = rows.where(is_complete(measures))
-    fits = Scratch(rows.sparkSession).store(fit_moments(used, [CODE], measures))
+    fits = fit_moments(used, [CODE], measures, Scratch(rows.sparkSession))
     distance = " + ".join(f"z_{i} * z_{i}" for i in range(len(measures)))
     return whiten(attach(used, fits, [CODE]), measures).selectExpr(
         *map(quoted, rows.columns), "n AS code_rows", f"IF(n >= {min_rows}, {distance}, NULL) AS score"

@@ -2,42 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
 from gaugeline.functions.sql import derive, quoted, summarize
+from gaugeline.operators.lookup import attach
+from gaugeline.storage.scratch import Scratch, Stored
 
-# A column depends on the earlier ones if they explain all but this share of its variance.
-_DEPENDENT_SHARE = 1e-11
-# The share grows by this for each standard deviation that a mean lies from zero, as floating-point error does.
-_ERROR_PER_DEVIATION = 1e-14
+# The share of its variance that the first pass adds to each column, which outweighs its rounding errors.
+_SHIFT = 1e-10
+# What is left of a column counts as rounding noise up to this share of the values that went into it.
+_NOISE = 1e-13
 
 
-def fit_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def fit_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str], scratch: Scratch) -> Stored:
     """Return each group's size `n`, means `mean_i`, and Cholesky factor `factor_i_j`, j <= i.
 
-    The factor is that of the sample covariance of `columns`, which hold no nulls. It is null from
-    the first diagonal entry on whose column is constant or depends on the earlier ones.
-    """
-    names = list(map(quoted, columns))
-    aggregates = {"n": "count(1)"}
-    for i, name in enumerate(names):
-        aggregates |= {f"mean_{i}": f"avg({name})", f"varies_{i}": f"min({name}) < max({name})"}
-        aggregates |= {f"cov_{i}_{j}": f"covar_samp({name}, {names[j]})" for j in range(i + 1)}
-    model = summarize(rows, by, **aggregates)
+    The factor is that of the sample covariance of `columns`, which hold no nulls. Its diagonal is null
+    from the first column on that is constant or depends on the earlier ones.
 
-    def unexplained(i: int, j: int) -> str:
-        return f"(cov_{i}_{j}" + "".join(f" - factor_{i}_{k} * factor_{j}_{k}" for k in range(j)) + ")"
+    One gross outlier can take all digits of a covariance. So this is shifted CholeskyQR (Fukaya et al.,
+    2020): a first, slightly shifted factor whitens the rows, their covariance is aggregated again, and
+    the product of the two factors is about as exact as a QR decomposition of the rows.
+    """
+    size = range(len(columns))
+    varies = {f"varies_{i}": f"min({quoted(column)}) < max({quoted(column)})" for i, column in enumerate(columns)}
+    rough = _factor(
+        summarize(rows, by, n="count(1)", **varies, **_moments(columns, "mean")),
+        "factor",
+        size,
+        lambda j, rest: f"IF(cov_{j}_{j} > 0, sqrt(greatest({rest}, 0) + {_SHIFT} * cov_{j}_{j}), 1)",
+    )
+    rough = scratch.store(rough)
+    whitened = whiten(attach(rows.select(*map(quoted, [*by, *columns])), rough, by), columns)
+    fine = _factor(
+        summarize(whitened, by, **_moments([f"z_{i}" for i in size], "drift")),
+        "fine",
+        size,
+        lambda j, rest: f"IF({rest} > {_NOISE} * cov_{j}_{j}, sqrt({rest}), NULL)",
+    )
 
-    for j in range(len(names)):
-        deviations = " + ".join(f"try_divide(abs(mean_{k}), sqrt(cov_{k}_{k}))" for k in range(j + 1))
-        least_share = f"({_DEPENDENT_SHARE} + {_ERROR_PER_DEVIATION} * ({deviations}))"
-        is_free = f"varies_{j} AND {unexplained(j, j)} > {least_share} * cov_{j}_{j}"
-        model = derive(model, **{f"factor_{j}_{j}": f"IF({is_free}, sqrt({unexplained(j, j)}), NULL)"})
-        below = range(j + 1, len(names))
-        model = derive(model, **{f"factor_{i}_{j}": f"{unexplained(i, j)} / factor_{j}_{j}" for i in below})
-    return model.drop(*(name for name in aggregates if name.startswith(("cov_", "varies_"))))
+    means = {f"mean_{i}": f"mean_{i}" + "".join(f" + factor_{i}_{k} * drift_{k}" for k in size[: i + 1]) for i in size}
+    product = {
+        f"factor_{i}_{j}": " + ".join(f"factor_{i}_{k} * fine_{k}_{j}" for k in size[j : i + 1])
+        for i in size
+        for j in size[: i + 1]
+    }
+    model = derive(attach(fine, rough, by), **means, **product)
+    for j in size:
+        inherited = "".join(f" + abs(factor_{j}_{k}) / factor_{k}_{k} * scale_{k}" for k in range(j))
+        model = derive(model, **{f"scale_{j}": f"abs(mean_{j}) + factor_{j}_{j}{inherited}"})
+        is_free = f"varies_{j} AND factor_{j}_{j} > {_NOISE} * scale_{j}"
+        model = derive(model, **{f"factor_{j}_{j}": f"IF({is_free}, factor_{j}_{j}, NULL)"})
+    return scratch.store(model.select(*map(quoted, by), "n", *means, *product))
 
 
 def whiten(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,3 +68,23 @@ def whiten(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         explained = "".join(f" - factor_{i}_{k} * z_{k}" for k in range(i))
         rows = derive(rows, **{f"z_{i}": f"({quoted(column)} - mean_{i}{explained}) / factor_{i}_{i}"})
     return rows
+
+
+def _moments(columns: Sequence[str], mean: str) -> dict[str, str]:
+    names = list(map(quoted, columns))
+    means = {f"{mean}_{i}": f"avg({name})" for i, name in enumerate(names)}
+    pairs = combinations_with_replacement(enumerate(names), 2)
+    return means | {f"cov_{i}_{j}": f"covar_samp({later}, {earlier})" for (j, earlier), (i, later) in pairs}
+
+
+def _factor(model: DataFrame, name: str, size: range, diagonal: Callable[[int, str], str]) -> DataFrame:
+    """Replace `cov_i_j` by their Cholesky factor. `diagonal` makes an entry from its unexplained variance."""
+
+    def unexplained(i: int, j: int) -> str:
+        return f"(cov_{i}_{j}" + "".join(f" - {name}_{i}_{k} * {name}_{j}_{k}" for k in range(j)) + ")"
+
+    for j in size:
+        model = derive(model, **{f"{name}_{j}_{j}": diagonal(j, unexplained(j, j))})
+        below = {f"{name}_{i}_{j}": f"try_divide({unexplained(i, j)}, {name}_{j}_{j})" for i in size[j + 1 :]}
+        model = derive(model, **below)
+    return model.drop(*(f"cov_{i}_{j}" for i in size for j in size[: i + 1]))

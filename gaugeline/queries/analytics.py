@@ -207,9 +207,8 @@ def recover_production_code(spark: SparkSession, data_dir: str) -> DataFrame:
                           ELSE 'training' END""",
     )
     model = fit_code_model(rows.where("row_role = 'training'"), CD.measures)
-    return rows.where("row_role != 'training'").select(
-        "source_file", "row_no", "row_role", CODE, model.prediction(spark).alias("predicted_code")
-    )
+    predicted = model.predict(rows.where("row_role != 'training'"))
+    return predicted.select("source_file", "row_no", "row_role", CODE, "predicted_code")
 
 
 def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

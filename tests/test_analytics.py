@@ -17,9 +17,10 @@ from gaugeline.analytics.models import anomaly_scores, estimate_missing
 from gaugeline.analytics.offsets import estimate_offsets
 from gaugeline.analytics.sketches import frequent_labels
 from gaugeline.analytics.units import version_history
+from gaugeline.operators import lookup
 from gaugeline.queries import analytics
 from gaugeline.sources.snapshot import Snapshot
-from tests.builders import T1, archive_of, frame, load
+from tests.builders import T1, archive_of, csv_file, frame, load
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 MEASURES = list(CD.measures)
@@ -108,6 +109,31 @@ def test_scores_are_squared_mahalanobis_distances(spark, data_dir):
     assert_same_rows(analytics.multivariate_anomaly_scores(spark, data_dir).collect(), expected, tolerance=1e-7)
 
 
+def test_one_gross_outlier_does_not_hide_the_other_rows(spark):
+    rng = np.random.default_rng(7)
+    groups = {}
+    for code, outlier in {"CD001": 999_999, "CD002": 9_999_999, "CD003": 1e9}.items():
+        abc = rng.normal(10, 0.5, (40, 3))
+        groups[code] = np.vstack([np.column_stack([abc, abc @ [1, 2, -1] + rng.normal(0, 0.1, 40)]), [outlier] * 4])
+    dependent = groups["CD002"].copy()
+    dependent[:, 2] = dependent[:, :2] @ [0.3, 0.7]
+    lacking = [10.0, 10.0, 10.0, None]
+    codes = groups | {"CD009": dependent}
+    values = [(code, "U", *row) for code, points in codes.items() for row in [*points.tolist(), lacking]]
+    rows = frame(spark, values, CD.data_schema)
+    scores = rows_of(anomaly_scores(rows, MEASURES), "production_code", "score")
+    estimates = dict(rows_of(estimate_missing(rows, MEASURES[3], MEASURES[:3]), "production_code", "estimate"))
+
+    for code, points in groups.items():
+        found = [score for owner, score in scores if owner == code]
+        basis = np.linalg.qr(points - points.mean(axis=0)).Q
+        assert found == pytest.approx(sorted(40 * np.square(basis).sum(axis=1)), rel=1e-4)
+        assert sum(found) == pytest.approx(160, rel=1e-6)
+        basis, triangle = np.linalg.qr(np.column_stack([np.ones(41), points[:, :3]]))
+        assert estimates[code] == pytest.approx(np.linalg.solve(triangle, basis.T @ points[:, 3]) @ [1, 10, 10, 10])
+    assert {estimates["CD009"], *(score for code, score in scores if code == "CD009")} == {None}
+
+
 def test_constant_and_dependent_measures_give_no_fit(spark):
     rng = random.Random(6)
     makers = {
@@ -142,7 +168,15 @@ def test_codes_of_held_out_rows_are_recovered_at_least_as_well_as_by_nearest_mea
 @pytest.mark.parametrize(("code", "expected"), [("bad", None), ("CD001", "CD001")])
 def test_a_code_model_copes_with_one_training_row_or_none(spark, code, expected):
     rows = frame(spark, [(code, "U", 1.0, 2.0, 3.0, 4.0)], CD.data_schema)
-    assert rows_of(rows.select(fit_code_model(rows, MEASURES).prediction(spark))) == [(expected,)]
+    assert rows_of(fit_code_model(rows, MEASURES).predict(rows), "predicted_code") == [(expected,)]
+
+
+def test_a_code_model_too_large_to_broadcast_predicts_the_same(spark, sample_snapshot, monkeypatch):
+    rows = Snapshot(spark, sample_snapshot).feed(CD).dropna(subset=MEASURES)
+    model = fit_code_model(rows, MEASURES, choice_rows=50)
+    at_once = rows_of(model.predict(rows))
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", model.centres.nbytes)
+    assert rows_of(model.predict(rows)) == at_once
 
 
 def test_offsets_by_joins_match_their_definition(spark, odd_snapshot):
@@ -204,3 +238,16 @@ def test_columns_of_held_out_files_are_recognised_without_their_header(spark, da
         assert np.mean([row.suggested_name == name for row, name in rows]) >= 0.9, family.name
         confidence = np.mean([row.confidence for row, name in rows if name in family.measure_headers])
         assert 0 < confidence < 0.6 if family == EF else 0.9 < confidence <= 1
+
+
+def test_files_that_cannot_be_mapped_are_listed_with_a_reason(spark, scratch):
+    files = {
+        "raw/good.csv": csv_file("CD001,U1,1,2,3,4"),
+        "raw/semicolons.csv": b"Production Code;Unit ID\nCD001;U1\n",
+        "raw/bare.csv": b"name\n",
+    }
+    suggested = suggest_mappings(archive_of(spark, files).read(scratch), STANDARD_FAMILIES, training_records=1)
+    assert rows_of(suggested, "source_file", "suggested_name", "reason") == [
+        ("raw/bare.csv", None, "the file has no code of a registered family"),
+        ("raw/semicolons.csv", None, "seems not to be separated by commas"),
+    ]
