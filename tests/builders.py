@@ -11,11 +11,14 @@ from gaugeline import CD, LandingArchive, LandingFolder
 T1, T2, T3 = (datetime(2025, month, 15, 12, 0, 0, 123456) for month in (1, 2, 3))
 
 
+def arrow_table(rows, schema):
+    columns = StructType.fromDDL(schema)
+    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], to_arrow_schema(columns))
+
+
 def frame(spark, rows, schema):
     """Build a DataFrame through Arrow, which spares the tests a Python worker per partition."""
-    columns = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], to_arrow_schema(columns))
-    return spark.createDataFrame(table, columns)
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
 def csv_file(*lines, header=CD.header):
