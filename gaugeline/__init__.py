@@ -4,8 +4,16 @@ from gaugeline.families import AB, CD, EF, STANDARD_FAMILIES, Family
 from gaugeline.operators.clean import clean_rows
 from gaugeline.operators.shape import AB_SHAPE, CD_SHAPE, EF_SHAPE, STANDARD_SHAPES, Candidates, Pivot, Shape
 from gaugeline.plans.end_to_end import ingest_and_promote
-from gaugeline.plans.ingest import ingest, ingest_new_files, ingest_parsed
-from gaugeline.plans.promote import promote, promote_all, promote_by_month, promote_new_rows, promote_strictly
+from gaugeline.plans.ingest import ingest, ingest_new_files, ingest_parsed, replay_rejected
+from gaugeline.plans.promote import (
+    promote,
+    promote_all,
+    promote_by_month,
+    promote_header_named_tables,
+    promote_new_rows,
+    promote_strictly,
+)
+from gaugeline.plans.withdraw import withdraw
 from gaugeline.session import get_session
 from gaugeline.sources.archive import LandingArchive
 from gaugeline.sources.landing import LandingFolder
@@ -46,6 +54,9 @@ __all__ = [
     "promote",
     "promote_all",
     "promote_by_month",
+    "promote_header_named_tables",
     "promote_new_rows",
     "promote_strictly",
+    "replay_rejected",
+    "withdraw",
 ]

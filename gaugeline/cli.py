@@ -5,30 +5,43 @@ from __future__ import annotations
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.audits.landing import well_named_files
 from gaugeline.plans.compact import compact_staging
 from gaugeline.plans.end_to_end import ingest_and_promote
-from gaugeline.plans.ingest import ingest, ingest_new_files, run_totals
-from gaugeline.plans.promote import promote_all, promote_new_rows
+from gaugeline.plans.ingest import ingest, ingest_new_files, replay_rejected, run_totals
+from gaugeline.plans.promote import production_table, promote_all, promote_new_rows
+from gaugeline.plans.withdraw import withdraw
 from gaugeline.queries import catalog
 from gaugeline.session import get_session
 from gaugeline.settings import Settings, parse_settings
 from gaugeline.sources.landing import PREFIX, LandingFolder
 from gaugeline.storage.database import Database, DatabaseStaging
+from gaugeline.storage.paths import verbatim
 from gaugeline.storage.staging import Staging, StagingArea
-from gaugeline.streaming.ingest import catch_up, ingest_stream, watch_folder
+from gaugeline.streaming.ingest import watch_landing
 
 _CREDENTIALS = {"user": "GAUGELINE_DB_USER", "password": "GAUGELINE_DB_PASSWORD"}
 _OPTIONS = {
     "--landing": {"required": True, "help": "folder or bucket in which the files arrive"},
     "--prefix": {"default": PREFIX, "help": "what the keys of the files start with (default: %(default)s)"},
+    "--inventory": {"help": "Parquet table of source_file, size_bytes and last_modified to use instead of listing"},
     "--staging": {"required": True, "help": "staging folder or JDBC URL"},
+    "--header-names": {
+        "action": "store_true",
+        "help": "the database's staging tables have columns like 'Unit ID', and no file or row number",
+    },
+    "--target": {
+        "action": "append",
+        "default": [],
+        "metavar": "FAMILY=NAME",
+        "help": "a family's production table, such as CD=plant.units; may be repeated",
+    },
     "--production": {"required": True, "help": "production folder or JDBC URL"},
     "--families": {"type": Path, "help": "TOML file that declares further families"},
     "--clock": {"type": datetime.fromisoformat, "help": "time to stamp on the rows, in UTC (default: now)"},
@@ -40,6 +53,10 @@ _OPTIONS = {
     "--since": {"type": datetime.fromisoformat, "help": "promote only rows staged from this time on"},
     "--progress": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": "interval such as '1 minute' (default: catch up and end)"},
+    "--settle": {"type": float, "default": 0, "help": "seconds for which a file must be unchanged to be taken"},
+    "--family": {"required": True, "help": "the letters of the family, such as CD"},
+    "--loads": {"required": True, "help": "Parquet table with the source_file and processing_ts of the bad loads"},
+    "--backup": {"required": True, "help": "Parquet copy of the production table from before staging was promoted"},
     "--data": {"required": True, "help": "snapshot folder"},
     "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
 }
@@ -50,7 +67,22 @@ def _settings(options: Namespace) -> Settings:
 
 
 def _landing(spark: SparkSession, options: Namespace) -> LandingFolder:
-    return LandingFolder(spark, options.landing, options.prefix)
+    inventory = spark.read.parquet(verbatim(options.inventory)) if getattr(options, "inventory", None) else None
+    return LandingFolder(spark, options.landing, options.prefix, inventory=inventory)
+
+
+def _target_names(options: Namespace) -> dict[str, str]:
+    names = {family: name for family, _, name in (target.partition("=") for target in options.target)}
+    if not all(names.values()) or names.keys() - {family.name for family in _settings(options).shapes}:
+        raise SystemExit("--target takes a known family and a table, such as CD=plant.units")
+    return names
+
+
+def _show(report: DataFrame | None) -> None:
+    if report is None:
+        print("There are no new files.")
+    else:
+        run_totals(report).orderBy("status", "family").show(1000, truncate=False)
 
 
 def _place(spark: SparkSession, address: str) -> Database | str:
@@ -62,7 +94,15 @@ def _place(spark: SparkSession, address: str) -> Database | str:
 
 def _staging(spark: SparkSession, options: Namespace) -> Staging:
     place = _place(spark, options.staging)
-    return DatabaseStaging(place, lineage=True) if isinstance(place, Database) else StagingArea(spark, place)
+    if isinstance(place, Database):
+        return DatabaseStaging(place, lineage=not options.header_names, header_names=options.header_names)
+    return StagingArea(spark, place)
+
+
+def _staging_folder(spark: SparkSession, options: Namespace) -> StagingArea:
+    if options.staging.startswith("jdbc:"):
+        raise SystemExit("This command takes a staging folder, not a database.")
+    return StagingArea(spark, options.staging)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -71,18 +111,32 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     manifest = well_named_files(landing.manifest(), registry) if options.check_names else None
     job = partial(ingest_new_files, retry=options.retry) if options.only_new else ingest
     staging = _staging(spark, options)
-    report = job(landing, staging, registry, options.clock, manifest=manifest, quarantine=options.quarantine)
-    if report is None:
-        print("There are no new files.")
-    else:
-        run_totals(report).orderBy("status", "family").show(1000, truncate=False)
+    _show(job(landing, staging, registry, options.clock, manifest=manifest, quarantine=options.quarantine))
+
+
+def _replay(spark: SparkSession, options: Namespace) -> None:
+    """Stage the rejected files whose columns can be found by name."""
+    landing, staging = _landing(spark, options), _staging(spark, options)
+    _show(replay_rejected(landing, staging, _settings(options).registry, options.clock))
 
 
 def _promote(spark: SparkSession, options: Namespace) -> None:
     """Merge the staged rows into the production tables."""
     staging, production = _staging(spark, options), _place(spark, options.production)
+    shapes, names = _settings(options).shapes, _target_names(options)
+    promote_all(staging, production, shapes, options.clock, tables=options.table, since=options.since, names=names)
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take bad loads out of staging, and put production back to what it would be without them."""
     shapes = _settings(options).shapes
-    promote_all(staging, production, shapes, options.clock, tables=options.table, since=options.since)
+    family = next((family for family in shapes if family.name == options.family), None)
+    if family is None:
+        raise SystemExit(f"There is no family {options.family} with a production table.")
+    target = production_table(spark, _place(spark, options.production), family, _target_names(options))
+    backup, loads = (spark.read.parquet(verbatim(table)) for table in (options.backup, options.loads))
+    report = withdraw(_staging_folder(spark, options), family, shapes[family], target, backup, loads)
+    report.groupBy("action").count().orderBy("action").show()
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -95,33 +149,29 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         settings.registry,
         settings.shapes,
         options.clock,
+        names=_target_names(options),
     )
-    run_totals(run.report).orderBy("status", "family").show(1000, truncate=False)
+    _show(run.report)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Ingest files as they land, each exactly once, and promote them if a production is given."""
     landing, staging, settings = _landing(spark, options), _staging(spark, options), _settings(options)
-    progress = f"{options.progress}/ingest"
+    names, settle = _target_names(options), timedelta(seconds=options.settle)
 
     def promote_arrivals() -> None:
         if options.production:
             production = _place(spark, options.production)
-            promote_new_rows(staging, production, f"{options.progress}/promote", settings.shapes)
+            promote_new_rows(staging, production, f"{options.progress}/promote", settings.shapes, names=names)
 
-    catch_up(landing, staging, progress, settings.registry)
-    promote_arrivals()
-    if options.every:
-        ingest_stream(
-            watch_folder(landing), landing, staging, progress, settings.registry, options.every, promote_arrivals
-        ).awaitTermination()
+    watch_landing(
+        landing, staging, f"{options.progress}/ingest", settings.registry, options.every, promote_arrivals, settle
+    ).awaitTermination()
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a staging folder without the copies that reruns have left."""
-    staging, settings = _staging(spark, options), _settings(options)
-    if not isinstance(staging, StagingArea):
-        raise SystemExit("Only a staging folder can be compacted, not a database.")
+    staging, settings = _staging_folder(spark, options), _settings(options)
     for family in settings.registry:
         shape = settings.shapes.get(family)
         compact_staging(staging, family, keep_weights=shape is None or shape.pivot is not None)
@@ -149,11 +199,14 @@ def _parser() -> ArgumentParser:
             command.add_argument(flag, **_OPTIONS[flag])
         return command
 
-    loading = ("--landing", "--prefix", "--staging", "--families")
-    add("ingest", _ingest, *loading, "--clock", "--only-new", "--retry", "--check-names", "--quarantine")
-    add("promote", _promote, "--staging", "--production", "--families", "--clock", "--table", "--since")
-    add("run", _run, *loading, "--production", "--clock")
-    watch = add("watch", _watch, *loading, "--progress", "--every")
+    staged = ("--staging", "--header-names", "--families")
+    loading, promoted = ("--landing", "--prefix", *staged), ("--production", "--target")
+    add("ingest", _ingest, *loading, "--inventory", "--clock", "--only-new", "--retry", "--check-names", "--quarantine")
+    add("replay", _replay, *loading, "--inventory", "--clock")
+    add("promote", _promote, *staged, *promoted, "--clock", "--table", "--since")
+    add("withdraw", _withdraw, "--staging", "--families", *promoted, "--family", "--loads", "--backup")
+    add("run", _run, *loading, "--inventory", *promoted, "--clock")
+    watch = add("watch", _watch, *loading, "--target", "--progress", "--every", "--settle")
     watch.add_argument("--production", help=_OPTIONS["--production"]["help"])
     add("compact", _compact, "--staging", "--families")
     query = add("query", _query, "--data", "--output")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gaugeline.families import CODE_HEADER, Family, Registry
 from gaugeline.functions.sql import derive, literal, literal_list
-from gaugeline.functions.values import CODE_PATTERN, is_number, is_well_formed, staging_table_of
+from gaugeline.functions.values import CODE_PATTERN, ascii_lower, is_number, is_well_formed, staging_table_of
 from gaugeline.sources.csv_files import CsvFiles, explode_records, first_where
 
 HEADER_PASSES = "verdict IN ('accepted', 'repaired')"
@@ -67,6 +68,36 @@ def assess_files(files: CsvFiles, registry: Registry, code_pattern: str = CODE_P
     table of its first sound record, unless some sound record has text in a measure. Dropping
     repeats changes neither, so both are settled here, before any record is shuffled.
     """
+    return _assess(partial(check_headers, files, registry), registry, code_pattern)
+
+
+def assess_by_name(files: CsvFiles, registry: Registry, code_pattern: str = CODE_PATTERN) -> DataFrame:
+    """Like `assess_files`, but columns are found by name and the family by the first well-formed code.
+
+    Names match whatever their ASCII case and surrounding spaces, and of repeated names the first
+    counts. Other columns are discarded. A file that lacks a name of its family is left out.
+    """
+    names = f"transform(header, name -> {ascii_lower('trim(name)')})"
+
+    def position(name: str) -> str:
+        return f"int(array_position({names}, {ascii_lower(f'trim({name})')})) - 1"
+
+    first_code = first_where(f"IF({is_well_formed('get(record, at)', code_pattern)}, get(record, at), NULL)")
+    # The one-element array has the code's position looked up once per piece, not once per record.
+    pieces = files.pieces(first_code=f"transform(array({position(literal(CODE_HEADER))}), at -> {first_code})[0]")
+    known = derive(pieces.where("fault IS NULL"), family="substring(first_code, 1, 2)", verdict="'repaired'")
+    known = derive(known, expected_header=by_family(registry, header_of))
+    placed = derive(known, places=f"transform(expected_header, wanted -> {position('wanted')})")
+    arranged = derive(
+        placed.where("array_min(places) >= 0"),
+        header="expected_header",
+        records="transform(records, record -> transform(places, at -> get(record, at)))",
+    )
+    return _assess(partial(files.find, arranged.drop("places")), registry, code_pattern)
+
+
+def _assess(checked: Callable[..., DataFrame], registry: Registry, code_pattern: str) -> DataFrame:
+    """`checked` returns pieces like `check_headers`, with the findings that it is given."""
 
     def coded(family: Family) -> str:
         return is_well_formed(f"get(record, {family.code_position})", code_pattern)
@@ -91,7 +122,7 @@ def assess_files(files: CsvFiles, registry: Registry, code_pattern: str = CODE_P
         findings |= strays(family)
 
     found = derive(
-        check_headers(files, registry, **findings),
+        checked(**findings),
         first_valid_code=by_family(registry, lambda family: f"coded_{family.code_position}"),
         route_code=by_family(registry, lambda family: f"sound_{family.code_position}"),
         stray_text=by_family(registry, lambda family: f"coalesce({', '.join([*strays(family), 'NULL'])})"),

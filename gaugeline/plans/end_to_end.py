@@ -33,12 +33,15 @@ def ingest_and_promote(
     registry: Registry = STANDARD_FAMILIES,
     transforms: Mapping[Family, Transform] = STANDARD_SHAPES,
     clock: datetime | None = None,
+    *,
+    manifest: DataFrame | None = None,
+    names: Mapping[str, str] | None = None,
 ) -> Run:
     """Ingest the landed files and promote them from stored staging, under one clock.
 
     What earlier runs staged isn't read. Running the job again stages the files again, but leaves
-    production as it is.
+    production as it is. `manifest` is as for `ingest`, and `names` as for `promote_all`.
     """
     clock = run_clock(clock)
-    report = ingest(landing, staging, registry, clock)
-    return Run(report, promote_all(staging, production, transforms, clock, since=clock))
+    report = ingest(landing, staging, registry, clock, manifest=manifest)
+    return Run(report, promote_all(staging, production, transforms, clock, since=clock, names=names))

@@ -11,13 +11,13 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.families import STAGED_ORDER, Family
-from gaugeline.functions.sql import derive, literal, quoted_list, summarize, union_all
+from gaugeline.functions.sql import derive, literal, quoted_list, summarize
 from gaugeline.operators.lookup import attach
 from gaugeline.operators.shape import STANDARD_SHAPES, Candidates, Shape, Transform
 from gaugeline.operators.upsert import latest
 from gaugeline.session import concurrently, run_clock
 from gaugeline.storage.commits import CommitLog
-from gaugeline.storage.database import Database, DatabaseTable
+from gaugeline.storage.database import Database, DatabaseStaging, DatabaseTable
 from gaugeline.storage.paths import Location, verbatim
 from gaugeline.storage.scratch import Scratch
 from gaugeline.storage.staging import Staging
@@ -31,9 +31,14 @@ class DuplicateIdError(ValueError):
     """Several staged rows compete for one id, and the caller asked not to choose among them."""
 
 
-def production_table(spark: SparkSession, production: Location | Database, family: Family) -> Target:
-    """Return a family's table, such as `ab_production`, in a production folder or database."""
-    name = f"{family.name.lower()}_production"
+def production_table(
+    spark: SparkSession, production: Location | Database, family: Family, names: Mapping[str, str] | None = None
+) -> Target:
+    """Return a family's table in a production folder or database.
+
+    It is called like `ab_production`, unless `names` gives another name for the family's letters.
+    """
+    name = (names or {}).get(family.name, f"{family.name.lower()}_production")
     if isinstance(production, Database):
         return DatabaseTable(production, name)
     return KeyedTable(spark, f"{production}/{name}")
@@ -76,14 +81,16 @@ def promote_all(
     *,
     tables: Collection[str] | None = None,
     since: datetime | None = None,
+    names: Mapping[str, str] | None = None,
 ) -> dict[Family, Target]:
     """Promote each family into its table in `production`, and return those tables.
 
     `tables` names single staging tables, and `since` skips what was staged, and promoted, before.
+    `names` maps a family's letters to the name of its target, such as `plant.units` in a database.
     Each family's merge is all or nothing by itself. After a failure, run the job again.
     """
     clock = run_clock(clock)
-    targets = {family: production_table(staging.spark, production, family) for family in transforms}
+    targets = {family: production_table(staging.spark, production, family, names) for family in transforms}
 
     def promote_family(family: Family) -> None:
         staged = staging.read(family, tables, since and run_clock(since))
@@ -99,24 +106,53 @@ def promote_new_rows(
     progress: Location,
     transforms: Mapping[Family, Transform] = STANDARD_SHAPES,
     clock: datetime | None = None,
+    *,
+    names: Mapping[str, str] | None = None,
 ) -> bool:
-    """Promote what was staged since the last call with this `progress`, and tell if there was any.
+    """Promote what was appended since the last call with this `progress`, and tell if there was any.
 
-    Rows are known by their `processing_ts`, so each ingest must have a later clock than the one
-    before, as it has by default. A call that stops records nothing and is redone by the next.
+    Progress is kept by append, whatever its clock. The new rows compete with all that were staged
+    under the same or a later clock, so a late append overwrites nothing newer. A call that stops
+    records nothing and is redone by the next.
     """
+    clock = run_clock(clock)
     log = CommitLog(staging.spark, progress)
     recorded = log.latest()
-    since = datetime.fromisoformat(recorded.state["newest"]) + datetime.resolution if recorded.state else None
-    times = union_all(staging.read(family, since=since).select("processing_ts") for family in transforms)
-    (newest,) = times.selectExpr("max(processing_ts)").first()
-    if newest is None:
+    news = {family: staging.appended_after(family, recorded.state.get(family.name, 0)) for family in transforms}
+    due = [family for family, appended in news.items() if appended.oldest]
+    if not due:
         return False
-    promote_all(staging, production, transforms, clock, since=since)
-    log.commit({"newest": newest.isoformat()}, after=recorded)
+
+    def promote_family(family: Family) -> None:
+        target = production_table(staging.spark, production, family, names)
+        promote(staging.read(family, since=news[family].oldest), target, transforms[family], clock)
+
+    concurrently(staging.spark, promote_family, due)
+    log.commit(recorded.state | {family.name: appended.append_no for family, appended in news.items()}, after=recorded)
     return True
 
 
+def promote_header_named_tables(
+    database: Database,
+    tables: Collection[str],
+    family: Family,
+    target: str,
+    clock: datetime | None = None,
+    transform: Transform | None = None,
+) -> DatabaseTable:
+    """Promote staging tables that another loader made into the existing table `target`, such as `plant.units`.
+
+    The tables have the family's columns under their header names, and `processing_ts`. They record
+    no files, so all rows of one clock count as one load. They are only read.
+    """
+    table = DatabaseTable(database, target)
+    if not table.exists():
+        raise LookupError(f"There is no table {target}")
+    staged = DatabaseStaging(database, header_names=True).read_tables(family, {name: name for name in tables})
+    promote(staged, table, transform or STANDARD_SHAPES[family], clock)
+    return table
+
+
 def promote_by_month(
     source: DataFrame,
     target: Target,

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from contextlib import suppress
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.audits.production import merge_counts
 from gaugeline.families import AB, CD, EF, STANDARD_FAMILIES, Family
+from gaugeline.functions.sql import literal
 from gaugeline.operators.clean import clean_rows
 from gaugeline.operators.shape import AB_SHAPE, CD_SHAPE, EF_SHAPE, STANDARD_SHAPES, Candidates, Transform
 from gaugeline.operators.stack import stack_families
@@ -19,16 +21,19 @@ from gaugeline.plans.promote import (
     promote,
     promote_all,
     promote_by_month,
+    promote_header_named_tables,
     promote_strictly,
     winning_rows,
 )
+from gaugeline.plans.withdraw import withdraw
 from gaugeline.queries import shared_sql as sql
 from gaugeline.queries.rehearsal import CLOCK, PlannedStop, Rehearsal, stop
 from gaugeline.session import concurrently
 from gaugeline.sources.snapshot import Snapshot
-from gaugeline.storage.database import DatabaseTable
+from gaugeline.storage.database import DatabaseStaging, DatabaseTable
 
 _ORIGIN = ("source_file", "processing_ts", "row_no")
+_BAD_PERIOD = (datetime(2025, 1, 13), datetime(2025, 1, 27))
 
 
 def _projected(snapshot: Snapshot, families: list[Family], column: str) -> DataFrame:
@@ -247,6 +252,59 @@ def merge_in_database(
 MERGE_IN_DATABASE_SQL = MERGE_CD_UNITS_SQL
 
 
+def promote_legacy_staging(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Take over another loader's database: promote its header-named EF tables into `plant.unit_means`."""
+    rehearsal = Rehearsal(spark, data_dir)
+    family = next(family for family in rehearsal.snapshot.registry() if family.name == EF.name)
+    staged = rehearsal.snapshot.staged(EF)
+    with rehearsal.database(url) as database:
+        with database.transaction() as execute:
+            execute('CREATE SCHEMA "plant"')
+        DatabaseTable(database, "plant.unit_means").create(rehearsal.snapshot.production(EF))
+        DatabaseStaging(database, header_names=True, suffixes=False).append({family: staged})
+        tables = [name for (name,) in staged.select("staging_table").distinct().collect()]
+        target = promote_header_named_tables(database, tables, family, "plant.unit_means", CLOCK, EF_SHAPE)
+        return rehearsal.scratch.store(target.read()).rows
+
+
+# Without files, the cut key columns take the place of the file in choosing the winner.
+_WITHOUT_FILES = "(SELECT * REPLACE (NULL AS source_file, NULL AS row_no) FROM ef_staging)"
+PROMOTE_LEGACY_STAGING_SQL = sql.merged(
+    "ef_production",
+    f"""(SELECT * REPLACE (rank() OVER (PARTITION BY id ORDER BY production_code, parent_id NULLS FIRST,
+                                        child_position NULLS FIRST, unit_id) AS source_file)
+         FROM {sql.ef_candidates(_WITHOUT_FILES)})""",
+    list(EF_SHAPE.values),
+)
+
+
+def withdraw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote CD, withdraw the loads of two weeks in January, and tell for each id what became of it."""
+    rehearsal = Rehearsal(spark, data_dir)
+    staging, target = rehearsal.staging_area(CD), rehearsal.production_copy(CD)
+    staged = staging.read(CD)
+    promote(staged, target, CD_SHAPE, CLOCK)
+    ids = target.read().select("id")
+    loads = staged.where("processing_ts >= {} AND processing_ts < {}".format(*map(literal, _BAD_PERIOD)))
+    report = withdraw(staging, CD, CD_SHAPE, target, rehearsal.snapshot.production(CD), loads)
+    actions = ids.join(report, "id", "left").fillna({"action": "kept", "withdrawn_rows": 0})
+    return actions.join(target.read(), "id", "left")
+
+
+_IS_WITHDRAWN = "(processing_ts >= '{}' AND processing_ts < '{}')".format(*_BAD_PERIOD)
+_REMAINING = f"(FROM cd_staging WHERE NOT {_IS_WITHDRAWN})"
+WITHDRAW_LOADS_SQL = f"""
+SELECT id, CASE WHEN lost IS NOT TRUE THEN 'kept' WHEN source_file IS NOT NULL THEN 'replaced'
+                WHEN id IN (SELECT id FROM cd_production) THEN 'restored' ELSE 'deleted' END AS action,
+       coalesce(withdrawn, 0) AS withdrawn_rows, source_file, afterwards.* EXCLUDE (id)
+FROM (SELECT id FROM ({sql.cd_merged()}))
+LEFT JOIN (SELECT id, {_IS_WITHDRAWN} AS lost FROM {sql.winners(sql.cd_candidates())}) USING (id)
+LEFT JOIN (SELECT id, count(*) AS withdrawn FROM {sql.cd_candidates()} WHERE {_IS_WITHDRAWN} GROUP BY id) USING (id)
+LEFT JOIN (SELECT id, source_file FROM {sql.winners(sql.cd_candidates(_REMAINING))}) USING (id)
+LEFT JOIN ({sql.cd_merged(_REMAINING)}) afterwards USING (id)
+"""
+
+
 def rebuild_with_separated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild AB production from staging with separated keys, so that units stop sharing ids."""
     rehearsal = Rehearsal(spark, data_dir)

@@ -10,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.families import CD, EF, Family
 from gaugeline.operators.shape import STANDARD_SHAPES
-from gaugeline.plans.ingest import ingest_new_files
 from gaugeline.queries import shared_sql as sql
 from gaugeline.queries.ingest import STAGED_COLUMNS
 from gaugeline.queries.rehearsal import CLOCK, Rehearsal
 from gaugeline.streaming import monitors
-from gaugeline.streaming.ingest import clean_stream, ingest_stream, watch_folder
+from gaugeline.streaming.ingest import clean_stream, watch_landing
 from gaugeline.streaming.promote import promote_stream
 from gaugeline.streaming.replay import replay
 
@@ -37,8 +36,7 @@ def stream_ingest_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     registry, staging = rehearsal.snapshot.registry(), rehearsal.staging_area()
     for since, before in pairwise(_DELIVERY_BOUNDS):
         folder = rehearsal.snapshot.landing().modified(since, before).restore(rehearsal.landing)
-        ingest_stream(watch_folder(folder), folder, staging, rehearsal.progress, registry).awaitTermination()
-    ingest_new_files(rehearsal.snapshot.landing().restored_at(rehearsal.landing), staging, registry)
+        watch_landing(folder, staging, rehearsal.progress, registry).awaitTermination()
     return staging.read_all(registry).selectExpr(*STAGED_COLUMNS)
 
 

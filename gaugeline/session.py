@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -36,15 +37,6 @@ def get_session(
     return _with_coarse_listing((builder.master(master) if master else builder).getOrCreate())
 
 
-def listing_session(spark: SparkSession) -> SparkSession:
-    """Return a copy of a session that is fit to list very many files."""
-    copy = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if copy.conf.get(name, None) != value:
-            copy.conf.set(name, value)
-    return _with_coarse_listing(copy)
-
-
 def _with_coarse_listing(spark: SparkSession) -> SparkSession:
     """List paths with one task per core. Spark's default of a task per path is many times slower."""
     if spark.conf.get(_LISTING_TASKS, None) is None:
@@ -52,6 +44,11 @@ def _with_coarse_listing(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all tasks run in this very process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def run_clock(clock: datetime | None = None) -> datetime:
     """Return the one time that a run stamps on all its rows, as naive UTC. The default is now."""
     clock = clock or datetime.now(UTC)
@@ -68,6 +65,14 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_BYTES
 
 
+def gathered(rows: DataFrame, column: str, small: bool) -> DataFrame:
+    """Bring the rows of each value together for writing, but split a dominant value over several tasks."""
+    if small:
+        # Rebalancing would leave a single task to create the files of all values, one after another.
+        return rows.repartition(tasks_for(rows.sparkSession), column)
+    return rows.hint("rebalance", column)
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """Return an empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -11,9 +11,9 @@ from gaugeline.functions.csv_text import first_record_of, record_runs_of
 from gaugeline.functions.sql import derive, literal
 from gaugeline.session import is_small, tasks_for
 from gaugeline.sources.csv_files import CsvFiles, decode
-from gaugeline.sources.landing import PIECE_BYTES, PREFIX, LandingFolder, is_listed
+from gaugeline.sources.landing import PIECE_BYTES, PREFIX, LandingFolder, Manifest, is_listed
 from gaugeline.storage.paths import Location
-from gaugeline.storage.scratch import Scratch
+from gaugeline.storage.scratch import Scratch, Stored
 
 _TYPICAL_RECORD_BYTES = 64
 
@@ -41,10 +41,10 @@ class LandingArchive:
     def manifest(self) -> DataFrame:
         return self.listed().drop("body")
 
-    def read(self, scratch: Scratch, manifest: DataFrame | None = None) -> CsvFiles:
+    def read(self, scratch: Scratch, manifest: Manifest = None) -> CsvFiles:
         files = self.listed()
         if manifest is not None:
-            files = files.join(manifest, "source_file", "left_semi")
+            files = files.join(manifest.rows if isinstance(manifest, Stored) else manifest, "source_file", "left_semi")
         files = derive(files, rows_before="0L", content="body", fault="IF(body IS NULL, 'cannot be fetched', NULL)")
         is_large = f"coalesce(size_bytes, 0) > {self.piece_bytes}"
         whole = decode(self._spread(files.where(f"NOT {is_large}")))

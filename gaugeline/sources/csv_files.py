@@ -7,6 +7,7 @@ A large file is many pieces, which are parsed in parallel and exchange only thei
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -51,21 +52,26 @@ class CsvFiles:
         Adds to `PIECE_COLUMNS` the `header`, the data `records` with missing fields as null, and
         `fault`, which says why the file is unreadable. Each finding is an expression over `header`
         and `records`; all pieces of a file get the first non-null value that any of them has.
-        Every file has exactly one piece with `rows_before` 0.
+        Every file has exactly one piece with `rows_before` 0, and `is_split` tells if it may have more.
         """
-        whole = _parse(self.whole, findings)
-        if self.split is None:
+        split = None if self.split is None else _parse(self.split, findings)
+        return self._share(_parse(self.whole, findings), split, ["fault", *findings])
+
+    def find(self, pieces: DataFrame, **findings: str) -> DataFrame:
+        """Add further findings to `pieces` whose header and records were changed after parsing."""
+        found = _computed_once(pieces, pieces.columns, findings)
+        split = None if self.split is None else found.where("is_split")
+        return self._share(found.where("NOT is_split"), split, findings)
+
+    def _share(self, whole: DataFrame, split: DataFrame | None, names: Collection[str]) -> DataFrame:
+        """Store the split pieces, so that a file's verdict and its rows come from one reading of it."""
+        whole = derive(whole, is_split="false")
+        if split is None:
             return whole
-        shared = {
-            name: f"min_by({name}, rows_before) FILTER (WHERE {name} IS NOT NULL)" for name in ("fault", *findings)
-        }
-        per_file = self.scratch.store(summarize(_parse(self.split, findings), ["source_file"], **shared))
-        # Reading the pieces again is cheaper than storing them. One that fails only now must fail
-        # its task, or its file would pass with rows missing.
-        again = attach(_parse(self.split, {}).withColumnRenamed("fault", "new_fault"), per_file, ["source_file"])
-        failure = "raise_error(concat(source_file, ' ', new_fault))"
-        split = derive(again, records=f"IF(fault IS NULL AND new_fault IS NOT NULL, {failure}, records)")
-        return whole.unionByName(split.drop("new_fault"))
+        stored = self.scratch.store(split).rows
+        firsts = {name: f"min_by({name}, rows_before) FILTER (WHERE {name} IS NOT NULL)" for name in names}
+        per_file = self.scratch.store(summarize(stored, ["source_file"], **firsts))
+        return whole.unionByName(derive(attach(stored.drop(*names), per_file, ["source_file"]), is_split="true"))
 
 
 def explode_records(pieces: DataFrame) -> DataFrame:
@@ -100,6 +106,10 @@ def _parse(decoded: DataFrame, findings: dict[str, str]) -> DataFrame:
                                        'has a record wider than its header', NULL))""",
         **findings,
     }
-    # Filters are not pushed below a generator, where each would parse the text once more.
+    return _computed_once(parsed, PIECE_COLUMNS, columns)
+
+
+def _computed_once(rows: DataFrame, kept: Collection[str], columns: dict[str, str]) -> DataFrame:
+    """Select expressions through a generator. Filters aren't pushed below it, where each would compute them anew."""
     fields = ", ".join(f"{value} AS {name}" for name, value in columns.items())
-    return parsed.selectExpr(*PIECE_COLUMNS, f"inline(array(struct({fields})))")
+    return rows.selectExpr(*kept, f"explode(array(struct({fields}))) AS computed").select(*kept, "computed.*")

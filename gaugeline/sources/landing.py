@@ -17,7 +17,7 @@ from gaugeline.session import tasks_for
 from gaugeline.sources import object_tasks
 from gaugeline.sources.csv_files import PIECE_COLUMNS, CsvFiles, decode
 from gaugeline.storage.paths import Location, StoragePath
-from gaugeline.storage.scratch import Scratch
+from gaugeline.storage.scratch import Scratch, Stored
 
 PREFIX = "raw/"
 SUFFIX = ".csv"
@@ -30,6 +30,9 @@ _LISTING_LEVELS = 3
 _FILE = "source_file string, size_bytes bigint, last_modified timestamp_ntz"
 _RECORD_ENDS = "struct<records bigint, first_end bigint, ends_quoted boolean>"
 
+# Rows as `Landing.manifest` gives them, or `store_manifest` of such. None stands for all files.
+Manifest = DataFrame | Stored | None
+
 
 class Landing(Protocol):
     """What the jobs need of a landing area."""
@@ -37,10 +40,15 @@ class Landing(Protocol):
     def manifest(self) -> DataFrame:
         """Return `source_file`, `size_bytes` and `last_modified` of each CSV file."""
 
-    def read(self, scratch: Scratch, manifest: DataFrame | None = None) -> CsvFiles:
+    def read(self, scratch: Scratch, manifest: Manifest = None) -> CsvFiles:
         """Fetch the files of a manifest, by default all."""
 
 
+def store_manifest(manifest: DataFrame, scratch: Scratch) -> Stored:
+    """Store a manifest with the sizes that `read` plans by, so that it isn't stored once more there."""
+    return scratch.store(manifest, total_bytes="coalesce(sum(size_bytes), 0)", largest="coalesce(max(size_bytes), 0)")
+
+
 def is_listed(key: str, prefix: str = PREFIX) -> str:
     """Whether an object's key makes it one of the CSV files to ingest. Case matters."""
     return f"(startswith({key}, {literal(prefix)}) AND endswith({key}, {literal(SUFFIX)}))"
@@ -50,9 +58,11 @@ def is_listed(key: str, prefix: str = PREFIX) -> str:
 class LandingFolder:
     """The files under a folder or bucket whose keys start with `prefix`, at any depth.
 
-    `announced` may hold, as `source_file`, keys that are known from elsewhere, such as a bucket
-    inventory. Those that the folder doesn't deliver are reported as unreadable. So is a file with
-    a single record beyond about `record_bytes`, since a record must fit into one Spark row.
+    `announced` may hold, as `source_file`, keys that are known from elsewhere. Those that the folder
+    doesn't deliver are reported as unreadable.
+
+    A folder is listed by one task. For flat folders of many millions of files, pass the bucket's
+    `inventory`, with the columns of `manifest`; nothing is listed then.
     """
 
     spark: SparkSession
@@ -60,32 +70,21 @@ class LandingFolder:
     prefix: str = PREFIX
     announced: DataFrame | None = None
     piece_bytes: int = PIECE_BYTES
-    record_bytes: int = 1 << 30
+    inventory: DataFrame | None = None
 
     def manifest(self) -> DataFrame:
-        """List the files on the executors, spreading subfolders anew at each of the top levels."""
         if not StoragePath(self.spark, self.root).exists():
             raise FileNotFoundError(f"There is no landing folder {self.root}")
-        entries = self.spark.range(1, numPartitions=1).selectExpr(
-            f"{literal(self.prefix.rpartition('/')[0])} AS source_file", "true AS is_folder"
-        )
-        for level in range(1, _LISTING_LEVELS + 1):
-            if level > 1:
-                entries = entries.repartition(tasks_for(self.spark), "source_file")
-            listing = partial(object_tasks.list_folders, recursive=level == _LISTING_LEVELS)
-            entries = self._run(listing, entries, f"{_FILE}, is_folder boolean")
-        files = entries.where("NOT is_folder").drop("is_folder")
+        files = self._list() if self.inventory is None else self.inventory.to(StructType.fromDDL(_FILE))
         if self.announced is not None:
             files = files.join(self.announced.select("source_file").distinct(), "source_file", "full")
         return files.where(is_listed("source_file", self.prefix))
 
-    def read(self, scratch: Scratch, manifest: DataFrame | None = None) -> CsvFiles:
+    def read(self, scratch: Scratch, manifest: Manifest = None) -> CsvFiles:
+        files = self.manifest() if manifest is None else manifest
+        files = files if isinstance(files, Stored) else store_manifest(files, scratch)
+        tasks = tasks_for(self.spark, files.measured["total_bytes"] + files.count * _REQUEST_COST_BYTES)
         is_large = f"coalesce(size_bytes, 0) > {self.piece_bytes}"
-        files = scratch.store(
-            self.manifest() if manifest is None else manifest,
-            small_bytes=f"coalesce(sum(IF({is_large}, 0, size_bytes)), 0)",
-            large_bytes=f"coalesce(sum(IF({is_large}, size_bytes, 0)), 0)",
-        )
         small = derive(
             files.rows.where(f"NOT {is_large}"),
             rows_before="0L",
@@ -93,14 +92,12 @@ class LandingFolder:
             start="0L",
             stop="coalesce(size_bytes, 0)",
         )
-        work = files.measured["small_bytes"] + files.count * _REQUEST_COST_BYTES
-        whole = self._fetch(small.repartition(tasks_for(self.spark, work), "source_file"))
-        if not files.measured["large_bytes"]:
+        whole = self._fetch(small.repartition(tasks, "source_file"))
+        if files.measured["largest"] <= self.piece_bytes:
             return CsvFiles(scratch, whole)
 
-        tasks = tasks_for(self.spark, files.measured["large_bytes"])
         cuts = _cut_at_records(self._probe(files.rows.where(is_large), tasks))
-        too_long = f"header_end + stop - start > {self.record_bytes + self.piece_bytes}"
+        too_long = f"header_end + stop - start > {object_tasks.ROW_BYTES}"
         checked = derive(cuts, fault=f"coalesce(fault, IF({too_long}, {literal(object_tasks.TOO_LONG)}, NULL))")
         ranges = scratch.store(checked).rows
         sound = self._fetch(ranges.where("fault IS NULL").repartition(tasks))
@@ -113,6 +110,18 @@ class LandingFolder:
         bodies = objects.select("source_file", "body")
         self._run(object_tasks.write_objects, bodies, "source_file string").count()
 
+    def _list(self) -> DataFrame:
+        """List the files on the executors, spreading subfolders anew at each of the top levels."""
+        entries = self.spark.range(1, numPartitions=1).selectExpr(
+            f"{literal(self.prefix.rpartition('/')[0])} AS source_file", "true AS is_folder"
+        )
+        for level in range(1, _LISTING_LEVELS + 1):
+            if level > 1:
+                entries = entries.repartition(tasks_for(self.spark), "source_file")
+            listing = partial(object_tasks.list_folders, recursive=level == _LISTING_LEVELS)
+            entries = self._run(listing, entries, f"{_FILE}, is_folder boolean")
+        return entries.where("NOT is_folder").drop("is_folder")
+
     def _fetch(self, ranges: DataFrame) -> DataFrame:
         schema = f"{_FILE}, rows_before bigint, content binary, fault string"
         return decode(self._run(object_tasks.fetch_pieces, ranges, schema))
@@ -121,7 +130,7 @@ class LandingFolder:
         starts = derive(files, start=f"explode(sequence(0L, size_bytes - 1, {self.piece_bytes}L))")
         blocks = derive(starts, stop=f"least(start + {self.piece_bytes}, size_bytes)")
         return self._run(
-            partial(object_tasks.probe_blocks, record_pattern=RECORD_PATTERN, line_bytes=self.record_bytes),
+            partial(object_tasks.probe_blocks, record_pattern=RECORD_PATTERN),
             blocks.repartition(tasks),
             f"{_FILE}, start bigint, if_plain {_RECORD_ENDS}, if_quoted {_RECORD_ENDS}, fault string",
         )

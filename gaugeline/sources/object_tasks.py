@@ -14,6 +14,7 @@ import codecs
 import os
 import re
 import sys
+import time
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
@@ -28,12 +29,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterable[pa.RecordBatch]
 
 CHANGED = "changed since it was listed"
+UNAVAILABLE = "is not available at the moment"
 TOO_LONG = "has a record too long for a row"
 
+# No Spark row can be larger, since the JVM indexes arrays by 32-bit integers.
+ROW_BYTES = 2**31 - 16
+
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 16 << 20
 _LOOK_AHEAD_BYTES = 64 << 10
 _REMOTE_REQUESTS = 16
+_RETRY_SECONDS = (0, 0.2, 1)
 
 
 def list_folders(batches: Batches, schema: pa.Schema, root: str, recursive: bool) -> Batches:
@@ -67,7 +73,7 @@ def fetch_pieces(batches: Batches, schema: pa.Schema, root: str) -> Batches:
     return _for_each_file(batches, schema, root, fetch)
 
 
-def probe_blocks(batches: Batches, schema: pa.Schema, root: str, record_pattern: str, line_bytes: int) -> Batches:
+def probe_blocks(batches: Batches, schema: pa.Schema, root: str, record_pattern: str) -> Batches:
     """Tell where records end in the lines that begin between each row's `start` and `stop`.
 
     Whether those lines begin inside a quoted field depends on all earlier blocks, so there is one
@@ -86,7 +92,7 @@ def probe_blocks(batches: Batches, schema: pa.Schema, root: str, record_pattern:
 
     def probe(file: pa.NativeFile, row: dict) -> dict:
         start = _next_line_start(file, row["start"], row["stop"])
-        limit = min(row["stop"] + line_bytes, file.size())
+        limit = min(row["stop"] + ROW_BYTES, file.size())
         stop = _next_line_start(file, row["stop"], limit) if start < row["stop"] else start
         if stop == limit < file.size():
             return {"fault": TOO_LONG}
@@ -120,17 +126,24 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def _for_each_file(batches: Batches, schema: pa.Schema, root: str, read) -> Batches:
-    """Extend each row by what `read` finds in its file, or by a `fault` if that fails."""
+    """Extend each row by what `read` finds in its file, or by a `fault` if that fails.
+
+    Only a file that doesn't exist is given up for good. After any other failure, such as a timeout,
+    it is tried again, and in the end marked `UNAVAILABLE`.
+    """
     store, base = _open(root)
 
     def attempt(row: dict) -> dict:
-        try:
-            with store.open_input_file(f"{base}/{row['source_file']}") as file:
-                if file.size() != row["size_bytes"]:
-                    return row | {"fault": CHANGED}
-                return row | read(file, row)
-        except OSError as error:
-            return row | {"fault": f"cannot be fetched: {error}"}
+        for pause in _RETRY_SECONDS:
+            time.sleep(pause)
+            try:
+                with store.open_input_file(f"{base}/{row['source_file']}") as file:
+                    return row | (read(file, row) if file.size() == row["size_bytes"] else {"fault": CHANGED})
+            except (FileNotFoundError, NotADirectoryError) as error:
+                return row | {"fault": f"cannot be fetched: {error}"}
+            except OSError as error:
+                fault = f"{UNAVAILABLE}: {error}"
+        return row | {"fault": fault}
 
     with ThreadPoolExecutor(_REMOTE_REQUESTS) as pool:
         for_each = map if isinstance(store, fs.LocalFileSystem) else pool.map

@@ -38,3 +38,10 @@ class CatalogTable:
         if updates:
             merge = merge.whenMatched().update({name: F.expr(f"incoming.{name}") for name in map(quoted, updates)})
         merge.whenNotMatched().insertAll().merge()
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        changes = keys.select("id").join(rows.selectExpr("*", "true AS _stays"), "id", "left")
+        values = {name: F.expr(f"incoming.{name}") for name in map(quoted, rows.columns)}
+        merge = changes.alias("incoming").mergeInto(self.name, F.expr(f"{self.name}.id = incoming.id"))
+        merge = merge.whenMatched(F.expr("incoming._stays")).update(values).whenMatched().delete()
+        merge.whenNotMatched(F.expr("incoming._stays")).insert(values).merge()

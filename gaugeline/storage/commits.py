@@ -49,6 +49,9 @@ class CommitLog:
         while self._file(absent).exists():
             absent *= 2
         number = bisect_left(range(absent), True, lo=absent // 2 + 1, key=lambda at: not self._file(at).exists()) - 1
+        return self.at(number)
+
+    def at(self, number: int) -> Commit:
         return Commit(number, json.loads(self._file(number).read_text()) if number else {})
 
     def commit(self, state: dict[str, Any], after: Commit) -> Commit:

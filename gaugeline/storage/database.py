@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 from itertools import batched, chain, pairwise
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +27,14 @@ from gaugeline.families import CODE, Family
 from gaugeline.functions.sql import derive, quoted, union_all
 from gaugeline.functions.values import STAGING_PREFIX
 from gaugeline.session import concurrently, no_rows
+from gaugeline.storage.scratch import Scratch
+from gaugeline.storage.staging import Appended
 
 _LINEAGE = {"source_file": "CAST(NULL AS STRING)", "row_no": "CAST(NULL AS BIGINT)"}
 _TABLE_NAME = re.compile(rf"(?P<table>{STAGING_PREFIX}(?P<letters>..).*?)(?:_(?P<family>[A-Z]{{2}}))?")
 _LOAD_ATTEMPTS = 3
 _TABLES_PER_READ = 12
+_APPENDS = "ingest_appends"
 
 
 def _name(identifier: str) -> str:
@@ -46,35 +49,66 @@ def _text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
+def _time(value: datetime) -> str:
+    return f"CAST('{value.isoformat(sep=' ')}' AS TIMESTAMP)"
+
+
+def _ranges(column: str, cuts: Sequence[str]) -> list[str] | None:
+    """Return predicates that divide all rows at the ascending `cuts`, or None without any."""
+    if not cuts:
+        return None
+    between = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+
 def _index(table: str, column: str) -> str:
     return f'CREATE INDEX "index_{uuid.uuid4().hex}" ON {table} ({_name(column)})'
 
 
+class WorkTable(NamedTuple):
+    """The quoted name of a loaded table, and the `measures` of its rows, as `Scratch.store` takes them."""
+
+    name: str
+    measured: Mapping[str, Any]
+
+
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address. `connections` limits how many tasks use one table at a time."""
+    """A JDBC address. A task reads about `task_rows`, but at most `connections` tasks use one table at a time."""
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
+    task_rows: int = 100_000
 
-    def tables(self) -> list[str]:
-        """Return the names of the tables in the connection's schema."""
+    def tables(self, schema: str | None = None) -> list[str]:
+        """Return the names of the tables in a schema, by default the connection's."""
         with closing(self._connect()) as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+            schema = schema or connection.getSchema()
+            found = connection.getMetaData().getTables(None, schema, "%", None)
             names = []
             while found.next():
-                if found.getString("TABLE_TYPE").endswith("TABLE"):
+                if found.getString("TABLE_TYPE").endswith("TABLE") and found.getString("TABLE_SCHEM") == schema:
                     names.append(found.getString("TABLE_NAME"))
         return sorted(names)
 
-    def read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
-        """Read a table, with one task per predicate if there are any."""
-        return self._read(_name(table), predicates)
+    def read(self, table: str) -> DataFrame:
+        return self._read(_name(table))
+
+    def query(self, select: str, predicates: list[str] | None = None) -> DataFrame:
+        """Read the result of a statement, with one task per predicate if there are any."""
+        return self._read(f"({select}) AS selected", predicates)
 
-    def query(self, select: str) -> DataFrame:
-        return self._read(f"({select}) AS selected")
+    def first_rows(self, selects: Iterable[str]) -> list[list[str | None]]:
+        """Run statements that each give one row, such as totals, and return their values as text."""
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
+            rows = []
+            for select in selects:
+                result = statement.executeQuery(select)
+                result.next()
+                rows.append([result.getString(at + 1) for at in range(result.getMetaData().getColumnCount())])
+        return rows
 
     @contextmanager
     def transaction(self) -> Iterator[Callable[[str], object]]:
@@ -89,8 +123,8 @@ class Database:
                 raise
 
     @contextmanager
-    def work_table(self, rows: DataFrame, keys: Sequence[str] = ()) -> Iterator[str]:
-        """Load rows into a new table, yield its quoted name, and drop it afterwards.
+    def work_table(self, rows: DataFrame, keys: Sequence[str] = (), **measures: str) -> Iterator[WorkTable]:
+        """Load rows into a new table, yield it, and drop it afterwards. The rows are computed only once.
 
         `keys` names short, never null text columns that the database must be able to compare.
         All other text gets an unbounded type.
@@ -98,19 +132,20 @@ class Database:
         A task whose executor is lost just after it committed runs again and doubles its rows. The
         row count reveals that, and the load is then repeated into another table.
         """
-        expected = rows.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            table = f"work_{uuid.uuid4().hex}"
-            try:
-                self._load(rows, _name(table), keys)
-                if self._count(_name(table)) == expected:
-                    yield _name(table)
-                    return
-            finally:
-                if table in self.tables():
-                    with self.transaction() as execute:
-                        execute(f"DROP TABLE {_name(table)}")
-        raise RuntimeError(f"{_LOAD_ATTEMPTS} loads in a row did not give the {expected} rows sent")
+        with Scratch(self.spark) as scratch:
+            stored = scratch.store(rows, **measures)
+            for _ in range(_LOAD_ATTEMPTS):
+                table = f"work_{uuid.uuid4().hex}"
+                try:
+                    self._load(stored.rows, _name(table), keys)
+                    if self.first_rows([f"SELECT COUNT(*) FROM {_name(table)}"]) == [[str(stored.count)]]:
+                        yield WorkTable(_name(table), stored.measured)
+                        return
+                finally:
+                    if table in self.tables():
+                        with self.transaction() as execute:
+                            execute(f"DROP TABLE {_name(table)}")
+        raise RuntimeError(f"{_LOAD_ATTEMPTS} loads in a row did not give the {stored.count} rows sent")
 
     def _load(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
         properties = {"batchsize": "10000", **self.properties}
@@ -121,13 +156,6 @@ class Database:
             properties["createTableColumnTypes"] = ", ".join(f"{key} VARCHAR(255)" for key in keys)
         rows.write.jdbc(self.url, table, properties=properties)
 
-    def _count(self, table: str) -> int:
-        with closing(self._connect()) as connection:
-            counted = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
-            with closing(counted):
-                counted.next()
-                return counted.getLong(1)
-
     def _read(self, source: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         if self.url.startswith("jdbc:derby:"):
@@ -156,8 +184,8 @@ class DatabaseStaging:
     """Staging with one database table per family and routing code, created on first write.
 
     A table is called `stg_AB104`, or `stg_AB104_CD` if it holds files of another family than its
-    code suggests. It has the family's data columns and `processing_ts`. With `header_names` the
-    data columns are named as in the files, such as `Unit ID`.
+    code suggests and `suffixes` isn't turned off. It has the family's data columns and `processing_ts`.
+    With `header_names` the data columns are named as in the files, such as `Unit ID`.
 
     Set `lineage` to store `source_file` and `row_no` too. Promotion needs them to tell which of a
     run's rows came last and to keep files apart in averages; without them a run counts as one file.
@@ -166,6 +194,7 @@ class DatabaseStaging:
     database: Database
     lineage: bool = False
     header_names: bool = False
+    suffixes: bool = True
 
     @property
     def spark(self) -> SparkSession:
@@ -181,25 +210,48 @@ class DatabaseStaging:
                 for table, columns, select in chain.from_iterable(moves):
                     if table not in existing:
                         execute(f"CREATE TABLE {_name(table)} ({columns}) AS {select} WITH NO DATA")
+                        existing.add(table)
                     execute(f"INSERT INTO {_name(table)} ({columns}) {select}")
 
     def read(self, family: Family, tables: Collection[str] | None = None, since: datetime | None = None) -> DataFrame:
-        columns = ", ".join(f"{_name(stored)} AS {_name(own)}" for own, stored in self._columns(family).items())
-        selects = [
-            f'SELECT {columns}, CAST({_text(found["table"])} AS VARCHAR(255)) AS "staging_table" '
-            f"FROM {_name(found.string)}"
+        own = {
+            found.string: found["table"]
             for found in filter(None, map(_TABLE_NAME.fullmatch, self.database.tables()))
             if (found["family"] or found["letters"]) == family.name and (tables is None or found["table"] in tables)
-        ]
-        if not selects:
+        }
+        return self.read_tables(family, own, since)
+
+    def read_tables(self, family: Family, tables: Mapping[str, str], since: datetime | None = None) -> DataFrame:
+        """Read database tables of any name as rows of `family`. `tables` maps each to its `staging_table`.
+
+        Small tables share a task. A large one is divided among several, by row number where it has
+        one and otherwise by time.
+        """
+        columns = ", ".join(f"{_name(stored)} AS {_name(own)}" for own, stored in self._columns(family).items())
+        recent = f' WHERE "processing_ts" >= {_time(since)}' if since else ""
+        totals = 'COUNT(*), MIN("processing_ts"), MAX("processing_ts")'
+        sizes = self.database.first_rows(f"SELECT {totals} FROM {_name(table)}{recent}" for table in tables)
+        reads, small = [], []
+        for (table, label), (count, oldest, newest) in zip(tables.items(), sizes):
+            origin = f'CAST({_text(label)} AS VARCHAR(255)) AS "staging_table"'
+            select = f"SELECT {columns}, {origin} FROM {_name(table)}{recent}"
+            if int(count) > self.database.task_rows // _TABLES_PER_READ:
+                reads.append((select, self._divide(int(count), oldest, newest)))
+            elif int(count):
+                small.append(select)
+        reads += [(" UNION ALL ".join(selects), None) for selects in batched(small, _TABLES_PER_READ)]
+        if not reads:
             return no_rows(self.spark, family.staging_schema)
-        if since:
-            recent = f"""WHERE "processing_ts" >= CAST('{since.isoformat(sep=" ")}' AS TIMESTAMP)"""
-            selects = [f"{select} {recent}" for select in selects]
-        unions = map(" UNION ALL ".join, batched(selects, _TABLES_PER_READ))
-        rows = union_all(concurrently(self.spark, self.database.query, unions))
+        rows = union_all(concurrently(self.spark, lambda read: self.database.query(*read), reads))
         return rows if self.lineage else derive(rows, **_LINEAGE)
 
+    def appended_after(self, family: Family, append_no: int) -> Appended:
+        if _APPENDS not in self.database.tables():
+            return Appended(append_no, None)
+        later = f'{_name(_APPENDS)} WHERE "family" = {_text(family.name)} AND "append_no" > {append_no}'
+        ((last, oldest),) = self.database.first_rows([f'SELECT MAX("append_no"), MIN("oldest") FROM {later}'])
+        return Appended(int(last or append_no), oldest and datetime.fromisoformat(oldest))
+
     def log(self, name: str) -> DataFrame | None:
         table = _log_name(name)
         return self.database.read(table) if table in self.database.tables() else None
@@ -209,28 +261,41 @@ class DatabaseStaging:
         data = dict(zip(family.columns, family.header if self.header_names else family.columns))
         return data | {column: column for column in ("processing_ts", *(_LINEAGE if self.lineage else ()))}
 
+    def _divide(self, count: int, oldest: str | None, newest: str | None) -> list[str] | None:
+        parts = min(-(-count // self.database.task_rows), self.database.connections)
+        if self.lineage:
+            return _ranges(f'MOD("row_no", {parts})', list(map(str, range(1, parts))))
+        if oldest == newest:
+            return None
+        first, last = datetime.fromisoformat(oldest), datetime.fromisoformat(newest)
+        return _ranges('"processing_ts"', [_time(first + (last - first) * part / parts) for part in range(1, parts)])
+
     def _load_rows(self, family: Family, rows: DataFrame, work_tables: ExitStack) -> list[_Move]:
-        """Load a family's rows and return a move per table, of which there are at most 676,000."""
+        """Load a family's rows. Returns a move per table, of which there are at most 676,000, and one to record it."""
         columns = self._columns(family)
         rows = rows.selectExpr(*map(quoted, columns), "staging_table")
-        work = work_tables.enter_context(self.database.work_table(rows, keys=("staging_table", CODE)))
+        work, measured = work_tables.enter_context(
+            self.database.work_table(rows, ("staging_table", CODE), tables="collect_set(staging_table)")
+        )
         with self.database.transaction() as execute:
             execute(_index(work, "staging_table"))
-        return [
+        moves = [
             _Move(
-                _table_name(family, table),
+                _table_name(family, table) if self.suffixes else table,
                 _names(columns.values()),
                 f'SELECT {_names(columns)} FROM {work} WHERE "staging_table" = {_text(table)}',
             )
-            for (table,) in rows.select("staging_table").distinct().collect()
+            for table in measured["tables"]
         ]
+        record = f'{_text(family.name)}, {self.appended_after(family, 0).append_no + 1}, MIN("processing_ts")'
+        return [*moves, _Move(_APPENDS, '"family", "append_no", "oldest"', f"SELECT {record} FROM {work}")]
 
     def _load_log(self, name: str, rows: DataFrame, work_tables: ExitStack) -> list[_Move]:
         # A log quotes broken files, and PostgreSQL refuses text with a zero character.
         as_text = {"array<string>": "to_json({})", "string": r"replace({}, chr(0), '\\0')"}
         texts = {column: as_text[kind].format(quoted(column)) for column, kind in rows.dtypes if kind in as_text}
         flat = derive(rows, **texts)
-        work = work_tables.enter_context(self.database.work_table(flat))
+        work, _ = work_tables.enter_context(self.database.work_table(flat))
         return [_Move(_log_name(name), _names(flat.columns), f"SELECT {_names(flat.columns)} FROM {work}")]
 
 
@@ -245,36 +310,37 @@ def _log_name(log: str) -> str:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A production table in a database, keyed by `id`."""
+    """A production table in a database, keyed by `id`. Its `name` may have a schema, as in `plant.units`."""
 
     database: Database
     name: str
 
+    def exists(self) -> bool:
+        schema, _, table = self.name.rpartition(".")
+        return table in self.database.tables(schema)
+
     def read(self) -> DataFrame:
         """Read in parallel by ranges of the id, which spreads evenly because it is a hash."""
         parts = self.database.connections
         cuts = [_text(f"{part * 0x10000 // parts:04x}") for part in range(1, parts)]
-        if not cuts:
-            return self.database.read(self.name)
-        between = (f'"id" >= {low} AND "id" < {high}' for low, high in pairwise(cuts))
-        return self.database.read(self.name, [f'"id" < {cuts[0]}', *between, f'"id" >= {cuts[-1]}'])
+        return self.database.query(f"SELECT * FROM {self._quoted}", _ranges('"id"', cuts))
 
     def create(self, rows: DataFrame) -> Self:
-        table = _name(self.name)
-        with self._work_table(rows) as work, self.database.transaction() as execute:
+        table, index = self._quoted, _name(self.name.rpartition(".")[2] + "_id")
+        with self._work_table(rows) as (work, _), self.database.transaction() as execute:
             execute(f"CREATE TABLE {table} AS SELECT * FROM {work} WITH NO DATA")
             execute(f"INSERT INTO {table} SELECT * FROM {work}")
-            execute(f'CREATE UNIQUE INDEX {_name(self.name + "_id")} ON {table} ("id")')
+            execute(f'CREATE UNIQUE INDEX {index} ON {table} ("id")')
         return self
 
     def upsert(self, rows: DataFrame, updates: Sequence[str]) -> None:
-        if self.name not in self.database.tables():
+        if not self.exists():
             self.create(rows)
             return
-        table, columns = _name(self.name), _names(rows.columns)
+        table, columns = self._quoted, _names(rows.columns)
         same_id = 'incoming."id" = existing."id"'
         # Not MERGE, which older PostgreSQL lacks and with which Derby skips check constraints.
-        with self._work_table(rows) as work, self.database.transaction() as execute:
+        with self._work_table(rows) as (work, _), self.database.transaction() as execute:
             execute(_index(work, "id"))
             if updates:
                 assignments = ", ".join(
@@ -287,5 +353,19 @@ class DatabaseTable:
                 f"WHERE NOT EXISTS (SELECT 1 FROM {table} existing WHERE {same_id})"
             )
 
-    def _work_table(self, rows: DataFrame) -> AbstractContextManager[str]:
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        columns = _names(rows.columns)
+        with (
+            self._work_table(keys.select("id")) as (removed, _),
+            self._work_table(rows) as (added, _),
+            self.database.transaction() as execute,
+        ):
+            execute(f'DELETE FROM {self._quoted} WHERE "id" IN (SELECT "id" FROM {removed})')
+            execute(f"INSERT INTO {self._quoted} ({columns}) SELECT {columns} FROM {added}")
+
+    @property
+    def _quoted(self) -> str:
+        return ".".join(map(_name, self.name.rsplit(".", 1)))
+
+    def _work_table(self, rows: DataFrame) -> AbstractContextManager[WorkTable]:
         return self.database.work_table(rows, [key for key in ("id", CODE) if key in rows.columns])

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from datetime import datetime
-from typing import Any, Protocol
+from itertools import takewhile
+from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.families import Family, Registry
-from gaugeline.functions.sql import derive, is_one_of, literal, literal_list, union_all
-from gaugeline.session import concurrently, is_small, no_rows, tasks_for
+from gaugeline.functions.sql import derive, is_one_of, literal, union_all
+from gaugeline.session import concurrently, gathered, is_small, no_rows
 from gaugeline.storage.commits import Commit, CommitLog, new_write_id
 from gaugeline.storage.paths import Location, StoragePath, verbatim
 
 OUTCOMES = "outcomes"
 QUARANTINE = "quarantine"
 
-# What a commit records of a family or log: its `schema`, and its `writes` in order, each with the
-# greatest `processing_ts` that it holds.
+# What a commit records of a family or log: its `schema`, its last few `writes`, and the number of the
+# `earlier` commit that lists those before them. A write has its `append_no`, its `folder`, its `oldest`
+# `processing_ts`, and the `newest` of any write up to it.
 _Dataset = dict[str, Any]
+_WRITES_PER_COMMIT = 32
+
+
+class Appended(NamedTuple):
+    """The number of a family's last append, and the least `processing_ts` in the appends asked about."""
+
+    append_no: int
+    oldest: datetime | None
 
 
 class Staging(Protocol):
@@ -35,12 +45,15 @@ class Staging(Protocol):
     def read(self, family: Family, tables: Collection[str] | None = None, since: datetime | None = None) -> DataFrame:
         """Return a family's rows, or only those of the named tables or from a `processing_ts` on."""
 
+    def appended_after(self, family: Family, append_no: int) -> Appended:
+        """Tell what a family's appends after that number brought. They count from 1."""
+
     def log(self, name: str) -> DataFrame | None:
         """Return a log such as `OUTCOMES`, or None if nothing was ever written to it."""
 
 
 class StagingArea:
-    """Staging under `<location>/<family>/write=<id>/staging_table=<name>/`.
+    """Staging under `<location>/<family>/write=<number>-<id>/staging_table=<name>/`.
 
     Every family keeps its own columns. The rows of all families and the logs of a run become
     visible in one commit, so the log of handled files always agrees with what is staged.
@@ -62,19 +75,25 @@ class StagingArea:
         added = {**{family.name: frame for family, frame in rows.items()}, **logs}
 
         def extended(name: str) -> _Dataset:
-            dataset = base.state.get(name) or _new_dataset(added[name])
+            dataset = base.state.get(name) or _new_dataset(added[name].schema)
             stored = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(dataset["schema"])}
             if unknown := set(added[name].dtypes) - stored:
                 raise ValueError(f"{self._root}/{name} has no columns {sorted(unknown)}")
-            return self._write(name, dataset, added[name], by_table=name not in logs)
+            write = self._write(name, _last_write(dataset)["append_no"] + 1, added[name], by_table=name not in logs)
+            write["newest"] = max(write["newest"], _last_write(dataset)["newest"])
+            if len(dataset["writes"]) < _WRITES_PER_COMMIT:
+                return dataset | {"writes": [*dataset["writes"], write]}
+            return dataset | {"writes": [write], "earlier": base.number}
 
         self._publish(dict(zip(added, concurrently(self.spark, extended, added))), base)
 
     def rewrite(self, family: Family, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a family's rows by `change` of them. The old files stay until they are purged."""
         base = self._commits.latest()
-        rows = change(self._scan(family.name, _dataset_of(family, base)).drop("append_no"))
-        self._publish({family.name: self._write(family.name, _new_dataset(rows), rows, by_table=True)}, base)
+        dataset = _dataset_of(family, base)
+        rows = change(self._scan(family.name, dataset).drop("append_no"))
+        write = self._write(family.name, _last_write(dataset)["append_no"], rows, by_table=True)
+        self._publish({family.name: _new_dataset(rows.schema, write)}, base)
 
     def consolidate_logs(self) -> None:
         """Rewrite each log, which gains a folder with every run, as one folder with the same rows."""
@@ -82,7 +101,8 @@ class StagingArea:
         changes = {}
         for name in {OUTCOMES, QUARANTINE} & set(base.state):
             rows = self._scan(name, base.state[name]).drop("append_no").hint("rebalance")
-            changes[name] = self._write(name, _new_dataset(rows), rows, by_table=False)
+            write = self._write(name, _last_write(base.state[name])["append_no"], rows, by_table=False)
+            changes[name] = _new_dataset(rows.schema, write)
         self._publish(changes, base)
 
     def read(self, family: Family, tables: Collection[str] | None = None, since: datetime | None = None) -> DataFrame:
@@ -102,6 +122,12 @@ class StagingArea:
 
         return union_all(concurrently(self.spark, labelled, registry))
 
+    def appended_after(self, family: Family, append_no: int) -> Appended:
+        dataset = _dataset_of(family, self._commits.latest())
+        later = takewhile(lambda write: write["append_no"] > append_no, self._writes(family.name, dataset))
+        times = [datetime.fromisoformat(write["oldest"]) for write in later if write["oldest"]]
+        return Appended(_last_write(dataset)["append_no"], min(times, default=None))
+
     def log(self, name: str) -> DataFrame | None:
         dataset = self._commits.latest().state.get(name)
         return self._scan(name, dataset).drop("append_no") if dataset else None
@@ -109,7 +135,7 @@ class StagingArea:
     def unused_paths(self) -> list[str]:
         """List what stopped or superseded writes left behind. Purge these while no job runs."""
         state = self._commits.latest().state
-        used = {f"{name}/write={write}" for name, dataset in state.items() for write in dataset["writes"]}
+        used = {f"{name}/{write['folder']}" for name, dataset in state.items() for write in self._writes(name, dataset)}
         return [
             f"{self._root}/{name}/{folder}"
             for name in self._root.names()
@@ -117,12 +143,21 @@ class StagingArea:
             if folder.startswith("write=") and f"{name}/{folder}" not in used
         ]
 
-    def _write(self, name: str, dataset: _Dataset, rows: DataFrame, by_table: bool) -> _Dataset:
-        write, observation = new_write_id(), Observation()
-        newest = F.expr("string(max(processing_ts)) AS newest")
-        writer = (_gather_tables(rows) if by_table else rows).observe(observation, newest).write
-        writer.parquet(f"{self._root}/{name}/write={write}", partitionBy="staging_table" if by_table else None)
-        return dataset | {"writes": dataset["writes"] | {write: observation.get["newest"]}}
+    def _write(self, name: str, append_no: int, rows: DataFrame, by_table: bool) -> dict[str, Any]:
+        folder, observation = f"write={append_no}-{new_write_id()}", Observation()
+        times = ("string(min(processing_ts)) AS oldest", "coalesce(string(max(processing_ts)), '') AS newest")
+        if by_table:
+            rows = gathered(rows, "staging_table", is_small(rows))
+        writer = rows.observe(observation, *map(F.expr, times)).write
+        writer.parquet(f"{self._root}/{name}/{folder}", partitionBy="staging_table" if by_table else None)
+        return {"append_no": append_no, "folder": folder, **observation.get}
+
+    def _writes(self, name: str, dataset: _Dataset) -> Iterator[dict[str, Any]]:
+        """Yield a dataset's writes from the last one back, reading older commits only as far as needed."""
+        yield from reversed(dataset["writes"])
+        while dataset["earlier"]:
+            dataset = self._commits.at(dataset["earlier"]).state[name]
+            yield from reversed(dataset["writes"])
 
     def _publish(self, changes: Mapping[str, _Dataset], base: Commit) -> None:
         if self._before_commit:
@@ -133,32 +168,23 @@ class StagingArea:
         """Read a dataset with `append_no`. Writes that are empty or too old aren't even listed."""
         folder = f"{self._root}/{name}"
         schema = StructType.fromJson(dataset["schema"])
-        paths = [
-            verbatim(f"{folder}/write={write}")
-            for write, newest in dataset["writes"].items()
-            if newest and (since is None or datetime.fromisoformat(newest) >= since)
-        ]
+        least = since.isoformat(sep=" ", timespec="seconds") if since else ""
+        recent = takewhile(lambda write: write["newest"] >= least, self._writes(name, dataset))
+        paths = [verbatim(f"{folder}/{write['folder']}") for write in recent if write["oldest"]]
         if not paths:
             return no_rows(self.spark, schema.add("append_no", "long"))
         rows = self.spark.read.schema(schema.add("write", "string")).option("basePath", folder).parquet(*paths)
-        rows = derive(rows, append_no=f"array_position(array({literal_list(dataset['writes'])}), write)").drop("write")
+        rows = derive(rows, append_no="CAST(substring_index(write, '-', 1) AS bigint)").drop("write")
         return rows.where(f"processing_ts >= {literal(since)}") if since else rows
 
 
-def _new_dataset(rows: DataFrame) -> _Dataset:
-    return {"schema": rows.schema.jsonValue(), "writes": {}}
+def _new_dataset(schema: StructType, *writes: dict[str, Any]) -> _Dataset:
+    return {"schema": schema.jsonValue(), "writes": list(writes), "earlier": None}
 
 
 def _dataset_of(family: Family, commit: Commit) -> _Dataset:
-    return commit.state.get(family.name) or {
-        "schema": StructType.fromDDL(family.staging_schema).jsonValue(),
-        "writes": {},
-    }
-
-
-def _gather_tables(rows: DataFrame) -> DataFrame:
-    """Gather each table's rows into few files, but split a dominant table over several tasks."""
-    if is_small(rows):
-        # Rebalancing would leave a single task to create the files of all tables, one after another.
-        return rows.repartition(tasks_for(rows.sparkSession), "staging_table")
-    return rows.hint("rebalance", "staging_table")
+    return commit.state.get(family.name) or _new_dataset(StructType.fromDDL(family.staging_schema))
+
+
+def _last_write(dataset: _Dataset) -> dict[str, Any]:
+    return dataset["writes"][-1] if dataset["writes"] else {"append_no": 0, "newest": ""}

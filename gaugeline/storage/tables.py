@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Collection, Sequence
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugeline.families import CODE
-from gaugeline.functions.sql import is_one_of, quoted
+from gaugeline.functions.sql import derive, quoted, quoted_list
+from gaugeline.functions.values import is_well_formed
 from gaugeline.operators.lookup import fits_broadcast
 from gaugeline.operators.upsert import Updates, upsert
-from gaugeline.session import no_rows
+from gaugeline.session import gathered, is_small, no_rows
 from gaugeline.storage.commits import Commit, CommitLog, new_write_id
 from gaugeline.storage.paths import Location, StoragePath, verbatim
 from gaugeline.storage.scratch import Scratch, Stored
 
-_FILE_NAME = "_metadata.file_name"
+_PART = "_part"
+_HASH_PARTITIONS = 16
 
 
 class Target(Protocol):
@@ -33,44 +34,31 @@ class Target(Protocol):
     def upsert(self, rows: DataFrame, updates: Sequence[str]) -> None:
         """Merge one row per id, all or nothing. A missing table is created."""
 
-
-@dataclass(frozen=True)
-class _Part:
-    """The folder that one merge wrote, and those of its files that later merges have replaced."""
-
-    folder: str
-    size_bytes: int
-    files: int
-    replaced: list[str]
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the rows with the ids in `keys` and add `rows`, whose ids are among those, all or nothing."""
 
 
 class KeyedTable:
-    """A table with one row per key, kept as Parquet folders under `location`.
+    """A table with one row per key, kept as partitioned Parquet under `location`.
 
-    A merge looks up which files hold its keys, reading no other column, and rewrites only those,
-    together with the new rows. It orders them by `cluster_by`, by default the code and the unit, so
-    that a later batch of related units meets few files. A folder of at most `small_bytes` is
-    rewritten without looking, which is cheaper and keeps small files from piling up.
+    A merge writes the partitions that hold its keys or get its rows anew, and one commit swaps them
+    in. Of all other partitions it reads only the keys. A row stays in the partition it was inserted into.
+
+    `partition_by` is an expression with a bounded number of values, made of letters, digits and
+    dashes. The default is the production code, with all malformed ones together, or a hash of the key
+    where there is no code. The table remembers it from its first write.
 
     Columns whose names start with `_` are bookkeeping: they are stored and merged, but not read.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: Location,
-        key: Sequence[str] = ("id",),
-        cluster_by: Sequence[str] = (CODE, "unit_id"),
-        small_bytes: int = 256 << 20,
-        rows_per_file: int = 2_000_000,
+        self, spark: SparkSession, location: Location, key: Sequence[str] = ("id",), partition_by: str | None = None
     ) -> None:
         self.spark = spark
         self.key = tuple(key)
         self._root = StoragePath(spark, location)
         self._commits = CommitLog(spark, location)
-        self._cluster_by = cluster_by
-        self._small_bytes = small_bytes
-        self._rows_per_file = rows_per_file
+        self._partition_by = partition_by
 
     def exists(self) -> bool:
         return bool(self._commits.latest().state)
@@ -80,74 +68,79 @@ class KeyedTable:
         commit = self._commits.latest()
         if not commit.state:
             raise FileNotFoundError(f"There is no table at {self._root}")
-        rows = self._scan(commit, _parts(commit))
+        rows = self._scan(commit, commit.state["partitions"])
         return rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
     def create(self, rows: DataFrame) -> Self:
         base = self._commits.latest()
         if base.state:
             raise FileExistsError(f"There is a table at {self._root} already")
-        self._write(rows, base, beside=[])
+        by_code = f"IF({is_well_formed(CODE)}, {CODE}, NULL)"
+        by_hash = f"pmod(xxhash64({quoted_list(self.key)}), {_HASH_PARTITIONS})"
+        partition = f"coalesce(string({self._partition_by or (by_code if CODE in rows.columns else by_hash)}), 'other')"
+        empty = Commit(base.number, {"partition_by": partition, "partitions": {}})
+        self._swap(empty, (), gathered(derive(rows, **{_PART: partition}), _PART, is_small(rows)))
         return self
 
     def upsert(self, rows: DataFrame, updates: Updates) -> None:
-        base = self._commits.latest()
-        if not base.state:
-            self._write(rows, base, beside=[])
-            return
-        large = [part for part in _parts(base) if part.size_bytes > self._small_bytes]
-        small = self._scan(base, [part for part in _parts(base) if part.size_bytes <= self._small_bytes])
-        if not large:
-            self._write(upsert(small, rows, updates, self.key), base, beside=[])
-            return
+        if self.exists():
+            self._rewrite(rows, lambda stored, source: upsert(stored, source, updates, self.key))
+        else:
+            self.create(rows)
 
-        with Scratch(self.spark) as scratch:
-            source, settled = scratch.store(rows), self._scan(base, large)
-            met = self._files_holding(source, settled)
-            names = [name for files in met.values() for name in files]
-            touched = settled.where(is_one_of(_FILE_NAME, names))
-            merged = upsert(touched.unionByName(small), source.rows, updates, self.key)
-            rest = [replace(part, replaced=part.replaced + met.get(part.folder, [])) for part in large]
-            self._write(self._clustered(merged), base, beside=rest)
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        def replaced(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            added = changes.where("_removed IS NULL").drop("_removed")
+            return stored.join(changes, list(self.key), "left_anti").unionByName(added, allowMissingColumns=True)
+
+        removals = keys.selectExpr(*map(quoted, self.key), "true AS _removed")
+        self._rewrite(rows.unionByName(removals, allowMissingColumns=True), replaced)
 
     def unused_paths(self) -> list[str]:
         """List what stopped or superseded writes left behind. Purge these while no job runs."""
-        parts = {part.folder: part for part in _parts(self._commits.latest())}
-        folders = [name for name in self._root.names() if name.startswith("part-") and name not in parts]
-        files = [f"{part.folder}/{name}" for part in parts.values() for name in part.replaced]
-        return [f"{self._root}/{name}" for name in folders + files]
-
-    def _files_holding(self, source: Stored, stored: DataFrame) -> dict[str, list[str]]:
-        """Return, by folder, the files that hold a key of `source`. Spark has listed them all anyway."""
-        key = list(map(quoted, self.key))
-        located = stored.selectExpr(*key, "substring_index(_metadata.file_path, '/', -2) AS _file")
-        wanted = source.rows.select(*key).hint("broadcast" if fits_broadcast(source) else "merge")
-        matching = located.join(wanted, list(self.key), "left_semi")
-        met: dict[str, list[str]] = {}
-        for (file,) in matching.select("_file").distinct().collect():
-            folder, name = file.split("/")
-            met.setdefault(folder, []).append(name)
-        return met
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        order = [quoted(column) for column in dict.fromkeys([*self._cluster_by, *self.key]) if column in rows.columns]
-        return rows.orderBy(*order)
-
-    def _scan(self, commit: Commit, parts: Sequence[_Part]) -> DataFrame:
+        partitions = self._commits.latest().state.get("partitions", {})
+        current, unused = set(partitions.values()), []
+        for write in self._root.names():
+            if write in current:
+                stale = (value for value in self._partitions_in(write) if partitions.get(value) != write)
+                unused += [self._path(write, value) for value in stale]
+            elif write.startswith("_write="):
+                unused.append(f"{self._root}/{write}")
+        return unused
+
+    def _rewrite(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions that `rows` touch by `merge` of their stored rows and `rows`."""
+        base = self._commits.latest()
+        with Scratch(self.spark) as scratch:
+            source = scratch.store(derive(rows, **{_PART: base.state["partition_by"]}), own=f"collect_set({_PART})")
+            touched = self._touched_by(source, base)
+            stored = self._scan(base, touched)
+            merged = merge(stored, source.rows)
+            self._swap(base, touched, gathered(merged, _PART, is_small(stored) and is_small(source.rows)))
+
+    def _touched_by(self, source: Stored, base: Commit) -> set[str]:
+        """The source's own partitions, and those that hold one of its keys, as they do after a code was edited."""
+        partitions, own = set(base.state["partitions"]), set(source.measured["own"])
+        keys = source.rows.select(*map(quoted, self.key)).hint("broadcast" if fits_broadcast(source) else "merge")
+        elsewhere = self._scan(base, partitions - own).join(keys, list(self.key), "left_semi")
+        return (partitions & own) | {value for (value,) in elsewhere.select(_PART).distinct().collect()}
+
+    def _scan(self, commit: Commit, partitions: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(commit.state["schema"])
-        if not parts:
+        if not partitions:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*(verbatim(f"{self._root}/{part.folder}") for part in parts))
-        return rows.where(f"NOT {is_one_of(_FILE_NAME, [name for part in parts for name in part.replaced])}")
+        paths = (verbatim(self._path(commit.state["partitions"][value], value)) for value in partitions)
+        return self.spark.read.schema(schema).option("basePath", str(self._root)).parquet(*paths).drop("_write")
 
-    def _write(self, rows: DataFrame, base: Commit, beside: Sequence[_Part]) -> None:
-        name = f"part-{new_write_id()}"
-        folder = self._root / name
-        rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(str(folder))
-        written = _Part(name, folder.size_bytes(), sum(file.endswith(".parquet") for file in folder.names()), [])
-        parts = [asdict(part) for part in (*beside, written) if len(part.replaced) < part.files]
-        self._commits.commit({"schema": rows.schema.jsonValue(), "parts": parts}, after=base)
+    def _swap(self, base: Commit, old: Collection[str], rows: DataFrame) -> None:
+        write = f"_write={new_write_id()}"
+        rows.write.parquet(f"{self._root}/{write}", partitionBy=_PART)
+        kept = {value: folder for value, folder in base.state["partitions"].items() if value not in old}
+        partitions = kept | dict.fromkeys(self._partitions_in(write), write)
+        self._commits.commit(base.state | {"schema": rows.schema.jsonValue(), "partitions": partitions}, after=base)
 
+    def _partitions_in(self, write: str) -> list[str]:
+        return [name.partition("=")[2] for name in (self._root / write).names() if name.startswith(f"{_PART}=")]
 
-def _parts(commit: Commit) -> list[_Part]:
-    return [_Part(**part) for part in commit.state.get("parts", [])]
+    def _path(self, write: str, partition: str) -> str:
+        return f"{self._root}/{write}/{_PART}={partition}"

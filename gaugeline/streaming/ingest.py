@@ -2,89 +2,85 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.families import STANDARD_FAMILIES, Family, Registry
-from gaugeline.functions.sql import derive, quoted
+from gaugeline.functions.sql import derive, literal, quoted
 from gaugeline.operators.clean import drop_incomplete_rows, keep_valid_codes
+from gaugeline.operators.upsert import latest
 from gaugeline.plans.ingest import ingest_new_files
-from gaugeline.session import listing_session
-from gaugeline.sources.landing import SUFFIX, LandingFolder, is_listed
-from gaugeline.storage.paths import Location, StoragePath, verbatim
+from gaugeline.session import run_clock
+from gaugeline.sources.landing import Landing
+from gaugeline.storage.paths import Location
 from gaugeline.storage.staging import Staging
 from gaugeline.streaming.run import start
 
-_NEVER_TOO_OLD = "36500d"
-_SCHEME_AND_HOST = "^[^/]+(//[^/]*)?"
 
+def watch_landing(
+    landing: Landing,
+    staging: Staging,
+    progress: Location,
+    registry: Registry = STANDARD_FAMILIES,
+    every: str | None = None,
+    after_batch: Callable[[], object] | None = None,
+    settle: timedelta = timedelta(0),
+) -> StreamingQuery:
+    """Ingest files as they land, each exactly once, whatever their names, sizes and ages.
 
-def watch_folder(landing: LandingFolder, files_per_batch: int = 100_000) -> DataFrame:
-    """Return a stream with a manifest row for each new file, however old its modification time.
+    Each trigger lists the landing area on the executors and takes the files without a stored outcome,
+    so no process remembers names. A file that changes while it is read, or that the store fails to
+    deliver, is offered again by the next trigger. Where files are visible during their upload, set
+    `settle`: a file then waits until it has been unchanged for that long.
 
-    Spark's file source shows neither empty files nor names that start with `_` or `.`, so follow
-    it with `ingest_new_files` now and then, as `catch_up` does. It also remembers every name in one
-    process, so beyond some millions of files, stream the store's notifications instead.
+    `after_batch` is called after each trigger, for instance to `promote_new_rows`.
     """
-    root = str(StoragePath(landing.spark, landing.root))
-    files = listing_session(landing.spark).readStream.load(
-        verbatim(root),
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{SUFFIX}",
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=_NEVER_TOO_OLD,
-    )
-    folder = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")
-    arrivals = files.selectExpr(
-        f"substring(regexp_replace(path, '{_SCHEME_AND_HOST}', ''), {len(folder) + 2}) AS source_file",
-        "length AS size_bytes",
-        "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS last_modified",
-    )
-    return arrivals.where(is_listed("source_file", landing.prefix))
+
+    def ingest_batch(tick: DataFrame, batch_id: int) -> None:
+        now = run_clock()
+        is_fresh = f"last_modified > {literal(now - settle)} AND last_modified < {literal(now + settle)}"
+        ingest_new_files(landing, staging, registry, manifest=landing.manifest().where(f"({is_fresh}) IS NOT TRUE"))
+        if after_batch:
+            after_batch()
+
+    ticks = staging.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start(staging.spark, ticks.writeStream.foreachBatch(ingest_batch), progress, every)
 
 
 def ingest_stream(
     arrivals: DataFrame,
-    landing: LandingFolder,
+    landing: Landing,
     staging: Staging,
     progress: Location,
     registry: Registry = STANDARD_FAMILIES,
     every: str | None = None,
     after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Ingest the files that a stream of manifest rows names, each exactly once.
+    """Like `watch_landing`, for stores too large to list: `arrivals` streams their notifications as manifest rows.
 
-    `arrivals` can be `watch_folder` or, where listing is too slow, a store's notifications. Files
-    with a stored outcome are skipped, so a replayed batch or a repeated notice appends nothing.
-    `after_batch` is called at least once after each batch, for instance to `promote_new_rows`.
+    A replayed batch or a repeated notice appends nothing. A file that had to be left pending is taken
+    with its next notice, or by the next `ingest_new_files`.
     """
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_new_files(landing, staging, registry, manifest=batch.dropDuplicates(["source_file"]))
+        newest = latest(batch, ["source_file"], order=["last_modified", "size_bytes"])
+        ingest_new_files(landing, staging, registry, manifest=newest)
         if after_batch:
             after_batch()
 
     return start(arrivals.sparkSession, arrivals.writeStream.foreachBatch(ingest_batch), progress, every)
 
 
-def catch_up(
-    landing: LandingFolder,
-    staging: Staging,
-    progress: Location,
-    registry: Registry = STANDARD_FAMILIES,
-) -> None:
-    """Stream in what has landed since the last call, then sweep up what the stream can't see."""
-    ingest_stream(watch_folder(landing), landing, staging, progress, registry).awaitTermination()
-    ingest_new_files(landing, staging, registry)
-
-
 def clean_stream(
-    feed: DataFrame, family: Family, output: Location, progress: Location, every: str | None = None
+    feed: DataFrame,
+    family: Family,
+    output: Location,
+    progress: Location,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each file's distinct clean rows to the Parquet folder `output`, exactly once.
 
@@ -94,4 +90,4 @@ def clean_stream(
     # Stream state compares bytes, to which 0.0 and -0.0 differ. Adding zero removes that sign.
     unsigned = derive(sound, **{measure: f"{quoted(measure)} + 0D" for measure in family.measures})
     writer = unsigned.dropDuplicates().writeStream.format("parquet").option("path", str(output))
-    return start(feed.sparkSession, writer, progress, every)
+    return start(feed.sparkSession, writer, progress, every, state_partitions)

@@ -35,8 +35,8 @@ def hourly_measures(feed: DataFrame, family: Family) -> DataFrame:
 
 
 def hourly_table(spark: SparkSession, location: Location) -> KeyedTable:
-    """Return a table for `hourly_measures`, in which a batch touches only the files of its hours."""
-    return KeyedTable(spark, location, ["code_group", "hour_start"], cluster_by=["hour_start"])
+    """Return a table for `hourly_measures`, in which a batch rewrites only the weeks of its hours."""
+    return KeyedTable(spark, location, ["code_group", "hour_start"], partition_by="trunc(to_date(hour_start), 'week')")
 
 
 def unit_completion(staged: ByFamily) -> DataFrame:
@@ -59,7 +59,11 @@ def completion_table(spark: SparkSession, location: Location) -> KeyedTable:
 
 
 def keep_current(
-    summary: DataFrame, table: KeyedTable, progress: Location, every: str | None = None
+    summary: DataFrame,
+    table: KeyedTable,
+    progress: Location,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert the changed groups of a streaming aggregate into `table` after each batch.
 
@@ -68,5 +72,5 @@ def keep_current(
     if not table.exists():
         table.create(no_rows(table.spark, summary.schema))
     totals = [column for column in summary.columns if column not in table.key]
-    writer = summary.writeStream.outputMode("update")
-    return start(table.spark, writer.foreachBatch(lambda batch, _: table.upsert(batch, totals)), progress, every)
+    writer = summary.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch, totals))
+    return start(table.spark, writer, progress, every, state_partitions)

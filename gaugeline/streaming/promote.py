@@ -25,6 +25,7 @@ def promote_stream(
     progress: Location,
     clock: datetime | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert `target` after each batch, so that it ends as one `promote` of all rows would leave it.
 
@@ -52,4 +53,4 @@ def promote_stream(
         target.upsert(winners.drop(*STAGED_ORDER), updates)
 
     writer = candidates.rows.writeStream.outputMode("update").foreachBatch(merge_batch)
-    return start(staged.sparkSession, writer, progress, every)
+    return start(staged.sparkSession, writer, progress, every, state_partitions)

@@ -8,8 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugeline.session import is_local
 from gaugeline.storage.paths import Location
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # No row is dropped for lateness, so state only grows. RocksDB keeps it off the heap, and its
 # change log keeps a batch's checkpoint as small as the batch.
 _STATE_SETTINGS = {
@@ -21,28 +23,39 @@ _STATE_SETTINGS = {
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, progress: Location, every: str | None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    progress: Location,
+    every: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that resumes from `progress`.
 
     It runs a batch at intervals of `every`, such as `'1 minute'`. Without that it works off what
     has arrived and then ends.
+
+    The first start fixes `state_partitions` for the life of `progress`, so choose it for the state
+    that the stream will reach. The default is the session's number of shuffle partitions; only a
+    local session that leaves those open gets one per core.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # Stream state isn't coalesced at run time, so Spark's 200 partitions would suit few clusters.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _unless_set(spark, _STATE_SETTINGS | partitions):
+    defaults = _STATE_SETTINGS | ({_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {})
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    with _applied(spark, settings | ({_PARTITIONS: str(state_partitions)} if state_partitions else {})):
         return writer.option("checkpointLocation", str(progress)).start()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for a starting stream to copy."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a starting stream to copy, and take them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

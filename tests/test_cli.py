@@ -1,9 +1,8 @@
 import pytest
 
-from gaugeline import KeyedTable
+from gaugeline import CD, CD_SHAPE, DatabaseStaging, DatabaseTable, KeyedTable, promote
 from gaugeline.cli import main
-from gaugeline.streaming.ingest import ingest_stream
-from tests.builders import csv_file, folder_of
+from tests.builders import csv_file, folder_of, units
 from tests.compare import rows_of
 
 FAMILIES = """
@@ -43,17 +42,38 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, database, run, capsys)
     assert rows_of(database.read("cd_production"), "unit_id") == [("U1",)]
 
 
-def test_watching_takes_files_to_production_as_they_land(spark, tmp_path, run, monkeypatch):
-    def one_more_delivery(arrivals, landing, staging, progress, registry, every, after_batch):
-        """Stand in for the endless stream by one that ends after a further file."""
-        assert every == "1 second"
-        folder_of(spark, tmp_path / "landing", {"raw/b.csv": csv_file("CD001,U2,1,2,3,4")})
-        return ingest_stream(arrivals, landing, staging, progress, registry, after_batch=after_batch)
-
-    monkeypatch.setattr("gaugeline.cli.ingest_stream", one_more_delivery)
-    folder_of(spark, tmp_path / "landing", {"raw/a.csv": csv_file("CD001,U1,1,2,3,4")})
-    line = "watch --landing @landing --staging @staging --production @production --progress @progress"
-    run(line, "--every", "1 second")
+def test_header_named_staging_is_promoted_into_a_table_of_another_schema(spark, database, run):
+    with database.transaction() as execute:
+        execute('CREATE SCHEMA "plant"')
+    target = DatabaseTable(database, "plant.units")
+    promote(units(spark, [("U1", 1.0)]), target, CD_SHAPE)
+    DatabaseStaging(database, header_names=True).append({CD: units(spark, [("U1", 2.0), ("U2", 2.0)])})
+    run(f"promote --staging {database.url} --header-names --production {database.url} --target CD=plant.units")
+    assert rows_of(target.read(), "unit_id", "column_a_stage_a") == [("U1", 2.0), ("U2", 2.0)]
+    assert database.tables("plant") == ["units"]
+    assert not {"plant.units", "cd_production"} & set(database.tables())
+
+
+def test_an_inventory_replaces_the_listing_and_loads_can_be_replayed_and_withdrawn(spark, tmp_path, run, capsys):
+    files = {"raw/a.csv": csv_file("CD001,U1,1,2,3,4"), "raw/b.csv": csv_file("x,U,1,2,3,4", "CD001,U2,1,2,3,4")}
+    folder_of(spark, tmp_path / "landing", files).manifest().write.parquet(str(tmp_path / "inventory"))
+    folder_of(spark, tmp_path / "landing", {"raw/unlisted.csv": csv_file("CD001,U3,1,2,3,4")})
+    run("run --landing @landing --inventory @inventory --staging @staging --production @production")
+    table = KeyedTable(spark, tmp_path / "production/cd_production")
+    assert rows_of(table.read(), "unit_id") == [("U1",)]
+
+    table.read().limit(0).write.parquet(str(tmp_path / "backup"))
+    run("withdraw --staging @staging --production @production --family CD --loads @staging/CD --backup @backup")
+    assert table.read().count() == 0
+    capsys.readouterr()
+    run("replay --landing @landing --staging @staging")
+    assert "loaded" in capsys.readouterr().out
+
+
+def test_watching_takes_files_to_production_as_they_land(spark, tmp_path, run):
+    for unit in ("U1", "U2"):
+        folder_of(spark, tmp_path / "landing", {f"raw/{unit}.csv": csv_file(f"CD001,{unit},1,2,3,4")})
+        run("watch --landing @landing --staging @staging --production @production --progress @progress")
     assert rows_of(KeyedTable(spark, tmp_path / "production/cd_production").read(), "unit_id") == [("U1",), ("U2",)]
 
 

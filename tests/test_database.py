@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -15,6 +17,7 @@ from gaugeline import (
     ingest_and_promote,
     ingest_new_files,
     promote,
+    promote_header_named_tables,
 )
 from tests.builders import T1, T2, T3, archive_of, csv_file, units
 from tests.compare import rows_of
@@ -35,7 +38,8 @@ def test_tables_are_created_on_first_write_and_appended_to_afterwards(spark, dat
     report = ingest_new_files(archive_of(spark, files), staging, clock=T2)
 
     assert rows_of(report, "source_file", "status") == [("raw/b.csv", "loaded")]
-    assert database.tables() == ["ingest_outcomes", "ingest_quarantine", "stg_AB001", "stg_AB001_CD", "stg_CD001"]
+    logs = ["ingest_appends", "ingest_outcomes", "ingest_quarantine"]
+    assert database.tables() == [*logs, "stg_AB001", "stg_AB001_CD", "stg_CD001"]
     assert database.read("stg_CD001").columns == [*CD.columns, "processing_ts"]
     expected = [("stg_AB001", T1), ("stg_CD001", T1), ("stg_CD001", T2)]
     assert rows_of(staging.read(CD), "staging_table", "processing_ts") == expected
@@ -101,10 +105,41 @@ def test_rows_that_a_repeated_task_doubled_are_not_staged_twice(spark, database,
 
     monkeypatch.setattr(Database, "_load", doubled_at_first)
     DatabaseStaging(database).append({CD: units(spark, [("U1", 1.0)])})
-    assert (len(attempts), database.read("stg_CD001").count(), database.tables()) == (2, 1, ["stg_CD001"])
+    assert (len(attempts), database.read("stg_CD001").count()) == (2, 1)
+    assert database.tables() == ["ingest_appends", "stg_CD001"]
 
 
 def test_a_connection_error_fails_the_job(spark, database):
     unreachable = DatabaseStaging(Database(spark, database.url + "absent"))
     with pytest.raises(Py4JJavaError, match="not found"):
         unreachable.append({CD: units(spark, [("U1", 1.0)])})
+
+
+def test_the_source_of_a_merge_is_computed_once(spark, database):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        return batches
+
+    rows = spark.range(3, numPartitions=1).selectExpr("string(id) AS id")
+    DatabaseTable(database, "units").upsert(rows.mapInArrow(counted, rows.schema), [])
+    assert passes.value == 1
+
+
+@pytest.mark.parametrize("lineage", [True, False])
+def test_a_large_staging_table_is_read_by_several_tasks(spark, database, lineage):
+    staging = DatabaseStaging(replace(database, task_rows=10), lineage)
+    readings = [(f"U{at}", 1.0) for at in range(10)]
+    rows = units(spark, readings, T1).union(units(spark, readings, T2)).union(units(spark, readings, T3))
+    staging.append({CD: rows.union(units(spark, readings[:2], code="CD002"))})
+    tasks = staging.read(CD).selectExpr("staging_table", "spark_partition_id() AS task")
+    sizes = rows_of(tasks.groupBy("staging_table", "task").count(), "staging_table", "count")
+    assert [table for table, _ in sizes] == ["stg_CD001"] * 3 + ["stg_CD002"]
+    assert sum(size for _, size in sizes) == 32
+
+
+def test_foreign_staging_is_promoted_only_into_a_target_that_exists(spark, database):
+    DatabaseStaging(database, header_names=True).append({CD: units(spark, [("U1", 1.0)])})
+    with pytest.raises(LookupError, match="plant.units"):
+        promote_header_named_tables(database, ["stg_CD001"], CD, "plant.units")

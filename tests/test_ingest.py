@@ -13,6 +13,7 @@ from gaugeline import (
     ingest,
     ingest_and_promote,
     ingest_new_files,
+    replay_rejected,
 )
 from gaugeline.functions.values import LENIENT_CODE_PATTERN
 from gaugeline.queries.rehearsal import PlannedStop, stop
@@ -189,6 +190,48 @@ def test_a_file_caught_while_it_was_written_is_taken_up_by_the_next_run(spark, t
     assert rows_of(ingest_new_files(landing, area, [CD]), "status") == [("loaded",)]
 
 
+def test_a_file_that_the_store_fails_to_deliver_is_staged_later_and_once(spark, tmp_path, scratch):
+    body = csv_file("CD001,U1,1,2,3,4")
+    landing = folder_of(spark, tmp_path / "landing", {"raw/a.csv": body})
+    staging, file = StagingArea(spark, tmp_path / "staging"), tmp_path / "landing/raw/a.csv"
+    manifest = scratch.store(landing.manifest()).rows
+    # A link to itself exists but can't be opened, like an object whose request times out.
+    file.unlink()
+    file.symlink_to(file)
+    assert rows_of(ingest_new_files(landing, staging, [CD], manifest=manifest), "status") == [("read_error",)]
+
+    file.unlink()
+    file.write_bytes(body)
+    assert rows_of(ingest_new_files(landing, staging, [CD]), "status") == [("loaded",)]
+    assert ingest_new_files(landing, staging, [CD]) is None
+    assert staging.read(CD).count() == 1
+
+
+@pytest.mark.parametrize("piece_bytes", [40, 10_000])
+def test_rejected_files_are_recovered_by_column_name_once(spark, tmp_path, piece_bytes):
+    untidy = ["note", " UNIT ID ", *CD.header[2:], "production code", "Unit ID"]
+    files = {
+        "raw/loaded.csv": csv_file("CD001,U0,1,2,3,4"),
+        "raw/first_code.csv": csv_file("cd001,X,1,2,3,4", "CD002,U1,1,2,3,4"),
+        "raw/untidy.csv": csv_file(",U2,1,2,3,,CD009", ",U2,1,2,3,4,CD003,X", "n,U2,1.0,2,3,4,CD003,Y", header=untidy),
+        "raw/text.csv": csv_file(",U3,1,2,3,4,CD003", ",U4,x,2,3,4,CD003", header=untidy),
+        "raw/lacking.csv": csv_file("CD001,U5,1,2,3", header=CD.header[:5]),
+    }
+    landing = folder_of(spark, tmp_path / "landing", files, piece_bytes=piece_bytes)
+    staging = StagingArea(spark, tmp_path / "staging")
+    assert replay_rejected(landing, staging, [CD]) is None
+    ingest(landing, staging, [CD], T1)
+    first, second = (replay_rejected(landing, staging, [CD], clock) for clock in (T2, T3))
+
+    assert rows_of(first, "source_file", "status") == [("raw/first_code.csv", "loaded"), ("raw/untidy.csv", "loaded")]
+    assert rows_of(second) == []
+    assert rows_of(staging.read(CD), "unit_id", "row_no", "staging_table", "processing_ts") == [
+        ("U0", 1, "stg_CD001", T1),
+        ("U1", 2, "stg_CD002", T2),
+        ("U2", 2, "stg_CD003", T2),
+    ]
+
+
 def test_a_rerun_doubles_staging_but_leaves_production_alone(spark, tmp_path):
     landing = archive_of(spark, {"raw/a.csv": csv_file(SOUND), "raw/b.csv": csv_file(SOUND)})
     area = StagingArea(spark, tmp_path / "staging")

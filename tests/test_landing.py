@@ -1,9 +1,11 @@
 import pytest
-from pyspark.errors import PySparkException, PythonException
+from pyspark.errors import PythonException
 
 from gaugeline import LandingFolder
 from gaugeline.audits.landing import check_file_names
 from gaugeline.plans.scan import scan_files
+from gaugeline.sources import object_tasks
+from gaugeline.sources.csv_files import explode_records
 from gaugeline.sources.object_tasks import TOO_LONG
 from tests.builders import archive_of, folder_of, frame
 from tests.compare import rows_of
@@ -52,20 +54,20 @@ def test_files_that_change_after_the_listing_are_reported(spark, tmp_path, scrat
     assert faults == {"raw/grown.csv": "changed since it was listed", "raw/same.csv": None}
 
 
-def test_a_large_file_that_vanishes_after_it_was_assessed_fails_the_job(spark, tmp_path, scratch):
+def test_a_large_file_that_vanishes_after_it_was_assessed_keeps_all_its_rows(spark, tmp_path, scratch):
     pieces = folder_of(spark, tmp_path, {"raw/a.csv": b"a\n1\n2\n3\n"}, piece_bytes=4).read(scratch).pieces()
     (tmp_path / "raw/a.csv").unlink()
-    with pytest.raises(PySparkException, match="raw/a.csv cannot be fetched"):
-        pieces.collect()
+    assert rows_of(explode_records(pieces), "row_no", "fields") == [(1, ["1"]), (2, ["2"]), (3, ["3"])]
 
 
-def test_a_record_too_long_for_a_row_rejects_only_its_file(spark, tmp_path, scratch):
+def test_a_record_too_long_for_a_row_rejects_only_its_file(spark, tmp_path, scratch, monkeypatch):
+    monkeypatch.setattr(object_tasks, "ROW_BYTES", 100)
     files = {
         "raw/line.csv": b"a\n" + b"x" * 500 + b"\n1\n",
         "raw/quoted.csv": b'a\n1\n"' + b"x\n" * 250 + b'"\n1\n',
         "raw/sound.csv": b"a\n" + (b"x" * 40 + b"\n") * 20,
     }
-    scan = scan_files(folder_of(spark, tmp_path, files, piece_bytes=16, record_bytes=100), scratch)
+    scan = scan_files(folder_of(spark, tmp_path, files, piece_bytes=16), scratch)
     assert rows_of(scan.unreadable) == [("raw/line.csv", TOO_LONG), ("raw/quoted.csv", TOO_LONG)]
     assert rows_of(scan.records, "source_file") == [("raw/sound.csv",)] * 20
 

@@ -24,13 +24,14 @@ def sound_files(count, records=1):
     return {f"raw/{at % 40}/{at}.csv": csv_file(*lines) for at in range(count)}
 
 
-def test_small_files_are_fetched_once_parsed_once_and_shuffled_once(spark, tmp_path, scratch):
+def test_small_files_are_fetched_once_parsed_once_and_shuffled_only_to_be_written(spark, tmp_path, scratch):
     files = folder_of(spark, tmp_path, sound_files(3)).read(scratch)
     cleaner = RecordCleaner(STANDARD_FAMILIES)
-    rows = cleaner.survivors(cleaner.distinct(cleaner.records(assess_files(files, STANDARD_FAMILIES))), CD)
+    rows = cleaner.survivors(cleaner.records(assess_files(files, STANDARD_FAMILIES)), CD)
     plan = plan_of(rows)
     assert plan.count("MapInArrow") == plan.count("regexp_extract_all(concat(CASE") == 1
-    assert shuffles_in(rows) == shuffles_in(files.whole) + 1
+    assert shuffles_in(rows) == shuffles_in(files.whole)
+    assert plan.count("sort_array") == 1
     assert "Join" not in plan
     assert "EvalPython" not in plan
 
@@ -39,7 +40,7 @@ def test_a_large_file_is_parsed_by_many_tasks_and_never_broadcast(spark, tmp_pat
     pieces = folder_of(spark, tmp_path, sound_files(1, 5000), piece_bytes=2000).read(scratch).pieces()
     sizes = pieces.selectExpr("spark_partition_id() AS task", "size(records) AS records").groupBy("task").sum("records")
     assert len(sizes.collect()) >= min(40, spark.sparkContext.defaultParallelism)
-    assert "MapInArrow" not in plan_of(pieces).partition("BroadcastExchange")[2]
+    assert "records" not in plan_of(pieces).partition("BroadcastExchange")[2]
 
 
 def test_the_number_of_jobs_does_not_grow_with_the_number_of_files(spark, tmp_path):

@@ -11,6 +11,8 @@ from gaugeline import (
     CD_SHAPE,
     EF,
     EF_SHAPE,
+    DatabaseStaging,
+    DatabaseTable,
     KeyedTable,
     StagingArea,
     promote,
@@ -18,6 +20,7 @@ from gaugeline import (
     promote_by_month,
     promote_new_rows,
     promote_strictly,
+    withdraw,
 )
 from gaugeline.functions.sql import union_all
 from gaugeline.operators.upsert import upsert
@@ -131,6 +134,43 @@ def test_new_rows_are_promoted_once_and_again_after_a_stop(spark, tmp_path):
     assert rows_of(production_table(spark, places[0], CD).read(), "unit_id", A) == [("U1", 1.0), ("U2", 2.0)]
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_late_appends_are_promoted_but_overwrite_nothing_newer(spark, tmp_path, database, in_database):
+    staging = DatabaseStaging(database, lineage=True) if in_database else StagingArea(spark, tmp_path / "staging")
+    places = (tmp_path / "production", tmp_path / "progress")
+    for clock, readings in [(T2, [("U1", 2.0)]), (T2, [("U2", 2.0)]), (T1, [("U1", 1.0), ("U3", 1.0)])]:
+        staging.append({CD: units(spark, readings, clock)})
+        assert promote_new_rows(staging, *places, {CD: CD_SHAPE})
+    assert not promote_new_rows(staging, *places, {CD: CD_SHAPE})
+    promoted = production_table(spark, places[0], CD).read()
+    assert rows_of(promoted, "unit_id", A) == [("U1", 2.0), ("U2", 2.0), ("U3", 1.0)]
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_withdrawal_undoes_a_load_also_across_a_stop(spark, tmp_path, database, in_database):
+    target = DatabaseTable(database, "units") if in_database else KeyedTable(spark, tmp_path / "units")
+    promote(units(spark, [("restored", 0.0), ("untouched", 0.0)]), target, CD_SHAPE, T1)
+    backup = spark.createDataFrame(target.read().toArrow(), target.read().schema)
+    bad = units(spark, [(unit, 9.0) for unit in ("kept", "replaced", "restored", "deleted", "deleted")], T2)
+    staging = StagingArea(spark, tmp_path / "staging")
+    staging.append({CD: union_all([units(spark, [("replaced", 1.0)], T1), bad, units(spark, [("kept", 3.0)], T3)])})
+    promote(staging.read(CD), target, CD_SHAPE, T3)
+
+    with pytest.raises(PlannedStop):
+        withdraw(StagingArea(spark, tmp_path / "staging", stop), CD, CD_SHAPE, target, backup, bad)
+    first, second = (withdraw(staging, CD, CD_SHAPE, target, backup, bad) for _ in range(2))
+
+    assert rows_of(first, "action", "withdrawn_rows") == [("deleted", 2), ("kept", 1), ("replaced", 1), ("restored", 1)]
+    assert rows_of(second, "action", "withdrawn_rows") == [("kept", 0)] * 2
+    assert rows_of(staging.read(CD), "unit_id") == [("kept",), ("replaced",)]
+    assert rows_of(target.read(), "unit_id", A, "updated_at") == [
+        ("kept", 3.0, T3),
+        ("replaced", 1.0, T3),
+        ("restored", 0.0, T1),
+        ("untouched", 0.0, T1),
+    ]
+
+
 @pytest.mark.parametrize("stop_month", [1, 2, 3])
 def test_monthly_promotion_resumes_wherever_it_stopped(spark, tmp_path, target, stop_month):
     staged = units(spark, [("U1", 1.0)], T1).union(units(spark, [("U1", 2.0), ("U2", 2.0)], T2))

@@ -9,46 +9,65 @@ from pyspark.errors import PySparkException
 from gaugeline import CD, CatalogTable, KeyedTable, StagingArea
 from gaugeline.storage.commits import Commit, CommitLog, ConcurrentWriteError
 from gaugeline.storage.scratch import Scratch, shared_folder
-from tests.builders import frame, units
+from tests.builders import T1, T2, T3, frame, units
 from tests.compare import rows_of
 
 ROW = "id string, production_code string, value int"
+CODES = ["CD001", "CD002", "CD003", "", "a/b=c"]
 
 
-@pytest.mark.parametrize("small_bytes", [0, 4000, 1 << 30])
-def test_a_series_of_merges_acts_like_a_dictionary(spark, tmp_path, small_bytes):
+@pytest.mark.parametrize("partition_by", [None, "value", "NULL"])
+def test_a_series_of_merges_acts_like_a_dictionary(spark, tmp_path, partition_by):
     rng, expected = random.Random(5), {}
-    table = KeyedTable(spark, tmp_path, small_bytes=small_bytes, rows_per_file=3)
+    table = KeyedTable(spark, tmp_path, partition_by=partition_by)
     for step, size in enumerate([15, 2, 0, 8, 30]):
-        batch = [(f"id{key}", f"C{rng.randrange(3)}", step) for key in rng.sample(range(30), size)]
+        batch = [(f"id{key}", rng.choice(CODES), step) for key in rng.sample(range(30), size)]
         table.upsert(frame(spark, batch, ROW), ["value"])
         for key, code, value in batch:
             expected[key] = (key, expected.get(key, (key, code))[1], value)
         assert rows_of(table.read()) == sorted(expected.values())
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
-    rows = frame(spark, [(f"id{key}", f"C{key % 4}", 0) for key in range(20)], ROW)
-    table = KeyedTable(spark, tmp_path, small_bytes=0, rows_per_file=5).create(rows)
-    table.upsert(rows, ["value"])
-    before, files_before = table.read(), set(tmp_path.glob("*/*.parquet"))
+def test_the_very_first_merge_of_one_code_rewrites_only_that_code(spark, tmp_path):
+    rows = frame(spark, [(f"id{key}", f"CD00{key % 4}", 0) for key in range(20)], ROW)
+    table = KeyedTable(spark, tmp_path).create(rows)
+    before, files_before = table.read(), set(tmp_path.rglob("*.parquet"))
 
-    one_code = rows.where("production_code = 'C1'").selectExpr("id", "1 AS value", "'x' AS note")
+    one_code = rows.where("production_code = 'CD001'").selectExpr("id", "production_code", "1 AS value", "'x' AS note")
     table.upsert(one_code, ["value", "note"])
 
-    (written,) = set(tmp_path.glob("*/*.parquet")) - files_before
+    (written,) = set(tmp_path.rglob("*.parquet")) - files_before
     assert pq.read_metadata(written).num_rows == 5
     assert rows_of(before) == rows_of(rows)
-    first_folder, replaced_file = (Path(path.removeprefix("file:")) for path in table.unused_paths())
-    for unused in (replaced_file, *first_folder.glob("*.parquet")):
-        unused.write_text("deliberately corrupted, to show that it is no longer read")
+    (replaced,) = table.unused_paths()
+    (unused,) = Path(replaced.removeprefix("file:")).glob("*.parquet")
+    unused.write_text("deliberately corrupted, to show that it is no longer read")
     assert rows_of(table.read(), "value", "note") == [(0, None)] * 15 + [(1, "x")] * 5
 
 
+def test_a_row_whose_code_was_edited_still_matches(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path).create(frame(spark, [("a", "CD009", 0), ("b", "CD002", 0)], ROW))
+    table.upsert(frame(spark, [("a", "CD001", 1)], ROW), ["value"])
+    assert rows_of(table.read()) == [("a", "CD009", 1), ("b", "CD002", 0)]
+
+
+def test_staging_commits_stay_small_however_many_appends_there_were(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gaugeline.storage.staging._WRITES_PER_COMMIT", 2)
+    staging, clocks = StagingArea(spark, tmp_path), [T1, T3, T1, T2, T2]
+    for clock in clocks:
+        staging.append({CD: units(spark, [("U1", 1.0)], clock)})
+    assert len(CommitLog(spark, tmp_path).latest().state["CD"]["writes"]) == 1
+    assert rows_of(staging.read_all([CD]), "append_no", "processing_ts") == list(enumerate(clocks, 1))
+    assert rows_of(staging.read(CD, since=T3), "processing_ts") == [(T3,)]
+    assert [staging.appended_after(CD, done) for done in (2, 3, 5)] == [(5, T1), (5, T2), (5, None)]
+    assert staging.unused_paths() == []
+
+
 def test_a_failed_merge_loses_no_row(spark, tmp_path):
     rows = frame(spark, [("a", "C1", 1), ("b", "C2", 2)], ROW)
     table = KeyedTable(spark, tmp_path).create(rows)
-    failing = spark.range(9).selectExpr("string(id) AS id", "int(IF(id = 8, raise_error('lost'), id)) AS value")
+    value = "int(IF(id = 8, raise_error('lost'), id)) AS value"
+    failing = spark.range(9).selectExpr("string(id) AS id", "'C1' AS production_code", value)
     with pytest.raises(PySparkException, match="lost"):
         table.upsert(failing, ["value"])
     assert rows_of(table.read()) == rows_of(rows)
@@ -70,6 +89,8 @@ def test_a_catalog_table_is_created_and_hands_a_resolved_merge_to_its_format(spa
     assert rows_of(table.read()) == rows_of(rows)
     with pytest.raises(PySparkException, match="UNSUPPORTED_FEATURE.*MERGE INTO"):
         table.upsert(rows, ["value"])
+    with pytest.raises(PySparkException, match="UNSUPPORTED_FEATURE.*MERGE INTO"):
+        table.replace(rows, rows)
     with pytest.raises(PySparkException, match="UNRESOLVED_COLUMN"):
         table.upsert(rows, ["absent"])
 

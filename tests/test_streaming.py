@@ -1,12 +1,13 @@
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
+from threading import Event
 
 import pytest
 
 from gaugeline import CD, CD_SHAPE, EF, EF_SHAPE, OUTCOMES, KeyedTable, StagingArea, promote
 from gaugeline.queries.ingest import INGEST_TO_STAGING_SQL
 from gaugeline.queries.streams import stream_ingest_to_staging
-from gaugeline.streaming.ingest import catch_up, clean_stream, ingest_stream, watch_folder
+from gaugeline.streaming.ingest import clean_stream, ingest_stream, watch_landing
 from gaugeline.streaming.monitors import hourly_measures, hourly_table, keep_current
 from gaugeline.streaming.promote import promote_stream
 from tests.builders import T1, T2, T3, csv_file, folder_of, frame, load, units
@@ -48,13 +49,13 @@ def test_old_hidden_and_empty_files_are_handled_once_even_if_a_batch_is_replayed
     staging, body = StagingArea(spark, tmp_path / "staging"), csv_file("CD001,U1,1,2,3,4")
     root = tmp_path / "landing [1] 100%"
     landing = folder_of(spark, root, {"raw/a b+%41.csv": body})
-    ingest_stream(watch_folder(landing), landing, staging, inbox.progress, [CD]).awaitTermination()
+    watch_landing(landing, staging, inbox.progress, [CD]).awaitTermination()
     assert rows_of(staging.read(CD), "source_file") == [("raw/a b+%41.csv",)]
 
     inbox.forget_last_batch()
     folder_of(spark, root, {"raw/old.csv": body, "raw/_hidden.csv": body, "raw/empty.csv": b""})
     os.utime(root / "raw/old.csv", (1, 1))
-    catch_up(landing, staging, inbox.progress, [CD])
+    watch_landing(landing, staging, inbox.progress, [CD]).awaitTermination()
 
     assert rows_of(staging.log(OUTCOMES), "source_file", "status") == [
         ("raw/_hidden.csv", "loaded"),
@@ -65,6 +66,42 @@ def test_old_hidden_and_empty_files_are_handled_once_even_if_a_batch_is_replayed
     assert staging.read(CD).count() == 3
 
 
+def test_a_watch_that_is_never_restarted_misses_no_file(spark, tmp_path, inbox):
+    staging, body = StagingArea(spark, tmp_path / "staging"), csv_file("CD001,U1,1,2,3,4", "CD001,U2,1,2,3,4")
+    root, done = tmp_path / "landing", Event()
+    landing = folder_of(spark, root, {"raw/uploading.csv": body[:-9]})
+
+    def deliver():
+        """After the first trigger, finish the upload, add files, and let all of them have settled."""
+        if staging.log(OUTCOMES) is not None:
+            done.set()
+            return
+        files = {"raw/uploading.csv": body, "raw/_b.csv": body, "raw/_late/c.csv": body, "raw/empty.csv": b""}
+        folder_of(spark, root, files)
+        for key in files:
+            os.utime(root / key, (1, 1))
+
+    query = watch_landing(landing, staging, inbox.progress, [CD], "1 second", deliver, settle=timedelta(hours=1))
+    try:
+        assert done.wait(300), query.exception()
+    finally:
+        query.stop()
+    assert rows_of(staging.log(OUTCOMES), "source_file", "rows_loaded") == [
+        ("raw/_b.csv", 2),
+        ("raw/_late/c.csv", 2),
+        ("raw/empty.csv", 0),
+        ("raw/uploading.csv", 2),
+    ]
+
+
+def test_repeated_notifications_stage_a_file_once(spark, tmp_path, inbox):
+    landing = folder_of(spark, tmp_path / "landing", {"raw/a.csv": csv_file("CD001,U1,1,2,3,4")})
+    staging, notice = StagingArea(spark, tmp_path / "staging"), landing.manifest()
+    for _ in range(2):
+        ingest_stream(inbox.deliver(notice.union(notice)), landing, staging, inbox.progress, [CD]).awaitTermination()
+    assert staging.read(CD).count() == 1
+
+
 def test_a_late_row_does_not_overwrite_a_newer_one(spark, tmp_path, inbox):
     target = KeyedTable(spark, tmp_path / "target")
     stream = inbox.deliver(units(spark, [("U1", None)], T2))
@@ -78,9 +115,8 @@ def test_a_late_row_does_not_overwrite_a_newer_one(spark, tmp_path, inbox):
     assert rows_of(target.read(), "unit_id", "column_a_stage_a") == [("U1", None), ("U2", 1.0)]
 
 
-@pytest.mark.parametrize("small_bytes", [0, 1 << 30])
-def test_a_load_may_span_batches_and_a_replay_does_not_count_twice(spark, tmp_path, inbox, small_bytes):
-    target = KeyedTable(spark, tmp_path / "target", small_bytes=small_bytes)
+def test_a_load_may_span_batches_and_a_replay_does_not_count_twice(spark, tmp_path, inbox):
+    target = KeyedTable(spark, tmp_path / "target")
     promote(load(spark, EF, [("EF001", "S", "11", "test", 0.0, 0.0, 0.0)]), target, EF_SHAPE, T3)
     older = load(spark, EF, [("EF001", "P", "11", "test", 9.0, 9.0, 9.0)], T1)
     readings = [("P1", 1.0), ("P1", 4.0), ("S1", 7.0)]
@@ -99,7 +135,8 @@ def test_a_repeat_in_a_later_batch_is_dropped(spark, tmp_path, inbox):
     for row_no, (file, zero) in enumerate([("a", 0.0), ("b", 0.0), ("a", -0.0)]):
         row = ("EF001", "P", "1", "", zero, 2.0, 3.0, file, row_no, T1)
         stream = inbox.deliver(frame(spark, [row], EF.feed_schema))
-        clean_stream(stream, EF, tmp_path / "clean", inbox.progress).awaitTermination()
+        clean_stream(stream, EF, tmp_path / "clean", inbox.progress, state_partitions=3).awaitTermination()
+    assert len(list((inbox.progress / "state/0").glob("[0-9]"))) == 3
     assert rows_of(spark.read.parquet(str(tmp_path / "clean")), "source_file") == [("a",), ("b",)]
 
 
