@@ -66,6 +66,8 @@ _CUES = re.compile(
     "©|copyright|rights reserved|cookie|privacy|subscribe|newsletter|advert|sponsor|(?:sign|log) in|share|reply|comment"
 )
 _NOTICE_CHARS = 250
+_HEADLINE_CHARS = 200
+_WRAPPED_RATIO = 5
 
 
 @dataclass(slots=True, eq=False)
@@ -117,42 +119,71 @@ def describe(blocks: list[Block]) -> list[list[str]]:
     Text features are tied to the block's zone, so that a short line or a link can count against a
     block where the markup says nothing, and not inside an article.
     """
-    contexts = {block.element.roles for block in blocks}
-    page_wide = frozenset.intersection(*contexts) if len(contexts) > 1 else frozenset()
+    page_wide = _wrapping_roles(blocks)
     free = [block for block in blocks if block.element.roles <= page_wide]
     best_mark = max((block.element.mark for block in free), default=UNMARKED)
-    prose, links = Counter(), Counter()
+    prose, links, opens_with_link = Counter(), Counter(), {}
     for block in free:
-        links[block.element.box] += block.link_chars
-        prose[block.element.box] += max(len(block.text) - block.link_chars, 0) + 200 * (block.element.tag == "h1")
-    densest = max(prose, key=prose.get, default=Element(""))
-    around = densest.parent if densest.parent and densest.parent.tag not in ("", "html", "body") else densest
+        box, unlinked = block.element.box, max(len(block.text) - block.link_chars, 0)
+        prose[box] += unlinked + _HEADLINE_CHARS * (block.element.tag == "h1" and not block.link_chars)
+        links[box] += block.link_chars
+        opens_with_link.setdefault(box, block.link_chars > unlinked)
+    best_marked = (block.element.box for block in free if block.element.mark == best_mark)
+    densest = max(best_marked, key=prose.get, default=Element(""))
 
     features = []
     for number, block in enumerate(blocks):
         element, text = block.element, block.text
-        roles = element.roles - page_wide
-        inside, beside = (box.first_block <= number < box.end_block for box in (densest, around))
-        place = "densest" if element.box is densest else "inside" if inside else "beside" if beside else "apart"
-        zone = "furniture" if roles else f"{element.mark} of {best_mark}"
-        features.append(
-            [
-                f"zone {zone}",
-                *element.tags,
-                *(f"in {role}" for role in roles),
-                *(f"{element.tag} in {role} under {element.mark}" for role in roles),
-                f"{zone}: {place}",
-                f"{zone}: tag {element.tag}",
-                f"{zone}: length {min(len(text).bit_length(), 9)}",
-                f"{zone}: links {min(-(-3 * block.link_chars // len(text)), 3)}",
-                f"box of links {links[element.box] > prose[element.box]}, in article {element.mark == ARTICLE}",
-                f"{zone}: sentence {text[-1] in '.!?'}",
-                f"{zone}: cue {len(text) < _NOTICE_CHARS and bool(_CUES.search(text.lower()))}",
-            ]
+        if roles := element.roles - page_wide:
+            details = (f"{element.tag} in {role} under {element.mark}" for role in roles)
+            features.append(["furniture", *(f"in {role}" for role in roles), *details])
+            continue
+        zone = "outside" if element.mark < best_mark else "article" if element.mark == ARTICLE else "open"
+        place = _place(number, element, densest)
+        traits = (
+            *element.tags,
+            f"mark {element.mark} of {best_mark}",
+            place,
+            f"{place} as {element.tag}",
+            f"box share {min(4 * prose[element.box] // max(prose[densest], 1), 8)}",
+            f"box of links {links[element.box] > prose[element.box]}",
+            f"box opens with link {opens_with_link[element.box] and element.box is not densest}",
+            f"length {min(len(text).bit_length(), 9)}",
+            f"links {min(-(-3 * block.link_chars // len(text)), 3)}",
+            f"sentence {text[-1] in '.!?'}",
+            f"cue {len(text) < _NOTICE_CHARS and bool(_CUES.search(text.lower()))}",
         )
+        features.append([zone, *(f"{zone}: {trait}" for trait in traits)])
     return features
 
 
+def _place(number: int, element: Element, densest: Element) -> str:
+    """Say where a block lies in relation to the box with the most prose."""
+    if densest.first_block <= number < densest.end_block:
+        return "in densest" if element.box is densest else "below densest"
+    around = densest.parent
+    is_near = around and around.tag not in ("", "html", "body") and around.first_block <= number < around.end_block
+    is_alike = element.box.parent is around and element.box.tag == densest.tag == "section"
+    side = "before" if number < densest.first_block else "after"
+    return f"{'like' if is_alike else 'near' if is_near else 'far'} {side}"
+
+
+def _wrapping_roles(blocks: list[Block]) -> frozenset[str]:
+    """Return the roles that say nothing, because a wrapper such as `<div class="sidebar-left">` has them.
+
+    They are those of all blocks, or those of a marked headline if hardly any text is free of them.
+    """
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.element.roles] += len(block.text)
+    for block in blocks:
+        if block.element.tag == "h1" and block.element.mark:
+            roles = block.element.roles - {"header"}
+            if sizes[roles] > _WRAPPED_RATIO * sizes[frozenset()]:
+                return roles
+    return frozenset.intersection(*sizes) if len(sizes) > 1 else frozenset()
+
+
 class _Page:
     """Follows the open elements and gathers text into blocks."""
 
@@ -216,6 +247,9 @@ class _Page:
         self.end_block()
         closed, self.current = self.current, self.current.parent
         closed.end_block = len(self.blocks)
+        if closed.tag == "div" and closed.end_block == closed.first_block + 1 and closed.mark == self.current.mark:
+            # With a single block in it, it served as a paragraph.
+            closed.box = self.current.box
         self._open[closed.tag] -= 1
         if closed is self._link_within:
             self._link_within = None

@@ -80,7 +80,7 @@ _NAMED = {
     },
 }
 
-# Known sentences by identifier, as patterns over normalised text.
+# Known sentences by identifier, as patterns over normalised text. A name on its own counts as a grant.
 SENTENCES = {
     "denial": rf"(?:not|never|no longer)(?: be| been)?(?= {_GRANT})",
     "copyright": r"copyright (?:c )?\d{4}",
@@ -100,7 +100,10 @@ SENTENCES = {
     "gpl3_title": r"gnu general public license 3 29 june 2007",
     "or_later": r"or (?:at your option )?(?:any later version|later)",
     "as_is": r"software is provided (?:by [a-z0-9 ]{1,80} )?as is",
-    **{f"grant:{name}": f"(?:{_GRANT}){spelling}" for name, (_, spelling) in _NAMED.items()},
+    **{
+        f"grant:{name}": f"{_GRANT}{spelling}|^ (?:the )?{spelling}(?: license| international| mit)*(?= $)"
+        for name, (_, spelling) in _NAMED.items()
+    },
 }
 
 

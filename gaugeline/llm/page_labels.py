@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from gaugeline.llm.html_blocks import ARTICLE, CONTENT_WORDS, FURNITURE, Element, leaf_blocks
 
-LAYOUTS = 500
+LAYOUTS = 800
 
 _FILLER = "This sentence stands in for prose where the pages have none."
 _INSERTS = ("menu", "footer", "sidebar", "notice", "advert", "form", "comments")
@@ -61,30 +61,30 @@ class _Layout:
         self._chance = chance
         self._passages = passages
         self._style = chance.choice(["tags", "tags", "names", "names", "bare"])
+        named = f'<div class="{chance.choice(CONTENT_WORDS)}">{{}}</div>'
+        frames = {
+            "tags": ["<article>{}</article>"] * 4 + ["<main>{}</main>", named, "<section>{}</section>", "{}"],
+            "names": [named] * 3 + ["<div>{}</div>", "{}"],
+            "bare": ["<div>{}</div>"] * 4 + ["{}"],
+        }
+        self._frame = chance.choice(frames[self._style])
         self._lines: list[str] = []
 
     def page(self) -> LabelledPage:
         top, bottom = self._some("notice", "header", "menu", "advert"), self._some("form", "menu", "footer", "notice")
         left, right = self._some("sidebar", share=0.2), self._some("sidebar", "advert")
-        middle = self._article() + self._some("advert", "comments", share=0.35)
+        middle = self._article() + self._teasers() + self._some("advert", "comments", share=0.35)
         frames = ["{}{}{}", "<div>{}<div>{}</div>{}</div>", "<table><tr><td>{}</td><td>{}</td><td>{}</td></tr></table>"]
         if self._style != "bare":
             frames += ["{}<main>{}</main>{}", "<main>{}{}{}</main>", '<div id="content">{}{}{}</div>']
-        body = top + self._chance.choice(frames).format(left, middle, right) + bottom
+        rows = ["{}{}{}"] * 3 + ["<div>{}{}{}</div>", "<table><tr><td>{}<tr><td>{}<tr><td>{}</table>"]
+        body = self._chance.choice(rows).format(top, self._chance.choice(frames).format(left, middle, right), bottom)
         return LabelledPage(f"<html><body>{body}</body></html>", "\n".join(self._lines))
 
     def _article(self) -> str:
         chance = self._chance
-        named = f'<div class="{chance.choice(CONTENT_WORDS)}">{{}}</div>'
-        frame = chance.choice(
-            {
-                "tags": ["<article>{}</article>"] * 4 + ["<main>{}</main>", named, "<section>{}</section>", "{}"],
-                "names": [named] * 3 + ["<div>{}</div>", "{}"],
-                "bare": ["<div>{}</div>"] * 4 + ["{}"],
-            }[self._style]
-        )
         title = f"<h1>{self._main(8)}</h1>" if chance.random() < 0.85 else ""
-        if frame.startswith("<article>") and chance.random() < 0.3:
+        if self._frame.startswith("<article>") and chance.random() < 0.3:
             title = f"<header>{title}</header>"
         paragraph = chance.choice(["<p>{}</p>"] * 4 + ["{}<br>", "<div>{}</div>"])
         sections = []
@@ -94,8 +94,17 @@ class _Layout:
                 inserts = (self._furniture(role, self._style) for role in _INSERTS if chance.random() < 0.06)
                 parts.insert(chance.randint(0, len(parts)), "".join(inserts))
             sections.append("".join(parts))
-        section = chance.choice(["{}", "{}", "<section>{}</section>", "<div>{}</div>"])
-        return frame.format(title + "".join(map(section.format, sections)))
+        section = "{}" if self._frame == "{}" else chance.choice(["{}", "{}", "<section>{}</section>", "<div>{}</div>"])
+        text = "".join(map(section.format, sections))
+        if self._frame.startswith("<div") and chance.random() < 0.25:
+            return f"<div>{title}{self._frame.format(text)}</div>"
+        return self._frame.format(title + text)
+
+    def _teasers(self) -> str:
+        """Now and then, links to other articles that are marked as articles themselves."""
+        count = self._chance.choice([0, 0, 0, 0, 2, 4]) if self._frame.startswith("<article>") else 0
+        teaser = "<article><h3><a>{}</a></h3><p>{}</p></article>"
+        return f"<div>{''.join(teaser.format(self._other(6), self._other(30)) for _ in range(count))}</div>"
 
     def _passage(self, paragraph: str) -> str:
         kinds = [
@@ -117,7 +126,7 @@ class _Layout:
     def _some(self, *roles: str, share: float = 0.6) -> str:
         """Furniture around the article. Even pages that mark their parts leave some unmarked."""
         chosen = [role for role in roles if self._chance.random() < share]
-        return "".join(self._furniture(role, "bare" if self._chance.random() < 0.1 else self._style) for role in chosen)
+        return "".join(self._furniture(role, "bare" if self._chance.random() < 0.2 else self._style) for role in chosen)
 
     def _furniture(self, role: str, style: str) -> str:
         chance = self._chance
@@ -131,14 +140,14 @@ class _Layout:
             "header": [f"<h1><a>{phrase}</a></h1>{listed}", f"<h1>{phrase}</h1><p>{self._other(8)}</p>", phrase],
             "sidebar": [f"<h3>{phrase}</h3>{listed}", f"<h2>{phrase}</h2><p>{prose}</p>"],
             "comments": [f"<h3>{phrase}</h3>" + comment * chance.randint(1, 4)],
-        }.get(role, [f"{phrase} {prose}", f"<p>{phrase} {prose}</p>", f"<p>{phrase}</p>{listed}"])
+        }.get(role, [phrase, prose, f"<p>{phrase}</p>", f"<p>{phrase} {prose}</p>", f"<p>{phrase}</p>{listed}"])
         if style == "tags" and role in ("sidebar", "comments"):
             choices.append(f'<article><div class="content"><p>{prose}</p></div></article>' * chance.randint(1, 4))
         inner, (tags, names) = chance.choice(choices), FURNITURE[role]
         if style == "tags" and tags:
             return f"<{tags.split()[0]}>{inner}</{tags.split()[0]}>"
-        name = "" if style == "bare" else chance.choice(names.split())
-        return f'<div class="{name}">{inner}</div>'
+        tag, name = chance.choice(["div", "div", "section"]), "" if style == "bare" else chance.choice(names.split())
+        return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _main(self, words: int | None) -> str:
         text = self._text(words)

@@ -31,6 +31,7 @@ MEASUREMENTS = {
     "n_dup_lines": "lines with a word that equal an earlier line",
     "n_repeat_words": "words inside a five-word window that occurs more than once",
     "n_lines": "lines with a word",
+    "n_doubled_words": "words that equal the word before them",
     "n_capitals": "letters A to Z",
     "n_digits": "digits 0 to 9",
     "n_marks": "ASCII punctuation",
@@ -65,12 +66,13 @@ RULES = (
     Rule(2, "symbols", "100 * n_symbols > 10 * n_words AND n_symbols > 3"),
     Rule(3, "capitals", "100 * n_capitals > 40 * word_chars"),
     Rule(4, "exclamations", "100 * n_exclamations > 40 * n_words"),
-    Rule(5, "digits", "100 * n_digits > 40 * word_chars"),
+    Rule(5, "digits", "100 * n_digits > 60 * word_chars"),
     Rule(6, "punctuation", "100 * n_marks > 30 * word_chars"),
     Rule(7, "word_length", "word_chars < 2 * n_words OR word_chars > 20 * n_words"),
     Rule(8, "repeated_lines", "100 * n_dup_lines > 50 * n_lines"),
     Rule(9, "control_characters", "100 * n_controls > 2 * word_chars"),
-    Rule(10, "listed_words", "n_listed_words > 0"),
+    Rule(10, "doubled_words", "100 * n_doubled_words > 35 * n_words"),
+    Rule(11, "listed_words", "n_listed_words > 0"),
 )
 
 
@@ -91,8 +93,8 @@ class Policy:
 
 
 MINIMAL = Policy("minimal-1", RULES[:2])
-STANDARD = Policy("standard-1", RULES[:10])
-STRICT = Policy("strict-1", RULES[:11])
+STANDARD = Policy("standard-1", RULES[:11])
+STRICT = Policy("strict-1", RULES[:12])
 
 
 def build_ledger(
@@ -152,14 +154,15 @@ def ablate(ledger: DataFrame, policies: Sequence[Policy] = (MINIMAL, STANDARD, S
 def _measure(listed: np.ndarray, column: pa.Array) -> dict[str, np.ndarray]:
     texts = Ragged.of_texts(column)
     words = Words.find(texts)
-    plain = Words.find(texts.lowered(), _LETTERS).hashes()
+    hashes, plain = words.hashes(), Words.find(texts.lowered(), _LETTERS).hashes()
     n_lines, n_distinct_lines = _count_lines(words)
     return {
         "n_words": words.counts,
         "word_chars": texts.lengths - texts.count(~texts.is_in(NOT_SPACE) | texts.is_in(CONTINUATION)),
         "n_dup_lines": n_lines - n_distinct_lines,
-        "n_repeat_words": _count_repeated_words(words),
+        "n_repeat_words": _count_repeated_words(hashes),
         "n_lines": n_lines,
+        "n_doubled_words": hashes.count(np.append(False, np.diff(_within_rows(hashes)) == 0)),
         "n_listed_words": plain.count(_is_in(plain.values, listed)),
         **{name: texts.count(texts.is_in(table)) for name, table in _COUNTED_BYTES.items()},
     }
@@ -178,12 +181,17 @@ def _count_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(rows, minlength=len(texts)), np.bincount(rows[firsts], minlength=len(texts))
 
 
-def _count_repeated_words(words: Words) -> np.ndarray:
-    windows, firsts = hash_windows(words.hashes(), REPEAT_WINDOW)
-    keys = windows.values + windows.row_numbers().astype(np.uint64)
+def _count_repeated_words(words: Ragged) -> np.ndarray:
+    windows, firsts = hash_windows(words, REPEAT_WINDOW)
+    keys = _within_rows(windows)
     ordered = np.sort(keys)
     repeated = firsts[_is_in(keys, ordered[1:][ordered[1:] == ordered[:-1]])]
-    return words.starts.count(covered(len(words.ends), repeated, repeated + REPEAT_WINDOW))
+    return words.count(covered(len(words.values), repeated, repeated + REPEAT_WINDOW))
+
+
+def _within_rows(hashes: Ragged) -> np.ndarray:
+    """Shift hashes so that they can be equal only within a text."""
+    return hashes.values + hashes.row_numbers().astype(np.uint64)
 
 
 def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -71,6 +71,8 @@ def test_layouts_that_the_training_pages_do_not_have(spark, model):
         f"<div>{LINKS}</div><div>{story}<p>{THREE}</p></div><div>{LINKS}</div><div>&copy; 2020 Someone</div>",
         f"<table><tr><td>{LINKS}<td><h1>Title</h1>{ONE}<br>Yes.<br>{TWO}<br><br>{THREE}</table><p>Copyright 2020",
         f'<form><div class="nav">{LINKS}</div><div id="content">{story}<ul><li>{THREE}</ul></div></form>',
+        f"""<nav>{LINKS}</nav><div class="layout sidebar-left"><div class="sidebar"><p>{OTHER}</p></div>
+        <article class="comments-open">{story}<p>{THREE}</p></article></div><footer>Contact</footer>""",
         f"{story}<p>{THREE}",
     ]
     assert extracted(spark, model, pages) == [f"Title\n{ONE}\nYes.\n{TWO}\n{THREE}"] * len(pages)

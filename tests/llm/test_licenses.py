@@ -34,6 +34,7 @@ def test_notices_are_recognised(spark):
         "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
         "Available under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence.": ["CC-BY-NC-SA-3.0"],
         "// SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "The MIT License (MIT)\n\nSome text. CC BY-SA 4.0": ["MIT", "CC-BY-SA-4.0"],
         GPL: ["GPL-2.0-or-later"],
         MIT_PERMISSION + MIT_NOTICE: ["MIT"],
         BSD: ["LicenseRef-All-Rights-Reserved", "BSD-2-Clause"],

@@ -42,8 +42,9 @@ def test_each_rule_rejects_its_kind_of_text(spark):
         " ".join(map(str, range(1000, 1040))): ["digits"],
         ".,;:- ".join(plain): ["punctuation"],
         " ".join("abcdefghijklm"): ["word_length"],
-        "contact" + "\nhome" * 5: ["too_short", "repeated_lines"],
+        "home page\n" * 3: ["too_short", "repeated_lines"],
         "\x01 ".join(plain): ["control_characters"],
+        " ".join(f"{word} {word}" for word in plain[:20]): ["doubled_words"],
         " ".join([*plain, "Idiot,"]): ["listed_words"],
     }
     ledger = build_ledger(documents(spark, list(cases)))
