@@ -8,6 +8,8 @@ stays empty. Of repeated rows, the second stage keeps one.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.functions.sql import derive
@@ -18,6 +20,7 @@ from gaugeline.llm.quality import STANDARD, apply_policy, build_ledger
 from gaugeline.llm.queries import read_corpus, read_table
 from gaugeline.llm.secret_scan import scan_secrets
 from gaugeline.llm.tokenization import encode_texts
+from gaugeline.session import get_session
 from gaugeline.storage.scratch import Scratch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -66,3 +69,15 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.store(stage(spark, docs, data_dir)).rows
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="From raw documents to token ids.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(get_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
