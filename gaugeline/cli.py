@@ -53,7 +53,7 @@ _OPTIONS = {
     "--since": {"type": datetime.fromisoformat, "help": "promote only rows staged from this time on"},
     "--progress": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": "interval such as '1 minute' (default: catch up and end)"},
-    "--settle": {"type": float, "default": 0, "help": "seconds for which a file must be unchanged to be taken"},
+    "--settle": {"type": float, "default": 10, "help": "with --every, seconds that a file must rest (default: 10)"},
     "--family": {"required": True, "help": "the letters of the family, such as CD"},
     "--loads": {"required": True, "help": "Parquet table with the source_file and processing_ts of the bad loads"},
     "--backup": {"required": True, "help": "Parquet copy of the production table from before staging was promoted"},
@@ -157,7 +157,7 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Ingest files as they land, each exactly once, and promote them if a production is given."""
     landing, staging, settings = _landing(spark, options), _staging(spark, options), _settings(options)
-    names, settle = _target_names(options), timedelta(seconds=options.settle)
+    names, settle = _target_names(options), timedelta(seconds=options.settle if options.every else 0)
 
     def promote_arrivals() -> None:
         if options.production:

@@ -190,6 +190,16 @@ def test_a_file_caught_while_it_was_written_is_taken_up_by_the_next_run(spark, t
     assert rows_of(ingest_new_files(landing, area, [CD]), "status") == [("loaded",)]
 
 
+def test_a_rejected_file_is_taken_up_once_its_upload_has_completed(spark, tmp_path):
+    body, staging = csv_file("CD001,U1,1,2,3,4"), StagingArea(spark, tmp_path / "staging")
+    landing = folder_of(spark, tmp_path / "landing", {"raw/a.csv": body[:9]})
+    assert rows_of(ingest_new_files(landing, staging, [CD]), "status") == [("missing_code_column",)]
+    assert ingest_new_files(landing, staging, [CD]) is None
+    for _ in range(2):
+        ingest_new_files(folder_of(spark, tmp_path / "landing", {"raw/a.csv": body}), staging, [CD])
+    assert staging.read(CD).count() == 1
+
+
 def test_a_file_that_the_store_fails_to_deliver_is_staged_later_and_once(spark, tmp_path, scratch):
     body = csv_file("CD001,U1,1,2,3,4")
     landing = folder_of(spark, tmp_path / "landing", {"raw/a.csv": body})
