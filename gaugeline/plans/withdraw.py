@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -33,7 +34,7 @@ def withdraw(
     or `deleted`.
     """
     scratch = Scratch(staging.spark)
-    bad = scratch.store(loads.selectExpr(*LOAD, "true AS withdrawn").distinct())
+    bad = scratch.store(loads.selectExpr(*LOAD, "true AS withdrawn").distinct(), since="string(min(processing_ts))")
     marked = attach(staging.read(family), bad, LOAD, "left")
     order = quoted_list(STAGED_ORDER)
     ids = summarize(
@@ -59,5 +60,6 @@ def withdraw(
     # A replacement keeps the time at which its id was inserted.
     winners = winning_rows(shape(remaining)).drop("updated_at").join(target.read().select("id", "updated_at"), "id")
     target.replace(changed.rows, upsert(attach(backup, changed, ["id"], "left_semi"), winners, shape.values))
-    staging.rewrite(family, lambda rows: attach(rows, bad, LOAD, "left_anti").select(rows.columns))
+    since = datetime.fromisoformat(bad.measured["since"])
+    staging.rewrite(family, lambda rows: attach(rows, bad, LOAD, "left_anti").select(rows.columns), since)
     return report.rows

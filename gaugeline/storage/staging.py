@@ -23,7 +23,7 @@ QUARANTINE = "quarantine"
 # What a commit records of a family or log: its `schema`, its last few `writes`, and the number of the
 # `earlier` commit that lists those before them. A write has its `append_no`, its `folder`, its `oldest`
 # `processing_ts`, and the `newest` of any write up to it.
-_Dataset = dict[str, Any]
+_Dataset = _Write = dict[str, Any]
 _WRITES_PER_COMMIT = 32
 
 
@@ -80,20 +80,26 @@ class StagingArea:
             if unknown := set(added[name].dtypes) - stored:
                 raise ValueError(f"{self._root}/{name} has no columns {sorted(unknown)}")
             write = self._write(name, _last_write(dataset)["append_no"] + 1, added[name], by_table=name not in logs)
-            write["newest"] = max(write["newest"], _last_write(dataset)["newest"])
-            if len(dataset["writes"]) < _WRITES_PER_COMMIT:
-                return dataset | {"writes": [*dataset["writes"], write]}
-            return dataset | {"writes": [write], "earlier": base.number}
+            dataset = _with_write(dataset, write)
+            is_full = len(dataset["writes"]) > _WRITES_PER_COMMIT
+            return dataset | {"writes": dataset["writes"][-1:], "earlier": base.number} if is_full else dataset
 
         self._publish(dict(zip(added, concurrently(self.spark, extended, added))), base)
 
-    def rewrite(self, family: Family, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a family's rows by `change` of them. The old files stay until they are purged."""
+    def rewrite(self, family: Family, change: Callable[[DataFrame], DataFrame], since: datetime | None = None) -> None:
+        """Replace a family's rows by `change` of them. The old files stay until they are purged.
+
+        With `since`, the appends before the first that reached this time are left as they are.
+        """
         base = self._commits.latest()
-        dataset = _dataset_of(family, base)
-        rows = change(self._scan(family.name, dataset).drop("append_no"))
+        older = dataset = _dataset_of(family, base)
+        rows = change(self._scan(family.name, dataset, since).drop("append_no"))
         write = self._write(family.name, _last_write(dataset)["append_no"], rows, by_table=True)
-        self._publish({family.name: _new_dataset(rows.schema, write)}, base)
+        while older["earlier"] and _reaches(older["writes"][0], since):
+            older = self._commits.at(older["earlier"]).state[family.name]
+        kept = [earlier for earlier in older["writes"] if not _reaches(earlier, since)]
+        older = older | {"schema": rows.schema.jsonValue(), "writes": kept}
+        self._publish({family.name: _with_write(older, write)}, base)
 
     def consolidate_logs(self) -> None:
         """Rewrite each log, which gains a folder with every run, as one folder with the same rows."""
@@ -102,11 +108,12 @@ class StagingArea:
         for name in {OUTCOMES, QUARANTINE} & set(base.state):
             rows = self._scan(name, base.state[name]).drop("append_no").hint("rebalance")
             write = self._write(name, _last_write(base.state[name])["append_no"], rows, by_table=False)
-            changes[name] = _new_dataset(rows.schema, write)
+            changes[name] = _with_write(_new_dataset(rows.schema), write)
         self._publish(changes, base)
 
     def read(self, family: Family, tables: Collection[str] | None = None, since: datetime | None = None) -> DataFrame:
         rows = self._scan(family.name, _dataset_of(family, self._commits.latest()), since).drop("append_no")
+        rows = rows.where(f"processing_ts >= {literal(since)}") if since else rows
         return rows if tables is None else rows.where(is_one_of("staging_table", tables))
 
     def read_all(self, registry: Registry) -> DataFrame:
@@ -143,7 +150,7 @@ class StagingArea:
             if folder.startswith("write=") and f"{name}/{folder}" not in used
         ]
 
-    def _write(self, name: str, append_no: int, rows: DataFrame, by_table: bool) -> dict[str, Any]:
+    def _write(self, name: str, append_no: int, rows: DataFrame, by_table: bool) -> _Write:
         folder, observation = f"write={append_no}-{new_write_id()}", Observation()
         times = ("string(min(processing_ts)) AS oldest", "coalesce(string(max(processing_ts)), '') AS newest")
         if by_table:
@@ -152,7 +159,7 @@ class StagingArea:
         writer.parquet(f"{self._root}/{name}/{folder}", partitionBy="staging_table" if by_table else None)
         return {"append_no": append_no, "folder": folder, **observation.get}
 
-    def _writes(self, name: str, dataset: _Dataset) -> Iterator[dict[str, Any]]:
+    def _writes(self, name: str, dataset: _Dataset) -> Iterator[_Write]:
         """Yield a dataset's writes from the last one back, reading older commits only as far as needed."""
         yield from reversed(dataset["writes"])
         while dataset["earlier"]:
@@ -168,23 +175,31 @@ class StagingArea:
         """Read a dataset with `append_no`. Writes that are empty or too old aren't even listed."""
         folder = f"{self._root}/{name}"
         schema = StructType.fromJson(dataset["schema"])
-        least = since.isoformat(sep=" ", timespec="seconds") if since else ""
-        recent = takewhile(lambda write: write["newest"] >= least, self._writes(name, dataset))
+        recent = takewhile(lambda write: _reaches(write, since), self._writes(name, dataset))
         paths = [verbatim(f"{folder}/{write['folder']}") for write in recent if write["oldest"]]
         if not paths:
             return no_rows(self.spark, schema.add("append_no", "long"))
         rows = self.spark.read.schema(schema.add("write", "string")).option("basePath", folder).parquet(*paths)
-        rows = derive(rows, append_no="CAST(substring_index(write, '-', 1) AS bigint)").drop("write")
-        return rows.where(f"processing_ts >= {literal(since)}") if since else rows
+        return derive(rows, append_no="CAST(substring_index(write, '-', 1) AS bigint)").drop("write")
+
+
+def _new_dataset(schema: StructType) -> _Dataset:
+    return {"schema": schema.jsonValue(), "writes": [], "earlier": None}
+
+
+def _with_write(dataset: _Dataset, write: _Write) -> _Dataset:
+    newest = max(write["newest"], _last_write(dataset)["newest"])
+    return dataset | {"writes": [*dataset["writes"], write | {"newest": newest}]}
 
 
-def _new_dataset(schema: StructType, *writes: dict[str, Any]) -> _Dataset:
-    return {"schema": schema.jsonValue(), "writes": list(writes), "earlier": None}
+def _reaches(write: _Write, since: datetime | None) -> bool:
+    """Whether this write or one before it has a row from `since` on."""
+    return since is None or bool(write["newest"]) and datetime.fromisoformat(write["newest"]) >= since
 
 
 def _dataset_of(family: Family, commit: Commit) -> _Dataset:
     return commit.state.get(family.name) or _new_dataset(StructType.fromDDL(family.staging_schema))
 
 
-def _last_write(dataset: _Dataset) -> dict[str, Any]:
+def _last_write(dataset: _Dataset) -> _Write:
     return dataset["writes"][-1] if dataset["writes"] else {"append_no": 0, "newest": ""}

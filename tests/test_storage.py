@@ -62,6 +62,10 @@ def test_staging_commits_stay_small_however_many_appends_there_were(spark, tmp_p
     assert [staging.appended_after(CD, done) for done in (2, 3, 5)] == [(5, T1), (5, T2), (5, None)]
     assert staging.unused_paths() == []
 
+    staging.rewrite(CD, lambda rows: rows.where("month(processing_ts) != 2"), since=T2)
+    assert rows_of(staging.read_all([CD]), "append_no", "processing_ts") == [(1, T1), (5, T1), (5, T3)]
+    assert len(staging.unused_paths()) == 4
+
 
 def test_a_failed_merge_loses_no_row(spark, tmp_path):
     rows = frame(spark, [("a", "C1", 1), ("b", "C2", 2)], ROW)
