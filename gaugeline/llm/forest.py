@@ -1,6 +1,6 @@
 """Candidate pairs of similar sets: neighbours in an LSH forest, and an exact search for what it leaves open.
 
-Both return `a`, `b` and `distance`, with `a < b`, one row per pair, and likelier pairs at a smaller distance.
+Pairs are rows of `a`, `b` and `distance`, once each, with `a < b` and likelier pairs at a smaller distance.
 See Bawa, Condie and Ganesan, "LSH Forest" (2005), and Xiao et al., "Efficient Similarity Joins for
 Near Duplicate Detection" (2008).
 """
@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from gaugeline.functions.sql import derive, summarize
 from gaugeline.llm.minhash import DIGIT_BITS, HASHES, PATH_DIGITS
 from gaugeline.operators.lookup import attach
-from gaugeline.storage.scratch import Scratch
+from gaugeline.storage.scratch import Scratch, Stored
 
 # A region is a subtree of at most this many sets.
 REGION_SIZE = 8
+# Whether a group of rows spans several components.
+MIXED = "min(component) < max(component)"
 
+_PROBE = "struct(node, component, size, rest)"
 _SORTED_TOGETHER = 512
 _SKETCH_SIGMAS = 6
 
@@ -63,42 +66,56 @@ def neighbours(leaves: DataFrame, percent: int) -> DataFrame:
     return summarize(pairs.where(f"a < b AND distance <= {math.ceil(limit)}"), ["a", "b"], distance="min(distance)")
 
 
-def possible_links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame | None:
-    """Return every pair in different components that can reach `percent`, or None if that is none.
+def prefixes(sets: DataFrame, percent: int, scratch: Scratch) -> Stored:
+    """Return the shingles of each set that can be its first in common with a similar set of another component.
 
-    `sets` has `node`, `component` and `shingles`. Only shingles that occur in several components can
+    `sets` has `node`, `component` and `shingles`. Only shingles that occur in several components
     count. With the rarest first, two sets overlap at most in the `rest` from their first common
-    shingle on, which rules out most texts that merely share a passage. The largest component of
-    a shingle is never compared with itself.
+    shingle on, which rules out most texts that merely share a passage.
     """
-
-    def reaches(overlap: str, sizes: str) -> str:
-        return f"{100 + percent}L * {overlap} >= {percent}L * ({sizes})"
-
     postings = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
-    spread = summarize(
-        postings, ["shingle"], frequency="count(1)", smallest="min(size)", mixed="min(component) < max(component)"
-    )
+    spread = summarize(postings, ["shingle"], frequency="count(1)", smallest="min(size)", mixed=MIXED)
     ranked = derive(
         attach(postings, scratch.store(spread.where("mixed")), ["shingle"]),
         rest="row_number() OVER (PARTITION BY node ORDER BY frequency DESC, shingle)",
     )
-    heads = ranked.where(f"100L * rest >= {percent}L * size AND {reaches('rest', 'size + smallest')}")
-    prefixes = scratch.store(heads.select("shingle", "node", "component", "size", "rest"))
-    if not prefixes.count:
-        return None
+    heads = ranked.where(f"100L * rest >= {percent}L * size").where(reaches(percent, "rest", "size + smallest"))
+    return scratch.store(heads.select("shingle", "node", "size", "rest"))
+
+
+def central_links(heads: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pair `prefixes`, which also have their `component`, with the most typical set that has the same shingle.
+
+    In linear time this finds the original of near copies that are too far from each other to be linked.
+    """
+    typical = f"max_by({_PROBE}, struct(rest / size, -size, -node))"
+    centres = summarize(heads, ["shingle"], probe=typical, mixed=MIXED).where("mixed")
+    met = attach(heads, scratch.store(centres), ["shingle"])
+    return _pairs(met.where("component != probe.component"), percent)
+
 
-    shares = summarize(prefixes.rows, ["shingle", "component"], share="count(1)")
+def possible_links(heads: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Like `central_links`, but return every pair of different components that can be similar.
+
+    The largest component of a shingle is never compared with itself.
+    """
+    shares = summarize(heads, ["shingle", "component"], share="count(1)")
     largest = summarize(shares, ["shingle"], largest="max(struct(share, component)).component", rivals="count(1)")
-    contested = attach(prefixes.rows, scratch.store(largest.where("rivals > 1")), ["shingle"])
-    probes = derive(contested.where("component != largest"), probe="struct(node, component, size, rest)")
-    pairs = (
-        attach(contested, scratch.store(probes.select("shingle", "probe")), ["shingle"])
-        .where("component = largest OR component < probe.component")
-        .where(reaches("least(rest, probe.rest)", "size + probe.size"))
-        .selectExpr("least(node, probe.node) AS a", "greatest(node, probe.node) AS b")
-    )
-    return summarize(pairs, ["a", "b"], distance="-count(1)")
+    contested = attach(heads, scratch.store(largest.where("rivals > 1")), ["shingle"])
+    probes = contested.where("component != largest").selectExpr("shingle", f"{_PROBE} AS probe")
+    met = attach(contested, scratch.store(probes), ["shingle"])
+    return _pairs(met.where("component = largest OR component < probe.component"), percent)
+
+
+def reaches(percent: int, overlap: str, sizes: str) -> str:
+    """Whether two sets with this overlap and this sum of sizes have a Jaccard similarity of `percent` or more."""
+    return f"{100 + percent}L * {overlap} >= {percent}L * ({sizes})"
+
+
+def _pairs(met: DataFrame, percent: int) -> DataFrame:
+    possible = met.where(reaches(percent, "least(rest, probe.rest)", "size + probe.size"))
+    ends = possible.selectExpr("least(node, probe.node) AS a", "greatest(node, probe.node) AS b")
+    return summarize(ends, ["a", "b"], distance="-count(1)")
 
 
 def _common_digits(one: str, other: str) -> str:

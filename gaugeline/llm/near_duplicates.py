@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeline.functions.sql import derive, summarize
@@ -26,6 +27,8 @@ from gaugeline.storage.scratch import Scratch, Stored
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
+# Up to this many pairs per set, comparing them all is cheaper than another round of choosing.
+_PAIRS_PER_SET = 4
 _PAIRS_PER_COPY = 512
 _RESULTS = ("n_shingles", "component_id", "kept")
 
@@ -43,28 +46,21 @@ def find_near_duplicates(
     A null or wordless text links with nothing. A row with a null id links with nothing, has a null
     component and is kept. Rows that repeat an id each get a result, and may share their links.
     """
-    scratch = Scratch(docs.sparkSession)
     rows = docs.selectExpr(packed(carried(carry, _RESULTS)), "doc_id", "text")
-    signed = scratch.store(map_column(rows, "text", partial(sign, width=width), SIGNATURE, ["carried", "doc_id"])).rows
-    nodes = _collapse_equal_sets(signed, scratch)
-    leaves = forest.plant(nodes.where("node = doc_id AND n_shingles > 0"), scratch)
-    candidates = scratch.store(derive(forest.neighbours(leaves, percent), low="a", high="b"))
-
-    ends = candidates.rows.selectExpr("explode(array(a, b)) AS node").union(forest.crowded(leaves).select("node"))
-    texts = attach(docs.selectExpr("doc_id AS node", "text"), scratch.store(ends.distinct()), ["node"], "left_semi")
-    sets = map_column(
-        texts.distinct(),
-        "text",
-        lambda column: {"shingles": shingle_sets(column, width).to_lists()},
-        "shingles array<bigint>",
-        ["node"],
-    )
-    groups = _Groups(scratch.store(sets), percent, scratch)
-    groups.confirm(candidates)
-    groups.settle(forest.crowded(leaves))
-    return groups.label(nodes, "node", "component_id").selectExpr(
-        "carried.*", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
-    )
+    with Scratch(docs.sparkSession) as scratch:
+        signed = scratch.store(map_column(rows, "text", partial(sign, width=width), SIGNATURE, ["carried", "doc_id"]))
+        nodes = _collapse_equal_sets(signed.rows, scratch)
+        leaves = forest.plant(nodes.where("node = doc_id AND n_shingles > 0"), scratch)
+        candidates = scratch.store(derive(forest.neighbours(leaves, percent), low="a", high="b"))
+        crowded = forest.crowded(leaves)
+
+        involved = candidates.rows.selectExpr("explode(array(a, b)) AS node").union(crowded.select("node"))
+        groups = _Groups(_sets_of(involved, docs, width, scratch), percent, scratch)
+        groups.confirm(candidates)
+        groups.settle(crowded)
+        grouped = groups.label(nodes, "node", "component_id").select("carried", "doc_id", "n_shingles", "component_id")
+        result = Scratch(docs.sparkSession).store(grouped).rows
+    return result.selectExpr("carried.*", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -90,6 +86,16 @@ def _collapse_equal_sets(signed: DataFrame, scratch: Scratch) -> DataFrame:
     return derive(rows, node="IF(first_id < doc_id, first_id, doc_id)")
 
 
+def _sets_of(nodes: DataFrame, docs: DataFrame, width: int, scratch: Scratch) -> Stored:
+    """Shingle these documents once more. Storing every set at first would take more space than the corpus."""
+
+    def shingles(column: pa.Array) -> dict:
+        return {"shingles": shingle_sets(column, width).to_lists()}
+
+    texts = attach(docs.selectExpr("doc_id AS node", "text"), scratch.store(nodes.distinct()), ["node"], "left_semi")
+    return scratch.store(map_column(texts.distinct(), "text", shingles, "shingles array<bigint>", ["node"]))
+
+
 class _Groups:
     """The connected components of the links that are confirmed so far."""
 
@@ -113,7 +119,7 @@ class _Groups:
         components. That makes most of the others needless.
         """
         for choice in (["b"], ["low", "high"]):
-            if pending.count > self._sets.count:
+            if pending.count > _PAIRS_PER_SET * self._sets.count:
                 best = summarize(pending.rows, choice, pair="min(struct(distance, a, b, low, high))").select("pair.*")
                 untried = pending.rows.join(self._link(best), ["a", "b"], "left_anti")
                 pending = self._between_components(untried)
@@ -123,14 +129,16 @@ class _Groups:
     def settle(self, crowded: DataFrame) -> None:
         """Find the remaining links under those crowded roots that still hold several components."""
         members = self.label(crowded, "node", "component")
-        roots = summarize(members, ["root"], mixed="min(component) < max(component)").where("mixed")
+        roots = summarize(members, ["root"], mixed=forest.MIXED).where("mixed")
         if not (mixed := self._scratch.store(roots)).count:
             return
         unsettled = attach(members, mixed, ["root"], "left_semi")
         nodes = self._scratch.store(unsettled.select("node", "component").distinct())
-        pairs = forest.possible_links(attach(self._sets.rows, nodes, ["node"]), self._percent, self._scratch)
-        if pairs is not None:
-            self.confirm(self._between_components(pairs))
+        heads = forest.prefixes(attach(self._sets.rows, nodes, ["node"]), self._percent, self._scratch)
+        if heads.count:
+            for search in (forest.central_links, forest.possible_links):
+                pairs = search(self.label(heads.rows, "node", "component"), self._percent, self._scratch)
+                self.confirm(self._between_components(pairs))
 
     def _between_components(self, pairs: DataFrame) -> Stored:
         apart = self.label(self.label(pairs, "a", "of_a"), "b", "of_b").where("of_a != of_b")
@@ -139,9 +147,9 @@ class _Groups:
 
     def _link(self, pairs: DataFrame) -> DataFrame:
         """Merge the components of the pairs that are similar, and return all pairs that were compared."""
-        rows = derive(self._with_sets(pairs), common="size(array_intersect(a_set, b_set))")
-        similar = f"100L * common >= {self._percent}L * (size(a_set) + size(b_set) - common) AS similar"
-        compared = self._scratch.store(rows.selectExpr("a", "b", "low", "high", similar), links="count_if(similar)")
+        similar = forest.reaches(self._percent, "size(array_intersect(a_set, b_set))", "size(a_set) + size(b_set)")
+        verdicts = self._with_sets(pairs).selectExpr("a", "b", "low", "high", f"{similar} AS similar")
+        compared = self._scratch.store(verdicts, links="count_if(similar)")
         if compared.measured["links"]:
             merged = self._scratch.store(
                 connected_components(compared.rows.where("similar").select("low", "high"), self._scratch)

@@ -30,14 +30,18 @@ def grouped_plainly(texts):
     return [(at, len(set_of(text)), label, at == label) for at, (text, label) in enumerate(zip(texts, labels))]
 
 
+def changed(chance, text, count):
+    places = chance.sample(range(len(text)), count)
+    return [f"x{chance.random()}" if at in places else word for at, word in enumerate(text)]
+
+
 def hard_corpus(seed, group):
     """Copies, a loose group around one text, a drifting chain, pairs at the threshold and a shared passage."""
     chance = random.Random(seed)
     base, passage, chain = words(chance, 120), words(chance, 64), words(chance, 400)
     texts = [passage] * (seed % 2) + [base[:50]] * group
     for _ in range(group):
-        changed = set(chance.sample(range(120), chance.randint(1, 5)))
-        texts.append([f"x{chance.random()}" if at in changed else word for at, word in enumerate(base)])
+        texts.append(changed(chance, base, chance.randint(1, 5)))
         texts.append(passage + words(chance, chance.randint(4, 30)))
     texts += [chain[start : start + 100] for start in range(0, 300, 12)]
     for _ in range(10):
@@ -66,16 +70,29 @@ def test_a_dense_group_gets_a_bounded_number_of_candidates(spark, scratch):
     assert pairs.count() < 1500 * 60
 
 
+def heads_of(spark, scratch, texts, components):
+    sets = shingle_sets(pa.array(texts), 5).to_lists()
+    rows = spark.createDataFrame(pa.table({"node": range(len(texts)), "component": components, "shingles": sets}))
+    return forest.prefixes(rows, 75, scratch).rows.join(rows.select("node", "component"), "node")
+
+
 def test_the_exact_search_misses_no_link_between_components(spark, scratch):
     texts = hard_corpus(2, 60)
     components = [0 if at % 3 else at for at in range(len(texts))]
-    sets = shingle_sets(pa.array(texts), 5).to_lists()
-    columns = {"node": range(len(texts)), "component": components, "shingles": sets}
-    found = set(rows_of(forest.possible_links(spark.createDataFrame(pa.table(columns)), 75, scratch), "a", "b"))
+    found = set(rows_of(forest.possible_links(heads_of(spark, scratch, texts, components), 75, scratch), "a", "b"))
     assert found >= {(a, b) for a, b in links_of(texts) if components[a] != components[b]}
     assert all(components[a] != components[b] for a, b in found)
 
 
+def test_copies_that_link_only_to_their_original_meet_it_without_meeting_each_other(spark, scratch):
+    chance, original = random.Random(8), prose(1, 100).split()
+    copies = [changed(chance, original, 2) for _ in range(500)]
+    heads = heads_of(spark, scratch, list(map(" ".join, [*copies, original])), range(501))
+    found = set(rows_of(forest.central_links(heads, 75, scratch), "a", "b"))
+    assert found >= {(copy, 500) for copy in range(500)}
+    assert len(found) < 1500
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1), prose(2)
     texts = [text, text, text.replace(" ", "\n"), other, None, None, other]
