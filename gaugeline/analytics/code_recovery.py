@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.families import CODE
-from gaugeline.functions.sql import derive, quoted, quoted_list, summarize
+from gaugeline.functions.sql import derive, quoted, summarize
 from gaugeline.functions.values import is_complete
-from gaugeline.operators.clean import keep_valid_codes
 from gaugeline.operators import lookup
+from gaugeline.operators.clean import keep_valid_codes
+from gaugeline.operators.sample import draw
 from gaugeline.storage.scratch import Scratch
 
 CHOICE_ROWS = 20_000
@@ -117,7 +118,6 @@ def fit_code_model(rows: DataFrame, measures: Sequence[str], choice_rows: int =
     penalties = np.log(scales).sum(axis=1) - np.log(counts)
     robust = CodeModel(measures, codes, quartiles[..., 1], scales, penalties, heavy_tails=True)
 
-    drawn = training.select(CODE, *map(quoted, measures)).orderBy(F.expr(f"xxhash64({quoted_list(measures)})"))
     with Scratch(rows.sparkSession) as scratch:
-        sample = scratch.store(drawn.limit(choice_rows)).rows
+        sample = scratch.store(draw(training.select(CODE, *map(quoted, measures)), choice_rows, counts.sum())).rows
         return max((robust, plain), key=lambda model: model.predict(sample).where(f"predicted_code = {CODE}").count())

@@ -17,6 +17,7 @@ from gaugeline.families import Family, Registry
 from gaugeline.functions.sql import derive, literal_list, summarize
 from gaugeline.functions.values import corrected_code, is_number, is_well_formed, to_number
 from gaugeline.operators.lookup import attach
+from gaugeline.operators.sample import draw
 from gaugeline.operators.validate import by_family, check_headers, header_of
 from gaugeline.session import tasks_for
 from gaugeline.sources.csv_files import CsvFiles
@@ -42,6 +43,7 @@ _TRAITS = (
           'decimals ' || length(substring_index(field, '.', -1)))""",
     "'size for ' || record_code || ' ' || floor(25 * asinh(number))",
 )
+_FILE = ("source_file", "family", "header_is_data")
 _COLUMN = ("source_file", "header_is_data", "column_no", "found_name")
 
 
@@ -56,29 +58,31 @@ def suggest_mappings(files: CsvFiles, registry: Registry, training_records: int
     the name beats the family's other names.
     `header_is_data` marks files whose first record holds a code or a number and so is no header at all.
     """
-    counts = files.scratch.store(_count_traits(files, registry, training_records)).rows
+    counts = files.scratch.store(_count_traits(_records(files, registry, training_records), registry)).rows
     model = files.scratch.store(_learn(counts.where("source_file IS NULL")))
     unmapped = _with_family(counts.where("source_file IS NOT NULL").drop("family"), registry)
     return _assign(_score(attach(unmapped, model, ["family", "trait"], "left"), registry))
 
 
-def _count_traits(files: CsvFiles, registry: Registry, training_records: int) -> DataFrame:
-    """Count traits per column. Accepted files are pooled by family, under a null `source_file`."""
+def _records(files: CsvFiles, registry: Registry, training_records: int) -> DataFrame:
+    """Return all records of the files to map, and a sample of the accepted files' under a null `source_file`."""
     pieces = derive(
         check_headers(files, registry).where("fault IS NULL"),
         source_file="IF(verdict = 'accepted', NULL, source_file)",
         header_is_data=f"""verdict = 'missing_code_column'
                            AND exists(header, name -> {is_well_formed("name")} OR {is_number("name")})""",
     )
-    file = ("source_file", "family", "header_is_data")
-    records = pieces.selectExpr(
-        *file,
-        "header",
-        "explode_outer(IF(header_is_data AND rows_before = 0, array_append(records, header), records)) AS record",
-    )
-    drawn = derive(records.where("source_file IS NULL"), lot="xxhash64(record)").orderBy("lot").limit(training_records)
-    training = drawn.drop("lot").repartition(tasks_for(drawn.sparkSession))
-    records = records.where("source_file IS NOT NULL").union(training)
+    sized = derive(pieces, accepted="nvl2(source_file, 0, size(records))", records="nvl2(source_file, records, NULL)")
+    unmapped = files.scratch.store(sized, accepted="coalesce(sum(accepted), 0)")
+    record = "explode_outer(IF(header_is_data AND rows_before = 0, array_append(records, header), records)) AS record"
+    accepted = pieces.where("source_file IS NULL").selectExpr(*_FILE, "header", record)
+    training = draw(accepted, training_records, unmapped.measured["accepted"])
+    others = unmapped.rows.where("source_file IS NOT NULL").selectExpr(*_FILE, "header", record)
+    return others.union(training.repartition(tasks_for(pieces.sparkSession)))
+
+
+def _count_traits(records: DataFrame, registry: Registry) -> DataFrame:
+    """Count traits per column. Accepted files are pooled by family."""
     families = literal_list(family.name for family in registry)
     described = derive(
         records,
@@ -87,7 +91,7 @@ def _count_traits(files: CsvFiles, registry: Registry, training_records: int) ->
         numbers=f"transform(record, field -> {to_number('field')})",
     )
     cells = derive(described, record_code="get(array_compact(codes), 0)").selectExpr(
-        *file,
+        *_FILE,
         "record_code",
         """inline(transform(header, (name, at) -> struct(
                at + 1 AS column_no,

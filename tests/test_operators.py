@@ -11,6 +11,7 @@ from gaugeline.functions.sql import literal
 from gaugeline.operators import lookup
 from gaugeline.operators.graph import connected_components, find_roots
 from gaugeline.operators.ranks import order_statistics
+from gaugeline.operators.sample import draw
 from tests.builders import frame
 from tests.compare import rows_of
 
@@ -92,3 +93,11 @@ def test_components_of_a_shuffled_path_a_star_and_loose_edges(spark, scratch, ei
 
     found = connected_components(frame(spark, edges, "a int, b int"), scratch).collect()
     assert sorted(found) == sorted((node, least) for node, least in labels.items() if node != least)
+
+
+def test_a_sample_is_bounded_varied_and_independent_of_the_partitioning(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS value")
+    sample = rows_of(draw(rows, 100, 30_000))
+    assert len(set(sample)) == 100
+    assert rows_of(draw(rows.repartition(3), 100, 30_000)) == sample
+    assert rows_of(draw(spark.range(3), 100, 3)) == [(0,), (1,), (2,)]
