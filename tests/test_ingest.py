@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -128,11 +129,11 @@ def test_quarantine_keeps_dropped_rows_as_they_were_written(staging):
 
 def test_splitting_files_into_pieces_changes_nothing(spark, tmp_path):
     rng = random.Random(3)
-    files = {f"raw/{at}.csv": made_up_file(rng) for at in range(200)}
+    folder = folder_of(spark, tmp_path / "landing", {f"raw/{at}.csv": made_up_file(rng) for at in range(200)})
     results = []
     for piece_bytes in (1 << 20, 90):
         area = StagingArea(spark, tmp_path / f"staging{piece_bytes}")
-        landing = folder_of(spark, tmp_path / "landing", files, piece_bytes=piece_bytes)
+        landing = replace(folder, piece_bytes=piece_bytes)
         outputs = [ingest(landing, area, clock=T1, quarantine=True), area.log(QUARANTINE)]
         outputs.append(area.read_all(STANDARD_FAMILIES))
         results.append([rows_of(output.drop("run_id", "detail")) for output in outputs])
