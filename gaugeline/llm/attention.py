@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ PADDING = -1
 BATCH_WINDOWS = 2048
 
 _BRANCHES = 16
-_LOGIT_LIMIT = 30.0
+_LOGIT_LIMIT = 40.0
 
 # By parameter: the rows that a batch touches, and the gradient for those.
 Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
@@ -49,14 +50,19 @@ class _Activations(NamedTuple):
     states: np.ndarray
 
 
-class _Level(NamedTuple):
-    """The tokens that reach one depth of the tree, ordered by node, and their probabilities for its branches."""
+class _Choices(NamedTuple):
+    """The branches that a batch of targets takes, with one column of `odds` for each.
 
-    tokens: np.ndarray
+    `order` sorts the targets by leaf, which makes those under any node a slice. `nodes` gives for each
+    node in use its slice of targets and its slice of columns. `owners` are the targets of the columns.
+    """
+
+    order: np.ndarray
     states: np.ndarray
-    nodes: list[tuple[int, slice]]
-    shares: np.ndarray
-    chosen: np.ndarray
+    nodes: list[tuple[int, slice, slice]]
+    owners: np.ndarray
+    odds: np.ndarray
+    taken: np.ndarray
 
 
 class AttentionModel:
@@ -66,7 +72,7 @@ class AttentionModel:
         """Start as the unigram model of `counts`, which has one count per id."""
         self.shape = shape
         self.boundary = len(counts) - 1
-        self._paths, log_shares = _huffman_tree(counts + 0.1)
+        self._leaves, self._bounds, log_shares = _huffman_tree(counts + 0.1)
         random = np.random.default_rng(seed)
         initial = {
             "embedding": random.normal(0, 0.3, (len(counts), shape.width)),
@@ -76,8 +82,9 @@ class AttentionModel:
             "up": random.normal(0, 0.2, (shape.width, shape.hidden)),
             "down": random.normal(0, 0.1, (shape.hidden, shape.width)),
             "branch": np.zeros((len(log_shares), shape.width, _BRANCHES)),
-            "bias": log_shares,
         }
+        # The last feature of a state is always 1, so its weights are the branches' biases.
+        initial["branch"][:, -1] = log_shares
         self.weights = {name: values.astype(np.float32) for name, values in initial.items()}
         self._squares = {name: np.ones_like(values) for name, values in self.weights.items()}
 
@@ -109,10 +116,9 @@ class AttentionModel:
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Return the log probability at each scored place of each window, and 0 for padding."""
         targets = windows[:, -self.shape.stride :].ravel()
-        totals = np.zeros(len(targets))
-        for level in self._descend(self._forward(windows).states, targets):
-            totals[level.tokens] += np.log(level.shares.take(level.chosen))
-        return totals.reshape(len(windows), -1)
+        made = self._choices(self._forward(windows).states, targets)
+        log_shares = np.log(made.odds.take(made.taken) / made.odds.sum(axis=0))
+        return np.bincount(made.order.take(made.owners), log_shares, len(targets)).reshape(len(windows), -1)
 
     def gradients(self, windows: np.ndarray) -> Gradients:
         """Differentiate the negative sum of `log_probabilities`."""
@@ -152,45 +158,44 @@ class AttentionModel:
         queries = (current @ weights["query"]).reshape(-1, stride, width)
         distances = self._distances()
         causal_prior = np.exp(weights["distance"][distances]) * (distances >= 0)
-        attention = _softmax(queries @ inputs.transpose(0, 2, 1), causal_prior)
+        attention = _exp(queries @ inputs.transpose(0, 2, 1))
+        attention *= causal_prior
+        attention *= 1 / _row_sums(attention)
         gathered = (attention @ inputs).reshape(-1, width)
         mixed = current + gathered @ weights["value"]
         inner = np.maximum(mixed @ weights["up"], 0)
         states = mixed + inner @ weights["down"]
+        states[:, -1] = 1
         return _Activations(inputs, current, queries, attention, gathered, mixed, inner, states)
 
-    def _descend(self, states: np.ndarray, targets: np.ndarray) -> Iterator[_Level]:
-        branch, bias = self.weights["branch"], self.weights["bias"]
-        tokens = np.flatnonzero(targets != PADDING)
-        for steps_by_id in self._paths:
-            steps = steps_by_id.take(targets.take(tokens))
-            order = np.flatnonzero(steps >= 0)
-            if not len(order):
-                return
-            order = order.take(np.argsort(steps.take(order).astype(np.min_scalar_type(bias.size)), kind="stable"))
-            tokens, steps = tokens.take(order), steps.take(order)
-            numbers = steps // _BRANCHES
-            cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(tokens)]
-            nodes = list(zip(numbers[cuts[:-1]].tolist(), map(slice, cuts, cuts[1:])))
-            here, logits = states.take(tokens, axis=0), bias.take(numbers, axis=0)
-            for node, part in nodes:
-                logits[part] += here[part] @ branch[node]
-            yield _Level(tokens, here, nodes, _softmax(logits), (np.arange(len(tokens)) - numbers) * _BRANCHES + steps)
+    def _choices(self, states: np.ndarray, targets: np.ndarray) -> _Choices:
+        leaves = self._leaves.take(targets)
+        order = np.argsort(leaves, kind="stable")
+        cuts = offsets_of(np.bincount(leaves, minlength=len(self._leaves))).take(self._bounds)
+        used = np.flatnonzero(cuts[:, -1] > cuts[:, 0])
+        firsts, ends = cuts[used, 0], cuts[used, -1]
+        columns = offsets_of(ends - firsts).tolist()
+        nodes = list(zip(used.tolist(), map(slice, firsts.tolist(), ends.tolist()), map(slice, columns, columns[1:])))
+
+        states, logits = states.take(order, axis=0), np.empty((_BRANCHES, columns[-1]), states.dtype)
+        for node, under, own in nodes:
+            np.matmul(self.weights["branch"][node].T, states[under].T, out=logits[:, own])
+        rows = np.repeat(np.tile(np.arange(_BRANCHES) * columns[-1], len(used)), np.diff(cuts[used]).ravel())
+        return _Choices(order, states, nodes, ranges(firsts, ends - firsts), _exp(logits), rows + np.arange(len(rows)))
 
     def _tree_gradients(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, Gradients]:
-        d_states, ones = np.zeros_like(states), np.ones(len(states), states.dtype)
-        nodes, d_branch, d_bias = [], [], []
-        for level in self._descend(states, targets):
-            d_logits, d_here = level.shares, d_states.take(level.tokens, axis=0)
-            d_logits.ravel()[level.chosen] -= 1
-            for node, part in level.nodes:
-                nodes.append(node)
-                d_branch.append(level.states[part].T @ d_logits[part])
-                d_bias.append(ones[part] @ d_logits[part])
-                d_here[part] += d_logits[part] @ self.weights["branch"][node].T
-            d_states[level.tokens] = d_here
-        rows = np.array(nodes)
-        return d_states, {"branch": (rows, np.array(d_branch)), "bias": (rows, np.array(d_bias))}
+        made = self._choices(states, targets)
+        d_logits, d_sorted, d_branch = made.odds, np.zeros_like(states), []
+        d_logits *= 1 / d_logits.sum(axis=0)
+        d_logits.ravel()[made.taken] -= 1
+        for node, under, own in made.nodes:
+            d_branch.append(made.states[under].T @ d_logits[:, own].T)
+            d_sorted[under] += d_logits[:, own].T @ self.weights["branch"][node].T
+        places = np.empty_like(made.order)
+        places[made.order] = np.arange(len(places))
+        d_states = d_sorted.take(places, axis=0)
+        d_states[:, -1] = 0
+        return d_states, {"branch": (np.array([node for node, _, _ in made.nodes]), np.array(d_branch))}
 
 
 def _batches(windows: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -203,44 +208,40 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return (matrix.reshape(-1, length) @ np.ones(length, matrix.dtype)).reshape(*matrix.shape[:-1], 1)
 
 
-def _softmax(logits: np.ndarray, prior: np.ndarray | None = None) -> np.ndarray:
-    """Normalise in place along the last axis. A `prior` of 0 masks a place."""
-    np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-    if prior is not None:
-        logits *= prior
-    logits *= 1 / _row_sums(logits)
-    return logits
+def _exp(logits: np.ndarray) -> np.ndarray:
+    """Exponentiate in place. Looking for extremes is much cheaper than always clipping them."""
+    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _sum_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the distinct `rows` of a table of `size`, and for each the sum of its `values`."""
     places = np.zeros(size, np.int64)
     places[rows] = 1
-    touched, width = np.flatnonzero(places), values.shape[1]
-    places[touched] = np.arange(len(touched)) * width
-    sums = np.zeros(len(touched) * width, values.dtype)
-    np.add.at(sums, (places[rows, None] + np.arange(width)).ravel(), values.ravel())
-    return touched, sums.reshape(-1, width)
+    touched = np.flatnonzero(places)
+    places[touched] = np.arange(len(touched))
+    groups = places[rows]
+    return touched, np.column_stack([np.bincount(groups, column) for column in values.T]).astype(values.dtype)
 
 
-def _huffman_tree(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return by depth and id the step taken, as `node * _BRANCHES + branch` or -1, and each branch's log share.
+def _huffman_tree(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return each id's leaf, and by node the leaves at which its branches begin and end, and their log shares.
 
-    Only the deepest node can lack branches. Those get a share too small to matter.
+    Leaves are numbered from left to right, and `PADDING` gets a number beyond them. Only the deepest
+    node can lack branches; those hold no leaf and get a share too small to matter.
     """
     heap = [(weight, number, [number]) for number, weight in enumerate(weights.tolist())]
     heapq.heapify(heap)
-    upward, log_shares = [[] for _ in weights], []
-    count = (len(heap) - 2) % (_BRANCHES - 1) + 2
+    first_ids, sizes, log_shares = [], [], []
+    missing = (1 - len(heap)) % (_BRANCHES - 1)
     while len(heap) > 1:
-        children = [heapq.heappop(heap) for _ in range(count)]
-        for branch, (_, _, ids) in enumerate(children):
-            for number in ids:
-                upward[number].append(len(log_shares) * _BRANCHES + branch)
-        sizes = np.array([weight for weight, _, _ in children])
-        heapq.heappush(heap, (sizes.sum(), len(weights) + len(log_shares), [n for _, _, ids in children for n in ids]))
-        log_shares.append([*np.log(sizes / sizes.sum()), *[-_LOGIT_LIMIT] * (_BRANCHES - count)])
-        count = _BRANCHES
-    depth = max(map(len, upward))
-    paths = np.array([steps[::-1] + [-1] * (depth - len(steps)) for steps in upward], np.int32)
-    return np.ascontiguousarray(paths.T), np.array(log_shares)
+        shares, _, branches = zip(*(heapq.heappop(heap) for _ in range(_BRANCHES - missing)))
+        heapq.heappush(heap, (sum(shares), len(weights) + len(sizes), list(chain.from_iterable(branches))))
+        first_ids.append(branches[0][0])
+        sizes.append([0, *map(len, branches), *[0] * missing])
+        log_shares.append([*np.log(np.divide(shares, sum(shares))), *[-_LOGIT_LIMIT / 2] * missing])
+        missing = 0
+    leaves = np.append(np.argsort(heap[0][2]), len(weights))
+    bounds = leaves[first_ids, None] + np.cumsum(sizes, axis=1)
+    return leaves.astype(np.min_scalar_type(len(weights))), bounds, np.array(log_shares)
