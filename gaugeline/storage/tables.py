@@ -111,8 +111,10 @@ class KeyedTable:
     def _rewrite(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that `rows` touch by `merge` of their stored rows and `rows`."""
         base = self._commits.latest()
+        lacking = {name: "NULL" for name in self._scan(base, ()).columns if name not in (*rows.columns, _PART)}
+        placed = derive(derive(rows, **lacking), **{_PART: base.state["partition_by"]}).drop(*lacking)
         with Scratch(self.spark) as scratch:
-            source = scratch.store(derive(rows, **{_PART: base.state["partition_by"]}), own=f"collect_set({_PART})")
+            source = scratch.store(placed, own=f"collect_set({_PART})")
             touched = self._touched_by(source, base)
             stored = self._scan(base, touched)
             merged = merge(stored, source.rows)

@@ -33,7 +33,7 @@ def test_the_very_first_merge_of_one_code_rewrites_only_that_code(spark, tmp_pat
     table = KeyedTable(spark, tmp_path).create(rows)
     before, files_before = table.read(), set(tmp_path.rglob("*.parquet"))
 
-    one_code = rows.where("production_code = 'CD001'").selectExpr("id", "production_code", "1 AS value", "'x' AS note")
+    one_code = rows.where("production_code = 'CD001'").selectExpr("id", "1 AS value", "'x' AS note")
     table.upsert(one_code, ["value", "note"])
 
     (written,) = set(tmp_path.rglob("*.parquet")) - files_before
@@ -70,8 +70,7 @@ def test_staging_commits_stay_small_however_many_appends_there_were(spark, tmp_p
 def test_a_failed_merge_loses_no_row(spark, tmp_path):
     rows = frame(spark, [("a", "C1", 1), ("b", "C2", 2)], ROW)
     table = KeyedTable(spark, tmp_path).create(rows)
-    value = "int(IF(id = 8, raise_error('lost'), id)) AS value"
-    failing = spark.range(9).selectExpr("string(id) AS id", "'C1' AS production_code", value)
+    failing = spark.range(9).selectExpr("string(id) AS id", "int(IF(id = 8, raise_error('lost'), id)) AS value")
     with pytest.raises(PySparkException, match="lost"):
         table.upsert(failing, ["value"])
     assert rows_of(table.read()) == rows_of(rows)
