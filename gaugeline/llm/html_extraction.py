@@ -9,11 +9,11 @@ from itertools import compress
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from gaugeline.functions.sql import derive
 from gaugeline.llm.batches import map_column
 from gaugeline.llm.crf import Chain, ChainCrf
 from gaugeline.llm.html_blocks import describe, leaf_blocks
 from gaugeline.llm.page_labels import LabelledPage, label_pages
+from gaugeline.operators.sample import draw
 
 TRAINING_PAGES = 200
 TRAINING_PAGE_BYTES = 256 << 10
@@ -36,13 +36,14 @@ def extract_text(pages: DataFrame, model: ChainCrf, carry: Sequence[str] = ("pag
     """Return each page's main `text`, its `n_chars`, and `n_blocks` and `n_main_blocks`, without a shuffle.
 
     The text is the blocks of `html` that the model labels as main, in page order and one per line.
-    A page that is null, empty or all furniture gives an empty text. Repeated blocks stay.
+    A page that is null, empty or all furniture gives an empty text. Repeated blocks stay, and bytes
+    that aren't UTF-8 become U+FFFD.
     """
 
     def extract(column: pa.Array) -> dict:
         texts, n_blocks, n_main_blocks = [], [], []
-        for html in column.to_pylist():
-            blocks = leaf_blocks(html)
+        for html in column.cast(pa.large_binary()).fill_null(b"").to_pylist():
+            blocks = leaf_blocks(html.decode(errors="replace"))
             main = [block.text for block in compress(blocks, model.decode(describe(blocks)))]
             texts.append("\n".join(main))
             n_blocks.append(len(blocks))
@@ -55,7 +56,7 @@ def extract_text(pages: DataFrame, model: ChainCrf, carry: Sequence[str] = ("pag
 
 def _sample(pages: DataFrame, count: int) -> list[Row]:
     fitting = pages.where(f"octet_length(html) BETWEEN 1 AND {TRAINING_PAGE_BYTES}")
-    return derive(fitting, lot="xxhash64(html)").orderBy("lot").take(count)
+    return draw(fitting, count, pages.count()).collect()
 
 
 def _fit(pages: Iterable[LabelledPage]) -> ChainCrf:

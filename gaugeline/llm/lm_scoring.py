@@ -26,6 +26,7 @@ from gaugeline.llm.attention import Architecture, AttentionModel
 from gaugeline.llm.batches import DOC_ID, Shared, carried, map_column, packed, slices
 from gaugeline.llm.pieces import Vocabulary
 from gaugeline.operators.lookup import attach
+from gaugeline.operators.sample import draw
 from gaugeline.storage.scratch import Scratch, Stored
 
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 10 = 0, true)"
@@ -143,10 +144,8 @@ def train_language_model(
 
 
 def _warm_up(network: AttentionModel, lexicon: _Lexicon, training: DataFrame, wanted: int, available: int) -> None:
-    drawn = derive(training, lot="pmod(xxhash64(text), 1000000000000)").where(
-        f"lot < {2e12 * wanted / max(available, 1)}D AND octet_length(text) <= {WARM_UP_DOC_BYTES}"
-    )
-    sample = [row.text for row in drawn.orderBy("lot").take(wanted)]
+    short = training.where(f"octet_length(text) <= {WARM_UP_DOC_BYTES}")
+    sample = [row.text for row in draw(short, wanted, available).collect()]
     windows = network.windows(lexicon.read(pa.array(sample, pa.string()))[0]).values
     network.train(windows, np.random.default_rng(0), _WARM_UP_BATCH)
 
