@@ -4,6 +4,9 @@ It has one block: single-head attention with a learned bias per distance, then a
 each added to its input. The output is a softmax along the paths of a Huffman tree over the
 vocabulary, which is exactly normalised and costs a few small products per token instead of one of the
 vocabulary's size.
+
+A batch is worked through in tiles whose intermediate arrays fit into a core's cache. The tiles
+change no result: their gradients are added up before the optimiser takes its step.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +26,8 @@ BATCH_WINDOWS = 2048
 
 _BRANCHES = 16
 _LOGIT_LIMIT = 40.0
+_TILE_WINDOWS = 256
+_TILE_CHOICES = 3600
 
 # By parameter: the rows that a batch touches, and the gradient for those.
 Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
@@ -41,6 +46,7 @@ class Architecture:
 
 class _Activations(NamedTuple):
     inputs: np.ndarray
+    keys: np.ndarray
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -51,16 +57,13 @@ class _Activations(NamedTuple):
 
 
 class _Choices(NamedTuple):
-    """The branches that a batch of targets takes, with one column of `odds` for each.
+    """A tile of the branches that sorted targets take, with one column of `odds` for each.
 
-    `order` sorts the targets by leaf, which makes those under any node a slice. `nodes` gives for each
-    node in use its slice of targets and its slice of columns. `owners` are the targets of the columns.
+    `nodes` gives for each node its slice of targets and its slice of columns. `taken` holds the flat
+    places in `odds` of the branches that lead to the targets.
     """
 
-    order: np.ndarray
-    states: np.ndarray
     nodes: list[tuple[int, slice, slice]]
-    owners: np.ndarray
     odds: np.ndarray
     taken: np.ndarray
 
@@ -73,6 +76,9 @@ class AttentionModel:
         self.shape = shape
         self.boundary = len(counts) - 1
         self._leaves, self._bounds, log_shares = _huffman_tree(counts + 0.1)
+        places = np.arange(shape.context)
+        # How far each place of a window lies before each scored place. The future is negative.
+        self._distances = places[-shape.stride :, None] - places
         random = np.random.default_rng(seed)
         initial = {
             "embedding": random.normal(0, 0.3, (len(counts), shape.width)),
@@ -102,12 +108,14 @@ class AttentionModel:
 
     def score(self, ids: Ragged) -> np.ndarray:
         """Return the natural log probability of each text, its end included."""
+        _keep_freed_memory()
         windows = self.windows(ids)
         totals = [self.log_probabilities(batch).sum(axis=1) for batch in _batches(windows.values, BATCH_WINDOWS)]
         return np.add.reduceat(np.concatenate(totals), windows.offsets[:-1])
 
     def train(self, windows: np.ndarray, random: np.random.Generator, batch_windows: int = BATCH_WINDOWS) -> None:
         """Make one pass over windows, in random order, with AdaGrad."""
+        _keep_freed_memory()
         for batch in _batches(random.permutation(windows), batch_windows):
             for name, (rows, gradient) in self.gradients(batch).items():
                 self._squares[name][rows] = squares = self._squares[name][rows] + gradient**2
@@ -115,97 +123,144 @@ class AttentionModel:
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Return the log probability at each scored place of each window, and 0 for padding."""
-        targets = windows[:, -self.shape.stride :].ravel()
-        made = self._choices(self._forward(windows).states, targets)
-        log_shares = np.log(made.odds.take(made.taken) / made.odds.sum(axis=0))
-        return np.bincount(made.order.take(made.owners), log_shares, len(targets)).reshape(len(windows), -1)
+        order, cuts = self._sort_targets(windows)
+        states = np.concatenate([self._forward(tile).states for tile in _batches(windows, _TILE_WINDOWS)])
+        totals = np.zeros(len(order))
+        for made in self._choices(states.take(order, axis=0), cuts):
+            log_shares = np.log(made.odds.take(made.taken) / _column_sums(made.odds)).astype(totals.dtype)
+            for _, under, own in made.nodes:
+                totals[under] += log_shares[own]
+        return totals.take(_inverse(order)).reshape(len(windows), -1)
 
     def gradients(self, windows: np.ndarray) -> Gradients:
         """Differentiate the negative sum of `log_probabilities`."""
-        weights, width, stride = self.weights, self.shape.width, self.shape.stride
-        seen = self._forward(windows)
-        d_states, gradients = self._tree_gradients(seen.states, windows[:, -stride:].ravel())
-        d_inner = (d_states @ weights["down"].T) * (seen.inner > 0)
-        d_mixed = d_states + d_inner @ weights["up"].T
-        d_gathered = d_mixed @ weights["value"].T
-        mean = _row_sums(d_gathered * seen.gathered).reshape(-1, stride, 1)
-        d_gathered = d_gathered.reshape(-1, stride, width)
-        d_logits = d_gathered @ seen.inputs.transpose(0, 2, 1)
-        d_logits -= mean
-        d_logits *= seen.attention
-        d_queries = (d_logits @ seen.inputs).reshape(-1, width)
-        d_inputs = seen.attention.transpose(0, 2, 1) @ d_gathered + d_logits.transpose(0, 2, 1) @ seen.queries
-        d_inputs[:, -stride:] += (d_mixed + d_queries @ weights["query"].T).reshape(-1, stride, width)
-        d_distance = np.bincount(self._distances().clip(0).ravel(), d_logits.sum(axis=0).ravel(), self.shape.context)
-        return gradients | {
-            "embedding": _sum_by_row(windows[:, :-1].ravel(), d_inputs.reshape(-1, width), self.boundary + 1),
-            "distance": (slice(None), d_distance),
-            "query": (slice(None), seen.current.T @ d_queries),
-            "value": (slice(None), seen.gathered.T @ d_mixed),
-            "up": (slice(None), seen.mixed.T @ d_inner),
-            "down": (slice(None), seen.inner.T @ d_states),
-        }
-
-    def _distances(self) -> np.ndarray:
-        """How far each place of a window lies before each scored place. The future is negative."""
-        places = np.arange(self.shape.context)
-        return places[-self.shape.stride :, None] - places
+        tiles = [self._forward(tile) for tile in _batches(windows, _TILE_WINDOWS)]
+        order, cuts = self._sort_targets(windows)
+        states = np.concatenate([seen.states for seen in tiles]).take(order, axis=0)
+        d_states, d_branch = self._tree_gradients(states, cuts)
+
+        ids, rows = _renumber(windows[:, :-1], self.boundary + 1)
+        cells = np.arange(len(ids) * self.shape.width).reshape(len(ids), -1)
+        d_embedding = np.zeros(cells.size)
+        sums = {name: np.zeros_like(self.weights[name]) for name in ("distance", "query", "value", "up", "down")}
+        places = _batches(_inverse(order), _TILE_WINDOWS * self.shape.stride)
+        for seen, own_places, own_rows in zip(tiles, places, _batches(rows, _TILE_WINDOWS)):
+            d_inputs = self._backward(seen, d_states.take(own_places, axis=0), sums)
+            d_embedding += np.bincount(cells.take(own_rows, axis=0).ravel(), d_inputs.ravel(), cells.size)
+        dense = {name: (slice(None), gradient) for name, gradient in sums.items()}
+        return dense | {"embedding": (ids, d_embedding.reshape(cells.shape).astype(states.dtype)), "branch": d_branch}
 
     def _forward(self, windows: np.ndarray) -> _Activations:
         weights, width, stride = self.weights, self.shape.width, self.shape.stride
         inputs = weights["embedding"].take(windows[:, :-1], axis=0)
+        keys = _transposed(inputs)
         current = inputs[:, -stride:].reshape(-1, width)
         queries = (current @ weights["query"]).reshape(-1, stride, width)
-        distances = self._distances()
-        causal_prior = np.exp(weights["distance"][distances]) * (distances >= 0)
-        attention = _exp(queries @ inputs.transpose(0, 2, 1))
-        attention *= causal_prior
-        attention *= 1 / _row_sums(attention)
+        attention = _exp(queries @ keys)
+        attention *= np.exp(weights["distance"][self._distances]) * (self._distances >= 0)
+        attention /= _row_sums(attention)
         gathered = (attention @ inputs).reshape(-1, width)
-        mixed = current + gathered @ weights["value"]
-        inner = np.maximum(mixed @ weights["up"], 0)
-        states = mixed + inner @ weights["down"]
+        mixed = gathered @ weights["value"]
+        mixed += current
+        inner = mixed @ weights["up"]
+        np.maximum(inner, np.zeros_like(inner), out=inner)
+        states = inner @ weights["down"]
+        states += mixed
         states[:, -1] = 1
-        return _Activations(inputs, current, queries, attention, gathered, mixed, inner, states)
-
-    def _choices(self, states: np.ndarray, targets: np.ndarray) -> _Choices:
-        leaves = self._leaves.take(targets)
-        order = np.argsort(leaves, kind="stable")
+        return _Activations(inputs, keys, current, queries, attention, gathered, mixed, inner, states)
+
+    def _backward(self, seen: _Activations, d_states: np.ndarray, sums: dict[str, np.ndarray]) -> np.ndarray:
+        """Add a tile's gradients for the weights of the block to `sums`, and return that of its inputs."""
+        weights, context = self.weights, self.shape.context
+        sums["down"] += seen.inner.T @ d_states
+        d_inner = d_states @ _transposed(weights["down"])
+        d_inner *= seen.inner > 0
+        sums["up"] += seen.mixed.T @ d_inner
+        d_mixed = d_inner @ _transposed(weights["up"])
+        d_mixed += d_states
+        sums["value"] += seen.gathered.T @ d_mixed
+        d_gathered = (d_mixed @ _transposed(weights["value"])).reshape(seen.queries.shape)
+
+        d_logits = d_gathered @ seen.keys
+        d_logits -= _row_sums(d_logits * seen.attention)
+        d_logits *= seen.attention
+        sums["distance"] += np.bincount(self._distances.clip(0).ravel(), d_logits.sum(axis=0).ravel(), context)
+        d_queries = (d_logits @ seen.inputs).reshape(d_mixed.shape)
+        sums["query"] += seen.current.T @ d_queries
+        d_mixed += d_queries @ _transposed(weights["query"])
+
+        d_inputs = seen.attention.transpose(0, 2, 1) @ d_gathered
+        d_inputs += d_logits.transpose(0, 2, 1) @ seen.queries
+        d_inputs[:, -self.shape.stride :] += d_mixed.reshape(seen.queries.shape)
+        return d_inputs
+
+    def _sort_targets(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the order of the targets by leaf, and by node where those under each branch then begin and end."""
+        leaves = self._leaves.take(windows[:, -self.shape.stride :]).ravel()
         cuts = offsets_of(np.bincount(leaves, minlength=len(self._leaves))).take(self._bounds)
+        return np.argsort(leaves, kind="stable"), cuts
+
+    def _choices(self, states: np.ndarray, cuts: np.ndarray) -> Iterator[_Choices]:
+        """Yield the choices on the paths of all sorted targets, node by node. A large node spans several tiles."""
         used = np.flatnonzero(cuts[:, -1] > cuts[:, 0])
-        firsts, ends = cuts[used, 0], cuts[used, -1]
-        columns = offsets_of(ends - firsts).tolist()
-        nodes = list(zip(used.tolist(), map(slice, firsts.tolist(), ends.tolist()), map(slice, columns, columns[1:])))
-
-        states, logits = states.take(order, axis=0), np.empty((_BRANCHES, columns[-1]), states.dtype)
-        for node, under, own in nodes:
-            np.matmul(self.weights["branch"][node].T, states[under].T, out=logits[:, own])
-        rows = np.repeat(np.tile(np.arange(_BRANCHES) * columns[-1], len(used)), np.diff(cuts[used]).ravel())
-        return _Choices(order, states, nodes, ranges(firsts, ends - firsts), _exp(logits), rows + np.arange(len(rows)))
-
-    def _tree_gradients(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, Gradients]:
-        made = self._choices(states, targets)
-        d_logits, d_sorted, d_branch = made.odds, np.zeros_like(states), []
-        d_logits *= 1 / d_logits.sum(axis=0)
-        d_logits.ravel()[made.taken] -= 1
-        for node, under, own in made.nodes:
-            d_branch.append(made.states[under].T @ d_logits[:, own].T)
-            d_sorted[under] += d_logits[:, own].T @ self.weights["branch"][node].T
-        places = np.empty_like(made.order)
-        places[made.order] = np.arange(len(places))
-        d_states = d_sorted.take(places, axis=0)
+        cuts, branch_weights = cuts[used], self.weights["branch"].transpose(0, 2, 1)
+        branches = np.repeat(np.tile(np.arange(_BRANCHES), len(used)), np.diff(cuts).ravel())
+        columns = offsets_of(cuts[:, -1] - cuts[:, 0])
+        starts = np.union1d(columns[:-1], np.arange(0, len(branches), _TILE_CHOICES))
+        owners = np.searchsorted(columns, starts, "right") - 1
+        firsts, sizes = cuts[owners, 0] + starts - columns[owners], np.diff(starts, append=len(branches))
+        runs = np.column_stack([*np.divmod(starts, _TILE_CHOICES), used[owners], firsts, sizes]).tolist()
+
+        for tile, members in groupby(runs, lambda run: run[0]):
+            nodes = [(node, slice(first, first + size), slice(at, at + size)) for _, at, node, first, size in members]
+            taken = branches[tile * _TILE_CHOICES : (tile + 1) * _TILE_CHOICES]
+            logits = np.empty((_BRANCHES, len(taken)), states.dtype)
+            for node, under, own in nodes:
+                np.matmul(branch_weights[node], states[under].T, out=logits[:, own])
+            yield _Choices(nodes, _exp(logits), taken * len(taken) + np.arange(len(taken)))
+
+    def _tree_gradients(self, states: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """Return the gradient of the sorted states, and the nodes in use with the gradients of their weights."""
+        d_states, d_branch = np.zeros_like(states), {}
+        branch_weights = self.weights["branch"].transpose(0, 2, 1)
+        for nodes, d_logits, taken in self._choices(states, cuts):
+            d_logits *= 1 / _column_sums(d_logits)
+            d_logits.ravel()[taken] -= 1
+            for node, under, own in nodes:
+                d_own = d_logits[:, own].T
+                gradient = states[under].T @ d_own
+                d_branch[node] = d_branch[node] + gradient if node in d_branch else gradient
+                d_states[under] += d_own @ branch_weights[node]
         d_states[:, -1] = 0
-        return d_states, {"branch": (np.array([node for node, _, _ in made.nodes]), np.array(d_branch))}
+        return d_states, (np.array(list(d_branch)), np.array(list(d_branch.values())))
+
+
+def _keep_freed_memory() -> None:
+    """Spare each batch the page faults of getting its working memory from the system again.
+
+    The GNU allocator keeps free memory up to twice the largest block below 32 MiB that it has
+    released. This block is never touched, so it costs nothing, and other allocators ignore it.
+    """
+    np.empty(30 << 20, np.uint8)
 
 
 def _batches(windows: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (windows[start : start + size] for start in range(0, len(windows), size))
 
 
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """Swap the last two axes in memory. Small products are several times slower with a transposed view."""
+    return np.ascontiguousarray(matrices.swapaxes(-1, -2))
+
+
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """Sum over the last axis. For short rows a product with ones is several times faster than `sum`."""
+    """Give each cell the sum of its row. For short rows a product with ones is much faster than `sum`."""
     length = matrix.shape[-1]
-    return (matrix.reshape(-1, length) @ np.ones(length, matrix.dtype)).reshape(*matrix.shape[:-1], 1)
+    return (matrix.reshape(-1, length) @ np.ones((length, length), matrix.dtype)).reshape(matrix.shape)
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    return np.ones(len(matrix), matrix.dtype) @ matrix
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
@@ -215,14 +270,19 @@ def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits, out=logits)
 
 
-def _sum_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct `rows` of a table of `size`, and for each the sum of its `values`."""
-    places = np.zeros(size, np.int64)
-    places[rows] = 1
-    touched = np.flatnonzero(places)
-    places[touched] = np.arange(len(touched))
-    groups = places[rows]
-    return touched, np.column_stack([np.bincount(groups, column) for column in values.T]).astype(values.dtype)
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def _renumber(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct `ids`, which are below `size`, and the place of each id among them."""
+    ids, present, places = ids.astype(np.intp), np.zeros(size, bool), np.empty(size, np.intp)
+    present[ids] = True
+    distinct = np.flatnonzero(present)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places.take(ids)
 
 
 def _huffman_tree(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from gaugeline.llm import attention
 from gaugeline.llm.arrays import Ragged, offsets_of
 from gaugeline.llm.attention import PADDING, Architecture, AttentionModel
 from gaugeline.llm.lm_scoring import train_language_model
@@ -55,6 +56,17 @@ def test_gradients_match_finite_differences(model):
         assert (gradient * direction[rows]).sum() == pytest.approx((losses[0] - losses[1]) / 2e-6, rel=1e-4), name
 
 
+def test_the_size_of_the_tiles_changes_no_result(model, monkeypatch):
+    windows = model.windows(texts_of(0, 9, 300)).values
+    scores, gradients = model.log_probabilities(windows), model.gradients(windows)
+    monkeypatch.setattr(attention, "_TILE_WINDOWS", 3)
+    monkeypatch.setattr(attention, "_TILE_CHOICES", 7)
+    assert model.log_probabilities(windows) == pytest.approx(scores, rel=1e-12)
+    for name, (rows, gradient) in model.gradients(windows).items():
+        assert np.array_equal(rows, gradients[name][0]), name
+        assert gradient == pytest.approx(gradients[name][1], rel=1e-9), name
+
+
 def test_base_scores_match_a_plain_count(spark, vocabulary):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(seed % 50) for seed in range(80))]
     tokens = [[*(text or "").encode().lower().split(), "end"] for text in texts]
