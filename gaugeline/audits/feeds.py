@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeline.families import CODE, Family
 from gaugeline.functions.sql import derive, literal, literal_list, quoted, summarize
 from gaugeline.functions.values import corrected_code, is_complete, is_well_formed
-from gaugeline.operators.clean import keep_valid_codes
 from gaugeline.operators.stack import ByFamily, stack_families
 
 
@@ -15,31 +15,35 @@ def daily_quality(feeds: ByFamily) -> DataFrame:
     """Count per family and arrival day the rows that each cleaning rule removes, and those kept.
 
     A set of equal rows belongs to the day of its first row. The other rows with a valid code are
-    duplicates, so they are counted by subtraction and never need to be ranked.
+    duplicates, so they are counted by subtraction and never need to be ranked. One scan groups each
+    feed both into those sets and into deliveries, which are the rows of a file on one day.
     """
-    day = ["family", "arrival_day"]
 
-    def first_rows(family: Family, rows: DataFrame) -> DataFrame:
-        firsts = summarize(
-            keep_valid_codes(rows),
-            ["source_file", *family.columns],
-            arrival_day="min_by(to_date(arrived_at), row_no)",
+    def groups(family: Family, rows: DataFrame) -> DataFrame:
+        delivery, equal_rows = ["source_file", "day"], ["source_file", *family.columns]
+        aggregates = (
+            "grouping(day) = 0 AS is_delivery",
+            "min_by(to_date(arrived_at), row_no) AS arrival_day",
+            "count(1) AS rows",
+            "count_if(is_valid) AS valid_rows",
+            "bool_and(is_complete) AS complete",
         )
-        return firsts.selectExpr("arrival_day", f"{is_complete(family.columns)} AS complete")
+        marked = derive(
+            rows, day="to_date(arrived_at)", is_valid=is_well_formed(CODE), is_complete=is_complete(family.columns)
+        )
+        grouped = marked.groupingSets([delivery, equal_rows], *delivery, *family.columns)
+        return grouped.agg(*map(F.expr, aggregates)).drop(*delivery, *family.columns)
 
-    arrived = summarize(
-        derive(stack_families(feeds), arrival_day="to_date(arrived_at)"),
-        day,
-        files="count(DISTINCT source_file)",
-        rows_read="count(1)",
-        invalid_code_rows=f"count_if(NOT {is_well_formed(CODE)})",
-    )
-    distinct = summarize(stack_families(feeds, first_rows), day, firsts="count(1)", kept="count_if(complete)")
-    return arrived.join(distinct, day, "left").selectExpr(
-        *arrived.columns,
-        "rows_read - invalid_code_rows - coalesce(firsts, 0) AS duplicate_rows",
-        "coalesce(firsts - kept, 0) AS incomplete_rows",
-        "coalesce(kept, 0) AS kept_rows",
+    is_valid_set = "NOT is_delivery AND valid_rows > 0"
+    return summarize(
+        stack_families(feeds, groups),
+        ["family", "arrival_day"],
+        files="count_if(is_delivery)",
+        rows_read="sum(IF(is_delivery, rows, 0))",
+        invalid_code_rows="sum(IF(is_delivery, rows - valid_rows, 0))",
+        duplicate_rows=f"sum(IF(is_delivery, valid_rows, 0)) - count_if({is_valid_set})",
+        incomplete_rows=f"count_if({is_valid_set} AND NOT complete)",
+        kept_rows=f"count_if({is_valid_set} AND complete)",
     )
 
 

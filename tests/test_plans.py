@@ -82,3 +82,10 @@ def test_core_steps_stay_in_the_jvm_without_windows_or_spare_shuffles(spark, sam
 
 def test_the_backlog_reads_no_file_bodies(spark, sample_snapshot):
     assert "body" not in plan_of(catalog()["landing_backlog"](spark, sample_snapshot))
+
+
+@pytest.mark.parametrize(("name", "tables"), [("daily_feed_quality", 3), ("load_lineage", 1)])
+def test_audits_scan_each_table_once(spark, sample_snapshot, name, tables):
+    rows = catalog()[name](spark, sample_snapshot)
+    rows.collect()
+    assert plan_of(rows).partition("== Initial Plan ==")[0].count("FileScan parquet") == tables
