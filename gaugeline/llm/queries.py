@@ -97,7 +97,10 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials. A source counts as an owner and a document as a repository."""
+    """Where each document holds credentials. A source counts as an owner and a document as a repository.
+
+    The span of a certain kind is its whole match, so that of an assignment starts at the name.
+    """
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
@@ -106,7 +109,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"CAST(size(filter(spans, s -> s.{field} = '{value}')) AS bigint) AS n_{value}"
 
     certain = [kind.name for kind in KINDS if kind.certain]
-    spans = scan_secrets(read_corpus(spark, data_dir), owner="source", repository="doc_id").spans()
+    found = scan_secrets(read_corpus(spark, data_dir), owner="source", repository="doc_id").spans()
+    span = f"""struct(IF(s.kind IN ({literal_list(certain)}), s.match_start, s.start) AS start,
+        array_position(array({literal_list(kind.name for kind in KINDS)}), s.kind) AS rank,
+        s.end AS end, s.kind AS kind, s.verdict AS verdict)"""
+    spans = found.selectExpr("doc_id", f"sort_array(transform(spans, s -> {span})) AS spans")
     return spans.selectExpr(
         "doc_id",
         *(counted("kind", name) for name in certain),

@@ -69,7 +69,7 @@ def planted(spark, tmp_path):
 
 def test_secret_report_digests_the_spans(spark, planted):
     start = len(f"{prose(2)} token=")
-    spans = f"assign:{start}:{start + 24},hex:{start}:{start + 24}"
+    spans = f"assign:{start - len('token=')}:{start + 24},hex:{start}:{start + 24}"
     report = queries.secret_spans(spark, planted).where("doc_id IN (4, 6)")
     assert [row[:6] for row in rows_of(report)] == [
         (4, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
@@ -77,6 +77,18 @@ def test_secret_report_digests_the_spans(spark, planted):
     ]
 
 
+def test_secret_report_spans_whole_matches_in_their_order(spark, tmp_path):
+    # Made up for the test. The first run of hex digits ends inside the name that follows it.
+    cases = {
+        f"{'5e' * 12}api_key = 'AKIA{'Q7' * 8}'": "hex:0:25,assign:24:55,access:35:55",
+        '😀 token=short "Secret": "abcdef"': "assign:15:31",
+        f"AKIA{'Q7' * 8}TOKEN:{'5e' * 12}": "access:0:25,assign:20:50,hex:26:50",
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = rows_of(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    assert report == [(at, text, hashlib.sha256(text.encode()).hexdigest()) for at, text in enumerate(cases.values())]
+
+
 def test_every_decision_of_the_pipeline_takes_effect(spark, planted, vocabulary):
     decoded = decode_tokens(corpus_pipeline.run(spark, planted), vocabulary)
     assert rows_of(decoded) == [(0, prose(0)), (4, f"{prose(2)} token=[REDACTED] end")]
