@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from gaugeline.families import CODE, STAGED_ORDER, Family
 from gaugeline.functions.sql import derive, literal, quoted, quoted_list, summarize, union_all
+from gaugeline.functions.values import packed_key
 from gaugeline.operators.shape import EF_SHAPE, STANDARD_SHAPES, Shape, Transform
 from gaugeline.operators.stack import ByFamily, stack_families
 from gaugeline.operators.upsert import latest
@@ -15,6 +16,7 @@ from gaugeline.operators.upsert import latest
 
 def merge_counts(candidates: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Count per production code the ids that a merge inserted, matched and kept, and its `rows_after`."""
+    candidates, before = (derive(rows, id=packed_key("id")) for rows in (candidates, before))
     staged = derive(candidates.select("id").distinct(), is_staged="true")
     earlier = before.join(staged, "id", "left").selectExpr(CODE, "is_staged IS NOT NULL AS was_matched")
     return summarize(

@@ -11,6 +11,8 @@ CODE_PATTERN = r"\A[A-Z]{2}[0-9]{3}\z"
 LENIENT_CODE_PATTERN = r"(?Ud)^[A-Z]{2}\d{3}$"
 STAGING_PREFIX = "stg_"
 
+_MD5_BLOCK_TEXT = 55
+_MD5_PATTERN = r"\A[0-9a-f]{32}\z"
 _CORRECTABLE_PATTERN = r"\A[\W_]*+(?:[A-Za-z][\W_]*+){2}(?:[0-9][\W_]*+){3}\z"
 _NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
@@ -64,6 +66,24 @@ def surrogate_key(columns: Sequence[str], separator: str = "") -> str:
     return f"md5({joined(columns, separator)})"
 
 
+def unhashed_key(columns: Sequence[str], separator: str = "") -> str:
+    """Bytes that stand for a `surrogate_key` but compress: the marked text itself, if it fits one MD5 block."""
+    text = joined(columns, separator)
+    return f"binary(IF(octet_length({text}) <= {_MD5_BLOCK_TEXT}, concat('=', {text}), md5({text})))"
+
+
+def hashed_key(unhashed: str) -> str:
+    """The `surrogate_key` that an `unhashed_key` stands for."""
+    text = f"string({unhashed})"
+    return f"IF(startswith({text}, '='), md5(substring({text}, 2)), {text})"
+
+
+def packed_key(key: str) -> str:
+    """Bytes that are equal only for equal ids: the 16 of a `surrogate_key`, and more for any other id."""
+    text = f"CAST({key} AS STRING)"
+    return f"IF({text} RLIKE {literal(_MD5_PATTERN)}, unhex({text}), binary(concat(repeat('=', 17), {text})))"
+
+
 def cut(column: str, width: int) -> str:
     """The first `width` code points of the named column."""
     return f"substring(CAST({quoted(column)} AS STRING), 1, {width})"

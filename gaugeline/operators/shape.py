@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from gaugeline.families import AB, CD, CODE, EF, STAGED_ORDER, Family
 from gaugeline.functions.sql import derive, literal, quoted, summarize
-from gaugeline.functions.values import cut, joined, row_mean, surrogate_key
+from gaugeline.functions.values import cut, joined, row_mean, surrogate_key, unhashed_key
+from gaugeline.operators.derivable import Derivable
 
 
 @dataclass(frozen=True)
@@ -18,10 +19,13 @@ class Candidates:
 
     `rows` has `id`, the target's other columns except `updated_at`, and `STAGED_ORDER`. `updates`
     names the columns that a winner overwrites when its id is stored already.
+
+    `unhashed` may hold the same rows with an `unhashed_key` as `id`, which are cheaper to shuffle.
     """
 
     rows: DataFrame
     updates: Sequence[str]
+    unhashed: DataFrame | None = None
 
 
 Transform = Callable[[DataFrame], Candidates]
@@ -67,6 +71,12 @@ class Shape:
                 columns["unit_id"] = joined(self.unit_parts)
         return columns
 
+    @property
+    def derivable(self) -> Derivable:
+        """The production columns that follow from the key columns, unless those were cut or edited."""
+        computed = {column: value for column, value in self.identity.items() if column not in self.key}
+        return Derivable((*self.key, *self.unit_parts), computed)
+
     @property
     def widths(self) -> dict[str, int]:
         return {**self.key, **({self.pivot.label: self.pivot.width} if self.pivot else {})}
@@ -83,22 +93,24 @@ class Shape:
         columns += [f"{quoted(column)} double" for column in self.values]
         return ", ".join([*columns, "updated_at timestamp_ntz"])
 
-    def project(self, staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    def project(self, staged: DataFrame, carry: Sequence[str] = (), hashed: bool = True) -> DataFrame:
         """Give each staged row its id, cut its text to width and cast its measures to double."""
         columns = self.identity | {column: cut(column, width) for column, width in self.widths.items()}
         columns |= {column: f"CAST({quoted(column)} AS DOUBLE)" for column in self.measures}
+        if not hashed:
+            columns["id"] = unhashed_key(list(self.key), self.separator)
         if self.pivot:
             columns["row_mean"] = row_mean(self.measures)
         named = (f"{value} AS {quoted(column)}" for column, value in columns.items())
         return staged.selectExpr(*named, *STAGED_ORDER, *carry)
 
-    def readings(self, staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    def readings(self, staged: DataFrame, carry: Sequence[str] = (), hashed: bool = True) -> DataFrame:
         """Project, and apply the pivot if there is one.
 
         The pivot gives a row per unit and load, with the load's highest `row_no`, so averages never
         mix files. A unit with none of the labels still gets a row, of nulls.
         """
-        rows = self.project(staged, carry)
+        rows = self.project(staged, carry, hashed)
         if not self.pivot:
             return rows
         averages = {
@@ -113,7 +125,7 @@ class Shape:
         )
 
     def __call__(self, staged: DataFrame) -> Candidates:
-        return Candidates(self.readings(staged), self.values)
+        return Candidates(self.readings(staged), self.values, self.readings(staged, hashed=False))
 
 
 # The widths of the production columns, and the labels that have a column of their own.

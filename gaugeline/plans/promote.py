@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.families import STAGED_ORDER, Family
 from gaugeline.functions.sql import derive, literal, quoted_list, summarize
+from gaugeline.functions.values import hashed_key
 from gaugeline.operators.lookup import attach
 from gaugeline.operators.shape import STANDARD_SHAPES, Candidates, Shape, Transform
 from gaugeline.operators.upsert import latest
@@ -41,13 +42,17 @@ def production_table(
     name = (names or {}).get(family.name, f"{family.name.lower()}_production")
     if isinstance(production, Database):
         return DatabaseTable(production, name)
-    return KeyedTable(spark, f"{production}/{name}")
+    shape = STANDARD_SHAPES.get(family)
+    return KeyedTable(spark, f"{production}/{name}", derivable=shape and shape.derivable)
 
 
 def winning_rows(candidates: Candidates, clock: datetime | None = None) -> DataFrame:
     """Return each id's latest candidate, as it would be inserted."""
-    winners = latest(candidates.rows, ["id"]).drop(*STAGED_ORDER)
-    return derive(winners, updated_at=literal(run_clock(clock)))
+    if candidates.unhashed is None:
+        winners = latest(candidates.rows, ["id"])
+    else:
+        winners = derive(latest(candidates.unhashed, ["id"]), id=hashed_key("id"))
+    return derive(winners.drop(*STAGED_ORDER), updated_at=literal(run_clock(clock)))
 
 
 def promote(

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Parquet shrinks rows to a few bytes, so what a task must hold in memory is sized by rows.
+TASK_ROWS = 500_000
+
 _CONCURRENT_JOBS = 8
 _SMALL_BYTES = 16 << 20
 _TASK_BYTES = 128 << 20
@@ -60,6 +63,11 @@ def tasks_for(spark: SparkSession, work_bytes: int = 0) -> int:
     return max(spark.sparkContext.defaultParallelism, work_bytes // _TASK_BYTES)
 
 
+def tasks_for_rows(spark: SparkSession, count: int) -> int:
+    """Like `tasks_for`, for rows that are sorted or grouped."""
+    return max(tasks_for(spark), -(-count // TASK_ROWS))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Tell, without running a job, whether Spark estimates so few bytes that it would use one or two tasks."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_BYTES

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from gaugeline.session import is_local
 from gaugeline.storage.paths import StoragePath, verbatim
 
+# Spark's default codec leaves hexadecimal ids as they are, whereas this one halves them.
+DENSE_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -56,7 +59,9 @@ class Scratch(StoragePath):
         """Return an unused location inside this folder."""
         return f"{self}/{label}-{uuid.uuid4().hex[:12]}"
 
-    def store(self, rows: DataFrame, partition_by: str | None = None, **measures: str) -> Stored:
+    def store(
+        self, rows: DataFrame, partition_by: str | None = None, codec: str | None = None, **measures: str
+    ) -> Stored:
         """Write rows and read them back, which cuts their lineage and gives them a known size.
 
         `measures` are aggregate expressions that are computed on the way, without a second pass.
@@ -65,7 +70,7 @@ class Scratch(StoragePath):
         observation = Observation()
         wanted = {"row_count": "count(1)", **measures}
         observed = (F.expr(f"{value} AS {name}") for name, value in wanted.items())
-        rows.observe(observation, *observed).write.parquet(location, partitionBy=partition_by)
+        rows.observe(observation, *observed).write.parquet(location, partitionBy=partition_by, compression=codec)
         measured = observation.get
         return Stored(
             rows=self._spark.read.schema(rows.schema).parquet(verbatim(location)),

@@ -25,6 +25,8 @@ QUARANTINE = "quarantine"
 # `processing_ts`, and the `newest` of any write up to it.
 _Dataset = _Write = dict[str, Any]
 _WRITES_PER_COMMIT = 32
+# Spark gives a task a bounded number of files, so this bounds the rows that a reading task sorts or groups.
+_FILE_ROWS = 125_000
 
 
 class Appended(NamedTuple):
@@ -155,7 +157,7 @@ class StagingArea:
         times = ("string(min(processing_ts)) AS oldest", "coalesce(string(max(processing_ts)), '') AS newest")
         if by_table:
             rows = gathered(rows, "staging_table", is_small(rows))
-        writer = rows.observe(observation, *map(F.expr, times)).write
+        writer = rows.observe(observation, *map(F.expr, times)).write.option("maxRecordsPerFile", _FILE_ROWS)
         writer.parquet(f"{self._root}/{name}/{folder}", partitionBy="staging_table" if by_table else None)
         return {"append_no": append_no, "folder": folder, **observation.get}
 

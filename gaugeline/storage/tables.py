@@ -6,20 +6,26 @@ from collections.abc import Callable, Collection, Sequence
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.families import CODE
-from gaugeline.functions.sql import derive, quoted, quoted_list
+from gaugeline.functions.sql import derive, literal, quoted, quoted_list, summarize, union_all
 from gaugeline.functions.values import is_well_formed
-from gaugeline.operators.lookup import fits_broadcast
+from gaugeline.operators.derivable import Derivable
+from gaugeline.operators.lookup import attach, fits_broadcast
 from gaugeline.operators.upsert import Updates, upsert
-from gaugeline.session import gathered, is_small, no_rows
+from gaugeline.session import TASK_ROWS, gathered, is_small, no_rows, tasks_for_rows
 from gaugeline.storage.commits import Commit, CommitLog, new_write_id
 from gaugeline.storage.paths import Location, StoragePath, verbatim
-from gaugeline.storage.scratch import Scratch, Stored
+from gaugeline.storage.scratch import DENSE_CODEC, Scratch, Stored
 
 _PART = "_part"
+_TASK = "_task"
 _HASH_PARTITIONS = 16
+_SLICE_ROWS = TASK_ROWS // 2
+# What a key's hash and partition take in a broadcast table.
+_HASH_ROW_BYTES = 64
 
 
 class Target(Protocol):
@@ -49,16 +55,23 @@ class KeyedTable:
     where there is no code. The table remembers it from its first write.
 
     Columns whose names start with `_` are bookkeeping: they are stored and merged, but not read.
+    `derivable` columns are stored in full, but left out while rows are shuffled.
     """
 
     def __init__(
-        self, spark: SparkSession, location: Location, key: Sequence[str] = ("id",), partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        location: Location,
+        key: Sequence[str] = ("id",),
+        partition_by: str | None = None,
+        derivable: Derivable | None = None,
     ) -> None:
         self.spark = spark
         self.key = tuple(key)
         self._root = StoragePath(spark, location)
         self._commits = CommitLog(spark, location)
         self._partition_by = partition_by
+        self._derivable = derivable or Derivable()
 
     def exists(self) -> bool:
         return bool(self._commits.latest().state)
@@ -76,22 +89,23 @@ class KeyedTable:
         if base.state:
             raise FileExistsError(f"There is a table at {self._root} already")
         by_code = f"IF({is_well_formed(CODE)}, {CODE}, NULL)"
-        by_hash = f"pmod(xxhash64({quoted_list(self.key)}), {_HASH_PARTITIONS})"
-        partition = f"coalesce(string({self._partition_by or (by_code if CODE in rows.columns else by_hash)}), 'other')"
+        partition = _partition_name(self._partition_by or (by_code if CODE in rows.columns else self._by_hash))
         empty = Commit(base.number, {"partition_by": partition, "partitions": {}})
-        self._swap(empty, (), gathered(derive(rows, **{_PART: partition}), _PART, is_small(rows)))
+        derivable = self._derivable.within(rows)
+        placed = derivable.omit(derive(rows, **{_PART: partition}))
+        self._swap(empty, (), derivable.restore(gathered(placed, _PART, is_small(rows))))
         return self
 
     def upsert(self, rows: DataFrame, updates: Updates) -> None:
         if self.exists():
-            self._rewrite(rows, lambda stored, source: upsert(stored, source, updates, self.key))
+            self._rewrite(rows, lambda stored, source: upsert(stored, source, updates, self._joined_on))
         else:
             self.create(rows)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         def replaced(stored: DataFrame, changes: DataFrame) -> DataFrame:
             added = changes.where("_removed IS NULL").drop("_removed")
-            return stored.join(changes, list(self.key), "left_anti").unionByName(added, allowMissingColumns=True)
+            return stored.join(changes, self._joined_on, "left_anti").unionByName(added, allowMissingColumns=True)
 
         removals = keys.selectExpr(*map(quoted, self.key), "true AS _removed")
         self._rewrite(rows.unionByName(removals, allowMissingColumns=True), replaced)
@@ -108,24 +122,70 @@ class KeyedTable:
                 unused.append(f"{self._root}/{write}")
         return unused
 
+    @property
+    def _by_hash(self) -> str:
+        return f"pmod(xxhash64({quoted_list(self.key)}), {_HASH_PARTITIONS})"
+
+    @property
+    def _joined_on(self) -> list[str]:
+        """With the task among its keys, a join leaves both sides where `_dealt` put them."""
+        return [*self.key, _TASK]
+
     def _rewrite(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that `rows` touch by `merge` of their stored rows and `rows`."""
         base = self._commits.latest()
-        lacking = {name: "NULL" for name in self._scan(base, ()).columns if name not in (*rows.columns, _PART)}
+        layout = self._scan(base, ())
+        lacking = {name: "NULL" for name in layout.columns if name not in (*rows.columns, _PART)}
         placed = derive(derive(rows, **lacking), **{_PART: base.state["partition_by"]}).drop(*lacking)
+        derivable = self._derivable.within(layout, rows)
         with Scratch(self.spark) as scratch:
-            source = scratch.store(placed, own=f"collect_set({_PART})")
-            touched = self._touched_by(source, base)
+            written = scratch.store(derivable.omit(placed), codec=DENSE_CODEC, own=f"collect_set({_PART})")
+            source, touched = written.rows, base.state["partitions"].keys() & written.measured["own"]
+            if strays := self._strays(derivable.restore(source), written.count, base, scratch):
+                located = derivable.omit(attach(derivable.restore(source), strays, self.key, "left"))
+                source = derive(located, **{_PART: f"coalesce(_held_in, {_PART})"}).select(*map(quoted, source.columns))
+                touched |= set(strays.measured["partitions"])
             stored = self._scan(base, touched)
-            merged = merge(stored, source.rows)
-            self._swap(base, touched, gathered(merged, _PART, is_small(stored) and is_small(source.rows)))
-
-    def _touched_by(self, source: Stored, base: Commit) -> set[str]:
-        """The source's own partitions, and those that hold one of its keys, as they do after a code was edited."""
-        partitions, own = set(base.state["partitions"]), set(source.measured["own"])
-        keys = source.rows.select(*map(quoted, self.key)).hint("broadcast" if fits_broadcast(source) else "merge")
-        elsewhere = self._scan(base, partitions - own).join(keys, list(self.key), "left_semi")
-        return (partitions & own) | {value for (value,) in elsewhere.select(_PART).distinct().collect()}
+            is_large = written.count > _SLICE_ROWS or not is_small(stored)
+            sizes = _partition_sizes(stored, written.rows) if is_large else {}
+            sides = self._dealt([derivable.omit(stored), source], derivable, sizes)
+            self._swap(base, touched, merge(*sides).drop(_TASK))
+
+    def _strays(self, source: DataFrame, count: int, base: Commit, scratch: Scratch) -> Stored | None:
+        """Find the keys that are `_held_in` another partition than the source's, as after a code was edited.
+
+        Only hashes of the keys are compared at first. Two that collide merely list a key needlessly.
+        """
+        key = list(map(quoted, self.key))
+        sides = [rows.select(*key, _PART) for rows in (self._scan(base, base.state["partitions"]), source)]
+        follows_key = base.state["partition_by"] == _partition_name(self._by_hash)
+        if not count or (follows_key and sides[0].dtypes == sides[1].dtypes):
+            return None
+        hashed = f"{self._key_hash(sides, Derivable())} AS _hash"
+        held = sides[0].selectExpr(*key, hashed, f"{_PART} AS _held_in")
+        offered = Stored(sides[1].selectExpr(hashed, _PART), count, count * _HASH_ROW_BYTES, {})
+        met = held.join(offered.rows.hint("broadcast" if fits_broadcast(offered) else "merge"), "_hash")
+        hashes = scratch.store(met.where(f"_held_in != {_PART}").select("_hash"))
+        if not hashes.count:
+            return None
+        as_offered = (f"try_cast({name} AS {kind}) AS {name}" for name, (_, kind) in zip(key, sides[1].dtypes))
+        strays = attach(held, hashes, ["_hash"], "left_semi").selectExpr(*as_offered, "_held_in").distinct()
+        return scratch.store(strays, partitions="collect_set(_held_in)")
+
+    def _dealt(self, omitted: Sequence[DataFrame], derivable: Derivable, sizes: dict[str, int]) -> list[DataFrame]:
+        """Shuffle once for both matching and writing: by partition, with a large one cut into slices by key."""
+        tasks, task = tasks_for_rows(self.spark, sum(sizes.values())), f"hash({_PART})"
+        large = ", ".join(f"{literal(part)}, {-(-n // _SLICE_ROWS)}" for part, n in sizes.items() if n > _SLICE_ROWS)
+        if large:
+            slices = f"try_element_at(map({large}), {_PART})"
+            task += f" + coalesce(pmod({self._key_hash(omitted, derivable)}, {slices}), 0)"
+        numbered = (derive(rows, **{_TASK: f"int(pmod({task}, {tasks}))"}) for rows in omitted)
+        return [derivable.restore(rows.repartitionById(tasks, F.col(_TASK))) for rows in numbered]
+
+    def _key_hash(self, sides: Sequence[DataFrame], omitted: Derivable) -> str:
+        """A hash of the key, taken in the types in which a join of the sides would compare it."""
+        kinds = union_all(rows.select(*map(quoted, self.key)) for rows in sides).dtypes
+        return f"xxhash64({', '.join(f'CAST({omitted.restored(name)} AS {kind})' for name, kind in kinds)})"
 
     def _scan(self, commit: Commit, partitions: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(commit.state["schema"])
@@ -136,7 +196,7 @@ class KeyedTable:
 
     def _swap(self, base: Commit, old: Collection[str], rows: DataFrame) -> None:
         write = f"_write={new_write_id()}"
-        rows.write.parquet(f"{self._root}/{write}", partitionBy=_PART)
+        rows.write.parquet(f"{self._root}/{write}", partitionBy=_PART, compression=DENSE_CODEC)
         kept = {value: folder for value, folder in base.state["partitions"].items() if value not in old}
         partitions = kept | dict.fromkeys(self._partitions_in(write), write)
         self._commits.commit(base.state | {"schema": rows.schema.jsonValue(), "partitions": partitions}, after=base)
@@ -146,3 +206,15 @@ class KeyedTable:
 
     def _path(self, write: str, partition: str) -> str:
         return f"{self._root}/{write}/{_PART}={partition}"
+
+
+def _partition_name(value: str) -> str:
+    return f"coalesce(string({value}), 'other')"
+
+
+def _stacked(stored: DataFrame, source: DataFrame) -> DataFrame:
+    return union_all([derive(stored, _incoming="false"), derive(source, _incoming="true")])
+
+
+def _partition_sizes(*frames: DataFrame) -> dict[str, int]:
+    return dict(summarize(union_all(rows.select(_PART) for rows in frames), [_PART], rows="count(1)").collect())

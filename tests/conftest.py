@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gaugeline.queries.rehearsal import embedded_database
 from gaugeline.session import get_session
@@ -54,3 +55,16 @@ def scratch(spark):
 def database(spark):
     with embedded_database(spark) as opened:
         yield opened
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of the Parquet writes that a test causes, by their paths."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path, *arguments, **options):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
