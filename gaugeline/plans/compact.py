@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from gaugeline.families import Family
-from gaugeline.functions.sql import derive, summarize
+from gaugeline.functions.sql import derive, quoted, summarize
+from gaugeline.session import tasks_for_rows
 from gaugeline.storage.staging import StagingArea
 
 _HISTORY = ("first_processing_ts", "copies")
 
 
-def collapse_copies(staged: DataFrame, keep_weights: bool = False) -> DataFrame:
+def collapse_copies(staged: DataFrame, keep_weights: bool = False, tasks: int | None = None) -> DataFrame:
     """Combine rows that are equal in all but `processing_ts`, and keep its greatest value.
 
     `first_processing_ts` and `copies` tell what was combined, also over several compactions.
 
     An average counts a row as often as its load holds it. For a family that is promoted through a
     pivot, `keep_weights` therefore keeps the exact repeats of the newest load, with 0 `copies`.
+
+    Few rows have copies, so grouping them where they are read would only hold them all in memory.
+    With `tasks`, they are first dealt to that many tasks, and grouped there.
     """
     earlier = {column: column if column in staged.columns else "NULL" for column in _HISTORY}
     shared = [column for column in staged.columns if column not in ("processing_ts", *_HISTORY)]
+    # Grouping normalises floating-point keys, so it would shuffle again if rows were dealt by those too.
+    exact = [quoted(column) for column, kind in staged.dtypes if column in shared and kind not in ("double", "float")]
     rows = derive(
-        staged,
+        staged.repartition(tasks, *exact) if tasks else staged,
         first_processing_ts=f"coalesce({earlier['first_processing_ts']}, processing_ts)",
         copies=f"coalesce({earlier['copies']}, 1L)",
     )
@@ -42,4 +46,5 @@ def collapse_copies(staged: DataFrame, keep_weights: bool = False) -> DataFrame:
 
 def compact_staging(staging: StagingArea, family: Family, keep_weights: bool = False) -> None:
     """Replace a family's staged rows by `collapse_copies` of them. A stop loses nothing."""
-    staging.rewrite(family, partial(collapse_copies, keep_weights=keep_weights))
+    spark = staging.spark
+    staging.rewrite(family, lambda rows: collapse_copies(rows, keep_weights, tasks_for_rows(spark, rows.count())))
