@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.families import STAGED_ORDER
 from gaugeline.functions.sql import derive, literal, quoted_list
+from gaugeline.functions.values import hashed_key
 from gaugeline.operators.shape import Transform
 from gaugeline.operators.upsert import latest
 from gaugeline.session import run_clock
@@ -37,6 +38,7 @@ def promote_stream(
     its text columns from each later winner too, whereas rows from elsewhere keep theirs.
     """
     candidates = transform(staged)
+    rows, row_id = (candidates.rows, "id") if candidates.unhashed is None else (candidates.unhashed, hashed_key("id"))
     stream_id = literal(hashlib.sha256(str(progress).encode()).hexdigest()[:16])
     is_later = "(stored._staged IS NULL OR incoming._staged >= stored._staged)"
     columns = [column for column in candidates.rows.columns if column not in ("id", *STAGED_ORDER)]
@@ -46,11 +48,12 @@ def promote_stream(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         winners = derive(
             latest(batch, ["id"]),
+            id=row_id,
             updated_at=literal(run_clock(clock)),
             _staged=f"struct({quoted_list(STAGED_ORDER)})",
             _inserted_by=stream_id,
         )
         target.upsert(winners.drop(*STAGED_ORDER), updates)
 
-    writer = candidates.rows.writeStream.outputMode("update").foreachBatch(merge_batch)
+    writer = rows.writeStream.outputMode("update").foreachBatch(merge_batch)
     return start(staged.sparkSession, writer, progress, every, state_partitions)

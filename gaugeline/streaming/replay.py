@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.sql import derive
-from gaugeline.session import concurrently, is_small, tasks_for
+from gaugeline.session import concurrently
 from gaugeline.storage.paths import StoragePath
-from gaugeline.storage.scratch import Scratch
+from gaugeline.storage.scratch import DENSE_CODEC, Scratch
 
 DELIVERIES = 3
 
@@ -28,10 +28,10 @@ def replay(
 
         def deal(table: DataFrame) -> StoragePath:
             folder = StoragePath(spark, scratch.location("replay"))
-            dealt = derive(table, delivery=f"pmod(xxhash64(*), {deliveries})")
-            if is_small(table):
-                dealt = dealt.repartition(tasks_for(spark))
-            dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+            # A scan for each delivery is cheaper than a partitioned write, which sorts all rows.
+            for delivery in range(deliveries):
+                dealt = derive(table, _delivery=f"pmod(xxhash64(*), {deliveries})").where(f"_delivery = {delivery}")
+                dealt.drop("_delivery").write.parquet(f"{folder}/waiting/{delivery}", compression=DENSE_CODEC)
             (folder / "inbox").make_folder()
             return folder
 
@@ -42,6 +42,5 @@ def replay(
         ]
         for delivery in range(deliveries):
             for folder in folders:
-                if (due := folder / f"waiting/delivery={delivery}").exists():
-                    due.move_to(folder / f"inbox/{delivery}")
+                (folder / f"waiting/{delivery}").move_to(folder / f"inbox/{delivery}")
             job(*streams).awaitTermination()
