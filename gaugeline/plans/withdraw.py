@@ -13,7 +13,7 @@ from gaugeline.operators.lookup import attach
 from gaugeline.operators.shape import Shape
 from gaugeline.operators.upsert import upsert
 from gaugeline.plans.promote import winning_rows
-from gaugeline.storage.scratch import Scratch
+from gaugeline.storage.scratch import DENSE_CODEC, Scratch
 from gaugeline.storage.staging import StagingArea
 from gaugeline.storage.tables import Target
 
@@ -51,14 +51,17 @@ def withdraw(
         "withdrawn_rows",
         "source_file",
     )
-    report = scratch.store(actions, withdrawn="sum(withdrawn_rows)")
+    report = scratch.store(actions, codec=DENSE_CODEC, withdrawn="sum(withdrawn_rows)")
     if not report.measured["withdrawn"]:
         return report.rows
 
     changed = replace(report, rows=report.rows.where("action != 'kept'").select("id"))
-    remaining = attach(derive(marked.where("withdrawn IS NULL"), id=shape.id), changed, ["id"], "left_semi")
+    # Short hashes narrow staging down at a fraction of the ids' cost. The ids then decide among the winners.
+    hashes = replace(report, rows=changed.rows.selectExpr("hash(id) AS _hash"))
+    hashed = derive(marked.where("withdrawn IS NULL"), _hash=f"hash({shape.id})")
+    winners = winning_rows(shape(attach(hashed, hashes, ["_hash"], "left_semi"))).join(changed.rows, "id", "left_semi")
     # A replacement keeps the time at which its id was inserted.
-    winners = winning_rows(shape(remaining)).drop("updated_at").join(target.read().select("id", "updated_at"), "id")
+    winners = winners.drop("updated_at").join(target.read().select("id", "updated_at"), "id")
     target.replace(changed.rows, upsert(attach(backup, changed, ["id"], "left_semi"), winners, shape.values))
     since = datetime.fromisoformat(bad.measured["since"])
     staging.rewrite(family, lambda rows: attach(rows, bad, LOAD, "left_anti").select(rows.columns), since)
