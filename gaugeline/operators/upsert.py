@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from gaugeline.families import STAGED_ORDER
 from gaugeline.functions.sql import quoted, quoted_list, summarize
 
-Updates = Sequence[str] | Mapping[str, str]
+
+class Combined(NamedTuple):
+    """An expression over `stored.*` and `incoming.*` that gives a matched row's new value."""
+
+    value: str
+
+
+Updates = Sequence[str] | Mapping[str, str | Combined]
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = STAGED_ORDER) -> DataFrame:
@@ -35,7 +43,7 @@ def upsert(
     in rows that take it from the other.
 
     As a mapping, `updates` gives each column a condition over `stored.*` and `incoming.*` under
-    which a match overwrites it.
+    which a match overwrites it, or else its `Combined` value.
     """
     conditions = dict(updates) if isinstance(updates, Mapping) else dict.fromkeys(updates, "true")
     if absent := [column for column in conditions if column not in source.columns]:
@@ -45,8 +53,11 @@ def upsert(
         name = quoted(column)
         if column in key:
             return name
-        overwrites = f"incoming._present AND ({conditions.get(column, 'false')})"
+        rule = conditions.get(column, "false")
         new = f"incoming.{name}" if column in source.columns else "NULL"
+        if isinstance(rule, Combined):
+            rule, new = "true", f"IF(stored._present, {rule.value}, {new})"
+        overwrites = f"incoming._present AND ({rule})"
         return f"IF(stored._present IS NULL OR {overwrites}, {new}, stored.{name}) AS {name}"
 
     added = [column for column in source.columns if column not in target.columns]

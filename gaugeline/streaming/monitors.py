@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,12 +13,25 @@ from gaugeline.functions.sql import derive, literal, quoted_list, summarize
 from gaugeline.functions.values import is_complete, is_well_formed, row_mean
 from gaugeline.operators.shape import CHILD_UNIT
 from gaugeline.operators.stack import ByFamily, stack_families
+from gaugeline.operators.upsert import Combined, Updates
 from gaugeline.session import no_rows
 from gaugeline.storage.paths import Location
 from gaugeline.storage.tables import KeyedTable
 from gaugeline.streaming.run import start
 
 
+@dataclass(frozen=True)
+class Fold:
+    """A running summary whose only state is its table: `per_batch` of each batch of `rows`, merged by `updates`.
+
+    Merging a batch twice must change nothing, as with a least or a greatest value.
+    """
+
+    rows: DataFrame
+    per_batch: Callable[[DataFrame], DataFrame]
+    updates: Updates
+
+
 def hourly_measures(feed: DataFrame, family: Family) -> DataFrame:
     """Summarise a feed by code and hour of arrival. Malformed codes count as `invalid`."""
     rows = feed.selectExpr(
@@ -39,8 +55,11 @@ def hourly_table(spark: SparkSession, location: Location) -> KeyedTable:
     return KeyedTable(spark, location, ["code_group", "hour_start"], partition_by="trunc(to_date(hour_start), 'week')")
 
 
-def unit_completion(staged: ByFamily) -> DataFrame:
-    """Tell when each unit was first staged in each family, and when it had been in all of them."""
+def unit_completion(staged: ByFamily) -> DataFrame | Fold:
+    """Tell when each unit was first staged in each family, and when it had been in all of them.
+
+    Streams give a `Fold` for `keep_current`, so that no state store has to hold every unit a second time.
+    """
 
     def sightings(family: Family, rows: DataFrame) -> DataFrame:
         unit = "unit_id" if "unit_id" in family.columns else f"concat({quoted_list(CHILD_UNIT)})"
@@ -50,8 +69,19 @@ def unit_completion(staged: ByFamily) -> DataFrame:
         f"{family.name.lower()}_first_at": f"min(IF(family = {literal(family.name)}, processing_ts, NULL))"
         for family in staged
     }
-    units = summarize(stack_families(staged, sightings), ["unit_id"], **firsts)
-    return derive(units, completed_at=f"IF({is_complete(firsts)}, array_max(array({quoted_list(firsts)})), NULL)")
+
+    def completed_at(times: Collection[str]) -> str:
+        return f"IF({' OR '.join(f'{time} IS NULL' for time in times)}, NULL, array_max(array({', '.join(times)})))"
+
+    def per_unit(rows: DataFrame) -> DataFrame:
+        return derive(summarize(rows, ["unit_id"], **firsts), completed_at=completed_at(firsts))
+
+    seen = stack_families(staged, sightings)
+    if not seen.isStreaming:
+        return per_unit(seen)
+    earliest = {column: f"least(stored.{column}, incoming.{column})" for column in firsts}
+    merged = earliest | {"completed_at": completed_at(earliest.values())}
+    return Fold(seen, per_unit, {column: Combined(value) for column, value in merged.items()})
 
 
 def completion_table(spark: SparkSession, location: Location) -> KeyedTable:
@@ -59,18 +89,23 @@ def completion_table(spark: SparkSession, location: Location) -> KeyedTable:
 
 
 def keep_current(
-    summary: DataFrame,
+    summary: DataFrame | Fold,
     table: KeyedTable,
     progress: Location,
     every: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Upsert the changed groups of a streaming aggregate into `table` after each batch.
+    """Upsert the changed groups of a streaming aggregate, or of a `Fold`, into `table` after each batch.
 
-    A batch carries whole totals rather than increments, so replaying it changes nothing.
+    An aggregate's batch carries whole totals rather than increments, so replaying it changes nothing.
     """
+    if isinstance(summary, DataFrame):
+        summary = Fold(summary, lambda totals: totals, [name for name in summary.columns if name not in table.key])
     if not table.exists():
-        table.create(no_rows(table.spark, summary.schema))
-    totals = [column for column in summary.columns if column not in table.key]
-    writer = summary.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch, totals))
+        table.create(no_rows(table.spark, summary.per_batch(summary.rows).schema))
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(summary.per_batch(batch), summary.updates)
+
+    writer = summary.rows.writeStream.outputMode("update").foreachBatch(merge_batch)
     return start(table.spark, writer, progress, every, state_partitions)
