@@ -238,3 +238,11 @@ def test_compaction_can_keep_the_weights_of_an_average(spark):
     compacted = collapse_copies(staged, keep_weights=True)
     assert rows_of(compacted, "row_no", "copies") == [(1, 0), (1, 3), (2, 2)]
     assert rows_of(winning_rows(EF_SHAPE(compacted)), "test") == [(2.0,)]
+
+
+def test_no_month_shuffles_the_merged_table_again_to_write_it(spark, tmp_path, written_plans):
+    target = production_table(spark, tmp_path, CD)
+    staged = union_all(units(spark, [("U1", value)], clock) for value, clock in [(1.0, T1), (2.0, T2), (3.0, T3)])
+    promote_by_month(staged, target, CD_SHAPE, tmp_path / "progress")
+    assert [plan.count("Exchange ") for path, plan in written_plans.items() if "/_write=" in path][1:] == [2, 2]
+    assert rows_of(target.read(), A, "updated_at") == [(3.0, datetime(2025, 2, 1))]
