@@ -46,9 +46,12 @@ def production_table(
     return KeyedTable(spark, f"{production}/{name}", derivable=shape and shape.derivable)
 
 
-def winning_rows(candidates: Candidates, clock: datetime | None = None) -> DataFrame:
-    """Return each id's latest candidate, as it would be inserted."""
-    if candidates.unhashed is None:
+def winning_rows(candidates: Candidates, clock: datetime | None = None, *, for_join: bool = False) -> DataFrame:
+    """Return each id's latest candidate, as it would be inserted.
+
+    `for_join` groups by the id itself and not by its cheaper key text, so that a join on it reuses the shuffle.
+    """
+    if for_join or candidates.unhashed is None:
         winners = latest(candidates.rows, ["id"])
     else:
         winners = derive(latest(candidates.unhashed, ["id"]), id=hashed_key("id"))

@@ -105,7 +105,7 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show CD production as the cleaned CD feed would leave it, without storing anything."""
     snapshot = Snapshot(spark, data_dir)
     candidates = CD_SHAPE(clean_rows(snapshot.feed(CD), CLOCK))
-    return upsert(snapshot.production(CD), winning_rows(candidates, CLOCK), candidates.updates)
+    return upsert(snapshot.production(CD), winning_rows(candidates, CLOCK, for_join=True), candidates.updates)
 
 
 KEYED_UPSERT_SQL = sql.cd_merged(sql.cleaned("CD"))
